@@ -1,0 +1,43 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+
+from __future__ import annotations
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        context.setCheckpointDir(configured or _temporary_folder(context.master))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for a job that was given no output location."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, for several readers or to cut lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _temporary_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    folder = tempfile.mkdtemp(prefix="leadtrail-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
