@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.numbers import or_zero, sum_money
 from leadtrail.functions.payloads import json_field
-from leadtrail.functions.text import normalize_ad_key
+from leadtrail.functions.text import normalize_ad_key, normalize_name
 from leadtrail.operators.filters import filter_present
 from leadtrail.settings import Settings
 
@@ -23,6 +23,10 @@ DESCRIPTION = (
 )
 DELIVERY_MEASURES = ("impressions", "link_clicks", "spend")
 
+DELIVERY_KEY = ("ad_id", "delivery_date")
+# Of the versions of an ad's day, the greatest by these columns is the current one.
+VERSION_ORDER = ("loaded_at", "cost", "impressions", "outbound_clicks", "ad_name", "campaign_name")
+
 
 def is_tracked_ad(settings: Settings) -> Column:
     """Whether a delivery row belongs to the platform and the campaigns that are reported."""
@@ -60,3 +64,32 @@ def keyed_by_own_name(ads: DataFrame) -> DataFrame:
 def ads_per_key(totals: DataFrame) -> DataFrame:
     """The ad keys of a report, with the number of ``ads`` that share each."""
     return filter_present(totals, "ad_key").groupBy("ad_key").agg(F.count("*").alias("ads"))
+
+
+def campaign_of_key(ads: DataFrame) -> DataFrame:
+    """One ``campaign_name`` per ad key: the smallest, cleaned, under which it ever ran."""
+    names = filter_present(ads, "campaign_name").select("ad_name", "campaign_name").distinct()
+    campaign = F.min(normalize_name("campaign_name")).alias("campaign_name")
+    return keyed_by_own_name(names).groupBy("ad_key").agg(campaign)
+
+
+def delivery_versions(ads: DataFrame) -> DataFrame:
+    """The delivery rows that name an ad and a day, as input for ``current_delivery``."""
+    return filter_present(ads, "ad_id", "date").select(
+        "ad_id",
+        F.col("date").alias("delivery_date"),
+        *VERSION_ORDER,
+        F.col("loaded_at").alias("first_loaded_at"),
+    )
+
+
+def current_delivery(versions: DataFrame) -> DataFrame:
+    """Each ad's day in the version that was loaded last, which replaces the others whole."""
+    return (
+        versions.groupBy(*DELIVERY_KEY)
+        .agg(
+            F.max(F.struct(*VERSION_ORDER)).alias("current"),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+        )
+        .select(*DELIVERY_KEY, "current.*", "first_loaded_at")
+    )

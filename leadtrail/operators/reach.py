@@ -82,8 +82,13 @@ class Reach:
                 .distinct()
             )
             placed = lookup_join(pairs, crowd_of.drop(*measures), [*self.by, member], "left")
+            # As a struct, a target that holds nulls still equals itself.
+            target = F.struct(*self.target)
             uncovered = lookup_join(
-                placed, covered, [*self.by, "_crowd", *self.target], "left_anti"
+                placed.withColumn("_target", target),
+                covered.withColumn("_target", target),
+                [*self.by, "_crowd", "_target"],
+                "left_anti",
             )
             pairs = union_all([uncovered, covered])
         return pairs.groupBy(*self.by, *self.target).agg(*sums)
