@@ -86,6 +86,10 @@ class Settings:
     roster_role: str = "Sales"
     roster_course: str = "AI"
 
+    # The models learn from what lies before these dates, and predict what lies on or after them.
+    score_from: date = date(2024, 1, 10)
+    forecast_from: date = date(2024, 2, 1)
+
     @property
     def funnel_stages(self) -> tuple[str, str, str]:
         """The stages between assignment and sale, in the order a prospect should pass them."""
@@ -113,6 +117,8 @@ class Settings:
         }
         if "window" in values:
             values["window"] = ReportWindow(*map(date.fromisoformat, values["window"]))
+        for name in values.keys() & {"score_from", "forecast_from"}:
+            values[name] = date.fromisoformat(values[name])
         if values.get("synced_at"):
             values["synced_at"] = datetime.fromisoformat(values["synced_at"])
         return cls(**values)
