@@ -1,6 +1,6 @@
 WITH rostered AS (
     SELECT owner, CAST(count(DISTINCT day) AS INTEGER) AS roster_days
-    FROM (SELECT unnest(generate_series(from_date, to_date, INTERVAL 1 DAY)) AS day FROM report_dates)
+    FROM (SELECT from_date + unnest(range(to_date - from_date + 1))::INT AS day FROM report_dates)
     JOIN roster_periods ON day BETWEEN opens AND closes
     WHERE owner IS NOT NULL
     GROUP BY owner

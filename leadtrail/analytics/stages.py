@@ -43,8 +43,12 @@ def stage_transitions(
     moves = materialize(
         spells.with_next("next", F.struct("stage", "valid_from"))
         .rows.where(F.isnotnull("next"))
-        .select("prospect_id", "stage", "next.stage", hours_between("valid_from", "next.valid_from"))
-        .toDF("prospect_id", *pair, "hours")
+        .select(
+            "prospect_id",
+            F.col("stage").alias("from_stage"),
+            F.col("next.stage").alias("to_stage"),
+            hours_between("valid_from", "next.valid_from").alias("hours"),
+        )
     )
     departures = F.sum("moves").over(Window.partitionBy("from_stage"))
     return (
@@ -112,19 +116,19 @@ def ordered_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         .where(is_entry | (is_change & F.col("current_stage").isin(*stage_of.values())))
         .select("prospect_id", "modified_on", "event", "current_stage")
     )
-    progress = (
+    progress = materialize(
         events.where(is_entry)
         .groupBy("prospect_id")
         .agg(F.min("modified_on").alias("entered_at"))
         .withColumn("passed_at", F.col("entered_at"))
     )
-    passed = {"assigned": materialize(progress)}
-    in_time = F.col("modified_on").between(F.col("passed_at"), F.col("entered_at") + FUNNEL_DEADLINE)
-    for previous, (name, stage) in zip(("assigned", *stage_of), stage_of.items()):
+    passed = {"assigned": progress}
+    deadline = F.col("entered_at") + FUNNEL_DEADLINE
+    for name, stage in stage_of.items():
         changes = events.where(is_change & (F.col("current_stage") == stage))
-        passed[name] = materialize(
-            lookup_join(changes, passed[previous], ["prospect_id"])
-            .where(in_time)
+        passed[name] = progress = materialize(
+            lookup_join(changes, progress, ["prospect_id"])
+            .where(F.col("modified_on").between(F.col("passed_at"), deadline))
             .groupBy("prospect_id", "entered_at")
             .agg(F.min("modified_on").alias("passed_at"))
         )

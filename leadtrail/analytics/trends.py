@@ -57,7 +57,10 @@ def monthly_ad_change(
     history = Window.partitionBy("ad_key").orderBy("month_start")
     follows = F.lag("month_start").over(history) == F.add_months("month_start", -1)
     compared = months.withColumns(
-        {f"previous_{name}": F.when(follows, F.lag(name).over(history)) for name in ("spend", "leads")}
+        {
+            "previous_spend": F.when(follows, F.lag("spend").over(history)),
+            "previous_leads": F.when(follows, F.lag("leads").over(history)),
+        }
     )
     cost = F.col("spend").cast("double") / F.col("leads")
     previous_cost = F.col("previous_spend").cast("double") / F.col("previous_leads")

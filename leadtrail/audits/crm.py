@@ -33,9 +33,9 @@ def enrollment_reconciliation(
         .when(F.isnull("ads"), "no_ad")
         .otherwise("counted")
     )
-    judged = lookup_join(winners, ads_per_key(plan.ad_totals), ["ad_key"], "left")
+    matched = lookup_join(winners, ads_per_key(plan.ad_totals), ["ad_key"], "left")
     return (
-        enrolled.join(judged.select("email", "ad_key", outcome.alias("outcome")), "email", "left")
+        enrolled.join(matched.select("email", "ad_key", outcome.alias("outcome")), "email", "left")
         .withColumn("verdict", F.coalesce("refusal", "outcome", F.lit("no_touch")))
         .select("email", "product", "sale_date", "ad_key", "verdict")
     )

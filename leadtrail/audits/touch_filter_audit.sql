@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT
         channel,
         CASE
@@ -20,5 +20,5 @@ SELECT
     verdict,
     count(*) AS row_count,
     count(*) / sum(count(*)) OVER (PARTITION BY channel) AS share
-FROM judged
+FROM classified
 GROUP BY channel, verdict

@@ -149,8 +149,9 @@ def resolve_people(plan: ReportPlan) -> DataFrame:
 
 def _links(plan: ReportPlan) -> DataFrame:
     """The distinct pairs ``a < b`` of identifiers on one row; a lone one has a null ``b``."""
-    crm = plan.feeds["crm"].select("prospect_id", "mx_alternate_email_id", "prospect_email", "phone")
-    crm = crm.withColumnsRenamed({"prospect_email": "raw_email", "phone": "raw_phone"})
+    crm = plan.feeds["crm"].selectExpr(
+        "prospect_id", "mx_alternate_email_id", "prospect_email AS raw_email", "phone AS raw_phone"
+    )
     identifiers = F.array(
         prospect_identifier("prospect_id"),
         email_identifier("raw_email"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leadtrail.functions.times import hours_between
 from leadtrail.identity.clusters import MAX_NEIGHBOURS, email_identifier, phone_identifier
 from leadtrail.operators.filters import filter_present
-from leadtrail.operators.joins import lookup_join, union_all
+from leadtrail.operators.joins import broadcast_if_small, lookup_join, union_all
 from leadtrail.operators.ranking import first_per_key
 from leadtrail.operators.similarity import near_matches
 from leadtrail.plans.report_plan import ReportPlan
@@ -35,8 +35,8 @@ def probabilistic_contact_match(
 ) -> DataFrame:
     """Pairs of a touch's contacts and a prospect, with the probability that they are one person.
 
-    A pair is listed if it has the same phone, or emails at most one character apart.
-    Placeholders count as missing contacts.
+    A pair is listed if it has the same email or phone, or if the CRM does not know the touch's
+    email and the prospect's is one character away. Placeholders count as missing contacts.
     """
     plan = ReportPlan.from_folder(spark, data_dir, settings)
     touches, prospects = _touch_records(plan), _prospect_records(plan)
@@ -125,22 +125,26 @@ def _without_placeholders(records: DataFrame, *contacts: str) -> DataFrame:
     for contact in contacts:
         common = records.groupBy(contact).count().where(F.col("count") > MAX_NEIGHBOURS)
         cleared = (
-            lookup_join(cleared, common, [contact], "left")
+            lookup_join(cleared, broadcast_if_small(common), [contact], "left")
             .withColumn(contact, F.when(F.isnull("count"), F.col(contact)))
             .drop("count")
         )
-    return materialize(cleared)
+    return cleared
 
 
 def _candidates(touches: DataFrame, prospects: DataFrame) -> DataFrame:
-    similar_emails = near_matches(
-        filter_present(touches, "email").select("email").distinct(),
-        filter_present(prospects, "crm_email").select("crm_email").distinct(),
-        max_edits=1,
-    ).toDF("email", "crm_email", "distance")
-    by_email = touches.join(similar_emails.drop("distance"), "email").join(prospects, "crm_email")
-    by_phone = touches.join(prospects, F.col("phone") == F.col("crm_phone"))
-    return union_all([by_email, by_phone]).distinct()
+    known = materialize(filter_present(prospects, "crm_email").select("crm_email").distinct())
+    unknown = filter_present(touches, "email").select("email").subtract(known)
+    typos = near_matches(materialize(unknown), known, max_edits=1)
+    mistyped = touches.join(typos.toDF("email", "crm_email", "distance"), "email")
+    email, phone = F.col("email") == F.col("crm_email"), F.col("phone") == F.col("crm_phone")
+    return union_all(
+        [
+            touches.join(prospects, email),
+            mistyped.join(prospects, "crm_email").where(~phone.eqNullSafe(True)),
+            touches.join(prospects, phone).where(~email.eqNullSafe(True)),
+        ]
+    )
 
 
 def _chance_of_time_levels(touches: DataFrame, prospects: DataFrame) -> np.ndarray:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtrail.analytics.trends import daily_figures
@@ -36,27 +37,34 @@ def predict_leads(history: DataFrame, planned: DataFrame) -> DataFrame:
     A Poisson regression on log spend and weekends gives the common curve. Each key's forecast
     is then scaled by how far it beat that curve in ``history``, shrunk toward 1.
     """
-    if history.where("leads > 0").isEmpty():
+    # Days with the same inputs are one weighted example, so the fit's passes are short.
+    examples = materialize(
+        history.withColumns(_inputs())
+        .groupBy(*_inputs())
+        .agg(F.avg("leads").alias("leads"), F.count("*").alias("days"))
+    )
+    if examples.where("leads > 0").isEmpty():
         return planned.withColumn("predicted_leads", F.lit(1 / (history.count() + 1)))
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="leads", predictionCol="usual", regParam=1e-6, tol=1e-3
+        family="poisson", labelCol="leads", weightCol="days", predictionCol="usual", regParam=1e-6
     )
-    curve = regression.fit(_with_features(history))
+    assembler = VectorAssembler(inputCols=list(_inputs()), outputCol="features")
+    curve = Pipeline(stages=[assembler, regression]).fit(examples)
     strengths = (
-        curve.transform(_with_features(history))
+        curve.transform(history.withColumns(_inputs()))
         .groupBy("ad_key")
         .agg(((F.sum("leads") + PRIOR_LEADS) / (F.sum("usual") + PRIOR_LEADS)).alias("strength"))
     )
     # Rounding hides the last bits, which depend on the order in which tasks finished.
     predicted = F.round(F.col("usual") * F.coalesce("strength", F.lit(1)), PLACES)
     return (
-        curve.transform(_with_features(planned))
+        curve.transform(planned.withColumns(_inputs()))
         .join(strengths, "ad_key", "left")
-        .select(*planned.columns, F.greatest(predicted, F.lit(10**-PLACES)).alias("predicted_leads"))
+        .withColumn("predicted_leads", F.greatest(predicted, F.lit(10**-PLACES)))
+        .select(*planned.columns, "predicted_leads")
     )
 
 
-def _with_features(days: DataFrame) -> DataFrame:
-    inputs = {"log_spend": F.ln("spend"), "is_weekend": flag(F.weekday("report_date") >= 5)}
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    return assembler.transform(days.withColumns(inputs))
+def _inputs() -> dict[str, Column]:
+    is_weekend = flag(F.dayname("report_date").isin("Sat", "Sun"))
+    return {"log_spend": F.round(F.ln("spend"), 2), "is_weekend": is_weekend}

@@ -42,14 +42,14 @@ def journey_moves(plan: ReportPlan) -> DataFrame:
     steps = (
         lookup_join(in_campaigns, buyers(plan.feeds["crm"], plan.settings), ["email"], "left")
         .where("enrolled_at IS NULL OR touched_at <= enrolled_at")
-        .selectExpr("email", "touched_at", "campaign_name AS target", "isnotnull(enrolled_at) AS won")
+        .selectExpr("email", "touched_at", "campaign_name AS target", "enrolled_at")
         .distinct()
     )
     return (
         Timeline.forwards(steps, ["email"], "touched_at", "target")
         .with_previous("source", "target")
         .rows.groupBy("source", "target")
-        .agg(F.count("*").alias("moves"), F.count_if("won").alias("buyer_moves"))
+        .agg(F.count("*").alias("moves"), F.count("enrolled_at").alias("buyer_moves"))
     )
 
 
@@ -70,7 +70,9 @@ def removal_effects(moves: DataFrame, max_matrix: int = MAX_MATRIX_CAMPAIGNS) ->
         .agg(F.sum("visits").alias("visits"), F.sum("sales").alias("sales"))
     )
     size, sales = campaigns.agg(F.count("*"), F.sum("sales")).first()
-    chain = onward.join(campaigns, "source").selectExpr("source", "target", "moves / visits AS weight")
+    chain = onward.join(campaigns, "source").selectExpr(
+        "source", "target", "moves / visits AS weight"
+    )
     solve = _visits_by_matrix if size <= max_matrix else _visits_by_joins
     outlook = (
         solve(chain, campaigns.select("source"))
@@ -102,8 +104,8 @@ def _visits_by_matrix(chain: DataFrame, campaigns: DataFrame) -> DataFrame:
     visits = np.linalg.inv(staying)
     sources, targets = np.nonzero(visits)
     labels = pa.array(names, pa.string())
-    table = pa.table([labels.take(sources), labels.take(targets), visits[sources, targets]], chain.columns)
-    return chain.sparkSession.createDataFrame(table)
+    columns = [labels.take(sources), labels.take(targets), visits[sources, targets]]
+    return chain.sparkSession.createDataFrame(pa.table(columns, chain.columns))
 
 
 def _visits_by_joins(chain: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -117,8 +119,8 @@ def _visits_by_joins(chain: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def _extended(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    joined = lookup_join(paths.toDF("source", "via", "a"), steps.toDF("via", "target", "b"), ["via"])
-    return joined.selectExpr("source", "target", "a * b AS weight")
+    first, second = paths.toDF("source", "via", "a"), steps.toDF("via", "target", "b")
+    return lookup_join(first, second, ["via"]).selectExpr("source", "target", "a * b AS weight")
 
 
 def _summed(paths: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from leadtrail.functions.times import date_literal
 from leadtrail.identity.clusters import MAX_NEIGHBOURS, email_identifier, phone_identifier
 from leadtrail.operators.enrollments import prospect_dates
 from leadtrail.operators.filters import filter_present
-from leadtrail.operators.joins import lookup_join
+from leadtrail.operators.joins import broadcast_if_small, lookup_join, union_all
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.storage.scratch import materialize, scratch_folder
@@ -37,75 +37,86 @@ def enrollment_propensity(
 
     The model is a logistic regression. It is stored in ``output_dir`` and applied from there.
     """
-    prospects = materialize(prospect_features(ReportPlan.from_folder(spark, data_dir, settings)))
+    prospects = materialize(known_answers(ReportPlan.from_folder(spark, data_dir, settings)))
     is_earlier = F.to_date("created_at") < date_literal(settings.score_from)
     models = VersionedFolder(spark, output_dir or scratch_folder(spark, "propensity"))
     with models.new_version("model") as target:
         fit_propensity(prospects.where(is_earlier)).save(target)
-    scored = LogisticRegressionModel.load(target).transform(prospects.where(~is_earlier))
+    model = LogisticRegressionModel.load(target)
+    scored = model.transform(_with_features(prospects.where(~is_earlier)))
     # Rounding hides the last bits, which depend on the order in which tasks finished.
     score = F.round(vector_to_array("probability")[1], 6)
     return scored.select("prospect_id", "created_at", "enrolled", score.alias("score"))
 
 
 def fit_propensity(training: DataFrame) -> LogisticRegressionModel:
-    """Fit on ``features`` and ``enrolled``.
+    """Fit ``enrolled`` on ``answers``. Prospects that agree in both are one weighted example.
 
     One blank example of each label joins them, so that the fit is defined for any input.
     """
-    blanks = training.sparkSession.range(2, numPartitions=1).selectExpr(
-        "CAST(id AS INT) AS enrolled", "CAST(array() AS ARRAY<INT>) AS answers"
+    blanks = training.sparkSession.range(2, numPartitions=1).select("id", F.array())
+    examples = materialize(
+        training.select("enrolled", "answers").union(blanks).groupBy("enrolled", "answers").count()
     )
-    examples = training.unionByName(_vectorized(blanks), allowMissingColumns=True)
+    (prospects,) = examples.agg(F.sum("count")).first()
     regression = LogisticRegression(
         labelCol="enrolled",
-        regParam=PRIOR_STRENGTH / examples.count(),
+        weightCol="count",
+        regParam=PRIOR_STRENGTH / prospects,
         standardization=False,
         maxIter=40,
         tol=1e-5,
     )
-    return regression.fit(examples)
+    return regression.fit(_with_features(examples))
 
 
-def prospect_features(plan: ReportPlan) -> DataFrame:
-    """Each prospect with ``created_at``, ``enrolled`` and the answers known at scoring time.
+def known_answers(plan: ReportPlan) -> DataFrame:
+    """Each prospect with ``created_at``, ``enrolled`` and the hashed ``answers`` given in time.
 
-    Per contact only the first time of each answer is kept. That is enough to tell whether it
-    was known, and bounds a contact's rows by the number of features.
+    A touch speaks for a prospect if they share a contact, unless so many prospects have that
+    contact that it must be a placeholder.
     """
-    crm = filter_present(plan.feeds["crm"], "prospect_id")
-    raw = crm.select("prospect_id", "prospect_email", "mx_alternate_email_id", "phone").distinct()
+    contact_columns = ["prospect_email", "mx_alternate_email_id", "phone"]
+    crm = materialize(
+        filter_present(plan.feeds["crm"], "prospect_id")
+        .groupBy("prospect_id", *contact_columns)
+        .agg(*(F.min(name).alias(name) for name in ("lead_created_on", "mx_enrolled_on_date")))
+    )
+    prospects = filter_present(prospect_dates(crm), "created_at")
     known_as = F.array(
         email_identifier("prospect_email"),
         email_identifier("mx_alternate_email_id"),
         phone_identifier("phone", plan.settings),
     )
-    contacts = raw.select("prospect_id", F.explode(known_as).alias("contact"))
-    contacts = filter_present(contacts, "contact").distinct()
+    contacts = materialize(
+        lookup_join(crm, prospects, ["prospect_id"])
+        .select(*prospects.columns, F.explode(known_as).alias("contact"))
+        .where(F.isnotnull("contact"))
+        .distinct()
+    )
     placeholders = contacts.groupBy("contact").count().where(F.col("count") > MAX_NEIGHBOURS)
+    personal = lookup_join(contacts, broadcast_if_small(placeholders), ["contact"], "left_anti")
 
     used = F.array(email_identifier("raw_email"), phone_identifier("raw_phone", plan.settings))
-    first_answers = (
-        plan.touch_log.select("touched_at", _answers().alias("answers"), used.alias("used"))
-        .withColumn("contact", F.explode("used"))
-        .withColumn("answer", F.explode("answers"))
-        .where(F.isnotnull("answer"))
-        .groupBy("contact", F.pmod(F.hash("answer"), FEATURES).alias("answer"))
-        .agg(F.min("touched_at").alias("given_at"))
+    touches = plan.touch_log.withColumn("answers", _answers()).select(
+        "touched_at", "answers", F.explode(used).alias("contact")
     )
-    personal = lookup_join(contacts, placeholders, ["contact"], "left_anti")
-    given = lookup_join(personal, first_answers, ["contact"])
-    in_time = F.col("given_at") <= F.col("created_at") + SCORING_DELAY
-    return _vectorized(
-        filter_present(prospect_dates(crm), "created_at")
-        .join(given, "prospect_id", "left")
+    given = (
+        lookup_join(touches, personal, ["contact"])
+        .where(F.col("touched_at") <= F.col("created_at") + SCORING_DELAY)
+        .select(*prospects.columns, "answers")
+        .distinct()
+        .select(*prospects.columns, F.explode("answers").alias("answer"))
+    )
+    return (
+        union_all([prospects, given])
         .groupBy("prospect_id", "created_at", flag(F.isnotnull("enrolled_at")).alias("enrolled"))
-        .agg(F.collect_set(F.when(in_time, F.col("answer"))).alias("answers"))
+        .agg(F.sort_array(F.collect_set("answer")).alias("answers"))
     )
 
 
 def _answers() -> Column:
-    """What a touch tells about a person, as texts like ``role=engineer``, or nulls."""
+    """What a touch tells about a person, as one number below ``FEATURES`` per answer."""
     answers = {
         "channel": F.col("channel"),
         "paid": F.col("is_paid"),
@@ -115,9 +126,13 @@ def _answers() -> Column:
         "experience": normalize_name("experience"),
         "role": letters_only("role"),
     }
-    return F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in answers.items()))
+    hashes = (
+        F.when(value.isNotNull(), F.pmod(F.hash(F.lit(question), value), FEATURES))
+        for question, value in answers.items()
+    )
+    return F.array_compact(F.array(*hashes))
 
 
-def _vectorized(prospects: DataFrame) -> DataFrame:
+def _with_features(prospects: DataFrame) -> DataFrame:
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="answers", outputCol="features")
-    return hashing.transform(prospects).drop("answers")
+    return hashing.transform(prospects)

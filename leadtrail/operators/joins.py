@@ -8,7 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadtrail.storage.scratch import materialize
+
 WINDOW_KEY = ("from_date", "to_date")
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -34,6 +37,17 @@ def lookup_join(
     )
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure ``table``, and mark it for broadcast only if it is small.
+
+    This is for short lists drawn from large tables. Spark would find out that they are short
+    only after it has shuffled the other side of the join.
+    """
+    stored = materialize(table)
+    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+
+
 def bind_windows(rows: DataFrame, column: str, windows: DataFrame) -> DataFrame:
     """Repeat each row for every window that holds its date, adding the window's two dates.
 

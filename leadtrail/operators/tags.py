@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadtrail.errors import AmbiguousAliasError
 from leadtrail.functions.text import normalize_ad_key
 
 
-class AmbiguousAliasError(ValueError):
-    """Two aliases correct the same tag, which would count its touches twice."""
-
-
 def alias_table(aliases: DataFrame) -> DataFrame:
     """The alias list as ``tag_key`` and ``corrected_key``, checked to be unambiguous."""
     keyed = aliases.select(

@@ -116,12 +116,11 @@ def as_of_join(
     key: Sequence[str],
     row_time: str,
     event_columns: Sequence[str],
-    look_ahead: bool = False,
 ) -> DataFrame:
     """Add to each row its key's last event at or before ``row_time``, or nulls.
 
-    With ``look_ahead`` it is the first event at or after that time. The first of
-    ``event_columns`` is the event's time; the others break ties, smallest first.
+    The first of ``event_columns`` is the event's time, which must not be null. The others break
+    ties, smallest first. ``rows`` is read twice.
     """
     questions = rows.select(*key, F.col(row_time).alias("_at"), F.lit(True).alias("_asked"))
     offers = events.select(
@@ -132,9 +131,8 @@ def as_of_join(
         .groupBy(*key, "_at")
         .agg(F.max("_asked").alias("_asked"), F.min("_event").alias("_event"))
     )
-    direction = Timeline.backwards if look_ahead else Timeline.forwards
     answers = (
-        direction(moments, key, "_at")
+        Timeline.forwards(moments, key, "_at")
         .with_last_known("_event", "_event")
         .rows.where("_asked AND _event IS NOT NULL")
         .select(*key, F.col("_at").alias(row_time), *(f"_event.{name}" for name in event_columns))

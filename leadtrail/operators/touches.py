@@ -31,7 +31,7 @@ def all_touches(
 
     ``email`` and ``phone`` are cleaned lightly. ``is_paid`` and ``is_tracked`` tell whether the
     row came from a paid source and through a reported form. ``in_field`` and ``is_qualified``
-    judge the answers ``expertise``, ``experience`` and ``role``, where the form asks for them.
+    follow from the answers ``expertise``, ``experience`` and ``role``, where a form has them.
     """
     return union_all(
         [

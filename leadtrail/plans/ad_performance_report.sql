@@ -25,7 +25,9 @@ priced AS (
         [
             CAST((2 * r[1] // nullif(r[2], 0) - r[1] // nullif(r[2], 0)) * 0.01 AS DECIMAL(18, 2))
             FOR r IN [
-                [10000 * link_clicks, impressions], [1000 * cents, impressions], [cents, link_clicks]
+                [10000 * link_clicks, impressions],
+                [1000 * cents, impressions],
+                [cents, link_clicks]
             ]
         ] AS rates,
         [

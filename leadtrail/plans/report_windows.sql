@@ -2,7 +2,8 @@ WITH parsed AS (
     SELECT
         request_id,
         len([cell FOR cell IN [month, year, start_day, end_day] IF cell <> '']) AS filled,
-        [trim(cell, E' \t\n\f\r' || chr(11)) FOR cell IN [month, year, start_day, end_day]] AS cells,
+        [trim(cell, E' \t\n\f\r' || chr(11)) FOR cell IN [month, year, start_day, end_day]]
+            AS cells,
         list_position(
             [lower(monthname(make_date(2000, n, 1))) FOR n IN range(1, 13)], lower(cells[1])
         ) AS month_no,
@@ -10,7 +11,7 @@ WITH parsed AS (
             AS numbers
     FROM report_control
 ),
-judged AS (
+checked AS (
     SELECT
         request_id,
         try(make_date(numbers[1], month_no, numbers[2])) AS first_date,
@@ -31,4 +32,4 @@ SELECT
     status,
     if(status = 'ok', first_date, NULL) AS from_date,
     if(status = 'ok', last_date, NULL) AS to_date
-FROM judged
+FROM checked

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtrail.errors import InvalidRequestError
 from leadtrail.functions.text import null_to_blank
 from leadtrail.operators.joins import WINDOW_KEY
 from leadtrail.settings import DEFAULTS, ReportWindow, Settings
@@ -22,10 +23,6 @@ MONTH_NAMES = (
 ).split()
 
 
-class InvalidRequestError(ValueError):
-    """A report was asked for by a request that gives no usable window."""
-
-
 def report_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each report request with its dates, or with the reason why it has none."""
     checked = validate_requests(Feeds.from_folder(spark, data_dir)["report_control"])

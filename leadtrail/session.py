@@ -16,6 +16,8 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark drops a checkpoint once no DataFrame of the run reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One report has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Loading ICU's case tables stalls every new executor for seconds; Java's own suffice.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression doubles planning time.

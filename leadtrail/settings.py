@@ -5,10 +5,12 @@ from __future__ import annotations
 import calendar
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from pathlib import Path
 
+from leadtrail.errors import InvalidSettingsError
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -19,7 +21,10 @@ class DateRange:
 
     def __post_init__(self) -> None:
         if self.from_date > self.to_date:
-            raise ValueError(f"{self.from_date} to {self.to_date} ends before it starts")
+            raise InvalidSettingsError(f"{self} ends before it starts")
+
+    def __str__(self) -> str:
+        return f"{self.from_date} to {self.to_date}"
 
     @property
     def whole_months(self) -> DateRange:
@@ -35,7 +40,7 @@ class ReportWindow(DateRange):
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.from_date.replace(day=1) != self.to_date.replace(day=1):
-            raise ValueError(f"{self.from_date} to {self.to_date} spans more than one month")
+            raise InvalidSettingsError(f"{self} spans more than one month")
 
 
 @dataclass(frozen=True)
@@ -107,22 +112,30 @@ class Settings:
     @classmethod
     def from_json(cls, path: str | Path) -> Settings:
         """Read a JSON object of overrides; ``window`` is a pair of ISO dates."""
-        overrides = json.loads(Path(path).read_text(encoding="utf-8"))
-        unknown = overrides.keys() - {setting.name for setting in fields(cls)}
-        if unknown:
-            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
-        values = {
-            name: tuple(value) if isinstance(value, list) else value
-            for name, value in overrides.items()
-        }
-        if "window" in values:
-            values["window"] = ReportWindow(*map(date.fromisoformat, values["window"]))
-        for name in values.keys() & {"score_from", "forecast_from"}:
-            values[name] = date.fromisoformat(values[name])
-        if values.get("synced_at"):
-            values["synced_at"] = datetime.fromisoformat(values["synced_at"])
+        defaults, values = vars(cls()), {}
+        for name, value in json.loads(Path(path).read_text(encoding="utf-8")).items():
+            if name not in defaults:
+                raise InvalidSettingsError(f"there is no setting {name}")
+            try:
+                values[name] = _parse_like(defaults[name], value)
+            except (TypeError, ValueError) as error:
+                raise InvalidSettingsError(f"{name}: {error}") from error
         return cls(**values)
 
 
+def _parse_like(default: object, value: object) -> object:
+    """A JSON value in the type of a setting's default. The only one without is a time."""
+    if default is None:
+        return value and datetime.fromisoformat(value)
+    if isinstance(default, ReportWindow):
+        return ReportWindow(*map(date.fromisoformat, value))
+    if isinstance(default, date):
+        return date.fromisoformat(value)
+    parsed = tuple(value) if isinstance(value, list) else value
+    if not isinstance(parsed, type(default)):
+        raise TypeError(f"expected a value like {json.dumps(default)}")
+    return parsed
+
+
 # Used by queries that are called without settings. The clock is pinned so that runs repeat.
 DEFAULTS = Settings(synced_at=datetime(2024, 3, 16, 3))

@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from leadtrail.errors import MissingColumnsError
+
 TEXT = StringType()
 COUNT = LongType()
 TIME = TimestampNTZType()
@@ -98,10 +100,6 @@ SCHEMAS = {
 }
 
 
-class MissingColumnsError(ValueError):
-    """An input table lacks columns of its declared schema."""
-
-
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Exactly the declared columns of ``table``, in their declared types.
 

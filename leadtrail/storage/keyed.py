@@ -43,7 +43,8 @@ class KeyedTable(VersionedFolder):
         stored = self._stored_rows(versions)
         if versions and self.dated_by in scope.columns:
             day = F.to_date(self.dated_by)
-            stored = stored.where(day.between(*scope.agg(F.min(day), F.max(day)).first()))
+            first, last = scope.agg(F.min(day), F.max(day)).first()
+            stored = stored.where(day.between(first, last) | F.isnull(self.dated_by))
         wanted = scope.distinct().toDF(*(f"_wanted_{column}" for column in scope.columns))
         same = [F.col(column).eqNullSafe(F.col(f"_wanted_{column}")) for column in scope.columns]
         return self._newest_rows(stored.join(wanted, same, "left_semi"), versions)

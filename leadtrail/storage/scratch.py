@@ -19,8 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -42,7 +42,8 @@ class PublishedSheet(VersionedFolder):
             .drop("row_no")
         )
         with self.new_version("sheet") as target:
-            pages.write.options(**CSV_DIALECT).partitionBy("page").csv(target)
+            # Unquoted, a U+FEFF at the start of a page would be taken for a byte order mark.
+            pages.write.options(**CSV_DIALECT).partitionBy("page").csv(target, quoteAll=True)
 
     def read_cells(self) -> DataFrame:
         """One row per data cell: its ``row_no``, ``column_no``, heading and text."""

@@ -46,7 +46,7 @@ class LiveFunnel(LiveTable):
     """The window's assigned prospects, each with its owner and the stages it has reached.
 
     A late, earlier assignment can fall outside the owner's period. So what is known per prospect
-    and owner is stored, and the prospects that a batch touches are judged again.
+    and owner is stored, and the prospects that a batch touches are decided again.
     """
 
     @cached_property
@@ -71,19 +71,19 @@ class LiveFunnel(LiveTable):
         per_owner.upsert(batch, label)
         known = per_owner.matching(batch.select("prospect_id"))
         assigned = funnel.newest_roster_match(funnel.match_roster_period(known, self.plan.periods))
-        judged = (
+        decided = (
             known.groupBy("prospect_id")
             .agg(*(F.max(name).alias(name) for name in funnel.STAGE_FLAGS))
             .join(assigned.drop("effective_from"), "prospect_id", "left")
         )
-        self.table.upsert(judged, label, keep=F.isnotnull("owner"))
+        self.table.upsert(decided, label, keep=F.isnotnull("owner"))
 
 
 class LiveFollowUps(LiveTable):
     """Each paid enquiry, and whether it was assigned to a seller within a day.
 
     Without a watermark Spark's own stream join could never report a miss. Both feeds are stored
-    as one list of events instead, and enquiries near a batch's events are judged again, so a
+    as one list of events instead, and enquiries near a batch's events are decided again, so a
     ``missed`` one turns ``assigned`` when the assignment arrives late.
     """
 
@@ -101,19 +101,23 @@ class LiveFollowUps(LiveTable):
         return self.keyed_table("events", schema, key, "day")
 
     def changes(self) -> DataFrame:
-        enquiries = self.feeds["inbound"].where(is_paid_source(self.settings))
-        assignments = self.feeds["crm"].where(F.col("event") == self.settings.assignment_event)
-        events = (
-            enquiries.select(normalize_email("email"), "form_created_at", F.lit(True))
-            .union(assignments.select(normalize_email("prospect_email"), "modified_on", F.lit(False)))
-            .toDF("email", "happened_at", "is_enquiry")
-            .withColumn("day", F.to_date("happened_at"))
+        enquiries = (
+            self.feeds["inbound"]
+            .where(is_paid_source(self.settings))
+            .select(normalize_email("email"), "form_created_at", F.lit(True))
         )
-        return filter_filled(filter_present(events, "happened_at"), "email")
+        assignments = (
+            self.feeds["crm"]
+            .where(F.col("event") == self.settings.assignment_event)
+            .select(normalize_email("prospect_email"), "modified_on", F.lit(False))
+        )
+        events = enquiries.union(assignments).toDF("email", "happened_at", "is_enquiry")
+        usable = filter_filled(filter_present(events, "happened_at"), "email")
+        return usable.withColumn("day", F.to_date("happened_at"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.events.upsert(batch.distinct(), label)
-        # An enquiry's answer lies on its day or the next; an assignment answers its day or the last.
+        # An enquiry and its assignment lie on the same day or on consecutive ones.
         other_day = F.date_add("day", F.when(F.col("is_enquiry"), 1).otherwise(-1))
         nearby = batch.select("email", F.explode(F.array("day", other_day)).alias("day"))
         self.table.merge(_next_assignments(self.events.matching(nearby)), _earliest_answer, label)

@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+import io
 import math
+import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from leadtrail.definitions import definition
 from leadtrail.sources.schemas import SCHEMAS
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of literal rows. Built through Arrow, it needs no Python worker."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return in_order(map(tuple, (result.select(*columns) if columns else result).collect()))
@@ -33,13 +52,19 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """Same column names, types and rows. Floats may differ by rounding error."""
+def defined_rows(data_dir: str, name: str, columns: str) -> list[tuple]:
+    return run_sql(data_dir, f"SELECT {columns} FROM ({definition(name)})").fetchall()
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> list[tuple]:
+    """Check for the same columns, types and rows, and return the rows."""
     expected = run_sql(data_dir, statement)
     types = (str(data_type).lower() for data_type in expected.types)
     columns = list(zip(expected.columns, (SPARK_TYPE_NAMES.get(name, name) for name in types)))
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-    assert_same_rows(rows_of(result), expected.fetchall())
+    rows = rows_of(result)
+    assert_same_rows(rows, expected.fetchall())
+    return rows
 
 
 def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
@@ -48,6 +73,16 @@ def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
+def edit_distance(a: str, b: str, limit: int) -> int:
+    """The fewest edits that turn one text into the other, or ``limit + 1`` if that is less."""
+    shared = len(os.path.commonprefix([a, b]))
+    a, b = a[shared:], b[shared:]
+    if not (a and b and limit):
+        return min(max(len(a), len(b)), limit + 1)
+    rests = [(a[1:], b), (a, b[1:]), (a[1:], b[1:])]
+    return 1 + min(edit_distance(*rest, limit - 1) for rest in rests)
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in options}

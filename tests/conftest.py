@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from leadtrail.session import build_session
-from tests.tables import awkward_rows, write_tables
+from tests.tables import AWKWARD_SEED, awkward_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.buffer.pageSize": "1m",
         # No result may depend on the session's zone, so the tests run in an unrelated one.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -33,7 +34,7 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables dense with nulls, blanks, ties, repeats and shared contacts."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows(seed=7))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows(AWKWARD_SEED))
 
 
 @pytest.fixture

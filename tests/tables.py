@@ -95,6 +95,7 @@ def _parse(value: object, data_type: pa.DataType) -> object:
     return moment.date() if pa.types.is_date(data_type) else moment
 
 
+AWKWARD_SEED = 7
 AD_NAMES = [
     "Core-Reel",
     "core reel",
@@ -116,7 +117,8 @@ PAYLOADS = [
     '{"campaign_id":"c2", "actions": [{"value": 3, "action_type": "lead"}, 5, null, []]}',
     '{"actions":[{"action_type":"lead","value":"002"},{"action_type":"Lead","value":"4"}]}',
     '{"actions":[{"action_type":"lead","value":2.0},{"action_type":"lead","value":"1234567890"}]}',
-    '{"actions":["{\\"action_type\\":\\"lead\\",\\"value\\":9}",{"action_type":"lead","value":-1}]}',
+    '{"actions":["{\\"action_type\\":\\"lead\\",\\"value\\":9}"]}',
+    '{"actions":[{"action_type":"lead","value":-1}]}',
 ]
 STAGES = ["Lead", "Prospect", "Session Scheduled", "Session Done", "Enrolled", "Lost"]
 OWNERS = [f"Owner {number}" for number in range(8)]
@@ -153,11 +155,12 @@ class _AwkwardValues(random.Random):
     def touch(self) -> dict:
         person = self.person()
         name = self.choice([AD_NAMES[0], self.choice(AD_NAMES), self.choice(AD_NAMES)])
+        tag = self.mostly(name, "", name.upper(), name[1:], f"x{name}y", "old", "older")
         return {
             "email": self.email(person),
             "phone": self.phone(person),
             "utm_source": self.mostly("social_ads", "SA", "sa", "sa ", "search"),
-            "utm_medium": self.mostly(name, "", name.upper(), name[1:], f"x{name}y", "old", "older"),
+            "utm_medium": tag,
             "loaded_at": self.moment(),
         }
 
