@@ -13,7 +13,7 @@ from leadtrail.operators.touches import inbound_touches
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.plans.requests import requested_windows, validate_requests
 from leadtrail.settings import DEFAULTS, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import Feeds, Source
 from leadtrail.storage.scratch import materialize, scratch_folder
 from leadtrail.storage.versions import PublishedTable
 
@@ -24,10 +24,10 @@ SKETCH_PRECISION = 14
 
 
 def ad_audience_overlap(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The pairs of ad keys that paid for at least two of the same people."""
-    touches = ReportPlan.from_folder(spark, data_dir, settings).touch_history
+    touches = ReportPlan.open(spark, source, settings).touch_history
     return overlapping_audiences(filter_filled(filter_present(touches, "ad_key"), "email"))
 
 
@@ -79,10 +79,10 @@ def _count_common_emails(members: DataFrame) -> DataFrame:
 
 
 def form_performance(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Paid leads and later enrollments per inbound form, also for forms the report leaves out."""
-    feeds = Feeds.from_folder(spark, data_dir)
+    feeds = Feeds.open(spark, source)
     responders = (
         inbound_touches(feeds["inbound"], settings)
         .where("is_paid AND touched_at IS NOT NULL")
@@ -109,10 +109,13 @@ def form_performance(
 
 
 def approx_window_leads(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Estimated leads per ad key for every requested window, from stored daily sketches."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     sketches = PublishedTable(spark, output_dir or scratch_folder(spark, "sketches"))
     sketches.replace(daily_lead_sketches(plan.touch_history))
     windows = requested_windows(validate_requests(plan.feeds["report_control"]))

@@ -13,18 +13,21 @@ from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.operators.reach import Reach
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 ROLLUP_KEY = ("rollup_level", "campaign_name", "ad_group_id")
 TOP_ADS = 5
 
 
-def campaign_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campaign_rollup(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Delivery, leads and conversions per ad group, per campaign and in total.
 
     Unlike the report's TOTAL row, each row counts a person once, so the levels do not add up.
     """
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     level = F.col("rollup_level")
     ads = (
         materialize(plan.ad_totals.select("ad_key", *ROLLUP_KEY[1:], *DELIVERY_MEASURES))
@@ -62,10 +65,10 @@ def campaign_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def top_ads_per_campaign(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The five ads of each campaign that bring qualified leads most cheaply."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     ads = lookup_join(
         plan.ad_totals.where("spend > 0"), plan.lead_metrics.where("qualified > 0"), ["ad_key"]
     )

@@ -9,14 +9,14 @@ from leadtrail.functions.times import month_lag, month_start
 from leadtrail.operators.enrollments import prospect_dates
 from leadtrail.operators.filters import filter_present
 from leadtrail.settings import DEFAULTS, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import Feeds, Source
 
 
 def lead_cohort_triangle(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many of each month's leads enrolled in that month, the next, and so on."""
-    prospects = prospect_dates(Feeds.from_folder(spark, data_dir)["crm"])
+    prospects = prospect_dates(Feeds.open(spark, source)["crm"])
     cohort = Window.partitionBy("cohort_month")
     return (
         filter_present(prospects, "created_at")
@@ -34,14 +34,14 @@ def lead_cohort_triangle(
 
 
 def enrollment_survival(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The Kaplan-Meier estimate of the share of leads that have enrolled by each age in days.
 
     A lead that had not enrolled by the CRM's last activity is censored there: it counts as at
     risk up to its age then, instead of as a lead that never enrolls.
     """
-    crm = Feeds.from_folder(spark, data_dir)["crm"]
+    crm = Feeds.open(spark, source)["crm"]
     study_end = crm.agg(F.to_date(F.max("modified_on"))).scalar()
     sale_date = F.to_date("enrolled_at")
     ages = (

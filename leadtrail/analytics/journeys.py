@@ -15,6 +15,7 @@ from leadtrail.operators.ranking import first_per_key
 from leadtrail.operators.timeline import BLOCK_LENGTH, Timeline, as_of_join
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 LOOKBACK = timedelta(days=30)
@@ -25,10 +26,10 @@ END_CREDIT = 0.4
 
 
 def conversion_journeys(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each buyer's paid touches in the thirty days up to their first enrollment, in order."""
-    steps = journey_steps(ReportPlan.from_folder(spark, data_dir, settings))
+    steps = journey_steps(ReportPlan.open(spark, source, settings))
     numbered = Timeline.forwards(steps, ["email"], *STEP_ORDER).with_number("step_no").rows
     lengths = steps.groupBy("email").agg(F.count("*").alias("step_count"))
     details = ["ad_key", "channel", "touched_at", "enrolled_at", "hours_before"]
@@ -37,10 +38,10 @@ def conversion_journeys(
 
 
 def multi_touch_attribution(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Enrollments per ad key under five rules for sharing a sale among the steps before it."""
-    steps = journey_steps(ReportPlan.from_folder(spark, data_dir, settings)).withColumns(
+    steps = journey_steps(ReportPlan.open(spark, source, settings)).withColumns(
         {
             "step": F.struct(*STEP_ORDER),
             "weight": F.pow(F.lit(0.5), F.col("hours_before") / HALF_LIFE_HOURS),
@@ -72,9 +73,9 @@ def multi_touch_attribution(
     )
 
 
-def channel_paths(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def channel_paths(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The sequences of channels that buyers took, such as ``inbound>application``."""
-    steps = journey_steps(ReportPlan.from_folder(spark, data_dir, settings))
+    steps = journey_steps(ReportPlan.open(spark, source, settings))
     turns = (
         Timeline.forwards(steps, ["email"], *STEP_ORDER)
         .with_previous("previous_channel", "channel")
@@ -104,9 +105,9 @@ def channel_paths(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     )
 
 
-def speed_to_lead(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def speed_to_lead(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How long each prospect waited from their last paid touch until first being assigned."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     assignments = (
         filter_present(plan.feeds["crm"], "prospect_id", "modified_on")
         .where(F.col("event") == settings.assignment_event)

@@ -10,11 +10,14 @@ from leadtrail.operators.filters import filter_present
 from leadtrail.operators.funnel import STAGE_COUNTS, STAGE_FLAGS, newest_roster_match, stage_flags
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, DateRange, Settings
+from leadtrail.sources.feeds import Source
 
 
-def owner_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def owner_scorecard(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per rostered seller: days on the roster, prospects received and the stages they reached."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     changes = plan.activity.where(F.col("event") == settings.stage_event)
     received = (
         newest_roster_match(plan.roster_matches)

@@ -15,7 +15,7 @@ from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.operators.medians import exact_median
 from leadtrail.operators.timeline import Timeline
 from leadtrail.settings import DEFAULTS, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import Feeds, Source
 from leadtrail.storage.scratch import materialize
 
 FUNNEL_DEADLINE = timedelta(days=30)
@@ -26,20 +26,20 @@ PERCENTILE_ACCURACY = 2000
 
 
 def prospect_stage_history(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each prospect's stages as gapless periods, for looking up its stage at any moment."""
-    spells = stage_spells(Feeds.from_folder(spark, data_dir)["crm"], settings)
+    spells = stage_spells(Feeds.open(spark, source)["crm"], settings)
     numbered = spells.with_number("spell_no").with_next("valid_to", "valid_from")
     return numbered.rows.select("prospect_id", "spell_no", "stage", "valid_from", "valid_to")
 
 
 def stage_transitions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Where prospects go from each stage, how often, and after how many hours."""
     pair = ["from_stage", "to_stage"]
-    spells = stage_spells(Feeds.from_folder(spark, data_dir)["crm"], settings)
+    spells = stage_spells(Feeds.open(spark, source)["crm"], settings)
     moves = materialize(
         spells.with_next("next", F.struct("stage", "valid_from"))
         .rows.where(F.isnotnull("next"))
@@ -65,14 +65,14 @@ def stage_transitions(
 
 
 def open_prospects_daily(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The sales backlog: the prospects standing in each open stage at the end of every day.
 
     ``stale`` ones have stood there for over two weeks. A spell only marks the days on which it
     changes a count, and running sums do the rest, so long spells cost no more than short ones.
     """
-    spells = stage_spells(Feeds.from_folder(spark, data_dir)["crm"], settings)
+    spells = stage_spells(Feeds.open(spark, source)["crm"], settings)
     stays = materialize(
         spells.with_next("valid_to", "valid_from")
         .rows.select("stage", F.to_date("valid_from"), F.to_date("valid_to"))
@@ -106,13 +106,13 @@ def open_prospects_daily(
     )
 
 
-def ordered_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ordered_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Per week of assignment, the prospects who passed the stages in order within thirty days."""
     stage_of = dict(zip((*STAGE_COUNTS, "enrolled"), _stages_to_sale(settings)))
     is_entry = F.col("event") == settings.assignment_event
     is_change = F.col("event") == settings.stage_event
     events = materialize(
-        filter_present(Feeds.from_folder(spark, data_dir)["crm"], "prospect_id", "modified_on")
+        filter_present(Feeds.open(spark, source)["crm"], "prospect_id", "modified_on")
         .where(is_entry | (is_change & F.col("current_stage").isin(*stage_of.values())))
         .select("prospect_id", "modified_on", "event", "current_stage")
     )
@@ -140,7 +140,7 @@ def ordered_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def approx_stage_delays(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Percentiles of the hours from lead creation to each stage, per month of creation."""
     reached = F.when(F.col("event") == settings.stage_event, F.col("current_stage"))
@@ -157,7 +157,7 @@ def approx_stage_delays(
         PERCENTILE_ACCURACY,
     )
     return (
-        filter_present(Feeds.from_folder(spark, data_dir)["crm"], "prospect_id")
+        filter_present(Feeds.open(spark, source)["crm"], "prospect_id")
         .groupBy("prospect_id")
         .agg(F.min("lead_created_on").alias("created_at"), F.array(*arrivals).alias("arrivals"))
         .select("created_at", F.inline("arrivals"))

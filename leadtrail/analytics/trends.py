@@ -19,7 +19,7 @@ from leadtrail.operators.joins import union_all
 from leadtrail.operators.ranking import first_per_key
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import Feeds, Source
 
 MIN_DRY_DAYS = 3
 BASELINE_DAYS = 14
@@ -28,12 +28,12 @@ ANOMALY_FACTOR = 3
 
 
 def daily_ad_performance(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Spend and leads per ad key and day, and from the first of the month up to that day."""
     to_date = Window.partitionBy("ad_key", month_start("report_date")).orderBy("report_date")
     return (
-        daily_figures(ReportPlan.from_folder(spark, data_dir, settings))
+        daily_figures(ReportPlan.open(spark, source, settings))
         .withColumns(
             {
                 "mtd_spend": F.sum("spend").over(to_date).cast(MONEY),
@@ -46,11 +46,11 @@ def daily_ad_performance(
 
 
 def monthly_ad_change(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each ad key's month beside the one before. A ``cost_ratio`` above 1 means dearer leads."""
     months = (
-        daily_figures(ReportPlan.from_folder(spark, data_dir, settings))
+        daily_figures(ReportPlan.open(spark, source, settings))
         .groupBy("ad_key", month_start("report_date").alias("month_start"))
         .agg(sum_money("spend").alias("spend"), F.sum("new_leads").alias("leads"))
     )
@@ -69,10 +69,10 @@ def monthly_ad_change(
 
 
 def spend_without_leads(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Runs of days on which an ad key spent but brought no lead: broken tracking, or waste."""
-    days = daily_figures(ReportPlan.from_folder(spark, data_dir, settings))
+    days = daily_figures(ReportPlan.open(spark, source, settings))
     # Along consecutive dates, the date minus its place in the list stays the same.
     place = F.row_number().over(Window.partitionBy("ad_key").orderBy("report_date"))
     return (
@@ -90,10 +90,12 @@ def spend_without_leads(
     )
 
 
-def spend_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def spend_anomalies(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Days on which an ad spent over three times, or under a third of, its two-week median."""
     days = (
-        filter_present(Feeds.from_folder(spark, data_dir)["ads"], "ad_id", "date", "cost")
+        filter_present(Feeds.open(spark, source)["ads"], "ad_id", "date", "cost")
         .groupBy("ad_id", F.col("date").alias("delivery_date"))
         .agg(sum_money("cost").alias("spend"))
     )
@@ -114,9 +116,11 @@ def spend_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
-def ad_name_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ad_name_history(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The names each ad had, in order. Where ``key_changed``, its leads moved to another key."""
-    named = filter_present(Feeds.from_folder(spark, data_dir)["ads"], "ad_id", "date", "ad_name")
+    named = filter_present(Feeds.open(spark, source)["ads"], "ad_id", "date", "ad_name")
     daily_names = first_per_key(named, ["ad_id", "date"], newest_first("loaded_at"), "ad_name")
     by_day = Window.partitionBy("ad_id").orderBy("date")
     renamed = ~F.col("ad_name").eqNullSafe(F.lag("ad_name").over(by_day))

@@ -14,7 +14,7 @@ from leadtrail.functions.text import (
 )
 from leadtrail.operators.joins import union_all
 from leadtrail.settings import DEFAULTS, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import Feeds, Source
 
 # The email and the phone column of each feed that has them.
 CONTACT_COLUMNS = {
@@ -30,7 +30,9 @@ FREQUENT_ROWS = 10
 TRACKED_CONTACTS = 10_000
 
 
-def contact_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def contact_quality(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per feed, how many emails and phones are missing or malformed.
 
     ``disagreements`` are values that light and strict cleaning leave different. They can match
@@ -47,7 +49,7 @@ def contact_quality(spark: SparkSession, data_dir: str, settings: Settings = DEF
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        _raw_contacts(Feeds.from_folder(spark, data_dir))
+        _raw_contacts(Feeds.open(spark, source))
         .groupBy("source_table", "kind", "raw")
         .count()
         .withColumn("light", _lightly_cleaned(settings))
@@ -66,7 +68,7 @@ def contact_quality(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def frequent_contacts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The placeholder and catch-all contacts that are common enough to distort matching.
 
@@ -76,7 +78,7 @@ def frequent_contacts(
     most = int(2 / FREQUENT_SHARE)
     threshold = F.greatest(F.lit(FREQUENT_ROWS), F.col("total") * FREQUENT_SHARE)
     return (
-        _raw_contacts(Feeds.from_folder(spark, data_dir))
+        _raw_contacts(Feeds.open(spark, source))
         .where(F.isnotnull("raw"))
         .withColumn("contact", _lightly_cleaned(settings))
         .groupBy("source_table", "kind")

@@ -14,14 +14,15 @@ from leadtrail.operators.funnel import in_roster_period
 from leadtrail.operators.joins import lookup_join
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 
 def enrollment_reconciliation(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Everyone who enrolled in the report's month: counted, or the first reason why not."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     refusal = F.when(~is_reported_product(settings).eqNullSafe(True), "other_product").when(
         ~in_date_range("sale_date", settings.window), "outside_window"
     )
@@ -42,14 +43,14 @@ def enrollment_reconciliation(
 
 
 def off_roster_assignments(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The assignments that the funnel ignores because of the roster, each with the reason.
 
     ``last_day`` marks those made on a period's final day, which ends at 00:00.
     ``counted_elsewhere`` tells whether the prospect still counts through another owner.
     """
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     staff = plan.feeds["roster"].select(normalize_name("lead_owner").alias("owner")).distinct()
     by_whole_days = F.to_date("assigned_at").between(
         F.to_date("effective_from"), F.to_date("effective_to")
@@ -63,7 +64,7 @@ def off_roster_assignments(
     # A prospect has one row per owner here, however many activities it has.
     prospect = Window.partitionBy("prospect_id")
     return (
-        plan.assignments.join(staff.withColumn("is_staff", F.lit(True)), "owner", "left")
+        lookup_join(plan.assignments, staff.withColumn("is_staff", F.lit(True)), ["owner"], "left")
         .join(plan.periods.withColumn("is_seller", F.lit(True)), "owner", "left")
         .groupBy("prospect_id", "owner", "assigned_at")
         .agg(reason.alias("reason"), (F.count_if(in_roster_period()) > 0).alias("counts"))
@@ -74,10 +75,10 @@ def off_roster_assignments(
 
 
 def leads_missing_in_crm(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The paid leads whom the CRM knows under no email and no phone, for sales to recover."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     crm = plan.feeds["crm"]
     # The log repeats a prospect's contacts on every row, so they are cleaned once distinct.
     addresses = F.explode(F.array("prospect_email", "mx_alternate_email_id")).alias("email")

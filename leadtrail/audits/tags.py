@@ -12,19 +12,20 @@ from leadtrail.operators.ranking import first_per_key
 from leadtrail.operators.similarity import near_matches
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 MAX_TAG_EDITS = 2
 LEAD_ACTION = "lead"
 
 
-def unmatched_tags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unmatched_tags(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ad keys whose paid touches reach no row of the report, with the likely cause.
 
     A key is ``renamed`` if its ad is reported under another name, ``out_of_scope`` if it ran
     only in other campaigns or on other dates, and ``unknown`` if no ad ever had it.
     """
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     in_scope = is_tracked_ad(settings) & in_date_range("date", settings.window)
     names = plan.feeds["ads"].select("ad_name", in_scope.alias("in_scope")).distinct()
     causes = (
@@ -45,13 +46,13 @@ def unmatched_tags(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def alias_suggestions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Candidates for the alias list: each unknown tag with the ad name it most likely misspells.
 
     ``equally_near`` above 1 means that other names are as close and a person should choose.
     """
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     names = keyed_by_own_name(plan.feeds["ads"].select("ad_name").distinct())
     known = materialize(filter_filled(names.select("ad_key").distinct(), "ad_key"))
     tags = filter_filled(_touches_per_key(plan.touch_history), "ad_key")
@@ -69,10 +70,10 @@ def alias_suggestions(
 
 
 def platform_lead_gap(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per ad key, the leads that the platform claims against the paid touches received."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     claimed = F.aggregate(
         "actions", F.lit(0).cast("long"), lambda total, action: total + _claimed_leads(action)
     )

@@ -15,6 +15,7 @@ from leadtrail.operators.filters import filter_present
 from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.plans.report_plan import TOUCH_COLUMNS, ReportPlan, ReportRows
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 PEOPLE_MEASURES = ("leads_captured", "qualified", "assigned", "conversions")
@@ -22,13 +23,13 @@ RESTATED_MEASURES = ("spend", "impressions", "link_clicks", *PEOPLE_MEASURES)
 
 
 def shared_key_allocation(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The ads that share a name and so each claim the same leads, with a fair part for each.
 
     Leads are divided by spend, or equally if none of the key's ads spent anything.
     """
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     ads = materialize(filter_present(plan.ad_totals, "ad_key").select("ad_id", "ad_key", "spend"))
     weight = F.greatest("spend", F.lit(0))
     shared_keys = (
@@ -47,17 +48,17 @@ def shared_key_allocation(
 
 
 def report_total_overcount(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How far the TOTAL row overstates people.
 
     ``reported`` is the TOTAL row's figure, ``per_key`` no longer repeats ads that share a name,
     and ``people`` also counts only once whoever touched several ads.
     """
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     keys = materialize(ads_per_key(plan.ad_totals))
     touches = materialize(lookup_join(plan.touches, keys, ["ad_key"]).select(*TOUCH_COLUMNS))
-    index = funnel.touch_index(touches)
+    index = materialize(funnel.touch_index(touches))
     contacts = materialize(plan.contacts)
     converted = materialize(
         plan.winners.where(conversions.in_reported_cohort(settings))
@@ -71,16 +72,14 @@ def report_total_overcount(
         .unpivot("ads", PEOPLE_MEASURES, "measure", "per_key")
         .withColumn("reported", F.col("per_key") * F.col("ads"))
     )
-    # With all keys made one, the same steps count each person once.
-    as_one_ad = touches.withColumn("ad_key", F.lit(""))
-    people = union_all(
-        [
-            leads.lead_metrics(as_one_ad),
-            funnel.sales_funnel(contacts, funnel.touch_index(as_one_ad)),
-            converted.join(keys, "ad_key"),
-        ]
-    )
-    people = people.agg(*(F.sum(name).alias(name) for name in PEOPLE_MEASURES))
+    touched = index.select("contact").distinct()
+    linked = lookup_join(funnel.prospects_by_contact(contacts), touched, ["contact"])
+    counted_once = [
+        leads.lead_metrics(touches.withColumn("ad_key", F.lit("all"))),
+        linked.agg(F.count_distinct("prospect_id").alias("assigned")),
+        converted.join(keys, "ad_key"),
+    ]
+    people = union_all(counted_once).agg(*(F.sum(name).alias(name) for name in PEOPLE_MEASURES))
     return (
         union_all([per_key, people.unpivot([], PEOPLE_MEASURES, "measure", "people")])
         .groupBy("measure")
@@ -89,14 +88,14 @@ def report_total_overcount(
 
 
 def report_restatements(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The figures that moved after the refresh which followed the window's last day.
 
     Both versions of the report come from one pass: a row that was loaded in time counts in the
     early and in the final one, a late row in the final one only.
     """
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     next_day = settings.window.to_date + timedelta(days=1)
     closed_at = time_literal(datetime.combine(next_day, time(settings.refresh_hour)))
     versions = F.when(F.col("loaded_at") <= closed_at, F.lit(["early", "final"]))

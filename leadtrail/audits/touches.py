@@ -13,14 +13,14 @@ from leadtrail.operators.tags import resolve_ad_alias
 from leadtrail.operators.touches import application_touches, filter_paid, inbound_touches
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import Feeds, Source
 
 
 def touch_filter_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Account for every row of the lead sources: counted, or the first reason why not."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     refusal = (
         F.when(F.isnull("touched_at"), "no_time")
         .when(~in_date_range("touch_date", settings.window), "outside_window")
@@ -51,10 +51,10 @@ def touch_filter_audit(
 
 
 def qualification_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Why paid forms and applications fail to qualify. A ``near_miss`` fails on spelling only."""
-    feeds = Feeds.from_folder(spark, data_dir)
+    feeds = Feeds.open(spark, source)
     inbound = inbound_touches(feeds["inbound"], settings)
     applications = application_touches(feeds["applications"], settings)
     touches = union_all(

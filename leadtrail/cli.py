@@ -17,6 +17,7 @@ from leadtrail.errors import InputError
 from leadtrail.plans.publishing import report_sync
 from leadtrail.session import build_session
 from leadtrail.settings import ReportWindow, Settings
+from leadtrail.sources.crm_export import load_crm_export, load_summary
 from leadtrail.sources.feeds import Feeds
 from leadtrail.storage.versions import PublishedTable
 
@@ -62,15 +63,19 @@ def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
-    feeds = Feeds.from_folder(spark, options.input).arriving_in(options.inbox, options.batch_bytes)
+    feeds = Feeds.open(spark, options.input).arriving_in(options.inbox, options.batch_bytes)
     job = LIVE_TABLES[options.table](feeds, options.output, settings)
     job.start(options.every).awaitTermination()
     return job.read()
 
 
+def _load_crm(spark: SparkSession, options: argparse.Namespace, _: Settings) -> DataFrame:
+    return load_summary(load_crm_export(spark, options.input, options.output))
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="folder of the <table>.parquet inputs")
+    common.add_argument("--input", required=True, help="folder of the input files")
     common.add_argument("--settings", help="JSON file of business settings")
     common.add_argument("--master", help="Spark master, unless spark-submit names one")
     common.add_argument("--show", type=int, default=10, metavar="ROWS", help="rows to print")
@@ -98,4 +103,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
     follow.add_argument("--batch-bytes", type=int, help="most input per feed in one batch")
     follow.set_defaults(action=_follow)
+
+    load = commands.add_parser("load-crm", parents=[common], help="load a CSV export of the CRM")
+    load.add_argument("--output", required=True, help="folder of the table and its quarantine")
+    load.set_defaults(action=_load_crm)
     return parser

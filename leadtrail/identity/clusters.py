@@ -16,6 +16,7 @@ from leadtrail.operators.filters import filter_present
 from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 # An identifier that was seen with more others than this is a placeholder and names nobody.
@@ -23,20 +24,20 @@ MAX_NEIGHBOURS = 20
 
 
 def identity_clusters(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every email (``e:``), phone (``p:``) and prospect (``c:``), with the person it belongs to."""
-    return resolve_people(ReportPlan.from_folder(spark, data_dir, settings))
+    return resolve_people(ReportPlan.open(spark, source, settings))
 
 
 def duplicate_prospects(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The CRM prospects that are one person, each with the oldest record to merge it into.
 
     ``enrolled_records`` above 1 warns of a sale that is counted twice.
     """
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     prospects = materialize(
         prospect_dates(plan.feeds["crm"])
         .withColumn("contact_id", prospect_identifier("prospect_id"))
@@ -54,10 +55,10 @@ def duplicate_prospects(
 
 
 def person_level_leads(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each ad key's leads recounted as people. New people had no paid touch before the window."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     people = materialize(
         resolve_people(plan).where("NOT is_placeholder").select("contact_id", "person_id")
     )

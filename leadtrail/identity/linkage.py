@@ -21,6 +21,7 @@ from leadtrail.operators.ranking import first_per_key
 from leadtrail.operators.similarity import near_matches
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 CONTACT_LEVELS = ["same", "near", "different", "missing"]
@@ -31,14 +32,14 @@ MAX_EM_STEPS = 1000
 
 
 def probabilistic_contact_match(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pairs of a touch's contacts and a prospect, with the probability that they are one person.
 
     A pair is listed if it has the same email or phone, or if the CRM does not know the touch's
     email and the prospect's is one character away. Placeholders count as missing contacts.
     """
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     touches, prospects = _touch_records(plan), _prospect_records(plan)
     compared = materialize(
         _candidates(touches, prospects).select(

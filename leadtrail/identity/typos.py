@@ -9,14 +9,15 @@ from leadtrail.functions.text import scrub_email
 from leadtrail.operators.similarity import near_matches
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 
 def email_typo_matches(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every lead email that the CRM does not know, with each CRM email one character away."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     known = materialize(
         plan.feeds["crm"]
         .where(F.col("prospect_email").contains("@"))

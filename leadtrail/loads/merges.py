@@ -16,7 +16,7 @@ from leadtrail.operators.delivery import DELIVERY_KEY, current_delivery, deliver
 from leadtrail.operators.filters import filter_present
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import Feeds, Source
 from leadtrail.storage.appends import append_missing
 from leadtrail.storage.keyed import KeyedTable
 from leadtrail.storage.scratch import materialize, scratch_folder
@@ -27,31 +27,40 @@ PROSPECT_DETAILS = ("prospect_email", "phone", "lead_owner", "current_stage", "m
 
 
 def ad_delivery_upsert(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Bring the table of current figures per ad and day up to date, and return it."""
     table = CurrentDelivery(spark, output_dir or scratch_folder(spark, "delivery"))
-    for load in split_loads(Feeds.from_folder(spark, data_dir)["ads"]):
+    for load in split_loads(Feeds.open(spark, source)["ads"]):
         table.apply(load)
     return table.read()
 
 
 def prospect_snapshot_merge(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Bring the table of each prospect's latest known details up to date, and return it."""
     table = ProspectSnapshot(spark, output_dir or scratch_folder(spark, "prospects"))
-    for load in split_loads(Feeds.from_folder(spark, data_dir)["crm"]):
+    for load in split_loads(Feeds.open(spark, source)["crm"]):
         table.apply(load)
     return table.read()
 
 
 def lead_ledger_merge(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Bring the all-time ledger of leads per ad key up to date, and return it."""
     table = LeadLedger(spark, output_dir or scratch_folder(spark, "ledger"))
-    for load in split_loads(ReportPlan.from_folder(spark, data_dir, settings).touch_history):
+    for load in split_loads(ReportPlan.open(spark, source, settings).touch_history):
         table.apply(load)
     return table.read()
 

@@ -13,6 +13,7 @@ from leadtrail.functions.numbers import flag
 from leadtrail.functions.times import date_literal
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 # A key's own record counts as much as the common curve once it was expected to bring this many.
@@ -20,12 +21,12 @@ PRIOR_LEADS = 5.0
 PLACES = 6
 
 
-def lead_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def lead_forecast(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Predicted beside actual leads for the days from ``settings.forecast_from`` on.
 
     The model learns from the days before, and of a later day knows only key, date and spend.
     """
-    figures = daily_figures(ReportPlan.from_folder(spark, data_dir, settings))
+    figures = daily_figures(ReportPlan.open(spark, source, settings))
     days = materialize(figures.where("spend > 0").drop("new_leads"))
     is_past = F.col("report_date") < date_literal(settings.forecast_from)
     return predict_leads(days.where(is_past), days.where(~is_past))

@@ -17,6 +17,7 @@ from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.operators.timeline import Timeline
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 # A chain of up to this many campaigns is solved as a matrix of 8 MB, a larger one by joins.
@@ -26,10 +27,10 @@ NEGLIGIBLE_PROBABILITY = 1e-13
 
 
 def markov_attribution(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Enrollments credited to campaigns by the share that would be lost without each of them."""
-    return removal_effects(journey_moves(ReportPlan.from_folder(spark, data_dir, settings)))
+    return removal_effects(journey_moves(ReportPlan.open(spark, source, settings)))
 
 
 def journey_moves(plan: ReportPlan) -> DataFrame:

@@ -25,6 +25,7 @@ from leadtrail.operators.joins import lookup_join
 from leadtrail.operators.ranking import first_per_key
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 BUDGET_DAYS = 30
@@ -37,10 +38,10 @@ MAX_CHANGE_FACTOR = 2
 
 
 def media_mix_budget(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per campaign, its response curve and its part of a budget as large as the last 30 days'."""
-    days = campaign_days(ReportPlan.from_folder(spark, data_dir, settings))
+    days = campaign_days(ReportPlan.open(spark, source, settings))
     return divide_budget(fit_response_curves(days))
 
 

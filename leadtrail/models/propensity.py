@@ -19,6 +19,7 @@ from leadtrail.operators.filters import filter_present
 from leadtrail.operators.joins import broadcast_if_small, lookup_join, union_all
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize, scratch_folder
 from leadtrail.storage.versions import VersionedFolder
 
@@ -31,13 +32,16 @@ PRIOR_STRENGTH = 10.0
 
 
 def enrollment_propensity(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Score the prospects created from ``settings.score_from`` on, having learned from the rest.
 
     The model is a logistic regression. It is stored in ``output_dir`` and applied from there.
     """
-    prospects = materialize(known_answers(ReportPlan.from_folder(spark, data_dir, settings)))
+    prospects = materialize(known_answers(ReportPlan.open(spark, source, settings)))
     is_earlier = F.to_date("created_at") < date_literal(settings.score_from)
     models = VersionedFolder(spark, output_dir or scratch_folder(spark, "propensity"))
     with models.new_version("model") as target:

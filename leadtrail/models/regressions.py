@@ -10,19 +10,19 @@ from leadtrail.operators.filters import filter_present
 from leadtrail.operators.joins import lookup_join
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import Feeds, Source
 
 MIN_ADS_PER_FIT = 3
 MIN_DAYS_PER_FIT = 7
 ROUNDING_NOISE = 1e-9
 
 
-def spend_response(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def spend_response(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Per campaign, the line ln(leads) = intercept + elasticity * ln(spend) through its ads.
 
     An elasticity below 1 means diminishing returns: twice the spend brings under twice the leads.
     """
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     ads = lookup_join(
         plan.ad_totals.where("spend > 0"), plan.lead_metrics.where("leads_captured > 0"), ["ad_key"]
     )
@@ -37,13 +37,13 @@ def spend_response(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
-def ad_fatigue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ad_fatigue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each ad's click rate as a line over its age in days; a falling one is wearing out.
 
     Days weigh by their impressions, since a rate over few of them says little.
     """
     days = (
-        filter_present(Feeds.from_folder(spark, data_dir)["ads"], "ad_id", "date")
+        filter_present(Feeds.open(spark, source)["ads"], "ad_id", "date")
         .groupBy("ad_id", "date")
         .agg(F.sum("impressions").alias("views"), or_zero(F.sum("outbound_clicks")).alias("clicks"))
         .where("views > 0")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadtrail.functions.numbers import flag
 from leadtrail.operators.filters import filter_present
 from leadtrail.settings import DEFAULTS, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import Feeds, Source
 from leadtrail.storage.scratch import materialize
 
 SEGMENTS = 4
@@ -17,10 +17,10 @@ SETTLED_SHARE = 0.01
 MAX_PASSES = 200
 
 
-def ad_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ad_segments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each ad with its cost per thousand impressions, its click rate and one of four segments."""
     ads = materialize(
-        filter_present(Feeds.from_folder(spark, data_dir)["ads"], "ad_id")
+        filter_present(Feeds.open(spark, source)["ads"], "ad_id")
         .groupBy("ad_id")
         .agg(*(F.sum(name).alias(name) for name in ("cost", "impressions", "outbound_clicks")))
         .where("cost > 0 AND impressions > 0 AND outbound_clicks > 0")

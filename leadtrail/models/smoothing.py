@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from leadtrail.operators.leads import dedupe_identities
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 # The range of both parameters of the prior.
@@ -19,11 +20,11 @@ WEAKEST, STRONGEST = 0.01, 1000.0
 
 
 def smoothed_qualified_rate(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each ad key's share of qualified people, pulled toward a prior learned from all keys."""
     counts = materialize(
-        dedupe_identities(ReportPlan.from_folder(spark, data_dir, settings).touches)
+        dedupe_identities(ReportPlan.open(spark, source, settings).touches)
         .groupBy("ad_key")
         .agg(F.count("*").alias("identities"), F.sum("is_qualified").alias("qualified"))
     )

@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from leadtrail.functions.ordering import sort_key
 from leadtrail.functions.text import blank_to_null, email_contact, phone_contact
 from leadtrail.functions.times import month_lag
-from leadtrail.operators.filters import filter_present
+from leadtrail.operators.filters import filter_filled, filter_present
 from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.operators.ranking import first_per_key
 from leadtrail.operators.reach import Reach
 from leadtrail.operators.touches import by_contact
 from leadtrail.settings import Settings
+from leadtrail.storage.scratch import materialize
 
 PHONE_TIER = 3
-SALE_DETAILS = ("product", "sale_date", "lead_created_on")
 
 
 def sale_contacts(sales: DataFrame) -> DataFrame:
@@ -43,24 +43,25 @@ def conversion_candidates(sales: DataFrame, touches: DataFrame) -> DataFrame:
     Touches are counted per contact before they meet the sales. A phone's count includes the
     touches made under the sale's own emails, so those are looked up apart and taken off.
     """
-    key = ["email", "tier", "ad_key", *SALE_DETAILS]
-    probes = sale_contacts(sales)
-    counts = by_contact(touches).groupBy("contact", "ad_key").agg(F.count("*").alias("touches"))
-    matched = Reach(counts, "contact", ["ad_key"]).join(probes)
-
-    # Wrapped in an array, a null email is a join key like any other.
-    own_emails = F.array_distinct(F.array(F.array("email"), F.array("alt_email")))
-    own = lookup_join(
-        probes.where(F.col("tier") == PHONE_TIER).withColumn("own_email", F.explode(own_emails)),
-        touches.groupBy("phone", F.array("email").alias("own_email"), "ad_key").agg(
-            (-F.count("*")).alias("touches")
-        ),
-        ["phone", "own_email"],
-    )
+
+    def phone_with(email: str) -> Column:
+        return F.to_json(F.array("phone", email))
+
+    deductions = filter_filled(touches, "phone").withColumn("contact", phone_with("email"))
+    entries = [
+        by_contact(touches).withColumn("touches", F.lit(1)),
+        deductions.withColumn("touches", F.lit(-1)),
+    ]
+    total = F.sum("touches").alias("touches")
+    counts = materialize(union_all(entries).groupBy("contact", "ad_key").agg(total))
+
+    phone_and_own = F.array_distinct(F.array("contact", *map(phone_with, ["email", "alt_email"])))
+    wanted = F.when(F.col("tier") == PHONE_TIER, phone_and_own).otherwise(F.array("contact"))
     return (
-        union_all([matched, own])
-        .groupBy(*key)
-        .agg(F.sum("touches").alias("touches"))
+        Reach(counts, "contact", ["ad_key"])
+        .join(sale_contacts(sales).withColumn("contact", F.explode(wanted)))
+        .groupBy("email", "tier", "ad_key", "product", "sale_date", "lead_created_on")
+        .agg(total)
         .where("touches > 0")
     )
 

@@ -123,7 +123,7 @@ def prospect_ad_links(contacts: DataFrame, index: DataFrame) -> DataFrame:
     by_email = F.col("contact").startswith(email_contact(F.lit("")))
     return (
         Reach(index, "contact", ["ad_key"])
-        .join(_by_contact(contacts))
+        .join(prospects_by_contact(contacts))
         .groupBy("prospect_id", "ad_key")
         .agg(F.max(by_email).alias("by_email"), F.max(~by_email).alias("by_phone"))
     )
@@ -132,14 +132,14 @@ def prospect_ad_links(contacts: DataFrame, index: DataFrame) -> DataFrame:
 def sales_funnel(contacts: DataFrame, index: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per ad key, the linked prospects and how many of them reached each stage."""
     members = (
-        _by_contact(contacts)
+        prospects_by_contact(contacts)
         .withColumn("assigned", F.lit(1))
         .withColumnsRenamed(dict(zip(STAGE_FLAGS, STAGE_COUNTS)))
     )
     return Reach(index, "contact", ["ad_key"], by).totals(members, "prospect_id", FUNNEL_COUNTS)
 
 
-def _by_contact(contacts: DataFrame) -> DataFrame:
+def prospects_by_contact(contacts: DataFrame) -> DataFrame:
     """A row per email, alternate and phone, which makes "any of them matches" an equi-join."""
     known = F.array(
         email_contact("email"),

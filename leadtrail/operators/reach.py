@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtrail.operators.joins import lookup_join, union_all
+from leadtrail.storage.scratch import materialize
 
 # A hub with more targets than this is wide.
 WIDE_HUB_TARGETS = 32
@@ -49,7 +50,7 @@ class Reach:
         on = [*self.by, self.hub]
         if not self.wide_hubs:
             return lookup_join(members, self.links, on)
-        slices = F.when(F.col(self.hub).isin(self.wide_hubs), WIDE_HUB_SLICES).otherwise(1)
+        slices = F.when(self._is_wide, WIDE_HUB_SLICES).otherwise(1)
         links = self.links.withColumn("_slice", F.pmod(F.hash(*self.target), slices))
         copies = members.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         return copies.join(links, [*on, "_slice"]).drop("_slice")
@@ -61,34 +62,43 @@ class Reach:
         with the same wide hubs are added up first and reach their targets as one crowd. A pair
         found through another hub then counts only if the member's crowd does not cover it.
         """
-        on = [*self.by, self.hub]
-        sums = [F.sum(measure).alias(measure) for measure in measures]
-        is_wide = F.col(self.hub).isin(self.wide_hubs)
-        pairs = (
-            lookup_join(members.where(~is_wide), self.links, on)
-            .select(*self.by, member, *measures, *self.target)
-            .distinct()
-        )
+        members = members.select(*self.by, member, self.hub, *measures)
         if self.wide_hubs:
-            crowd_of = (
-                members.where(is_wide)
-                .groupBy(*self.by, member, *measures)
-                .agg(F.sort_array(F.collect_set(self.hub)).alias("_crowd"))
-            )
-            crowds = crowd_of.groupBy(*self.by, "_crowd").agg(*sums)
-            covered = (
-                self.join(crowds.withColumn(self.hub, F.explode("_crowd")))
-                .select(*self.by, "_crowd", *measures, *self.target)
-                .distinct()
-            )
-            placed = lookup_join(pairs, crowd_of.drop(*measures), [*self.by, member], "left")
-            # As a struct, a target that holds nulls still equals itself.
-            target = F.struct(*self.target)
-            uncovered = lookup_join(
-                placed.withColumn("_target", target),
-                covered.withColumn("_target", target),
-                [*self.by, "_crowd", "_target"],
-                "left_anti",
-            )
-            pairs = union_all([uncovered, covered])
-        return pairs.groupBy(*self.by, *self.target).agg(*sums)
+            reached = self._pairs_and_crowds(materialize(members), member, measures)
+        else:
+            reached = self._distinct_pairs(members)
+        return _summed(reached, [*self.by, *self.target], measures)
+
+    @property
+    def _is_wide(self) -> Column:
+        return F.col(self.hub).isin(self.wide_hubs)
+
+    def _distinct_pairs(self, members: DataFrame) -> DataFrame:
+        return self.join(members).drop(self.hub).distinct()
+
+    def _pairs_and_crowds(
+        self, members: DataFrame, member: str, measures: Sequence[str]
+    ) -> DataFrame:
+        """Targets with whole crowds, and with the single members that no crowd brings there."""
+        crowd_of = materialize(
+            members.where(self._is_wide)
+            .groupBy(*self.by, member, *measures)
+            .agg(F.sort_array(F.collect_set(self.hub)).alias("_crowd"))
+        )
+        crowds = _summed(crowd_of, [*self.by, "_crowd"], measures)
+        covered = self._distinct_pairs(crowds.withColumn(self.hub, F.explode("_crowd")))
+        singles = self._distinct_pairs(members.where(~self._is_wide))
+        placed = lookup_join(singles, crowd_of.drop(*measures), [*self.by, member], "left")
+        # As a struct, a target that holds nulls still equals itself.
+        target = F.struct(*self.target)
+        uncovered = lookup_join(
+            placed.withColumn("_target", target),
+            covered.withColumn("_target", target),
+            [*self.by, "_crowd", "_target"],
+            "left_anti",
+        )
+        return union_all([uncovered, covered])
+
+
+def _summed(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*(F.sum(measure).alias(measure) for measure in measures))

@@ -9,17 +9,18 @@ from leadtrail.operators import conversions, enrollments, funnel, leads
 from leadtrail.operators.tags import resolve_ad_alias
 from leadtrail.plans.report_plan import TOUCH_COLUMNS, ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 
-def ad_delivery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ad_delivery(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The window's delivery rows that the report adds up, resent and restated ones included."""
-    return ReportPlan.from_folder(spark, data_dir, settings).delivery
+    return ReportPlan.open(spark, source, settings).delivery
 
 
-def tag_resolution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tag_resolution(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every tracking tag ever received, how often, and the ad key it counts for."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     tags = (
         plan.touch_log.where(F.isnotnull("utm_medium"))
         .groupBy("utm_medium")
@@ -29,87 +30,91 @@ def tag_resolution(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return resolved.select("utm_medium", "tag_key", "ad_key", "aliased", "touches")
 
 
-def paid_touches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def paid_touches(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Paid signups, form responses and applications of all dates, cleaned and qualified."""
-    touches = ReportPlan.from_folder(spark, data_dir, settings).touch_history
+    touches = ReportPlan.open(spark, source, settings).touch_history
     return touches.select(*TOUCH_COLUMNS, "touched_at", "touch_date")
 
 
-def lead_identities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def lead_identities(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The people behind each ad key's lead counts, with their channels and qualification."""
-    return leads.dedupe_identities(ReportPlan.from_folder(spark, data_dir, settings).touches)
+    return leads.dedupe_identities(ReportPlan.open(spark, source, settings).touches)
 
 
-def touch_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def touch_index(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ad keys that each email (``e:``) and phone (``p:``) touched in the window."""
-    return funnel.touch_index(ReportPlan.from_folder(spark, data_dir, settings).touches)
+    return funnel.touch_index(ReportPlan.open(spark, source, settings).touches)
 
 
 def month_enrollments(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every CRM row on a sale in the report's month, including those that were overruled."""
-    return ReportPlan.from_folder(spark, data_dir, settings).enrollment_rows
+    return ReportPlan.open(spark, source, settings).enrollment_rows
 
 
 def latest_enrollments(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The enrollment that stands for each person who bought in the report's month."""
-    rows = month_enrollments(spark, data_dir, settings)
+    rows = month_enrollments(spark, source, settings)
     return enrollments.latest_enrollments(rows, settings).drop("sale_month")
 
 
 def conversion_candidates(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every ad key with a claim on a sale: by email (tier 1), alternate email (2) or phone (3)."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     touches = materialize(plan.touches.select("ad_key", "email", "phone"))
     return conversions.conversion_candidates(plan.sales, touches)
 
 
 def conversion_winners(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The ad key that each matched sale is credited to, and the age of its lead in months."""
-    return ReportPlan.from_folder(spark, data_dir, settings).winners
+    return ReportPlan.open(spark, source, settings).winners
 
 
-def activity_window(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def activity_window(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The window's CRM activity as the funnel sees it, with cleaned owners and contacts."""
-    return ReportPlan.from_folder(spark, data_dir, settings).activity
+    return ReportPlan.open(spark, source, settings).activity
 
 
 def first_assignments(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """When each prospect first came to each of its owners in the window, rostered or not."""
-    return ReportPlan.from_folder(spark, data_dir, settings).assignments
+    return ReportPlan.open(spark, source, settings).assignments
 
 
-def roster_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def roster_matches(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each assignment with every roster period that makes it count."""
-    return ReportPlan.from_folder(spark, data_dir, settings).roster_matches
+    return ReportPlan.open(spark, source, settings).roster_matches
 
 
 def assigned_prospects(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The prospects that came to a seller who was on the roster then, each with one owner."""
-    return funnel.newest_roster_match(roster_matches(spark, data_dir, settings))
+    return funnel.newest_roster_match(roster_matches(spark, source, settings))
 
 
 def prospect_contacts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The contacts by which each assigned prospect is matched, and the stages it reached."""
-    return ReportPlan.from_folder(spark, data_dir, settings).contacts
+    return ReportPlan.open(spark, source, settings).contacts
 
 
 def prospect_ad_links(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every ad key that an assigned prospect touched, and whether email or phone links them."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     return funnel.prospect_ad_links(plan.contacts, materialize(funnel.touch_index(plan.touches)))

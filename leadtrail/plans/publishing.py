@@ -17,7 +17,7 @@ from leadtrail.operators.report import label_report, lay_out_report
 from leadtrail.plans import requests
 from leadtrail.plans.report_plan import ReportPlan, ReportRows
 from leadtrail.settings import DEFAULTS, DateRange, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import Feeds, Source
 from leadtrail.storage.scratch import materialize, scratch_folder
 from leadtrail.storage.sheets import PublishedSheet
 from leadtrail.storage.versions import PublishedPartitions, PublishedTable
@@ -25,7 +25,7 @@ from leadtrail.storage.versions import PublishedPartitions, PublishedTable
 
 def report_sync(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     request_id: int | None = None,
@@ -35,7 +35,7 @@ def report_sync(
     A scheduled run takes the newest valid request, and leaves the published report alone if
     there is none. A run on demand names its ``request_id``, and fails if that one is invalid.
     """
-    feeds = Feeds.from_folder(spark, data_dir)
+    feeds = Feeds.open(spark, source)
     checked = requests.validate_requests(feeds["report_control"])
     if request_id is None:
         window = requests.newest_window(checked)
@@ -51,7 +51,10 @@ def report_sync(
 
 
 def windowed_reports(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Backfill: store a report for every window that was validly requested.
 
@@ -59,7 +62,7 @@ def windowed_reports(
     are requested again. Invalid requests go to ``refused``, as typed and with their fault.
     """
     output_dir = output_dir or scratch_folder(spark, "backfill")
-    feeds = Feeds.from_folder(spark, data_dir)
+    feeds = Feeds.open(spark, source)
     checked = materialize(requests.validate_requests(feeds["report_control"]))
     refused = checked.where(F.col("status") != requests.OK).drop(*WINDOW_KEY)
     PublishedTable(spark, f"{output_dir}/refused").replace(refused)
@@ -74,11 +77,14 @@ def windowed_reports(
 
 
 def report_sheet_export(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replace the report's CSV sheet, which has the business headings, and list its cells."""
     sheet = PublishedSheet(spark, output_dir or scratch_folder(spark, "sheet"))
-    sheet.replace(label_report(ReportPlan.from_folder(spark, data_dir, settings).report()))
+    sheet.replace(label_report(ReportPlan.open(spark, source, settings).report()))
     return sheet.read_cells()
 
 

@@ -7,44 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from leadtrail.operators import conversions, funnel
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.settings import DEFAULTS, Settings
+from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 
 def ad_performance_report(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per ad: spend, leads, funnel stages, enrollments and what each cost, then a TOTAL row."""
-    return ReportPlan.from_folder(spark, data_dir, settings).report()
+    return ReportPlan.open(spark, source, settings).report()
 
 
 def ad_outcome_counts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The report's additive figures per ad, for building other summaries on."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     return plan.outcome_counts(plan.rows())
 
 
-def ad_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ad_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Delivery per ad of the tracked campaigns, with the key that links the ad to people."""
-    return ReportPlan.from_folder(spark, data_dir, settings).ad_totals
+    return ReportPlan.open(spark, source, settings).ad_totals
 
 
-def lead_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def lead_metrics(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Leads per ad key: by channel, captured anywhere, generated by a request, and qualified."""
-    return ReportPlan.from_folder(spark, data_dir, settings).lead_metrics
+    return ReportPlan.open(spark, source, settings).lead_metrics
 
 
 def conversion_attribution(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Enrollments per ad key, by product and age of the lead. Each counts for one key only."""
-    winners = ReportPlan.from_folder(spark, data_dir, settings).winners
+    winners = ReportPlan.open(spark, source, settings).winners
     counts = conversions.cohort_conversions(winners, settings)
     return conversions.total_conversions(counts, settings)
 
 
-def sales_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sales_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Assigned prospects and their stages per ad key. Each counts for every key it touched."""
-    plan = ReportPlan.from_folder(spark, data_dir, settings)
+    plan = ReportPlan.open(spark, source, settings)
     return funnel.sales_funnel(plan.contacts, materialize(funnel.touch_index(plan.touches)))

@@ -14,7 +14,7 @@ from leadtrail.operators.report import assemble_ad_counts, lay_out_report
 from leadtrail.operators.tags import alias_table, resolve_ad_alias
 from leadtrail.operators.touches import TOUCH_FEEDS, all_touches, filter_paid
 from leadtrail.settings import DateRange, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import Feeds, Source
 from leadtrail.storage.scratch import materialize
 
 # All that leads, conversions and the funnel need to know of a touch.
@@ -42,8 +42,8 @@ class ReportPlan:
         self.dates = dates or settings.window
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, settings: Settings) -> ReportPlan:
-        return cls(Feeds.from_folder(spark, data_dir), settings)
+    def open(cls, spark: SparkSession, source: Source, settings: Settings) -> ReportPlan:
+        return cls(Feeds.open(spark, source), settings)
 
     @cached_property
     def corrections(self) -> DataFrame:

@@ -11,7 +11,7 @@ from leadtrail.errors import InvalidRequestError
 from leadtrail.functions.text import null_to_blank
 from leadtrail.operators.joins import WINDOW_KEY
 from leadtrail.settings import DEFAULTS, ReportWindow, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import Feeds, Source
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +23,9 @@ MONTH_NAMES = (
 ).split()
 
 
-def report_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_windows(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each report request with its dates, or with the reason why it has none."""
-    checked = validate_requests(Feeds.from_folder(spark, data_dir)["report_control"])
+    checked = validate_requests(Feeds.open(spark, source)["report_control"])
     return checked.select("request_id", "status", *WINDOW_KEY)
 
 

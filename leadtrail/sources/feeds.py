@@ -50,9 +50,11 @@ class Feeds:
         self._open_table = cache(open_table)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Feeds:
-        """Tables kept as ``<folder>/<table>.parquet``, each a file or a folder of files."""
-        return cls(spark, lambda table: spark.read.parquet(table_path(folder, table)))
+    def open(cls, spark: SparkSession, source: Source) -> Feeds:
+        """The tables of ``source``. In a folder, each is a file or folder ``<table>.parquet``."""
+        if isinstance(source, Feeds):
+            return source
+        return cls(spark, lambda table: spark.read.parquet(table_path(source, table)))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str]) -> Feeds:
@@ -91,3 +93,7 @@ class Feeds:
         if feed in LOCALLY_DATED_FEEDS:
             return filter_local_date_range(rows, TIME_COLUMNS[feed], dates, zone)
         return filter_date_range(rows, TIME_COLUMNS[feed][0], dates)
+
+
+# What a job reads: the folder that holds the input tables, or tables opened in any other way.
+Source = str | Feeds

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadtrail.operators.joins import union_all
 from leadtrail.settings import DEFAULTS, Settings
-from leadtrail.sources.feeds import EVENT_DATE, FEEDS, Feeds, event_date, table_path
+from leadtrail.sources.feeds import EVENT_DATE, FEEDS, Feeds, Source, event_date, table_path
 from leadtrail.storage.appends import append_missing
 from leadtrail.storage.scratch import scratch_folder
 
@@ -19,11 +19,14 @@ PUNCTUAL_DAYS = 2
 
 
 def source_landing(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Land the five feeds, and show the volume, lateness and freshness of each stored day."""
     output_dir = output_dir or scratch_folder(spark, "landing")
-    landed = land_feeds(Feeds.from_folder(spark, data_dir), output_dir, settings)
+    landed = land_feeds(Feeds.open(spark, source), output_dir, settings)
     days_to_load = F.datediff(F.to_date("loaded_at"), EVENT_DATE)
     return (
         union_all(

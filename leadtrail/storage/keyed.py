@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtrail.operators.joins import union_all
+from leadtrail.operators.joins import broadcast_if_small, union_all
 from leadtrail.storage.versions import Version, VersionedFolder
 
 SNAPSHOT_LABEL = "snapshot"
@@ -41,11 +41,14 @@ class KeyedTable(VersionedFolder):
         """The rows that agree with some row of ``scope``, whose columns are part of the key."""
         versions = self._current_versions()
         stored = self._stored_rows(versions)
-        if versions and self.dated_by in scope.columns:
+        if not versions:
+            return self._newest_rows(stored, versions)
+        scope = broadcast_if_small(scope.distinct())
+        if self.dated_by in scope.columns:
             day = F.to_date(self.dated_by)
             first, last = scope.agg(F.min(day), F.max(day)).first()
             stored = stored.where(day.between(first, last) | F.isnull(self.dated_by))
-        wanted = scope.distinct().toDF(*(f"_wanted_{column}" for column in scope.columns))
+        wanted = scope.toDF(*(f"_wanted_{column}" for column in scope.columns))
         same = [F.col(column).eqNullSafe(F.col(f"_wanted_{column}")) for column in scope.columns]
         return self._newest_rows(stored.join(wanted, same, "left_semi"), versions)
 

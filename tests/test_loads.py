@@ -26,7 +26,7 @@ def apply_out_of_order(table, rows):
     ],
 )
 def test_table_and_quarantine(spark, awkward_dir, tmp_path, table_type, feed, result, unusable):
-    rows = Feeds.from_folder(spark, awkward_dir)[feed]
+    rows = Feeds.open(spark, awkward_dir)[feed]
     table = table_type(spark, str(tmp_path))
     apply_out_of_order(table, rows)
     assert_matches_sql(table.read(), awkward_dir, definition(result))
@@ -36,11 +36,11 @@ def test_table_and_quarantine(spark, awkward_dir, tmp_path, table_type, feed, re
 
 def test_lead_ledger(spark, awkward_dir, tmp_path):
     ledger = LeadLedger(spark, str(tmp_path))
-    apply_out_of_order(ledger, ReportPlan.from_folder(spark, awkward_dir, DEFAULTS).touch_history)
+    apply_out_of_order(ledger, ReportPlan.open(spark, awkward_dir, DEFAULTS).touch_history)
     assert_matches_sql(ledger.read(), awkward_dir, definition("lead_ledger_merge"))
 
 
 @pytest.mark.parametrize("size", [0, 2])
 def test_rows_loaded_at_one_time_make_at_most_one_load(spark, tables, size):
-    ads = Feeds.from_folder(spark, tables(ads=[{}] * size))["ads"]
+    ads = Feeds.open(spark, tables(ads=[{}] * size))["ads"]
     assert sum(load.count() for load in split_loads(ads)) == size

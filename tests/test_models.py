@@ -56,7 +56,7 @@ def test_markov_removal_effects(spark, awkward_dir, max_matrix):
     names = {name for journey in journeys for name in journey[1:-1]}
     effects = {name: 1 - chance_of_winning(journeys, name) / whole for name in names}
     per_effect = sum(journey[-1] == "WON" for journey in journeys) / sum(effects.values())
-    moves = markov.journey_moves(ReportPlan.from_folder(spark, awkward_dir, DEFAULTS))
+    moves = markov.journey_moves(ReportPlan.open(spark, awkward_dir, DEFAULTS))
     assert_same_rows(
         rows_of(markov.removal_effects(moves, max_matrix)),
         [(name, effect, effect * per_effect) for name, effect in effects.items()],

@@ -37,12 +37,12 @@ def test_the_report_uses_only_equi_joins_and_no_python(spark, awkward_dir):
     ],
 )
 def test_the_window_reaches_the_scan(spark, awkward_dir, step, pushed):
-    plan = plan_of(getattr(ReportPlan.from_folder(spark, awkward_dir, DEFAULTS), step))
+    plan = plan_of(getattr(ReportPlan.open(spark, awkward_dir, DEFAULTS), step))
     assert any(pushed in line for line in plan.splitlines() if line.startswith("PushedFilters"))
 
 
 def test_payloads_are_read_only_for_the_campaign_id(spark, awkward_dir):
-    totals = ReportPlan.from_folder(spark, awkward_dir, DEFAULTS).ad_totals
+    totals = ReportPlan.open(spark, awkward_dir, DEFAULTS).ad_totals
     assert "raw_payload" not in plan_of(totals.drop("campaign_id"))
 
 

@@ -30,7 +30,7 @@ def test_a_local_day_follows_its_zone_through_a_clock_change(spark, tables):
     times = ["03-10 04:59:59.999999", "03-10 05:00", "03-11 03:59:59.999999", "03-11 04:00"]
     data = tables(inbound=[{"email": time, "form_created_at": f"2024-{time}"} for time in times])
     day = DateRange(date(2024, 3, 10), date(2024, 3, 10))
-    rows = Feeds.from_folder(spark, data).dated("inbound", day, "America/New_York")
+    rows = Feeds.open(spark, data).dated("inbound", day, "America/New_York")
     assert rows_of(rows, "email") == [(times[1],), (times[2],)]
 
 
@@ -41,7 +41,7 @@ def test_landing_keeps_repeats_adds_late_rows_and_ignores_replays(spark, tables,
         {"event": "old", "modified_on": "2023-12-01", "loaded_at": "2024-01-20"},
     ]
     for delivered in (first[1:], first, late, first + late):
-        feeds = Feeds.from_folder(spark, tables(crm=delivered))
+        feeds = Feeds.open(spark, tables(crm=delivered))
         landed = land_feeds(feeds, str(tmp_path), DEFAULTS)
     assert rows_of(landed["crm"], "event_date", "event") == [
         (None, "undated"),
@@ -49,7 +49,7 @@ def test_landing_keeps_repeats_adds_late_rows_and_ignores_replays(spark, tables,
         *[(date(2024, 1, 6), "a")] * 3,
     ]
 
-    window = Feeds.from_folder(spark, str(tmp_path)).dated("crm", DEFAULTS.window, "UTC")
+    window = Feeds.open(spark, str(tmp_path)).dated("crm", DEFAULTS.window, "UTC")
     assert window.count() == 3
     assert "PartitionFilters: [isnotnull(event_date" in plan_of(window)
 

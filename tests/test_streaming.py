@@ -39,7 +39,7 @@ class Deliveries:
     """An inbox, and a job on it that is built anew for every run."""
 
     def __init__(self, spark, name: str, lookups_dir: str, folder: Path) -> None:
-        self.tables, self.name, self.folder = Feeds.from_folder(spark, lookups_dir), name, folder
+        self.tables, self.name, self.folder = Feeds.open(spark, lookups_dir), name, folder
 
     def job(self):
         feeds = self.tables.arriving_in(f"{self.folder}/inbox")
