@@ -47,6 +47,17 @@ def phone_digits(phone: Column | str, length: int) -> Column:
     return F.substring(F.regexp_replace(phone, "[^0-9]", ""), -length, length)
 
 
+def valid_email(email: Column | str) -> Column:
+    """A strictly cleaned email; null unless it has an ``@``."""
+    return F.when(F.contains(email, F.lit("@")), scrub_email(email))
+
+
+def valid_phone(phone: Column | str, length: int) -> Column:
+    """A strictly cleaned phone; null unless it has all ``length`` digits."""
+    digits = phone_digits(phone, length)
+    return F.when(F.length(digits) == length, digits)
+
+
 def scrub_label(answer: Column | str) -> Column:
     """A form answer without emoji and punctuation. Case and spaces stay."""
     return F.regexp_replace(answer, LABEL_DECORATION, "")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtrail.functions.ordering import sort_key
-from leadtrail.functions.text import email_contact, phone_contact, phone_digits, scrub_email
+from leadtrail.functions.text import email_contact, phone_contact, valid_email, valid_phone
 from leadtrail.functions.times import date_literal
 from leadtrail.operators.components import connected_components
 from leadtrail.operators.enrollments import prospect_dates
@@ -100,15 +100,11 @@ def person_level_leads(
 
 
 def email_identifier(raw_email: str) -> Column:
-    """A strictly cleaned email, marked as one; null unless it has an ``@``."""
-    email = scrub_email(raw_email)
-    return email_contact(F.when(F.col(raw_email).contains("@"), email))
+    return email_contact(valid_email(raw_email))
 
 
 def phone_identifier(raw_phone: str, settings: Settings) -> Column:
-    """A strictly cleaned phone, marked as one; null unless it has all its digits."""
-    phone = phone_digits(raw_phone, settings.phone_length)
-    return phone_contact(F.when(F.length(phone) == settings.phone_length, phone))
+    return phone_contact(valid_phone(raw_phone, settings.phone_length))
 
 
 def prospect_identifier(prospect_id: str) -> Column:

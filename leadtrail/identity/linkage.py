@@ -2,9 +2,9 @@
 
 In the manner of Fellegi and Sunter (1969), candidate pairs are described by how well their
 emails, phones and times agree, and are taken to be a mix of matches and chance encounters.
-Candidates are found by their contacts, so among them good contacts alone prove nothing. What
-tells the two kinds apart is time: a person is entered into the CRM soon after touching an ad,
-while strangers who share a phone are as far apart as any two records picked at random.
+What tells the two kinds apart is time: a person is entered into the CRM around the time of their
+touches, while relatives who share a phone are as far apart as any two records picked at random.
+So the times of a group of pairs reveal how much its kind of contact agreement is worth.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtrail.functions.text import valid_email, valid_phone
 from leadtrail.functions.times import hours_between
-from leadtrail.identity.clusters import MAX_NEIGHBOURS, email_identifier, phone_identifier
+from leadtrail.identity.clusters import MAX_NEIGHBOURS
 from leadtrail.operators.filters import filter_present
 from leadtrail.operators.joins import broadcast_if_small, lookup_join, union_all
 from leadtrail.operators.ranking import first_per_key
@@ -25,85 +26,76 @@ from leadtrail.sources.feeds import Source
 from leadtrail.storage.scratch import materialize
 
 CONTACT_LEVELS = ["same", "near", "different", "missing"]
-# The most hours between the first touch and the lead's creation at each level of agreement.
+# The most hours between a touch and the lead's creation at each level of agreement.
 TIME_LIMITS = {"hour": 1, "day": 24, "week": 7 * 24, "month": 30 * 24}
 TIME_LEVELS = [*TIME_LIMITS, "apart", "missing"]
+# Of the pairs with the same email and the same phone, this share is taken to be matches.
+FULL_AGREEMENT_SHARE = 0.999
 MAX_EM_STEPS = 1000
 
 
 def probabilistic_contact_match(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Pairs of a touch's contacts and a prospect, with the probability that they are one person.
+    """Pairs of a touch and a prospect, with the probability that they are one person.
 
     A pair is listed if it has the same email or phone, or if the CRM does not know the touch's
     email and the prospect's is one character away. Placeholders count as missing contacts.
     """
     plan = ReportPlan.open(spark, source, settings)
-    touches, prospects = _touch_records(plan), _prospect_records(plan)
+    contacts = F.struct(
+        valid_email("raw_email").alias("email"),
+        valid_phone("raw_phone", settings.phone_length).alias("phone"),
+    )
+    touches = materialize(
+        plan.touch_log.select("channel", "touched_at", contacts.alias("contacts")).distinct()
+    )
+    prospects = _prospect_records(plan)
+    candidates = _candidates(touches.select("contacts").distinct(), prospects)
     compared = materialize(
-        _candidates(touches, prospects).select(
-            "touch_email",
-            "touch_phone",
-            "prospect_id",
-            _contact_level("email", "crm_email").alias("email_level"),
-            _contact_level("phone", "crm_phone").alias("phone_level"),
-            _time_level().alias("time_level"),
-        )
+        lookup_join(touches, candidates, ["contacts"]).withColumn("time_level", _time_level())
     )
-    contacts = F.col("email_level") * len(CONTACT_LEVELS) + F.col("phone_level")
+
+    pattern = F.col("email_level") * len(CONTACT_LEVELS) + F.col("phone_level")
     pairs = np.zeros((len(CONTACT_LEVELS) ** 2, len(TIME_LEVELS)))
-    for pattern, time_level, count in compared.groupBy(contacts, "time_level").count().collect():
-        pairs[pattern, time_level] = count
+    for row, column, count in compared.groupBy(pattern, "time_level").count().collect():
+        pairs[row, column] = count
     table = match_probabilities(pairs, _chance_of_time_levels(touches, prospects))
-
-    cell = contacts * len(TIME_LEVELS) + F.col("time_level")
-    described = {
-        "email_agreement": F.lit(CONTACT_LEVELS)[F.col("email_level")],
-        "phone_agreement": F.lit(CONTACT_LEVELS)[F.col("phone_level")],
-        "time_agreement": F.lit(TIME_LEVELS)[F.col("time_level")],
-        "match_probability": F.lit(table.ravel())[cell],
-    }
-    key = ["touch_email", "touch_phone", "prospect_id"]
-    likeliest_first = -F.col("match_probability")
-    return first_per_key(compared.withColumns(described), key, likeliest_first, *described)
+    probability = F.lit(table.ravel())[pattern * len(TIME_LEVELS) + F.col("time_level")]
+    return compared.select(
+        "channel",
+        "touched_at",
+        "contacts.*",
+        "prospect_id",
+        F.lit(CONTACT_LEVELS)[F.col("email_level")].alias("email_agreement"),
+        F.lit(CONTACT_LEVELS)[F.col("phone_level")].alias("phone_agreement"),
+        F.lit(TIME_LEVELS)[F.col("time_level")].alias("time_agreement"),
+        probability.alias("match_probability"),
+    )
 
 
 def match_probabilities(pairs: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
     """Expectation-maximisation on counts of pairs by contact pattern (rows) and time level.
 
     Each pattern has its own share of matches. Matches have one unknown distribution of time
-    levels, first guessed from row 0, where all contacts agree; the rest follow ``by_chance``.
+    levels, which row 0 pins down since all its contacts agree; the rest follow ``by_chance``.
     Counts start at one, so a rare pattern stays undecided instead of becoming certain.
     """
-    match_share = np.full((len(pairs), 1), 0.5)
-    among_matches = (pairs[0] + 1) / (pairs[0] + 1).sum()
-    probabilities = np.zeros_like(pairs)
+    probabilities = np.full_like(pairs, 0.5)
     for _ in range(MAX_EM_STEPS):
-        previous = probabilities
+        matches = pairs * probabilities
+        among_matches = (matches.sum(0) + 1) / (matches.sum(0) + 1).sum()
+        match_share = (matches.sum(1, keepdims=True) + 1) / (pairs.sum(1, keepdims=True) + 2)
+        match_share[0] = FULL_AGREEMENT_SHARE
+
         evidence = match_share * among_matches
+        previous = probabilities
         probabilities = evidence / (evidence + (1 - match_share) * by_chance)
-        if np.allclose(previous, probabilities, rtol=0, atol=1e-8):
+        if np.allclose(previous, probabilities, rtol=0, atol=1e-9):
             break
-        matches = pairs * probabilities
-        match_share = (matches.sum(1, keepdims=True) + 1) / (pairs.sum(1, keepdims=True) + 2)
-        among_matches = (matches.sum(0) + 1) / (matches.sum(0) + 1).sum()
     return probabilities
 
 
-def _touch_records(plan: ReportPlan) -> DataFrame:
-    """Each distinct pair of contacts among all touches, with the time it was first used."""
-    records = (
-        plan.touch_log.groupBy(
-            email_identifier("raw_email").alias("email"),
-            phone_identifier("raw_phone", plan.settings).alias("phone"),
-        )
-        .agg(F.min("touched_at").alias("touched_at"))
-        .withColumns({"touch_email": F.col("email"), "touch_phone": F.col("phone")})
-    )
-    return _without_placeholders(records, "email", "phone")
-
-
 def _prospect_records(plan: ReportPlan) -> DataFrame:
     """Each prospect with each pair of an email, primary or alternate, and a phone it has had."""
     emails = F.array("prospect_email", F.coalesce("mx_alternate_email_id", "prospect_email"))
@@ -112,8 +104,8 @@ def _prospect_records(plan: ReportPlan) -> DataFrame:
         .withColumn("address", F.explode(F.array_distinct(emails)))
         .groupBy(
             "prospect_id",
-            email_identifier("address").alias("crm_email"),
-            phone_identifier("phone", plan.settings).alias("crm_phone"),
+            valid_email("address").alias("crm_email"),
+            valid_phone("phone", plan.settings.phone_length).alias("crm_phone"),
         )
         .agg(F.min("lead_created_on").alias("created_at"))
     )
@@ -133,23 +125,26 @@ def _without_placeholders(records: DataFrame, *contacts: str) -> DataFrame:
     return cleared
 
 
-def _candidates(touches: DataFrame, prospects: DataFrame) -> DataFrame:
+def _candidates(contacts: DataFrame, prospects: DataFrame) -> DataFrame:
+    """The prospects that each value of ``contacts`` may be, compared on their closest record."""
+    given = _without_placeholders(contacts.select("contacts", "contacts.*"), "email", "phone")
     known = materialize(filter_present(prospects, "crm_email").select("crm_email").distinct())
-    unknown = filter_present(touches, "email").select("email").subtract(known)
-    typos = near_matches(materialize(unknown), known, max_edits=1)
-    mistyped = touches.join(typos.toDF("email", "crm_email", "distance"), "email")
-    email, phone = F.col("email") == F.col("crm_email"), F.col("phone") == F.col("crm_phone")
-    return union_all(
+    unknown = materialize(filter_present(given, "email").select("email").subtract(known))
+    typos = near_matches(unknown, known, max_edits=1).toDF("email", "crm_email", "distance")
+    pairs = union_all(
         [
-            touches.join(prospects, email),
-            mistyped.join(prospects, "crm_email").where(~phone.eqNullSafe(True)),
-            touches.join(prospects, phone).where(~email.eqNullSafe(True)),
+            given.join(prospects, F.col("email") == F.col("crm_email")),
+            given.join(prospects, F.col("phone") == F.col("crm_phone")),
+            given.join(typos, "email").join(prospects, "crm_email"),
         ]
     )
+    levels = {f"{kind}_level": _contact_level(kind, f"crm_{kind}") for kind in ("email", "phone")}
+    key = ["prospect_id", "contacts"]
+    return first_per_key(pairs.withColumns(levels), key, *levels, "created_at")
 
 
 def _chance_of_time_levels(touches: DataFrame, prospects: DataFrame) -> np.ndarray:
-    """How often unrelated records reach each time level. Hashing pairs each with about one."""
+    """How often strangers reach each time level. Hashing pairs each touch with about one."""
     lots = max(prospects.count(), 1)
 
     def with_lot(records: DataFrame) -> DataFrame:

@@ -246,8 +246,8 @@ def test_contact_match_tells_people_from_relatives_who_share_their_phone(spark,
         if number % 4 == 0:
             signups.append({"email": f"kin{number}@x", "phone": phone, "date_joined": some_time()})
     pairs = probabilistic_contact_match(spark, tables(crm=crm, signups=signups)).collect()
-    own = [pair.match_probability for pair in pairs if pair.prospect_id in pair.touch_email]
-    kin = [pair.match_probability for pair in pairs if pair.prospect_id not in pair.touch_email]
+    own = [pair.match_probability for pair in pairs if pair.prospect_id in pair.email]
+    kin = [pair.match_probability for pair in pairs if pair.prospect_id not in pair.email]
     assert (len(own), len(kin)) == (400, 100)
     assert min(own) > 0.9
     assert np.mean(np.array(kin) < 0.1) > 0.95
