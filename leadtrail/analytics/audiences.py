@@ -12,9 +12,9 @@ from leadtrail.operators.joins import WINDOW_KEY, bind_windows, lookup_join
 from leadtrail.operators.touches import inbound_touches
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.plans.requests import requested_windows, validate_requests
+from leadtrail.scratch import materialize, scratch_folder
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Feeds, Source
-from leadtrail.storage.scratch import materialize, scratch_folder
 from leadtrail.storage.versions import PublishedTable
 
 # An email's pairs are spread over one task for every so many of its ad keys.

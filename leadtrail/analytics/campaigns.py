@@ -12,9 +12,9 @@ from leadtrail.operators.filters import filter_present
 from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.operators.reach import Reach
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 ROLLUP_KEY = ("rollup_level", "campaign_name", "ad_group_id")
 TOP_ADS = 5

@@ -14,9 +14,9 @@ from leadtrail.operators.joins import lookup_join
 from leadtrail.operators.ranking import first_per_key
 from leadtrail.operators.timeline import BLOCK_LENGTH, Timeline, as_of_join
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 LOOKBACK = timedelta(days=30)
 STEP_ORDER = ("touched_at", "ad_key", "channel")

@@ -14,9 +14,9 @@ from leadtrail.operators.funnel import STAGE_COUNTS
 from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.operators.medians import exact_median
 from leadtrail.operators.timeline import Timeline
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Feeds, Source
-from leadtrail.storage.scratch import materialize
 
 FUNNEL_DEADLINE = timedelta(days=30)
 STALE_AFTER_DAYS = 14

@@ -147,12 +147,11 @@ def daily_figures(plan: ReportPlan) -> DataFrame:
     spending = keyed_by_own_name(filter_present(on_platform, "date")).select(
         "ad_key", F.col("date").alias("report_date"), "cost"
     )
-    in_month = Window.partitionBy("ad_key", "email", month_start("report_date"))
     visits = (
         filter_present(plan.touch_history, "ad_key")
-        .select("ad_key", F.col("touch_date").alias("report_date"), "email")
-        .distinct()
-        .withColumn("is_new", F.col("report_date") == F.min("report_date").over(in_month))
+        .groupBy("email", "ad_key", month_start("touch_date"))
+        .agg(F.sort_array(F.collect_set("touch_date")).alias("dates"))
+        .select("ad_key", "email", F.posexplode("dates").alias("earlier_days", "report_date"))
     )
     return (
         union_all([spending, visits])
@@ -160,6 +159,6 @@ def daily_figures(plan: ReportPlan) -> DataFrame:
         .agg(
             sum_money(or_zero("cost")).alias("spend"),
             F.count("email").alias("leads"),
-            F.count(F.when(F.col("is_new"), F.col("email"))).alias("new_leads"),
+            F.count(F.when(F.col("earlier_days") == 0, F.col("email"))).alias("new_leads"),
         )
     )

@@ -13,9 +13,9 @@ from leadtrail.operators.filters import filter_filled, in_date_range
 from leadtrail.operators.funnel import in_roster_period
 from leadtrail.operators.joins import lookup_join
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 
 def enrollment_reconciliation(

@@ -11,9 +11,9 @@ from leadtrail.operators.filters import filter_filled, filter_present, in_date_r
 from leadtrail.operators.ranking import first_per_key
 from leadtrail.operators.similarity import near_matches
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 MAX_TAG_EDITS = 2
 LEAD_ACTION = "lead"

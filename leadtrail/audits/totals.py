@@ -14,9 +14,9 @@ from leadtrail.operators.delivery import ads_per_key
 from leadtrail.operators.filters import filter_present
 from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.plans.report_plan import TOUCH_COLUMNS, ReportPlan, ReportRows
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 PEOPLE_MEASURES = ("leads_captured", "qualified", "assigned", "conversions")
 RESTATED_MEASURES = ("spend", "impressions", "link_clicks", *PEOPLE_MEASURES)

@@ -13,6 +13,10 @@ class InvalidRequestError(InputError):
     """A report was asked for by a request that gives no usable window."""
 
 
+class MissingTableError(InputError):
+    """An input table is not where the source says."""
+
+
 class MissingColumnsError(InputError):
     """An input table lacks columns of its declared schema."""
 

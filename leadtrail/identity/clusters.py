@@ -15,9 +15,9 @@ from leadtrail.operators.enrollments import prospect_dates
 from leadtrail.operators.filters import filter_present
 from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 # An identifier that was seen with more others than this is a placeholder and names nobody.
 MAX_NEIGHBOURS = 20

@@ -21,9 +21,9 @@ from leadtrail.operators.joins import broadcast_if_small, lookup_join, union_all
 from leadtrail.operators.ranking import first_per_key
 from leadtrail.operators.similarity import near_matches
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 CONTACT_LEVELS = ["same", "near", "different", "missing"]
 # The most hours between a touch and the lead's creation at each level of agreement.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from leadtrail.functions.text import scrub_email
 from leadtrail.operators.similarity import near_matches
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 
 def email_typo_matches(

@@ -15,11 +15,11 @@ from leadtrail.functions.times import time_literal
 from leadtrail.operators.delivery import DELIVERY_KEY, current_delivery, delivery_versions
 from leadtrail.operators.filters import filter_present
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize, scratch_folder
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Feeds, Source
 from leadtrail.storage.appends import append_missing
 from leadtrail.storage.keyed import KeyedTable
-from leadtrail.storage.scratch import materialize, scratch_folder
 
 # A backlog is worked off in this many loads, each of which is stored before the next begins.
 BACKLOG_LOADS = 3

@@ -12,9 +12,9 @@ from leadtrail.analytics.trends import daily_figures
 from leadtrail.functions.numbers import flag
 from leadtrail.functions.times import date_literal
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 # A key's own record counts as much as the common curve once it was expected to bring this many.
 PRIOR_LEADS = 5.0

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from leadtrail.analytics.journeys import buyers
 from leadtrail.operators.delivery import campaign_of_key
-from leadtrail.operators.filters import filter_filled
+from leadtrail.operators.filters import filter_filled, filter_present
 from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.operators.timeline import Timeline
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 # A chain of up to this many campaigns is solved as a matrix of 8 MB, a larger one by joins.
 MAX_MATRIX_CAMPAIGNS = 1000
@@ -62,29 +62,16 @@ def removal_effects(moves: DataFrame, max_matrix: int = MAX_MATRIX_CAMPAIGNS) ->
     journeys are its visits divided by how many visits each journey that comes there pays it.
     """
     moves = materialize(moves)
-    onward = moves.where(F.isnotnull("source"))
-    # A buyer who came to a campaign and did not move on from it bought there.
-    arrivals = moves.selectExpr("target AS source", "moves AS visits", "buyer_moves AS sales")
-    campaigns = materialize(
-        union_all([arrivals, onward.selectExpr("source", "-buyer_moves AS sales")])
-        .groupBy("source")
-        .agg(F.sum("visits").alias("visits"), F.sum("sales").alias("sales"))
-    )
+    campaigns = materialize(_visits_and_sales(moves))
     size, sales = campaigns.agg(F.count("*"), F.sum("sales")).first()
-    chain = onward.join(campaigns, "source").selectExpr(
+    chain = moves.join(campaigns, "source").selectExpr(
         "source", "target", "moves / visits AS weight"
     )
     solve = _visits_by_matrix if size <= max_matrix else _visits_by_joins
-    outlook = (
-        solve(chain, campaigns.select("source"))
-        .join(campaigns.selectExpr("source AS target", "sales / visits AS sale_rate"), "target")
-        .groupBy("source")
-        .agg(
-            F.sum(F.expr("weight * sale_rate")).alias("sale_chance"),
-            F.sum(F.expr("IF(source = target, weight, 0)")).alias("visits_per_journey"),
-        )
-    )
-    effect = F.try_divide(F.expr("visits / visits_per_journey * sale_chance"), F.lit(sales))
+    outlook = _outlook(solve(chain, campaigns.select("source")), campaigns)
+
+    lost_sales = F.col("visits") / F.col("visits_per_journey") * F.col("sale_chance")
+    effect = F.try_divide(lost_sales, F.lit(sales))
     effects = materialize(
         campaigns.join(outlook, "source").select(
             F.col("source").alias("campaign_name"),
@@ -95,6 +82,30 @@ def removal_effects(moves: DataFrame, max_matrix: int = MAX_MATRIX_CAMPAIGNS) ->
     return effects.withColumn("credited", share * F.lit(sales))
 
 
+def _visits_and_sales(moves: DataFrame) -> DataFrame:
+    """Per campaign (``source``), its visits and the buyers who came and did not move on."""
+    arrivals = moves.selectExpr("target AS source", "moves AS visits", "buyer_moves AS sales")
+    departures = filter_present(moves, "source").selectExpr("source", "-buyer_moves AS sales")
+    return (
+        union_all([arrivals, departures])
+        .groupBy("source")
+        .agg(F.sum("visits").alias("visits"), F.sum("sales").alias("sales"))
+    )
+
+
+def _outlook(expected_visits: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """For a journey at each campaign, its chance of a sale and its visits there in all."""
+    sale_rates = campaigns.selectExpr("source AS target", "sales / visits AS sale_rate")
+    return (
+        expected_visits.join(sale_rates, "target")
+        .groupBy("source")
+        .agg(
+            F.sum(F.expr("weight * sale_rate")).alias("sale_chance"),
+            F.sum(F.expr("IF(source = target, weight, 0)")).alias("visits_per_journey"),
+        )
+    )
+
+
 def _visits_by_matrix(chain: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The expected visits (``weight``) to each target of a journey that is at each source."""
     names = sorted(row.source for row in campaigns.collect())

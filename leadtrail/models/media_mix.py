@@ -24,9 +24,9 @@ from leadtrail.operators.filters import filter_present
 from leadtrail.operators.joins import lookup_join
 from leadtrail.operators.ranking import first_per_key
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 BUDGET_DAYS = 30
 CARRYOVER_DAYS = 42

@@ -18,9 +18,9 @@ from leadtrail.operators.enrollments import prospect_dates
 from leadtrail.operators.filters import filter_present
 from leadtrail.operators.joins import broadcast_if_small, lookup_join, union_all
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize, scratch_folder
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize, scratch_folder
 from leadtrail.storage.versions import VersionedFolder
 
 # A prospect is scored this long after its creation, and knows no later touch.
@@ -120,7 +120,7 @@ def known_answers(plan: ReportPlan) -> DataFrame:
 
 
 def _answers() -> Column:
-    """What a touch tells about a person, as one number below ``FEATURES`` per answer."""
+    """What a touch tells about a person: per question a number below ``FEATURES``, or null."""
     answers = {
         "channel": F.col("channel"),
         "paid": F.col("is_paid"),
@@ -134,7 +134,7 @@ def _answers() -> Column:
         F.when(value.isNotNull(), F.pmod(F.hash(F.lit(question), value), FEATURES))
         for question, value in answers.items()
     )
-    return F.array_compact(F.array(*hashes))
+    return F.array(*hashes)
 
 
 def _with_features(prospects: DataFrame) -> DataFrame:

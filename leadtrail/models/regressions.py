@@ -49,21 +49,18 @@ def ad_fatigue(spark: SparkSession, source: Source, settings: Settings = DEFAULT
         .where("views > 0")
         .withColumn("age", F.datediff("date", F.min("date").over(Window.partitionBy("ad_id"))))
     )
-
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col("views")) / F.sum("views")
-
-    age, rate = F.col("age").cast("double"), 100 * F.col("clicks") / F.col("views")
-    slope = F.try_divide(
-        mean(age * rate) - mean(age) * mean(rate), mean(age * age) - mean(age) * mean(age)
-    )
+    # The normal equations, solved in whole numbers so that their terms cancel exactly.
+    views, clicks, age = (F.col(name).cast("decimal(19,0)") for name in ("views", "clicks", "age"))
+    w, wx, wxx = F.sum(views), F.sum(views * age), F.sum(views * age * age)
+    wy, wxy = 100 * F.sum(clicks), 100 * F.sum(clicks * age)
+    determinant = (w * wxx - wx * wx).cast("double")
     return (
         days.groupBy("ad_id")
         .agg(
             F.count("*").cast("int").alias("active_days"),
             F.sum("views").alias("impressions"),
-            _without_noise(mean(rate) - slope * mean(age)).alias("start_ctr"),
-            _without_noise(slope).alias("daily_change"),
+            _without_noise(F.try_divide(wxx * wy - wx * wxy, determinant)).alias("start_ctr"),
+            _without_noise(F.try_divide(w * wxy - wx * wy, determinant)).alias("daily_change"),
         )
         .where(F.col("active_days") >= MIN_DAYS_PER_FIT)
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.numbers import flag
 from leadtrail.operators.filters import filter_present
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Feeds, Source
-from leadtrail.storage.scratch import materialize
 
 SEGMENTS = 4
 # The search ends when at most this share of the ads would still change segment.

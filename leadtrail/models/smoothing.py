@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from leadtrail.operators.leads import dedupe_identities
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 # The range of both parameters of the prior.
 WEAKEST, STRONGEST = 0.01, 1000.0
+# This many golden sections narrow a range to a hundred-millionth.
+SEARCH_STEPS = 40
 
 
 def smoothed_qualified_rate(
@@ -86,13 +88,14 @@ def _log_rising(histogram: list[tuple[int, int]], base: float) -> float:
 def _maximize(function: Callable[[float], float], low: float, high: float) -> tuple[float, float]:
     """The place and height of a function's only peak between two bounds, by golden section."""
     ratio = (math.sqrt(5) - 1) / 2
-    best = low + ratio * (high - low)
+    far_end, near_end = low, high
+    best = far_end + ratio * (near_end - far_end)
     height = function(best)
-    for _ in range(40):
-        probe = low + ratio * (best - low)
+    for _ in range(SEARCH_STEPS):
+        probe = far_end + ratio * (best - far_end)
         probed = function(probe)
         if probed > height:
-            high, best, height = best, probe, probed
+            near_end, best, height = best, probe, probed
         else:
-            low, high = high, probe
+            far_end, near_end = near_end, probe
     return best, height

@@ -1,5 +1,9 @@
 """DataFrame-to-DataFrame steps that the jobs are composed of.
 
+The report's rules are in ``delivery``, ``tags``, ``touches``, ``leads``, ``enrollments``,
+``conversions``, ``funnel`` and ``report``. The other modules know nothing of ads: they filter,
+join, rank and compare in ways that hold up when one key has a large share of the rows.
+
 Steps that group or join take ``by``: further key columns that keep several reports apart
 while one plan computes them all, such as the window of a backfill.
 """

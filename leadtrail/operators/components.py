@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtrail.operators.joins import lookup_join
-from leadtrail.storage.scratch import materialize
+from leadtrail.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

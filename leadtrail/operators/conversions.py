@@ -20,8 +20,8 @@ from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.operators.ranking import first_per_key
 from leadtrail.operators.reach import Reach
 from leadtrail.operators.touches import by_contact
+from leadtrail.scratch import materialize
 from leadtrail.settings import Settings
-from leadtrail.storage.scratch import materialize
 
 PHONE_TIER = 3
 

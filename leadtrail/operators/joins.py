@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadtrail.storage.scratch import materialize
+from leadtrail.scratch import materialize
 
 WINDOW_KEY = ("from_date", "to_date")
 MAX_BROADCAST_BYTES = 32 * 2**20

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.ordering import sort_key
 from leadtrail.operators.joins import lookup_join
-from leadtrail.storage.scratch import materialize
+from leadtrail.scratch import materialize
 
 # monotonically_increasing_id holds a row's position within its partition in the low 33 bits.
 POSITION_BITS = 33

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtrail.operators.joins import lookup_join, union_all
-from leadtrail.storage.scratch import materialize
+from leadtrail.scratch import materialize
 
 # A hub with more targets than this is wide.
 WIDE_HUB_TARGETS = 32

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtrail.functions.event_times import event_date, event_time
 from leadtrail.functions.numbers import flag
 from leadtrail.functions.text import (
     blank_to_null,
@@ -17,7 +18,6 @@ from leadtrail.functions.text import (
 from leadtrail.operators.filters import filter_present
 from leadtrail.operators.joins import union_all
 from leadtrail.settings import Settings
-from leadtrail.sources.feeds import event_date, event_time
 
 CHANNEL_OF_FEED = {"signups": "signup", "inbound": "inbound", "applications": "application"}
 TOUCH_FEEDS = tuple(CHANNEL_OF_FEED)

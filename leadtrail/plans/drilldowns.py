@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from leadtrail.operators import conversions, enrollments, funnel, leads
 from leadtrail.operators.tags import resolve_ad_alias
 from leadtrail.plans.report_plan import TOUCH_COLUMNS, ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 
 def ad_delivery(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,9 +16,9 @@ from leadtrail.operators.joins import WINDOW_KEY, bind_windows
 from leadtrail.operators.report import label_report, lay_out_report
 from leadtrail.plans import requests
 from leadtrail.plans.report_plan import ReportPlan, ReportRows
+from leadtrail.scratch import materialize, scratch_folder
 from leadtrail.settings import DEFAULTS, DateRange, Settings
 from leadtrail.sources.feeds import Feeds, Source
-from leadtrail.storage.scratch import materialize, scratch_folder
 from leadtrail.storage.sheets import PublishedSheet
 from leadtrail.storage.versions import PublishedPartitions, PublishedTable
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.operators import conversions, funnel
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
-from leadtrail.storage.scratch import materialize
 
 
 def ad_performance_report(

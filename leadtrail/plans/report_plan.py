@@ -13,9 +13,9 @@ from leadtrail.operators.filters import filter_calendar_month
 from leadtrail.operators.report import assemble_ad_counts, lay_out_report
 from leadtrail.operators.tags import alias_table, resolve_ad_alias
 from leadtrail.operators.touches import TOUCH_FEEDS, all_touches, filter_paid
+from leadtrail.scratch import materialize
 from leadtrail.settings import DateRange, Settings
 from leadtrail.sources.feeds import Feeds, Source
-from leadtrail.storage.scratch import materialize
 
 # All that leads, conversions and the funnel need to know of a touch.
 TOUCH_COLUMNS = ("channel", "ad_key", "email", "phone", "is_qualified")

@@ -14,6 +14,9 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sizes estimated from compressed files run far too low; larger tables must be measured.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Spark drops a checkpoint once no DataFrame of the run reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One report has more generated classes than the default cache holds.

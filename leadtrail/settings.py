@@ -112,8 +112,12 @@ class Settings:
     @classmethod
     def from_json(cls, path: str | Path) -> Settings:
         """Read a JSON object of overrides; ``window`` is a pair of ISO dates."""
+        try:
+            overrides = json.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, ValueError) as error:
+            raise InvalidSettingsError(f"{path} cannot be read: {error}") from error
         defaults, values = vars(cls()), {}
-        for name, value in json.loads(Path(path).read_text(encoding="utf-8")).items():
+        for name, value in overrides.items():
             if name not in defaults:
                 raise InvalidSettingsError(f"there is no setting {name}")
             try:

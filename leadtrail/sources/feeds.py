@@ -1,43 +1,24 @@
-"""Access to the input tables, wherever they are kept, and the date each feed is reported by."""
+"""Access to the input tables, wherever they are kept."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
-from leadtrail.functions.times import local_date
+from leadtrail.errors import MissingTableError
+from leadtrail.functions.event_times import LOCALLY_DATED_FEEDS, TIME_COLUMNS
 from leadtrail.operators.filters import filter_date_range, filter_local_date_range
 from leadtrail.settings import DateRange
 from leadtrail.sources.schemas import SCHEMAS, conform
+from leadtrail.storage import files
 
-# The feeds that grow, each with the columns whose first non-null value is a row's time.
-TIME_COLUMNS = {
-    "ads": ("date",),
-    "signups": ("date_joined",),
-    "inbound": ("form_created_at",),
-    "applications": ("course_user_apply_form_mapping_created_at", "source_last_updated_at"),
-    "crm": ("modified_on",),
-}
 FEEDS = tuple(TIME_COLUMNS)
-LOCALLY_DATED_FEEDS = ("inbound", "applications")
 # The partition column of a landed feed.
 EVENT_DATE = "event_date"
 
 
-def event_time(feed: str) -> Column:
-    return F.coalesce(*TIME_COLUMNS[feed])
-
-
-def event_date(feed: str, zone: str) -> Column:
-    """The date under which a row of ``feed`` is reported."""
-    if feed in LOCALLY_DATED_FEEDS:
-        return local_date(event_time(feed), zone)
-    return F.to_date(event_time(feed))
-
-
 def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
@@ -47,7 +28,8 @@ class Feeds:
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
         self.spark = spark
-        self._open_table = cache(open_table)
+        self._open_table = open_table
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Feeds:
@@ -72,6 +54,7 @@ class Feeds:
         def open_table(table: str) -> DataFrame:
             if table not in FEEDS:
                 return self[table]
+            files.create_folder(self.spark, f"{inbox}/{table}")
             reader = self.spark.readStream.schema(SCHEMAS[table])
             if max_bytes_per_batch:
                 reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
@@ -82,11 +65,11 @@ class Feeds:
         return Feeds(self.spark, open_table)
 
     def __getitem__(self, table: str) -> DataFrame:
-        return conform(self._open_table(table), table)
+        return conform(self._as_stored(table), table)
 
     def dated(self, feed: str, dates: DateRange, zone: str) -> DataFrame:
         """The rows of ``feed`` reported on ``dates``; of a landed feed, only those folders."""
-        rows = self._open_table(feed)
+        rows = self._as_stored(feed)
         if EVENT_DATE in rows.columns:
             rows = filter_date_range(rows, EVENT_DATE, dates)
         rows = conform(rows, feed)
@@ -94,6 +77,14 @@ class Feeds:
             return filter_local_date_range(rows, TIME_COLUMNS[feed], dates, zone)
         return filter_date_range(rows, TIME_COLUMNS[feed][0], dates)
 
+    def _as_stored(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            try:
+                self._opened[table] = self._open_table(table)
+            except AnalysisException as error:
+                raise MissingTableError(f"{table} cannot be read: {error}") from error
+        return self._opened[table]
+
 
 # What a job reads: the folder that holds the input tables, or tables opened in any other way.
 Source = str | Feeds

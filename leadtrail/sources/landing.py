@@ -8,11 +8,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtrail.functions.event_times import event_date
 from leadtrail.operators.joins import union_all
+from leadtrail.scratch import scratch_folder
 from leadtrail.settings import DEFAULTS, Settings
-from leadtrail.sources.feeds import EVENT_DATE, FEEDS, Feeds, Source, event_date, table_path
+from leadtrail.sources.feeds import EVENT_DATE, FEEDS, Feeds, Source, table_path
 from leadtrail.storage.appends import append_missing
-from leadtrail.storage.scratch import scratch_folder
 
 # A row is late if it was loaded more than this many days after its date.
 PUNCTUAL_DAYS = 2

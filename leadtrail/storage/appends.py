@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from leadtrail.functions.times import time_literal
 from leadtrail.storage import files
 
+# Unless each write has its own, Hadoop also commits the files that a killed run left pending.
+ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 
 def append_missing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append those of ``rows`` that are not stored yet, and return the whole stored table.
@@ -26,5 +30,6 @@ def append_missing(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
             same_loads = F.col("loaded_at").between(time_literal(first), time_literal(last))
             rows = rows.exceptAll(reader.parquet(path).where(same_loads).select(*rows.columns))
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path, "append")
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer.option(ATTEMPT_OPTION, secrets.randbits(30)).parquet(path, mode="append")
     return reader.parquet(path)

@@ -14,6 +14,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def create_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, path = _locate(spark, location)

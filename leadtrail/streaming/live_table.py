@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import materialize
 from leadtrail.session import default_options
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Feeds
 from leadtrail.storage.keyed import KeyedTable
-from leadtrail.storage.scratch import materialize
 from leadtrail.storage.versions import PublishedTable
 
 STATE_OPTIONS = {

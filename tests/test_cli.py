@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from leadtrail.catalog import QUERIES
 from leadtrail.cli import main
+from leadtrail.sources.crm_export import CRM
 from leadtrail.storage.versions import PublishedTable
 from tests.compare import rows_of
 from tests.tables import write_table
@@ -25,6 +26,20 @@ def test_sync_refuses_an_invalid_request_with_its_reason(spark, tables, tmp_path
     assert "request 1 is refused: bad_month" in capsys.readouterr().err
 
 
+def test_a_missing_table_or_settings_file_is_named(spark, tmp_path, capsys):
+    run = ["run", "ad_totals", "--input", str(tmp_path)]
+    assert main(run) == 2
+    assert "ads cannot be read" in capsys.readouterr().err
+    assert main([*run, "--settings", f"{tmp_path}/absent.json"]) == 2
+    assert "absent.json cannot be read" in capsys.readouterr().err
+
+
+def test_load_crm_prints_control_totals(spark, tmp_path, capsys):
+    (tmp_path / "export.csv").write_text(",".join(CRM.names) + "\n" + "x," * (len(CRM) - 1))
+    assert main(["load-crm", "--input", f"{tmp_path}/export.csv", "--output", f"{tmp_path}/o"]) == 0
+    assert "bad_time" in capsys.readouterr().out
+
+
 def test_follow_catches_up_in_bounded_batches(spark, tables, tmp_path, capsys):
     for name in ("a", "b"):
         write_table(tmp_path / "inbox" / "ads" / f"{name}.parquet", "ads", [{"ad_id": name}])

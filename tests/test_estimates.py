@@ -12,7 +12,7 @@ from leadtrail.analytics import audiences
 from leadtrail.analytics.stages import approx_stage_delays
 from leadtrail.audits.contacts import frequent_contacts
 from leadtrail.identity.typos import email_typo_matches
-from tests.compare import defined_rows, edit_distance, rows_of, run_sql
+from tests.compare import defined_rows, edit_distance, rows_of
 
 
 def test_window_leads_come_from_the_stored_sketches(spark, awkward_dir, tmp_path):
@@ -41,19 +41,7 @@ def test_sketches_of_a_large_audience_stay_small_and_close(spark):
 
 
 def test_stage_delay_percentiles_are_within_half_a_percent_of_rank(spark, sample_dir):
-    statement = """
-        SELECT CAST(date_trunc('month', created) AS DATE), current_stage,
-            list(date_diff('microsecond', created, reached) / 3.6e9 ORDER BY reached - created)
-        FROM (SELECT prospect_id, min(lead_created_on) AS created FROM crm GROUP BY ALL)
-        JOIN (
-            SELECT prospect_id, current_stage, min(modified_on) AS reached FROM crm
-            WHERE event = 'StageChange' GROUP BY ALL
-        ) USING (prospect_id)
-        WHERE reached >= created
-            AND current_stage IN ('Prospect', 'Session Scheduled', 'Session Done', 'Enrolled')
-        GROUP BY ALL ORDER BY 1, 2
-    """
-    expected = run_sql(sample_dir, statement).fetchall()
+    expected = sorted(defined_rows(sample_dir, "stage_delays", "cohort_month, stage, hours"))
     found = rows_of(approx_stage_delays(spark, sample_dir))
     assert [row[:3] for row in found] == [(*row[:2], len(row[2])) for row in expected]
     for (_, _, size, *percentiles), (_, _, delays) in zip(found, expected):

@@ -15,7 +15,10 @@ from leadtrail.plans.report import ad_outcome_counts
 from leadtrail.plans.report_plan import ReportPlan
 from tests.compare import plan_of, session_options
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def test_the_report_uses_only_equi_joins_and_no_python(spark, awkward_dir):

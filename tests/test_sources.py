@@ -12,6 +12,7 @@ from leadtrail.sources.crm_export import CRM, load_crm_export, load_summary, rea
 from leadtrail.sources.feeds import Feeds
 from leadtrail.sources.landing import land_feeds
 from tests.compare import plan_of, rows_of
+from tests.tables import write_table
 
 
 def test_catalog_tables_are_brought_to_the_declared_schema(spark):
@@ -54,6 +55,13 @@ def test_landing_keeps_repeats_adds_late_rows_and_ignores_replays(spark, tables,
     assert "PartitionFilters: [isnotnull(event_date" in plan_of(window)
 
 
+def test_landing_ignores_what_a_killed_run_left_pending(spark, tables, tmp_path):
+    pending = tmp_path / "crm.parquet/_temporary/0/task_202401060000_0001_m_000000"
+    write_table(pending / "event_date=2024-01-06/part-0.parquet", "crm", [{}])
+    landed = land_feeds(Feeds.open(spark, tables(crm=[{}])), str(tmp_path), DEFAULTS)
+    assert landed["crm"].count() == 1
+
+
 def csv_line(**fields: str) -> str:
     usual = {"prospect_id": "p1", "modified_on": "2024-01-02 03:04:05.000006"}
     return ",".join((usual | fields).get(name, "") for name in CRM.names)

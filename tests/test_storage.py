@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from leadtrail.storage import scratch
+from leadtrail import scratch
 from leadtrail.storage.keyed import KeyedTable
 from leadtrail.storage.sheets import PublishedSheet
 from leadtrail.storage.versions import PublishedTable

@@ -46,9 +46,9 @@ class Deliveries:
         return LIVE_TABLES[self.name](feeds, f"{self.folder}/job")
 
     def drop(self, **rows: list[dict]) -> list[Path]:
-        paths = [self.folder / "inbox" / feed / f"{uuid.uuid4()}.parquet" for feed in FEEDS]
-        for feed, path in zip(FEEDS, paths):
-            write_table(path, feed, rows.get(feed, []))
+        paths = [self.folder / "inbox" / feed / f"{uuid.uuid4()}.parquet" for feed in rows]
+        for feed, path in zip(rows, paths):
+            write_table(path, feed, rows[feed])
         return paths
 
     def process(self, **rows: list[dict]):
