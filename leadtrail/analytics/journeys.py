@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtrail.functions.text import normalize_email, scrub_email
+from leadtrail.functions.text import computed_once, normalize_email, scrub_email
 from leadtrail.functions.times import hours_between, time_slot
 from leadtrail.operators.filters import filter_allowed, filter_filled, filter_present
 from leadtrail.operators.joins import lookup_join
@@ -128,7 +128,8 @@ def buyers(crm: DataFrame, settings: Settings) -> DataFrame:
     sales = filter_allowed(crm, mx_course_enrolled=settings.products.values())
     first_sales = (
         filter_present(sales, "mx_enrolled_on_date")
-        .groupBy(scrub_email("prospect_email").alias("email"))
+        .withColumn("email", computed_once(scrub_email("prospect_email")))
+        .groupBy("email")
         .agg(F.min("mx_enrolled_on_date").alias("enrolled_at"))
     )
     return filter_filled(first_sales, "email")

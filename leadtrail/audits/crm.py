@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadtrail.functions.text import normalize_name, phone_digits, scrub_email
+from leadtrail.functions.text import computed_once, normalize_name, phone_digits, scrub_email
 from leadtrail.operators.conversions import conversion_winners, in_reported_cohort
 from leadtrail.operators.delivery import ads_per_key
 from leadtrail.operators.enrollments import is_reported_product, newest_per_email
@@ -81,16 +81,23 @@ def leads_missing_in_crm(
     plan = ReportPlan.open(spark, source, settings)
     crm = plan.feeds["crm"]
     # The log repeats a prospect's contacts on every row, so they are cleaned once distinct.
-    addresses = F.explode(F.array("prospect_email", "mx_alternate_email_id")).alias("email")
-    known_emails = crm.select(addresses).distinct().select(scrub_email("email").alias("email"))
-    digits = phone_digits("phone", settings.phone_length).alias("phone")
-    known_phones = filter_filled(crm.select("phone").distinct().select(digits), "phone")
-
+    known_emails = (
+        crm.select(F.explode(F.array("prospect_email", "mx_alternate_email_id")).alias("email"))
+        .distinct()
+        .withColumn("email", computed_once(scrub_email("email")))
+    )
+    known_phones = (
+        crm.select("phone")
+        .distinct()
+        .withColumn("phone", computed_once(phone_digits("phone", settings.phone_length)))
+        .where("phone != ''")
+        .distinct()
+        .withColumn("phone_is_known", F.lit(True))
+    )
     touches = filter_filled(plan.touch_history, "email")
     unknown = lookup_join(touches, known_emails, ["email"], "left_anti")
-    by_phone = known_phones.distinct().withColumn("phone_is_known", F.lit(True))
     return (
-        lookup_join(unknown, by_phone, ["phone"], "left")
+        lookup_join(unknown, known_phones, ["phone"], "left")
         .groupBy("email")
         .agg(
             F.min("touched_at").alias("first_touch_at"),

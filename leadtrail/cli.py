@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.catalog import LIVE_TABLES, QUERIES
 from leadtrail.errors import InputError
-from leadtrail.plans.publishing import report_sync
+from leadtrail.plans.publishing import export_sheet, report_sync
 from leadtrail.session import build_session
 from leadtrail.settings import ReportWindow, Settings
 from leadtrail.sources.crm_export import load_crm_export, load_summary
@@ -47,6 +47,8 @@ def _sync(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     report = report_sync(spark, options.input, settings, options.output, options.request)
     if report.isEmpty():
         raise InputError("no request is valid, so the published report was left as it is")
+    if options.sheet:
+        export_sheet(report, options.sheet, settings)
     return report
 
 
@@ -89,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     sync = commands.add_parser("sync", parents=[common], help="publish the requested report")
     sync.add_argument("--output", required=True, help="folder of the published report")
     sync.add_argument("--request", type=int, help="request id; by default the newest valid one")
+    sync.add_argument("--sheet", help="folder to also write the report to as a CSV sheet")
     sync.set_defaults(action=_sync)
 
     run = commands.add_parser("run", parents=[dated], help="run a batch job")

@@ -68,6 +68,15 @@ def letters_only(answer: Column | str) -> Column:
     return F.lower(F.regexp_replace(answer, "[^a-zA-Z]", ""))
 
 
+def computed_once(cleaned: Column) -> Column:
+    """A cleaned value as a column that later filters cannot see through.
+
+    Spark otherwise copies the cleaning into every filter that it pushes toward the scan, and so
+    runs the pattern again on each raw row. Use this in ``select`` or ``withColumn``.
+    """
+    return F.explode(F.array(cleaned))
+
+
 def blank_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 

@@ -110,7 +110,7 @@ def known_answers(plan: ReportPlan) -> DataFrame:
         .where(F.col("touched_at") <= F.col("created_at") + SCORING_DELAY)
         .select(*prospects.columns, "answers")
         .distinct()
-        .select(*prospects.columns, F.explode("answers").alias("answer"))
+        .select(*prospects.columns, F.explode_outer("answers").alias("answer"))
     )
     return (
         union_all([prospects, given])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.numbers import or_zero, sum_money
 from leadtrail.functions.payloads import json_field
-from leadtrail.functions.text import normalize_ad_key, normalize_name
+from leadtrail.functions.text import computed_once, normalize_ad_key, normalize_name
 from leadtrail.operators.filters import filter_present
 from leadtrail.settings import Settings
 
@@ -58,7 +58,8 @@ def ad_totals(delivery: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def keyed_by_own_name(ads: DataFrame) -> DataFrame:
     """The delivery rows that have a name, with the ``ad_key`` of the name on that very row."""
-    return filter_present(ads, "ad_name").withColumn("ad_key", normalize_ad_key("ad_name"))
+    ad_key = computed_once(normalize_ad_key("ad_name"))
+    return filter_present(ads, "ad_name").withColumn("ad_key", ad_key)
 
 
 def ads_per_key(totals: DataFrame) -> DataFrame:

@@ -6,26 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtrail.errors import AmbiguousAliasError
+from leadtrail.functions.numbers import or_zero
 from leadtrail.functions.text import normalize_ad_key
+from leadtrail.operators.joins import MAX_BROADCAST_BYTES
 
 
 def alias_table(aliases: DataFrame) -> DataFrame:
-    """The alias list as ``tag_key`` and ``corrected_key``, checked to be unambiguous."""
+    """The alias list as ``tag_key`` and ``corrected_key``, checked to be unambiguous.
+
+    The same pass measures the list, which is marked for broadcast if it is small.
+    """
     keyed = aliases.select(
         normalize_ad_key("utm_medium_variant").alias("tag_key"),
         normalize_ad_key("correct_ad_name").alias("corrected_key"),
     )
-    clash = keyed.groupBy("tag_key").count().where("count > 1").first()
-    if clash:
-        raise AmbiguousAliasError(f"{clash['count']} aliases correct the tag {clash.tag_key!r}")
-    return keyed
+    size = F.sum(F.octet_length(F.concat("tag_key", "corrected_key"))).alias("size")
+    commonest, total_size = (
+        keyed.groupBy("tag_key")
+        .agg(F.count("*").alias("aliases"), size)
+        .agg(F.max(F.struct("aliases", "tag_key")), or_zero(F.sum("size")))
+        .first()
+    )
+    if commonest and commonest.aliases > 1:
+        raise AmbiguousAliasError(f"{commonest.aliases} aliases correct {commonest.tag_key!r}")
+    return F.broadcast(keyed) if total_size <= MAX_BROADCAST_BYTES else keyed
 
 
 def resolve_ad_alias(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     """Add the ``tag_key`` of ``utm_medium``, the ``ad_key`` it stands for, and ``aliased``.
 
     ``corrections`` is an ``alias_table``. One correction applies at most, so chains and cycles
-    in it are harmless. Spark broadcasts the list as long as its files are small.
+    in it are harmless.
     """
     return (
         rows.withColumn("tag_key", normalize_ad_key("utm_medium"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.times import date_literal, time_literal
 from leadtrail.operators.joins import WINDOW_KEY, bind_windows
-from leadtrail.operators.report import label_report, lay_out_report
+from leadtrail.operators.report import label_report, lay_out_report, report_columns
 from leadtrail.plans import requests
 from leadtrail.plans.report_plan import ReportPlan, ReportRows
 from leadtrail.scratch import materialize, scratch_folder
@@ -83,9 +83,15 @@ def report_sheet_export(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Replace the report's CSV sheet, which has the business headings, and list its cells."""
-    sheet = PublishedSheet(spark, output_dir or scratch_folder(spark, "sheet"))
-    sheet.replace(label_report(ReportPlan.open(spark, source, settings).report()))
-    return sheet.read_cells()
+    report = ReportPlan.open(spark, source, settings).report()
+    return export_sheet(report, output_dir or scratch_folder(spark, "sheet"), settings).read_cells()
+
+
+def export_sheet(report: DataFrame, output_dir: str, settings: Settings) -> PublishedSheet:
+    """Write a report, fresh or stored, as a sheet of its published columns."""
+    sheet = PublishedSheet(report.sparkSession, output_dir)
+    sheet.replace(label_report(report.select("row_no", *report_columns(settings))))
+    return sheet
 
 
 def build_reports(feeds: Feeds, windows: DataFrame, settings: Settings) -> DataFrame:

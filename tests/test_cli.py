@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import csv
+
 from leadtrail.catalog import QUERIES
 from leadtrail.cli import main
 from leadtrail.sources.crm_export import CRM
@@ -20,6 +22,15 @@ def test_run_stores_the_result_for_a_window(spark, tables, tmp_path):
     assert rows_of(PublishedTable(spark, str(tmp_path)).read(), "ad_id") == [("march",)]
 
 
+def test_sync_publishes_the_requested_window_as_table_and_sheet(spark, tables, tmp_path):
+    data = tables(ads=[{}], report_control=[{"request_id": 1}])
+    outputs = ["--output", f"{tmp_path}/table", "--sheet", f"{tmp_path}/sheet"]
+    assert main(["sync", "--input", data, *outputs]) == 0
+    (sheet,) = tmp_path.rglob("*.csv")
+    lines = list(csv.reader(sheet.read_text().splitlines()))
+    assert [(line[0], len(line)) for line in lines] == [("Ad ID", 29), ("a1", 29), ("TOTAL", 29)]
+
+
 def test_sync_refuses_an_invalid_request_with_its_reason(spark, tables, tmp_path, capsys):
     data = tables(report_control=[{"request_id": 1, "month": "Jan"}])
     assert main(["sync", "--input", data, "--output", str(tmp_path), "--request", "1"]) == 2

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from leadtrail import DEFAULTS
 from leadtrail.analytics.campaigns import top_ads_per_campaign
+from leadtrail.operators.delivery import campaign_of_key
 from leadtrail.operators.joins import broadcast_if_small, lookup_join
 from leadtrail.operators.reach import Reach
 from leadtrail.plans.report import ad_outcome_counts
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.sources.feeds import Feeds
 from tests.compare import plan_of, session_options
 
 NO_BROADCASTS = {
@@ -49,6 +51,11 @@ def test_payloads_are_read_only_for_the_campaign_id(spark, awkward_dir):
     assert "raw_payload" not in plan_of(totals.drop("campaign_id"))
 
 
+def test_names_are_not_cleaned_again_inside_pushed_filters(spark, awkward_dir):
+    campaigns = campaign_of_key(Feeds.open(spark, awkward_dir)["ads"])
+    assert plan_of(campaigns.where("ad_key != ''")).count("regexp_replace") == 1
+
+
 def test_top_ads_are_limited_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 5, Partial" in plan_of(top_ads_per_campaign(spark, awkward_dir))
 
