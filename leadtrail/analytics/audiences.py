@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadtrail.functions.numbers import flag
 from leadtrail.functions.text import blank_to_null, email_contact, normalize_email
 from leadtrail.operators.filters import filter_filled, filter_present
-from leadtrail.operators.joins import WINDOW_KEY, bind_windows, lookup_join
+from leadtrail.operators.joins import WINDOW_KEY, bind_windows, lookup_join, salted_join
 from leadtrail.operators.touches import inbound_touches
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.plans.requests import requested_windows, validate_requests
@@ -66,12 +66,10 @@ def overlapping_audiences(touches: DataFrame) -> DataFrame:
 
 
 def _count_common_emails(members: DataFrame) -> DataFrame:
-    slices = F.ceil(F.col("keys") / KEYS_PER_SLICE)
-    firsts = members.select("email", "ad_key", F.pmod(F.xxhash64("ad_key"), slices))
-    seconds = members.select("email", "ad_key", F.explode(F.sequence(F.lit(0), slices - 1)))
+    sides = (members.select("email", "keys", F.col("ad_key").alias(f"key_{side}")) for side in "ab")
+    slices = F.ceil(F.col("keys") / KEYS_PER_SLICE).cast("int")
     return (
-        firsts.toDF("email", "key_a", "slice")
-        .join(seconds.toDF("email", "key_b", "slice"), ["email", "slice"])
+        salted_join(*sides, ["email", "keys"], slices)
         .where("key_a < key_b")
         .groupBy("key_a", "key_b")
         .count()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtrail.scratch import materialize
@@ -37,6 +37,26 @@ def lookup_join(
     )
 
 
+def salted_join(
+    copied: DataFrame, divided: DataFrame, on: Sequence[str], slices: Column
+) -> DataFrame:
+    """An equi-join in which one key makes very many pairs, spread over ``slices`` tasks each.
+
+    Adaptive execution goes by the size of the inputs and would not see the need. ``slices`` may
+    depend on the columns ``on``.
+    """
+    key = [*on, "_slice"]
+    copies = copied.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    parts = divided.withColumn("_slice", F.pmod(F.xxhash64(*divided.columns), slices).cast("int"))
+    return spread(copies, *key).join(spread(parts, *key), key).drop("_slice")
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Use all shuffle partitions, however few the rows, because each is about to become many."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *columns)
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute and measure ``table``, and mark it for broadcast only if it is small.
 

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtrail.operators.joins import lookup_join, union_all
+from leadtrail.operators.joins import lookup_join, salted_join, union_all
 from leadtrail.scratch import materialize
 
 # A hub with more targets than this is wide.
@@ -46,14 +46,11 @@ class Reach:
         return sorted({row[self.hub] for row in widest.collect()})
 
     def join(self, members: DataFrame) -> DataFrame:
-        """Each row of ``members`` with each link of its hub. Wide hubs are salted."""
-        on = [*self.by, self.hub]
+        """Each row of ``members`` with each link of its hub."""
         if not self.wide_hubs:
-            return lookup_join(members, self.links, on)
-        slices = F.when(self._is_wide, WIDE_HUB_SLICES).otherwise(1)
-        links = self.links.withColumn("_slice", F.pmod(F.hash(*self.target), slices))
-        copies = members.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        return copies.join(links, [*on, "_slice"]).drop("_slice")
+            return self._join_narrow(members)
+        members = materialize(members)
+        return self._join_narrow(members).unionByName(self._join_wide(members))
 
     def totals(self, members: DataFrame, member: str, measures: Sequence[str]) -> DataFrame:
         """Per target, the sums of ``measures`` over the distinct members that reach it.
@@ -66,15 +63,20 @@ class Reach:
         if self.wide_hubs:
             reached = self._pairs_and_crowds(materialize(members), member, measures)
         else:
-            reached = self._distinct_pairs(members)
+            reached = self._join_narrow(members).drop(self.hub).distinct()
         return _summed(reached, [*self.by, *self.target], measures)
 
     @property
     def _is_wide(self) -> Column:
         return F.col(self.hub).isin(self.wide_hubs)
 
-    def _distinct_pairs(self, members: DataFrame) -> DataFrame:
-        return self.join(members).drop(self.hub).distinct()
+    def _join_narrow(self, members: DataFrame) -> DataFrame:
+        members, links = (rows.where(~self._is_wide) for rows in (members, self.links))
+        return lookup_join(members, links, [*self.by, self.hub])
+
+    def _join_wide(self, members: DataFrame) -> DataFrame:
+        members, links = (rows.where(self._is_wide) for rows in (members, self.links))
+        return salted_join(members, links, [*self.by, self.hub], F.lit(WIDE_HUB_SLICES))
 
     def _pairs_and_crowds(
         self, members: DataFrame, member: str, measures: Sequence[str]
@@ -86,8 +88,9 @@ class Reach:
             .agg(F.sort_array(F.collect_set(self.hub)).alias("_crowd"))
         )
         crowds = _summed(crowd_of, [*self.by, "_crowd"], measures)
-        covered = self._distinct_pairs(crowds.withColumn(self.hub, F.explode("_crowd")))
-        singles = self._distinct_pairs(members.where(~self._is_wide))
+        crowds = crowds.withColumn(self.hub, F.explode("_crowd"))
+        covered = self._join_wide(crowds).drop(self.hub).distinct()
+        singles = self._join_narrow(members).drop(self.hub).distinct()
         placed = lookup_join(singles, crowd_of.drop(*measures), [*self.by, member], "left")
         # As a struct, a target that holds nulls still equals itself.
         target = F.struct(*self.target)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtrail.operators.joins import lookup_join
+from leadtrail.operators.joins import lookup_join, spread
 
 # Known texts longer than this are matched by pieces.
 LONG_TEXT = 128
@@ -47,8 +47,7 @@ def near_matches(probes: DataFrame, known: DataFrame, max_edits: int) -> DataFra
 
 def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
     """Each text with a hash of every form that has up to ``max_edits`` characters deleted."""
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forms = texts.repartition(tasks, "text").select(
+    forms = spread(texts, "text").select(
         "text", F.col("text").alias("form"), (F.col("length") + 1).alias("gap")
     )
     for _ in range(max_edits):

@@ -83,6 +83,14 @@ def test_a_table_is_broadcast_only_if_it_is_small(spark, max_bytes, is_broadcast
         assert joined.count() == 100
 
 
+def test_the_pairs_of_one_hub_are_spread_over_tasks_however_small_its_inputs(spark):
+    links = spark.range(500, numPartitions=1).selectExpr("'placeholder' AS hub", "id AS target")
+    pairs = Reach(links, "hub", ["target"]).join(links.withColumnRenamed("target", "member"))
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 500 * 500
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_a_placeholder_contact_is_counted_without_listing_its_ten_billion_pairs(spark):
     size = 100_000
     links = spark.range(size).selectExpr("'placeholder' AS hub", "id AS target")
