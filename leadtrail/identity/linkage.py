@@ -25,6 +25,7 @@ from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
 
+CONTACT_KINDS = ("email", "phone")
 CONTACT_LEVELS = ["same", "near", "different", "missing"]
 # The most hours between a touch and the lead's creation at each level of agreement.
 TIME_LIMITS = {"hour": 1, "day": 24, "week": 7 * 24, "month": 30 * 24}
@@ -50,8 +51,8 @@ def probabilistic_contact_match(
     touches = materialize(
         plan.touch_log.select("channel", "touched_at", contacts.alias("contacts")).distinct()
     )
-    prospects = _prospect_records(plan)
-    candidates = _candidates(touches.select("contacts").distinct(), prospects)
+    prospects = materialize(_prospect_records(plan))
+    candidates = _candidates(materialize(touches.select("contacts").distinct()), prospects)
     compared = materialize(
         lookup_join(touches, candidates, ["contacts"]).withColumn("time_level", _time_level())
     )
@@ -99,35 +100,38 @@ def match_probabilities(pairs: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
 def _prospect_records(plan: ReportPlan) -> DataFrame:
     """Each prospect with each pair of an email, primary or alternate, and a phone it has had."""
     emails = F.array("prospect_email", F.coalesce("mx_alternate_email_id", "prospect_email"))
-    records = (
+    return (
         filter_present(plan.feeds["crm"], "prospect_id")
         .withColumn("address", F.explode(F.array_distinct(emails)))
         .groupBy(
             "prospect_id",
-            valid_email("address").alias("crm_email"),
-            valid_phone("phone", plan.settings.phone_length).alias("crm_phone"),
+            valid_email("address").alias("email"),
+            valid_phone("phone", plan.settings.phone_length).alias("phone"),
         )
         .agg(F.min("lead_created_on").alias("created_at"))
     )
-    return _without_placeholders(records, "crm_email", "crm_phone")
-
-
-def _without_placeholders(records: DataFrame, *contacts: str) -> DataFrame:
-    """Blank out the contacts that so many records share that they name nobody."""
-    records = cleared = materialize(records)
-    for contact in contacts:
-        common = records.groupBy(contact).count().where(F.col("count") > MAX_NEIGHBOURS)
-        cleared = (
-            lookup_join(cleared, broadcast_if_small(common), [contact], "left")
-            .withColumn(contact, F.when(F.isnull("count"), F.col(contact)))
-            .drop("count")
-        )
+
+
+def _without_placeholders(*sides: DataFrame) -> list[DataFrame]:
+    """Blank out, on all sides, each email and phone that too many records of one side share."""
+    cleared = list(sides)
+    for kind in CONTACT_KINDS:
+        counts = union_all(side.groupBy(kind).count() for side in sides)
+        common = counts.where(F.col("count") > MAX_NEIGHBOURS).select(kind).distinct()
+        placeholders = broadcast_if_small(common.withColumn("is_placeholder", F.lit(True)))
+        cleared = [
+            lookup_join(side, placeholders, [kind], "left")
+            .withColumn(kind, F.when(F.isnull("is_placeholder"), F.col(kind)))
+            .drop("is_placeholder")
+            for side in cleared
+        ]
     return cleared
 
 
 def _candidates(contacts: DataFrame, prospects: DataFrame) -> DataFrame:
     """The prospects that each value of ``contacts`` may be, compared on their closest record."""
-    given = _without_placeholders(contacts.select("contacts", "contacts.*"), "email", "phone")
+    given, prospects = _without_placeholders(contacts.select("contacts", "contacts.*"), prospects)
+    prospects = prospects.withColumnsRenamed({kind: f"crm_{kind}" for kind in CONTACT_KINDS})
     known = materialize(filter_present(prospects, "crm_email").select("crm_email").distinct())
     unknown = materialize(filter_present(given, "email").select("email").subtract(known))
     typos = near_matches(unknown, known, max_edits=1).toDF("email", "crm_email", "distance")
@@ -138,7 +142,7 @@ def _candidates(contacts: DataFrame, prospects: DataFrame) -> DataFrame:
             given.join(typos, "email").join(prospects, "crm_email"),
         ]
     )
-    levels = {f"{kind}_level": _contact_level(kind, f"crm_{kind}") for kind in ("email", "phone")}
+    levels = {f"{kind}_level": _contact_level(kind, f"crm_{kind}") for kind in CONTACT_KINDS}
     key = ["prospect_id", "contacts"]
     return first_per_key(pairs.withColumns(levels), key, *levels, "created_at")
 

@@ -29,6 +29,7 @@ from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
 
 BUDGET_DAYS = 30
+HOLDOUT_DAYS = 14
 CARRYOVER_DAYS = 42
 # The shapes that are tried: the share of pressure left after a day, and the half-saturation
 # point as a multiple of the campaign's mean daily spend.
@@ -80,39 +81,34 @@ def fit_response_curves(days: DataFrame) -> DataFrame:
     """The best-fitting curve of each campaign in gapless ``campaign_days``.
 
     For a given shape the best ceiling is a ratio of sums, so all shapes of all campaigns are
-    tried in one aggregate. ``r_squared`` is below 0 where a constant would fit better.
+    tried in one aggregate. The shape is chosen without the last two weeks. ``holdout_error`` is
+    the squared error on those, relative to that of the earlier days' mean: above 1, the curve is
+    not to be trusted. The ceiling is then fitted again on all days.
     """
-    campaign = Window.partitionBy("campaign_name")
-    lately = campaign.orderBy("day").rowsBetween(1 - CARRYOVER_DAYS, 0)
-    is_recent = F.datediff(F.max("day").over(campaign), "day") < BUDGET_DAYS
-    carryover, sales, level = F.col("carryover"), F.col("enrollments"), F.col("level")
-    pressure = F.aggregate(
-        "spends", F.lit(0.0), lambda before, spend: carryover * before + (1 - carryover) * spend
-    )
-    error = F.sum(sales * sales) - F.try_divide(F.sum(sales * level) ** 2, F.sum(level * level))
+    level, constant = F.col("level"), F.lit(1.0)
+    is_late = F.col("days_ago") < HOLDOUT_DAYS
+
+    def scale(shape: Column, fitted_on: Column) -> Column:
+        shape = F.when(fitted_on, shape)
+        return F.try_divide(F.sum(shape * F.col("enrollments")), F.sum(shape**2))
+
+    def error(shape: Column, measured_on: Column) -> Column:
+        """The squared error of ``shape`` when it is scaled to fit the earlier days."""
+        x, y = F.when(measured_on, shape), F.when(measured_on, F.col("enrollments"))
+        factor = scale(shape, ~is_late)
+        return F.sum(y**2) - 2 * factor * F.sum(x * y) + factor**2 * F.sum(x**2)
+
     fits = (
-        days.withColumns(
-            {
-                "spends": F.collect_list("spend").over(lately),
-                "mean_spend": F.avg("spend").over(campaign),
-                "recent_spend": F.when(is_recent, F.col("spend")),
-            }
-        )
-        .where("mean_spend > 0")
-        .withColumn("carryover", F.explode(F.lit(list(CARRYOVERS))))
-        .withColumn("pressure", pressure)
-        .withColumn("multiple", F.explode(F.lit(list(SATURATION_MULTIPLES))))
-        .withColumn("half_saturation", F.col("multiple") * F.col("mean_spend"))
-        .withColumn("level", _saturation(F.col("pressure")))
+        _under_each_shape(days)
         .groupBy("campaign_name", "carryover", "half_saturation")
         .agg(
-            F.try_divide(F.sum(sales * level), F.sum(level * level)).alias("ceiling"),
-            (1 - F.try_divide(error, F.regr_syy(sales, level))).alias("r_squared"),
-            F.sum("recent_spend").alias("recent_spend"),
-            error.alias("error"),
+            scale(level, F.lit(True)).alias("ceiling"),
+            error(level, ~is_late).alias("error"),
+            F.try_divide(error(level, is_late), error(constant, is_late)).alias("holdout_error"),
+            F.sum(F.when(F.col("days_ago") < BUDGET_DAYS, F.col("spend"))).alias("recent_spend"),
         )
     )
-    described = ["carryover", "half_saturation", "ceiling", "r_squared", "recent_spend"]
+    described = ["carryover", "half_saturation", "ceiling", "holdout_error", "recent_spend"]
     return first_per_key(fits, ["campaign_name"], F.col("error"), *described)
 
 
@@ -145,6 +141,31 @@ def divide_budget(curves: DataFrame) -> DataFrame:
     )
 
 
+def _under_each_shape(days: DataFrame) -> DataFrame:
+    """Each day once per shape, with the ``level`` from 0 to 1 at which the campaign then works."""
+    campaign = Window.partitionBy("campaign_name")
+    lately = campaign.orderBy("day").rowsBetween(1 - CARRYOVER_DAYS, 0)
+    carryover = F.col("carryover")
+    pressure = F.aggregate(
+        "spends", F.lit(0.0), lambda before, spend: carryover * before + (1 - carryover) * spend
+    )
+    return (
+        days.withColumns(
+            {
+                "spends": F.collect_list("spend").over(lately),
+                "mean_spend": F.avg("spend").over(campaign),
+                "days_ago": F.datediff(F.max("day").over(campaign), "day"),
+            }
+        )
+        .where("mean_spend > 0")
+        .withColumn("carryover", F.explode(F.lit(list(CARRYOVERS))))
+        .withColumn("pressure", pressure)
+        .withColumn("multiple", F.explode(F.lit(list(SATURATION_MULTIPLES))))
+        .withColumn("half_saturation", F.col("multiple") * F.col("mean_spend"))
+        .withColumn("level", _saturation(F.col("pressure")))
+    )
+
+
 def _saturation(pressure: Column) -> Column:
     return pressure / (pressure + F.col("half_saturation"))
 

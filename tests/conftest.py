@@ -37,6 +37,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows(AWKWARD_SEED))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def each_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes the given rows as input tables into a new folder, and returns that."""

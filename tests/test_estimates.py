@@ -40,9 +40,9 @@ def test_sketches_of_a_large_audience_stay_small_and_close(spark):
     assert sketches.agg(F.max(F.length("emails"))).first()[0] < 17_000
 
 
-def test_stage_delay_percentiles_are_within_half_a_percent_of_rank(spark, sample_dir):
-    expected = sorted(defined_rows(sample_dir, "stage_delays", "cohort_month, stage, hours"))
-    found = rows_of(approx_stage_delays(spark, sample_dir))
+def test_stage_delay_percentiles_are_within_half_a_percent_of_rank(spark, each_dir):
+    expected = sorted(defined_rows(each_dir, "stage_delays", "cohort_month, stage, hours"))
+    found = rows_of(approx_stage_delays(spark, each_dir))
     assert [row[:3] for row in found] == [(*row[:2], len(row[2])) for row in expected]
     for (_, _, size, *percentiles), (_, _, delays) in zip(found, expected):
         for share, hours in zip((0.5, 0.9, 0.99), percentiles):

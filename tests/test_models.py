@@ -94,6 +94,17 @@ def test_propensity_sees_neither_later_touches_nor_the_labels_it_predicts(spark,
     assert 0 < scores["late"] == scores["sold"] < 0.5 < scores["prompt"] < 1
 
 
+def test_propensity_scores_every_later_prospect_among_awkward_rows(spark, awkward_dir):
+    prospects = defined_rows(awkward_dir, "prospect_dates", "prospect_id, created_at, enrolled_at")
+    scored = rows_of(enrollment_propensity(spark, awkward_dir))
+    assert [row[:3] for row in scored] == sorted(
+        (name, created, int(sold is not None))
+        for name, created, sold in prospects
+        if created and created.date() >= DEFAULTS.score_from
+    )
+    assert all(0 < row[3] < 1 for row in scored)
+
+
 def test_propensity_without_history_is_undecided(spark, tables):
     data = tables(crm=[{"lead_created_on": "2024-02-01"}])
     assert rows_of(enrollment_propensity(spark, data), "score") == [(0.5,)]
@@ -137,8 +148,8 @@ def test_spend_response_of_flat_and_unfittable_campaigns(spark, tables):
     ]
 
 
-def test_segments_are_settled_and_no_worse_than_the_quadrants(spark, sample_dir):
-    found = rows_of(segments.ad_segments(spark, sample_dir))
+def test_segments_are_settled_and_no_worse_than_the_quadrants(spark, each_dir):
+    found = rows_of(segments.ad_segments(spark, each_dir))
     logs, labels = np.log([row[1:3] for row in found]), np.array([row[3] for row in found])
     points = (logs - logs.mean(0)) / logs.std(0)
 
@@ -151,7 +162,7 @@ def test_segments_are_settled_and_no_worse_than_the_quadrants(spark, sample_dir)
     assert set(labels) == {0, 1, 2, 3}
     assert spread(labels) <= spread((points >= 0) @ [2, 1])
     assert (distances(labels).argmin(0) == labels).mean() >= 0.98
-    assert rows_of(segments.ad_segments(spark, sample_dir)) == found
+    assert rows_of(segments.ad_segments(spark, each_dir)) == found
 
 
 @pytest.mark.parametrize("clicks", [[], [5, 5], [1, 1, 2, 90], [1, 2, 3, 900, 900]])
@@ -186,8 +197,8 @@ def test_the_prior_is_the_likeliest_also_at_its_bounds(spark, counts):
     assert_best_prior(counts, *smoothing.fit_beta_prior(rows))
 
 
-def test_smoothed_rates_lie_between_own_rate_and_prior(spark, sample_dir):
-    found = rows_of(smoothing.smoothed_qualified_rate(spark, sample_dir))
+def test_smoothed_rates_lie_between_own_rate_and_prior(spark, each_dir):
+    found = rows_of(smoothing.smoothed_qualified_rate(spark, each_dir))
     ((alpha, beta),) = {row[3:5] for row in found}
     assert_best_prior([row[1:3] for row in found], alpha, beta)
     for _, identities, qualified, _, _, rate in found:
@@ -212,6 +223,7 @@ def test_media_mix_recovers_planted_curves_and_finds_the_best_budget(spark):
     for curve in (slow, swift):
         fitted = (curve.carryover, curve.ceiling, curve.half_saturation)
         assert fitted == pytest.approx((*planted[curve.campaign_name], 100), rel=0.02)
+        assert curve.holdout_error < 0.1
     assert useless.proposed_spend == useless.recent_spend / 2
     budget = float(slow.recent_spend + swift.recent_spend + useless.proposed_spend)
     assert float(slow.proposed_spend + swift.proposed_spend) == pytest.approx(budget, abs=0.02)
@@ -251,3 +263,11 @@ def test_contact_match_tells_people_from_relatives_who_share_their_phone(spark,
     assert (len(own), len(kin)) == (400, 100)
     assert min(own) > 0.9
     assert np.mean(np.array(kin) < 0.1) > 0.95
+
+
+def test_contact_match_lists_a_pair_once_and_none_through_a_placeholder(spark, awkward_dir):
+    pairs = probabilistic_contact_match(spark, awkward_dir).collect()
+    assert len({pair[:5] for pair in pairs}) == len(pairs) > 0
+    assert all(0 < pair.match_probability < 1 for pair in pairs)
+    on_placeholder = {pair.email_agreement for pair in pairs if pair.email == "user0@example.com"}
+    assert on_placeholder <= {"missing"}
