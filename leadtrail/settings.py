@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import hashlib
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -109,6 +110,13 @@ class Settings:
             for lag in self.cohort_lags
         }
 
+    @property
+    def fingerprint(self) -> str:
+        """A short digest of how these settings differ from the defaults, the clock aside."""
+        usual = vars(Settings(synced_at=self.synced_at))
+        changed = [(name, value) for name, value in vars(self).items() if value != usual[name]]
+        return hashlib.sha256(repr(changed).encode()).hexdigest()[:16]
+
     @classmethod
     def from_json(cls, path: str | Path) -> Settings:
         """Read a JSON object of overrides; ``window`` is a pair of ISO dates."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtrail.functions.times import time_literal
@@ -18,18 +18,30 @@ ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 def append_missing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append those of ``rows`` that are not stored yet, and return the whole stored table.
 
-    Rows are compared as a multiset, and only with stored rows of the same span of ``loaded_at``.
-    So a load keeps its own repeats, adds nothing when it is replayed, and is completed if an
-    earlier attempt stored part of it. A load must be passed whole, not in pieces.
+    Rows are compared as a multiset. So a load keeps its own repeats, adds nothing when it is
+    replayed, and is completed if an earlier attempt stored part of it. A load must be passed
+    whole, not in pieces. ``partition_by`` names date columns.
     """
-    spark = rows.sparkSession
-    reader = spark.read.schema(rows.schema)
-    if files.find(spark, path, "[^_.]*"):
-        first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-        if first is not None:
-            same_loads = F.col("loaded_at").between(time_literal(first), time_literal(last))
-            rows = rows.exceptAll(reader.parquet(path).where(same_loads).select(*rows.columns))
+    reader = rows.sparkSession.read.schema(rows.schema)
+    if files.find(rows.sparkSession, path, "[^_.]*"):
+        stored = reader.parquet(path).where(_same_loads(rows, partition_by))
+        # For a new load this check reads one column of a few folders, and finds nothing.
+        if not stored.isEmpty():
+            rows = rows.exceptAll(stored.select(*rows.columns))
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
     writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     writer.option(ATTEMPT_OPTION, secrets.randbits(30)).parquet(path, mode="append")
     return reader.parquet(path)
+
+
+def _same_loads(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """Whether a stored row lies in the span of ``loaded_at`` and the partitions of ``rows``."""
+    first, last, *partitions = rows.agg(
+        F.min("loaded_at"), F.max("loaded_at"), *map(F.collect_set, partition_by)
+    ).first()
+    if first is None:
+        return F.lit(False)
+    same = F.col("loaded_at").between(time_literal(first), time_literal(last))
+    for column, dates in zip(partition_by, partitions):
+        same &= F.col(column).isin(dates) | F.isnull(column)
+    return same

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadtrail.errors import InvalidSettingsError
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.scratch import materialize
 from leadtrail.session import default_options
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Feeds
+from leadtrail.storage import files
 from leadtrail.storage.keyed import KeyedTable
 from leadtrail.storage.versions import PublishedTable
 
@@ -65,6 +67,7 @@ class LiveTable(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for files every ``interval``, such as ``5 minutes``, or else take those present."""
+        self._claim_folder()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.changes()
@@ -80,6 +83,15 @@ class LiveTable(ABC):
         """Process the files that have arrived, then stop."""
         self.start().awaitTermination()
 
+    def _claim_folder(self) -> None:
+        """Refuse to resume under other settings, which the rows seen so far did not pass."""
+        marker = f"_settings-{self.settings.fingerprint}"
+        claims = files.find(self.spark, self.folder, "_settings-*")
+        if not claims:
+            files.create_marker(self.spark, f"{self.folder}/{marker}")
+        elif not claims[0].endswith(marker):
+            raise InvalidSettingsError(f"{self.folder} was begun with other settings")
+
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Stored first, a batch updates the stream's state once, however often it is then read.
         self.apply(materialize(batch), f"batch-{batch_id}")

@@ -7,13 +7,17 @@ import uuid
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from leadtrail import Settings
 from leadtrail.catalog import LIVE_TABLES
 from leadtrail.definitions import definition
+from leadtrail.errors import InvalidSettingsError
 from leadtrail.sources.feeds import FEEDS, Feeds
+from leadtrail.storage.keyed import KeyedTable
 from tests.compare import assert_matches_sql, rows_of, session_options
 from tests.tables import AWKWARD_SEED, awkward_rows, write_table
 
@@ -124,3 +128,19 @@ def test_a_late_touch_joins_two_visits_even_from_an_old_file(spark, tables, tmp_
     for path in deliveries.drop(signups=signups("10:29", "10:30")):
         os.utime(path, (1_000_000_000, 1_000_000_000))
     assert rows_of(deliveries.process(), "touches") == [(3,)]
+
+
+def test_a_stop_between_the_two_tables_of_a_batch_loses_nothing(spark, tables, tmp_path):
+    deliveries = Deliveries(spark, "campaign_spend", tables(), tmp_path)
+    stop = mock.patch.object(KeyedTable, "replace", side_effect=RuntimeError("stopped halfway"))
+    with stop, pytest.raises(StreamingQueryException, match="stopped halfway"):
+        deliveries.process(ads=[{}])
+    assert rows_of(deliveries.process(), "ads", "spend") == [(1, Decimal(100))]
+
+
+def test_a_job_is_not_resumed_under_other_settings(spark, tables, tmp_path):
+    job = Deliveries(spark, "enrollments", tables(), tmp_path).job()
+    job.catch_up()
+    type(job)(job.feeds, job.folder, Settings()).catch_up()
+    with pytest.raises(InvalidSettingsError, match="other settings"):
+        type(job)(job.feeds, job.folder, Settings(products={"sde": "SDE"})).catch_up()
