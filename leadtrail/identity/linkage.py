@@ -117,7 +117,7 @@ def _without_placeholders(*sides: DataFrame) -> list[DataFrame]:
     cleared = list(sides)
     for kind in CONTACT_KINDS:
         counts = union_all(side.groupBy(kind).count() for side in sides)
-        common = counts.where(F.col("count") > MAX_NEIGHBOURS).select(kind).distinct()
+        common = materialize(counts.where(F.col("count") > MAX_NEIGHBOURS).select(kind).distinct())
         placeholders = broadcast_if_small(common.withColumn("is_placeholder", F.lit(True)))
         cleared = [
             lookup_join(side, placeholders, [kind], "left")

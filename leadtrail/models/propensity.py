@@ -87,20 +87,7 @@ def known_answers(plan: ReportPlan) -> DataFrame:
         .agg(*(F.min(name).alias(name) for name in ("lead_created_on", "mx_enrolled_on_date")))
     )
     prospects = filter_present(prospect_dates(crm), "created_at")
-    known_as = F.array(
-        email_identifier("prospect_email"),
-        email_identifier("mx_alternate_email_id"),
-        phone_identifier("phone", plan.settings),
-    )
-    contacts = materialize(
-        lookup_join(crm, prospects, ["prospect_id"])
-        .select(*prospects.columns, F.explode(known_as).alias("contact"))
-        .where(F.isnotnull("contact"))
-        .distinct()
-    )
-    placeholders = contacts.groupBy("contact").count().where(F.col("count") > MAX_NEIGHBOURS)
-    personal = lookup_join(contacts, broadcast_if_small(placeholders), ["contact"], "left_anti")
-
+    personal = _personal_contacts(lookup_join(crm, prospects, ["prospect_id"]), plan.settings)
     used = F.array(email_identifier("raw_email"), phone_identifier("raw_phone", plan.settings))
     touches = plan.touch_log.withColumn("answers", _answers()).select(
         "touched_at", "answers", F.explode(used).alias("contact")
@@ -119,6 +106,24 @@ def known_answers(plan: ReportPlan) -> DataFrame:
     )
 
 
+def _personal_contacts(records: DataFrame, settings: Settings) -> DataFrame:
+    """Each prospect and its dates with every ``contact`` of its own that is no placeholder."""
+    known_as = F.array(
+        email_identifier("prospect_email"),
+        email_identifier("mx_alternate_email_id"),
+        phone_identifier("phone", settings),
+    )
+    contacts = materialize(
+        records.withColumn("contact", F.explode(known_as))
+        .where(F.isnotnull("contact"))
+        .select("prospect_id", "created_at", "enrolled_at", "contact")
+        .distinct()
+    )
+    holders = contacts.groupBy("contact").count()
+    placeholders = materialize(holders.where(F.col("count") > MAX_NEIGHBOURS))
+    return lookup_join(contacts, broadcast_if_small(placeholders), ["contact"], "left_anti")
+
+
 def _answers() -> Column:
     """What a touch tells about a person: per question a number below ``FEATURES``, or null."""
     answers = {

@@ -58,7 +58,8 @@ def four_means(points: DataFrame) -> Column:
         )
         if not groups:
             break
-        if sum(group.moved for group in groups) <= SETTLED_SHARE * sum(g.size for g in groups):
+        moved_share = sum(group.moved for group in groups) / sum(group.size for group in groups)
+        if moved_share <= SETTLED_SHARE:
             return previous
         # An empty segment starts again from an outer point of another.
         restarts = [group.highest for group in groups if group.lowest != group.highest]

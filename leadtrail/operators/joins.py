@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtrail.scratch import materialize
-
 WINDOW_KEY = ("from_date", "to_date")
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -58,14 +56,13 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure ``table``, and mark it for broadcast only if it is small.
+    """Measure a materialized ``table``, and mark it for broadcast only if it is small.
 
     This is for short lists drawn from large tables. Spark would find out that they are short
     only after it has shuffled the other side of the join.
     """
-    stored = materialize(table)
-    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(table) if (size or 0) <= max_bytes else table
 
 
 def bind_windows(rows: DataFrame, column: str, windows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtrail.operators.joins import broadcast_if_small, union_all
+from leadtrail.scratch import materialize
 from leadtrail.storage.versions import Version, VersionedFolder
 
 SNAPSHOT_LABEL = "snapshot"
@@ -25,7 +26,7 @@ class KeyedTable(VersionedFolder):
 
     A change may carry a label, such as the number of its batch, and is then skipped if one of
     that label was stored before. ``dated_by`` names a key column that is a date or time;
-    lookups then read only the files that hold the dates they ask for.
+    files are sorted by it, and lookups are limited to the dates they ask for.
     """
 
     schema: str
@@ -43,12 +44,12 @@ class KeyedTable(VersionedFolder):
         stored = self._stored_rows(versions)
         if not versions:
             return self._newest_rows(stored, versions)
-        scope = broadcast_if_small(scope.distinct())
+        scope = materialize(scope.distinct())
         if self.dated_by in scope.columns:
             day = F.to_date(self.dated_by)
             first, last = scope.agg(F.min(day), F.max(day)).first()
             stored = stored.where(day.between(first, last) | F.isnull(self.dated_by))
-        wanted = scope.toDF(*(f"_wanted_{column}" for column in scope.columns))
+        wanted = broadcast_if_small(scope).toDF(*(f"_wanted_{column}" for column in scope.columns))
         same = [F.col(column).eqNullSafe(F.col(f"_wanted_{column}")) for column in scope.columns]
         return self._newest_rows(stored.join(wanted, same, "left_semi"), versions)
 
