@@ -90,7 +90,7 @@ def drop_near_duplicates(
         .groupBy("component")
         .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
     )
-    return unpack(staying.union(winners))
+    return unpack(staying.union(winners.select("row")))
 
 
 def _row_key(doc_id: str, text: str) -> Column:
