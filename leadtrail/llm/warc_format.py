@@ -6,7 +6,6 @@ its own, so a reader needs only the dictionary and an offset to fetch one.
 
 from __future__ import annotations
 
-import io
 import struct
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
@@ -18,6 +17,7 @@ BLANK_LINE = b"\r\n\r\n"
 # A skippable frame starts with a magic number and its length; this number marks a dictionary.
 SKIPPABLE_HEADER = "<II"
 DICTIONARY_MAGIC = 0x184D2A5D
+READ_BYTES = 2**16
 
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -62,17 +62,30 @@ def decompressor(dictionary: bytes) -> zstandard.ZstdDecompressor:
 
 def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields and block of each record of a file, one at a time."""
-    frames = decompressor(read_dictionary(file)).stream_reader(file, read_across_frames=True)
-    stream = io.BufferedReader(frames, 2**18)
-    while version := stream.readline():
-        lines = []
-        while (line := stream.readline()) not in (b"\r\n", b""):
-            lines.append(line)
-        fields = parse_fields(b"".join(lines))
-        block = stream.read(int(fields.get("content-length", 0)))
-        if not version.startswith(b"WARC/") or stream.read(len(BLANK_LINE)) != BLANK_LINE:
-            raise ValueError(f"damaged WARC record {fields.get('warc-record-id', version)}")
-        yield fields, block
+    record = b""
+    for frame in _read_frames(file):
+        # Other writers may spread one record over several frames.
+        record += frame
+        head, is_whole, rest = record.partition(BLANK_LINE)
+        fields = parse_fields(head)
+        if is_whole and len(rest) >= int(fields["content-length"]) + len(BLANK_LINE):
+            yield fields, rest[: int(fields["content-length"])]
+            record = b""
+    if record:
+        raise ValueError("the last record is cut short")
+
+
+def _read_frames(file: BinaryIO) -> Iterator[bytes]:
+    context, pending = decompressor(read_dictionary(file)), b""
+    while pending := pending or file.read(READ_BYTES):
+        frame = context.decompressobj()
+        parts = [frame.decompress(pending)]
+        while not frame.eof:
+            if not (pending := file.read(READ_BYTES)):
+                raise ValueError("the last frame is cut short")
+            parts.append(frame.decompress(pending))
+        pending = frame.unused_data
+        yield b"".join(parts)
 
 
 def _prepared(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
