@@ -47,7 +47,7 @@ VENDOR_RULES = (
     Rule("google", r"AIza[\w-]{35}"),
     Rule("jwt", r"\beyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]+)", 1, 32),
-    Rule("url_password", r"://[^\s:/@]++:([^\s/@\[]++)(?=@)", 1, 4),
+    Rule("url_password", r"://[^\s:/@]++:([\w.~%!$&*+,;=-]++)(?=@)", 1, 4),
 )
 RULES = GENERIC_RULES + VENDOR_RULES
 
