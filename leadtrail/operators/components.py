@@ -24,11 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or not remaining.isEmpty():
         leaders = materialize(_choose_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
-        remaining = materialize(_contract(remaining, leaders))
+        remaining = materialize(contract(remaining, leaders))
 
     labels = merges.pop()
     for leaders in reversed(merges):
-        labels = _follow(leaders, "leader", labels)
+        labels = follow_leaders(leaders, "leader", labels)
     return labels.withColumnRenamed("leader", "component")
 
 
@@ -39,13 +39,13 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by(better_end, F.least(rank_a, rank_b)).alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that remain between different leaders."""
-    moved = _follow(_follow(edges, "a", leaders), "b", leaders).where("a != b")
+    moved = follow_leaders(follow_leaders(edges, "a", leaders), "b", leaders).where("a != b")
     return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def follow_leaders(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace each node in ``column`` with its leader, if it has one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
     joined = lookup_join(rows, lookup, [column], "left")
