@@ -1,9 +1,9 @@
 """Finding texts that are a few typing errors apart, without comparing all pairs.
 
-If two texts are within k edits, deleting at most k characters from each makes them equal (Mor
-and Fraenkel, 1982). Those shortened forms are the join keys. Very long texts would have too many,
-so they are cut into k + 1 pieces instead, one of which must survive the edits. Either way no
-pair is missed, and every pair found is then checked on the whole of both texts.
+Of k + 1 pieces of a text, one must survive k edits, and nearly in its place (Li et al.,
+"Pass-Join", 2011). So texts are grouped by their pieces. Taking a shared piece out of two texts
+leaves them no further apart, so a group that is crowded on both sides is divided again by the
+pieces of what is left. No pair is missed, and every pair found is checked on the whole texts.
 """
 
 from __future__ import annotations
@@ -11,64 +11,92 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtrail.operators.joins import lookup_join, spread
+from leadtrail.operators.joins import lookup_join, salted_join, spread, union_all
+from leadtrail.scratch import materialize
 
-# Known texts longer than this are matched by pieces.
-LONG_TEXT = 128
+# A group is paired up once one of its sides has no more texts than this.
+FEW_TEXTS = 16
+PAIRS_PER_SLICE = 1_000_000
 
 
 def near_matches(probes: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
     """Every ``probe`` and ``known`` text within ``max_edits``, with their ``distance``.
 
-    Each table has one column, of distinct non-null texts. ``known`` is read more than once.
+    Each table has one column, of distinct non-null texts.
     """
-    known = known.toDF("text").withColumn("length", F.length("text"))
-    probes = probes.toDF("text").withColumn("length", F.length("text"))
-    slack = F.explode(F.sequence(F.col("length") - max_edits, F.col("length") + max_edits))
-    probes = lookup_join(probes, known.select(slack.alias("length")).distinct(), ["length"])
-
-    is_long = F.col("length") > LONG_TEXT
-    known_keys = _deletions(known.where(~is_long), max_edits).union(
-        _pieces(known.where(is_long), max_edits, max_shift=0)
-    )
-    may_match_short = F.col("length") <= LONG_TEXT + max_edits
-    probe_keys = _deletions(probes.where(may_match_short), max_edits).union(
-        _pieces(probes.withColumn("length", slack).where(is_long), max_edits, max_shift=max_edits)
+    sides = (
+        side.toDF("text").withColumn("is_known", F.lit(is_known))
+        for side, is_known in [(probes, False), (known, True)]
     )
+    texts = materialize(union_all(sides).withColumn("id", F.monotonically_increasing_id()))
+    pairs = candidate_pairs(texts, max_edits)
+    for side in ("probe", "known"):
+        named = texts.select(F.col("id").alias(f"{side}_id"), F.col("text").alias(side))
+        pairs = lookup_join(pairs, named, [f"{side}_id"])
+    distance = F.levenshtein("probe", "known", max_edits).alias("distance")
+    return pairs.select("probe", "known", distance).where("distance >= 0")
+
+
+def candidate_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
+    """``probe_id`` and ``known_id`` of the ``texts`` that end up in one group."""
+    members = _final_groups(texts, max_edits)
+    key = ["group", "probes", "knowns"]
+    in_larger_side = F.col("is_known") == (F.col("knowns") > F.col("probes"))
+    larger = members.where(in_larger_side).select(*key, "id", "is_known")
+    smaller = members.where(~in_larger_side).select(*key, F.col("id").alias("other"))
+    slices = F.ceil(F.col("probes") * F.col("knowns") / PAIRS_PER_SLICE).cast("int")
     return (
-        probe_keys.toDF("probe", "key")
-        # Spark's size estimates overlook how many keys a text has, and would broadcast them.
-        .join(known_keys.toDF("known", "key").hint("merge"), "key")
-        .select("probe", "known", F.levenshtein("probe", "known", max_edits).alias("distance"))
-        .where("distance >= 0")
+        salted_join(smaller, larger, key, slices)
+        .selectExpr("IF(is_known, other, id) AS probe_id", "IF(is_known, id, other) AS known_id")
         .distinct()
     )
 
 
-def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Each text with a hash of every form that has up to ``max_edits`` characters deleted."""
-    forms = spread(texts, "text").select(
-        "text", F.col("text").alias("form"), (F.col("length") + 1).alias("gap")
-    )
-    for _ in range(max_edits):
-        # Each deletion lies left of the one before, and a gap of 0 deletes nothing.
-        gap = F.explode(F.sequence(F.lit(0), F.greatest(F.col("gap") - 1, F.lit(0))))
-        shortened = F.when(F.col("gap") > 0, F.overlay("form", F.lit(""), "gap", 1))
-        forms = forms.withColumn("gap", gap).withColumn("form", F.coalesce(shortened, "form"))
-    return forms.select("text", F.xxhash64("form"))
+def _final_groups(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each text in each ``group`` that needs no dividing, with the sizes of the group's sides.
+
+    A probe starts in the group of every ``length`` that a known text near it can have.
+    """
+    slack = F.when(F.col("is_known"), 0).otherwise(max_edits)
+    lengths = F.sequence(F.length("text") - slack, F.length("text") + slack)
+    crowded = texts.select(
+        "id", "is_known", F.col("text").alias("rest"), F.explode(lengths).alias("length")
+    ).withColumn("group", F.col("length").cast("long"))
+    is_crowded = (F.least("probes", "knowns") > FEW_TEXTS) & (F.col("length") > max_edits)
+    final = []
+    while not final or not crowded.isEmpty():
+        divided = materialize(_divide(spread(crowded, "id"), max_edits))
+        sizes = divided.groupBy("group").agg(
+            F.count_if(~F.col("is_known")).alias("probes"), F.count_if("is_known").alias("knowns")
+        )
+        sized = materialize(lookup_join(divided, sizes.where("probes * knowns > 0"), ["group"]))
+        final.append(sized.where(~is_crowded))
+        crowded = sized.where(is_crowded)
+    return union_all(final)
 
 
-def _pieces(texts: DataFrame, max_edits: int, max_shift: int) -> DataFrame:
-    """Each text with hashes of the pieces that a known text of ``length`` would be cut into."""
+def _divide(members: DataFrame, max_edits: int) -> DataFrame:
+    """Each text once per piece that it may share, in that piece's group and without the piece."""
     width = F.floor(F.col("length") / (max_edits + 1)).cast("int")
-    start = F.col("piece") * width + F.col("shift") + 1
+    piece, shift = F.col("piece"), F.col("shift")
+    start = piece * width + shift + 1
+    # Some surviving piece has no more edits before it than there are pieces before it.
+    reach = F.when(F.col("is_known"), 0).otherwise(piece)
+    edits_needed = F.abs(shift) + F.abs(F.length("rest") - F.col("length") - shift)
     return (
-        texts.withColumn("piece", _each(0, max_edits))
-        .withColumn("shift", _each(-max_shift, max_shift))
-        .where(start >= 1)
-        .select("text", F.xxhash64("length", "piece", F.col("text").substr(start, width)))
+        members.withColumn("piece", _each(F.lit(0), F.lit(max_edits)))
+        .withColumn("shift", _each(-reach, reach))
+        .where((start >= 1) & (edits_needed <= max_edits))
+        .select(
+            "id",
+            "is_known",
+            F.overlay("rest", F.lit(""), start, width).alias("rest"),
+            (F.col("length") - width).alias("length"),
+            F.xxhash64("group", piece, F.col("rest").substr(start, width)).alias("group"),
+        )
+        .distinct()
     )
 
 
-def _each(first: int, last: int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+def _each(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first, last))
