@@ -11,23 +11,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadtrail.operators.joins import lookup_join, salted_join, union_all
+from leadtrail.operators.joins import broadcast_if_small, lookup_join, salted_join, union_all
 from leadtrail.scratch import materialize
 
-# A hub with more targets than this is wide.
+# A hub with more targets than this is wide, and its pairs get a task for every so many.
 WIDE_HUB_TARGETS = 32
-# The widest hubs, up to this many, get special handling. The plain join is exact for the rest.
-MAX_WIDE_HUBS = 1000
-# The number of tasks that share the pairs of one wide hub.
-WIDE_HUB_SLICES = 32
 
 
 @dataclass(frozen=True)
 class Reach:
-    """Which targets each hub reaches: one row of ``links`` per ``by``, ``hub`` and ``target``."""
+    """Which targets each hub reaches: one row of ``links`` per ``by``, ``hub`` and ``target``.
+
+    ``links`` is read several times.
+    """
 
     links: DataFrame
     hub: str
@@ -35,21 +34,17 @@ class Reach:
     by: Sequence[str] = ()
 
     @cached_property
-    def wide_hubs(self) -> list[str]:
-        widest = (
-            self.links.groupBy(*self.by, self.hub)
-            .count()
-            .where(F.col(self.hub).isNotNull() & (F.col("count") > WIDE_HUB_TARGETS))
-            .orderBy(F.desc("count"), self.hub)
-            .limit(MAX_WIDE_HUBS)
-        )
-        return sorted({row[self.hub] for row in widest.collect()})
+    def wide_hubs(self) -> DataFrame | None:
+        """Every wide hub with its number of ``_slices``; None if there is none."""
+        slices = F.ceil(F.count(self.hub) / WIDE_HUB_TARGETS).cast("int").alias("_slices")
+        wide = materialize(self.links.groupBy(*self._key).agg(slices).where("_slices > 1"))
+        return None if wide.isEmpty() else broadcast_if_small(wide)
 
     def join(self, members: DataFrame) -> DataFrame:
         """Each row of ``members`` with each link of its hub."""
-        if not self.wide_hubs:
-            return self._join_narrow(members)
-        members = materialize(members)
+        if self.wide_hubs is None:
+            return lookup_join(members, self.links, self._key)
+        members = self._with_slices(members)
         return self._join_narrow(members).unionByName(self._join_wide(members))
 
     def totals(self, members: DataFrame, member: str, measures: Sequence[str]) -> DataFrame:
@@ -60,35 +55,38 @@ class Reach:
         found through another hub then counts only if the member's crowd does not cover it.
         """
         members = members.select(*self.by, member, self.hub, *measures)
-        if self.wide_hubs:
-            reached = self._pairs_and_crowds(materialize(members), member, measures)
+        if self.wide_hubs is None:
+            reached = self.join(members).drop(self.hub).distinct()
         else:
-            reached = self._join_narrow(members).drop(self.hub).distinct()
+            reached = self._pairs_and_crowds(self._with_slices(members), member, measures)
         return _summed(reached, [*self.by, *self.target], measures)
 
     @property
-    def _is_wide(self) -> Column:
-        return F.col(self.hub).isin(self.wide_hubs)
+    def _key(self) -> list[str]:
+        return [*self.by, self.hub]
+
+    def _with_slices(self, members: DataFrame) -> DataFrame:
+        """The members, stored, with the ``_slices`` of their hub if that is wide."""
+        return materialize(lookup_join(members, self.wide_hubs, self._key, "left"))
 
     def _join_narrow(self, members: DataFrame) -> DataFrame:
-        members, links = (rows.where(~self._is_wide) for rows in (members, self.links))
-        return lookup_join(members, links, [*self.by, self.hub])
+        return lookup_join(members.where("_slices IS NULL").drop("_slices"), self.links, self._key)
 
     def _join_wide(self, members: DataFrame) -> DataFrame:
-        members, links = (rows.where(self._is_wide) for rows in (members, self.links))
-        return salted_join(members, links, [*self.by, self.hub], F.lit(WIDE_HUB_SLICES))
+        links = lookup_join(self.links, self.wide_hubs, self._key)
+        pairs = salted_join(members, links, [*self._key, "_slices"], F.col("_slices"))
+        return pairs.drop("_slices")
 
     def _pairs_and_crowds(
         self, members: DataFrame, member: str, measures: Sequence[str]
     ) -> DataFrame:
         """Targets with whole crowds, and with the single members that no crowd brings there."""
         crowd_of = materialize(
-            members.where(self._is_wide)
+            members.where("_slices IS NOT NULL")
             .groupBy(*self.by, member, *measures)
-            .agg(F.sort_array(F.collect_set(self.hub)).alias("_crowd"))
+            .agg(F.sort_array(F.collect_set(F.struct(self.hub, "_slices"))).alias("_crowd"))
         )
-        crowds = _summed(crowd_of, [*self.by, "_crowd"], measures)
-        crowds = crowds.withColumn(self.hub, F.explode("_crowd"))
+        crowds = _summed(crowd_of, [*self.by, "_crowd"], measures).select("*", F.inline("_crowd"))
         covered = self._join_wide(crowds).drop(self.hub).distinct()
         singles = self._join_narrow(members).drop(self.hub).distinct()
         placed = lookup_join(singles, crowd_of.drop(*measures), [*self.by, member], "left")
