@@ -1,4 +1,4 @@
-"""Faults in what a job was given, which whoever runs it can put right."""
+"""Why a job stops: mostly faults in what it was given, which whoever runs it can put right."""
 
 
 class InputError(ValueError):
@@ -23,3 +23,7 @@ class MissingColumnsError(InputError):
 
 class AmbiguousAliasError(InputError):
     """Two aliases correct the same tag, which would count its touches twice."""
+
+
+class NotConvergedError(RuntimeError):
+    """A fit did not settle within its limit of steps, so it has no result to trust."""

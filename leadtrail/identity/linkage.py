@@ -4,35 +4,40 @@ In the manner of Fellegi and Sunter (1969), candidate pairs are described by how
 emails, phones and times agree, and are taken to be a mix of matches and chance encounters.
 What tells the two kinds apart is time: a person is entered into the CRM around the time of their
 touches, while relatives who share a phone are as far apart as any two records picked at random.
-So the times of a group of pairs reveal how much its kind of contact agreement is worth.
+So the times of a group of pairs reveal how much its kind of contact agreement is worth. That
+is divided among the prospects who hold the contact, so a placeholder is worth next to nothing.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtrail.functions.text import valid_email, valid_phone
-from leadtrail.functions.times import hours_between
-from leadtrail.identity.clusters import MAX_NEIGHBOURS
+from leadtrail.errors import NotConvergedError
+from leadtrail.functions.text import email_contact, phone_contact, valid_email, valid_phone
+from leadtrail.functions.times import hours_between, time_literal
 from leadtrail.operators.filters import filter_present
-from leadtrail.operators.joins import broadcast_if_small, lookup_join, union_all
-from leadtrail.operators.ranking import first_per_key
+from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.operators.similarity import near_matches
+from leadtrail.operators.timeline import nearest_join
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
 
-CONTACT_KINDS = ("email", "phone")
+CONTACT_KINDS = {"email": email_contact, "phone": phone_contact}
 CONTACT_LEVELS = ["same", "near", "different", "missing"]
 # The most hours between a touch and the lead's creation at each level of agreement.
 TIME_LIMITS = {"hour": 1, "day": 24, "week": 7 * 24, "month": 30 * 24}
 TIME_LEVELS = [*TIME_LIMITS, "apart", "missing"]
 # Of the pairs with the same email and the same phone, this share is taken to be matches.
 FULL_AGREEMENT_SHARE = 0.999
-MAX_EM_STEPS = 1000
+MAX_EM_STEPS = 100_000
+# Undated records are searched as if they came before all others.
+UNDATED = datetime(1900, 1, 1)
 
 
 def probabilistic_contact_match(
@@ -40,61 +45,62 @@ def probabilistic_contact_match(
 ) -> DataFrame:
     """Pairs of a touch and a prospect, with the probability that they are one person.
 
-    A pair is listed if it has the same email or phone, or if the CRM does not know the touch's
-    email and the prospect's is one character away. Placeholders count as missing contacts.
+    A touch is looked up by its email, by its phone and by both, and where the CRM does not know
+    one of them, by the CRM's values that are one character away. Each lookup gives its likeliest
+    prospect: the one created nearest in time. ``holders`` is how many it had to choose from.
     """
     plan = ReportPlan.open(spark, source, settings)
-    contacts = F.struct(
-        valid_email("raw_email").alias("email"),
-        valid_phone("raw_phone", settings.phone_length).alias("phone"),
-    )
     touches = materialize(
-        plan.touch_log.select("channel", "touched_at", contacts.alias("contacts")).distinct()
+        plan.touch_log.select(
+            "channel",
+            "touched_at",
+            valid_email("raw_email").alias("email"),
+            valid_phone("raw_phone", settings.phone_length).alias("phone"),
+        ).distinct()
     )
     prospects = materialize(_prospect_records(plan))
-    candidates = _candidates(materialize(touches.select("contacts").distinct()), prospects)
-    compared = materialize(
-        lookup_join(touches, candidates, ["contacts"]).withColumn("time_level", _time_level())
-    )
+    compared = materialize(_compare_with_likeliest(touches, prospects))
 
     pattern = F.col("email_level") * len(CONTACT_LEVELS) + F.col("phone_level")
     pairs = np.zeros((len(CONTACT_LEVELS) ** 2, len(TIME_LEVELS)))
-    for row, column, count in compared.groupBy(pattern, "time_level").count().collect():
-        pairs[row, column] = count
-    table = match_probabilities(pairs, _chance_of_time_levels(touches, prospects))
-    probability = F.lit(table.ravel())[pattern * len(TIME_LEVELS) + F.col("time_level")]
+    weight = F.sum(1 / F.col("holders"))
+    for row, column, count in compared.groupBy(pattern, "time_level").agg(weight).collect():
+        pairs[row, column] = round(count, 6)
+    shares, evidence = fit_match_model(pairs, _chance_of_time_levels(touches, prospects))
+    prior = F.lit(shares)[pattern] / F.col("holders")
     return compared.select(
-        "channel",
-        "touched_at",
-        "contacts.*",
+        *touches.columns,
         "prospect_id",
         F.lit(CONTACT_LEVELS)[F.col("email_level")].alias("email_agreement"),
         F.lit(CONTACT_LEVELS)[F.col("phone_level")].alias("phone_agreement"),
         F.lit(TIME_LEVELS)[F.col("time_level")].alias("time_agreement"),
-        probability.alias("match_probability"),
+        "holders",
+        _posterior(prior, F.lit(evidence)[F.col("time_level")]).alias("match_probability"),
     )
 
 
-def match_probabilities(pairs: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
-    """Expectation-maximisation on counts of pairs by contact pattern (rows) and time level.
+def fit_match_model(pairs: np.ndarray, by_chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each contact pattern's share of matches, and how much each time level speaks for a match.
 
-    Each pattern has its own share of matches. Matches have one unknown distribution of time
-    levels, which row 0 pins down since all its contacts agree; the rest follow ``by_chance``.
-    Counts start at one, so a rare pattern stays undecided instead of becoming certain.
+    This is expectation-maximisation on counts of pairs by pattern (rows) and time level. Matches
+    have one unknown distribution of time levels, which row 0 pins down since all its contacts
+    agree; the rest follow ``by_chance``. Counts start at one, so a rare pattern stays undecided
+    instead of becoming certain.
     """
     probabilities = np.full_like(pairs, 0.5)
     for _ in range(MAX_EM_STEPS):
         matches = pairs * probabilities
-        among_matches = (matches.sum(0) + 1) / (matches.sum(0) + 1).sum()
-        match_share = (matches.sum(1, keepdims=True) + 1) / (pairs.sum(1, keepdims=True) + 2)
-        match_share[0] = FULL_AGREEMENT_SHARE
-
-        evidence = match_share * among_matches
-        previous = probabilities
-        probabilities = evidence / (evidence + (1 - match_share) * by_chance)
+        evidence = (matches.sum(0) + 1) / (matches.sum(0) + 1).sum() / by_chance
+        shares = (matches.sum(1) + 1) / (pairs.sum(1) + 2)
+        shares[0] = FULL_AGREEMENT_SHARE
+        previous, probabilities = probabilities, _posterior(shares[:, None], evidence)
         if np.allclose(previous, probabilities, rtol=0, atol=1e-9):
-            break
-    return probabilities
+            return shares, evidence
+    raise NotConvergedError(f"the match probabilities still move after {MAX_EM_STEPS} steps")
+
+
+def _posterior(prior: np.ndarray | Column, evidence: np.ndarray | Column) -> np.ndarray | Column:
+    return prior * evidence / (prior * evidence + 1 - prior)
 
 
 def _prospect_records(plan: ReportPlan) -> DataFrame:
@@ -105,46 +111,52 @@ def _prospect_records(plan: ReportPlan) -> DataFrame:
         .withColumn("address", F.explode(F.array_distinct(emails)))
         .groupBy(
             "prospect_id",
-            valid_email("address").alias("email"),
-            valid_phone("phone", plan.settings.phone_length).alias("phone"),
+            valid_email("address").alias("crm_email"),
+            valid_phone("phone", plan.settings.phone_length).alias("crm_phone"),
         )
         .agg(F.min("lead_created_on").alias("created_at"))
     )
 
 
-def _without_placeholders(*sides: DataFrame) -> list[DataFrame]:
-    """Blank out, on all sides, each email and phone that too many records of one side share."""
-    cleared = list(sides)
-    for kind in CONTACT_KINDS:
-        counts = union_all(side.groupBy(kind).count() for side in sides)
-        common = materialize(counts.where(F.col("count") > MAX_NEIGHBOURS).select(kind).distinct())
-        placeholders = broadcast_if_small(common.withColumn("is_placeholder", F.lit(True)))
-        cleared = [
-            lookup_join(side, placeholders, [kind], "left")
-            .withColumn(kind, F.when(F.isnull("is_placeholder"), F.col(kind)))
-            .drop("is_placeholder")
-            for side in cleared
-        ]
-    return cleared
-
-
-def _candidates(contacts: DataFrame, prospects: DataFrame) -> DataFrame:
-    """The prospects that each value of ``contacts`` may be, compared on their closest record."""
-    given, prospects = _without_placeholders(contacts.select("contacts", "contacts.*"), prospects)
-    prospects = prospects.withColumnsRenamed({kind: f"crm_{kind}" for kind in CONTACT_KINDS})
-    known = materialize(filter_present(prospects, "crm_email").select("crm_email").distinct())
-    unknown = materialize(filter_present(given, "email").select("email").subtract(known))
-    typos = near_matches(unknown, known, max_edits=1).toDF("email", "crm_email", "distance")
-    pairs = union_all(
-        [
-            given.join(prospects, F.col("email") == F.col("crm_email")),
-            given.join(prospects, F.col("phone") == F.col("crm_phone")),
-            given.join(typos, "email").join(prospects, "crm_email"),
-        ]
+def _by_contact(records: DataFrame, email: str, phone: str) -> DataFrame:
+    """Each record with each ``contact`` to find it by: its email, its phone, and the two joined."""
+    single = email_contact(email), phone_contact(phone)
+    contacts = F.explode(F.array(*single, F.concat(*reversed(single))))
+    return filter_present(records.withColumn("contact", contacts), "contact")
+
+
+def _by_near_contact(touches: DataFrame, prospects: DataFrame, kind: str) -> DataFrame:
+    """Each touch whose value is unknown with each ``contact`` near it, of so many ``spellings``."""
+    known = materialize(prospects.select(f"crm_{kind}").dropna().distinct())
+    unknown = touches.select(kind).dropna().subtract(known)
+    near = near_matches(unknown, known, max_edits=1).select("probe", CONTACT_KINDS[kind]("known"))
+    near = materialize(near.toDF(kind, "contact"))
+    spellings = near.groupBy(kind).agg(F.count("*").alias("spellings"))
+    return lookup_join(touches, near.join(spellings, kind), [kind])
+
+
+def _compare_with_likeliest(touches: DataFrame, prospects: DataFrame) -> DataFrame:
+    """Each touch with the prospects that its lookups give, compared on their closest record."""
+    exact = _by_contact(touches, "email", "phone").withColumn("spellings", F.lit(1))
+    near = (_by_near_contact(touches, prospects, kind) for kind in CONTACT_KINDS)
+    asked_at = F.coalesce("touched_at", time_literal(UNDATED))
+    lookups = materialize(union_all([exact, *near]).withColumn("asked_at", asked_at))
+
+    held = _by_contact(prospects, "crm_email", "crm_phone")
+    holders = held.groupBy("contact").agg(F.count_distinct("prospect_id").alias("holders"))
+    dated = held.withColumn("held_at", F.coalesce("created_at", time_literal(UNDATED)))
+    found = nearest_join(lookups, dated, ["contact"], "asked_at", ["held_at", *prospects.columns])
+
+    levels = F.struct(
+        *(_contact_level(kind, f"crm_{kind}").alias(f"{kind}_level") for kind in CONTACT_KINDS),
+        _time_level().alias("time_level"),
+    )
+    return (
+        lookup_join(found, holders, ["contact"])
+        .groupBy(*touches.columns, "prospect_id")
+        .agg(F.min(levels).alias("levels"), F.min(F.expr("holders * spellings")).alias("holders"))
+        .select(*touches.columns, "prospect_id", "holders", "levels.*")
     )
-    levels = {f"{kind}_level": _contact_level(kind, f"crm_{kind}") for kind in CONTACT_KINDS}
-    key = ["prospect_id", "contacts"]
-    return first_per_key(pairs.withColumns(levels), key, *levels, "created_at")
 
 
 def _chance_of_time_levels(touches: DataFrame, prospects: DataFrame) -> np.ndarray:

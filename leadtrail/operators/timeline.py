@@ -122,20 +122,56 @@ def as_of_join(
     The first of ``event_columns`` is the event's time, which must not be null. The others break
     ties, smallest first. ``rows`` is read twice.
     """
+    moments = Timeline.forwards(_moments(rows, events, key, row_time, event_columns), key, "_at")
+    last = moments.with_last_known("_event", "_event").rows
+    return _with_answers(rows, last, key, row_time, event_columns)
+
+
+def nearest_join(
+    rows: DataFrame,
+    events: DataFrame,
+    key: Sequence[str],
+    row_time: str,
+    event_columns: Sequence[str],
+) -> DataFrame:
+    """Like ``as_of_join``, but takes the next event after ``row_time`` if that is nearer."""
+    moments = _moments(rows, events, key, row_time, event_columns)
+    moments = Timeline.forwards(moments, key, "_at").with_last_known("_earlier", "_event").rows
+    moments = Timeline.backwards(moments, key, "_at").with_last_known("_later", "_event").rows
+    earlier, later, time = F.col("_earlier"), F.col("_later"), event_columns[0]
+    later_is_nearer = later[time] - F.col("_at") < F.col("_at") - earlier[time]
+    nearest = F.coalesce(F.when(later_is_nearer, later), earlier, later)
+    return _with_answers(rows, moments.withColumn("_event", nearest), key, row_time, event_columns)
+
+
+def _moments(
+    rows: DataFrame,
+    events: DataFrame,
+    key: Sequence[str],
+    row_time: str,
+    event_columns: Sequence[str],
+) -> DataFrame:
+    """The times at which each key is ``_asked`` about or has an ``_event``, each once."""
     questions = rows.select(*key, F.col(row_time).alias("_at"), F.lit(True).alias("_asked"))
     offers = events.select(
         *key, F.col(event_columns[0]).alias("_at"), sort_key(*event_columns).alias("_event")
     )
-    moments = (
+    return (
         union_all([questions, offers])
         .groupBy(*key, "_at")
         .agg(F.max("_asked").alias("_asked"), F.min("_event").alias("_event"))
     )
-    answers = (
-        Timeline.forwards(moments, key, "_at")
-        .with_last_known("_event", "_event")
-        .rows.where("_asked AND _event IS NOT NULL")
-        .select(*key, F.col("_at").alias(row_time), *(f"_event.{name}" for name in event_columns))
+
+
+def _with_answers(
+    rows: DataFrame,
+    moments: DataFrame,
+    key: Sequence[str],
+    row_time: str,
+    event_columns: Sequence[str],
+) -> DataFrame:
+    answers = moments.where("_asked AND _event IS NOT NULL").select(
+        *key, F.col("_at").alias(row_time), *(f"_event.{name}" for name in event_columns)
     )
     joined = lookup_join(rows, answers, [*key, row_time], "left")
     return joined.select(*rows.columns, *event_columns)

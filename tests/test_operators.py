@@ -18,8 +18,8 @@ from leadtrail.operators import reach
 from leadtrail.operators.components import connected_components
 from leadtrail.operators.medians import exact_median
 from leadtrail.operators.ranking import number_rows
-from leadtrail.operators.similarity import LONG_TEXT, near_matches
-from leadtrail.operators.timeline import Timeline, as_of_join
+from leadtrail.operators.similarity import FEW_TEXTS, candidate_pairs, near_matches
+from leadtrail.operators.timeline import Timeline, as_of_join, nearest_join
 from tests.compare import edit_distance, frame, in_order, rows_of, session_options
 
 few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
@@ -75,6 +75,24 @@ def test_as_of_join_finds_the_last_event_and_breaks_ties(spark):
     assert rows_of(joined) == in_order((*row, *last_event(*row)) for row in rows)
 
 
+def test_nearest_join_looks_both_ways_and_prefers_the_earlier(spark):
+    draw = random.Random(5)
+    rows, events = [*moments(draw, 60), ("z", datetime(1970, 1, 1))], moments(draw, 80)
+    joined = nearest_join(
+        frame(spark, "key string, at timestamp_ntz", rows),
+        frame(spark, "key string, seen timestamp_ntz", events),
+        ["key"],
+        "at",
+        ["seen"],
+    )
+
+    def nearest(key, at):
+        times = [seen for other, seen in events if other == key]
+        return min(times, key=lambda seen: (abs(seen - at), seen), default=None)
+
+    assert rows_of(joined) == in_order((*row, nearest(*row)) for row in rows)
+
+
 def test_rows_are_numbered_across_partitions(spark):
     rows = spark.range(1000).selectExpr("IF(id < 900, 0, id % 3) AS report", "id")
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -120,10 +138,11 @@ def test_near_matches_finds_every_pair_of_short_and_long_texts(spark, max_edits)
             text = text[:at] + draw.choice(["", *letters]) + text[at + draw.randint(0, 1) :]
         return text
 
-    lengths = [0, 1, 2, 3, 4, 5, 9, 17, 30, *range(LONG_TEXT - 1, LONG_TEXT + 3), 200] * 2
+    lengths = [0, 1, 2, 3, 4, 5, 9, 17, 30, *range(127, 131), 200] * 2
     known = {"".join(draw.choices(letters, k=length)) for length in lengths}
     known |= {f"{number}-shares-a-long-ending" for number in range(70)}
     known |= {f"shares-a-long-beginning-{number}" for number in range(70)}
+    known |= {"".join(draw.choices("ab", k=draw.randint(4, 9))) for _ in range(150)}
     probes = {mistyped(text) for text in sorted(known) for _ in range(2)}
     found = near_matches(
         *(frame(spark, "text string", [(text,) for text in side]) for side in (probes, known)),
@@ -133,9 +152,13 @@ def test_near_matches_finds_every_pair_of_short_and_long_texts(spark, max_edits)
     assert rows_of(found) == sorted(pair for pair in distances if pair[2] <= max_edits)
 
 
-@pytest.mark.parametrize("max_wide_hubs", [0, 1, 1000])
-def test_reach_counts_each_member_once_per_target(spark, monkeypatch, max_wide_hubs):
-    monkeypatch.setattr(reach, "MAX_WIDE_HUBS", max_wide_hubs)
+def test_long_names_with_one_beginning_are_not_all_compared(spark):
+    name = "concat(repeat('a shared beginning ', 10), md5(string(id DIV 2)))"
+    texts = spark.range(4000).selectExpr("id", "id % 2 = 0 AS is_known", f"{name} AS text")
+    assert 2000 <= candidate_pairs(texts, max_edits=2).count() < 2000 * FEW_TEXTS
+
+
+def test_reach_counts_each_member_once_per_target(spark):
     draw = random.Random(3)
     targets = {f"h{n}": draw.sample([None, *range(60)], 45 if n < 3 else 3) for n in range(12)}
     hubs = {member: draw.choices(sorted(targets), k=3) for member in range(80)}
@@ -147,7 +170,7 @@ def test_reach_counts_each_member_once_per_target(spark, monkeypatch, max_wide_h
     expected = Counter()
     for member, held in hubs.items():
         expected.update({target: member % 5 for hub in held for target in targets[hub]})
-    assert len(graph.wide_hubs) == min(max_wide_hubs, 3)
+    assert graph.wide_hubs.count() == 3
     assert dict(rows_of(graph.totals(members, "member", ["weight"]))) == dict(expected)
     assert rows_of(graph.join(members), "member", "target") == in_order(
         (member, target) for member, hub, _ in holdings for target in targets[hub]
