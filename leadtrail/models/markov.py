@@ -5,25 +5,25 @@ After Anderl, Becker, von Wangenheim and Schumann, "Mapping the customer journey
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtrail.analytics.journeys import buyers
+from leadtrail.errors import NotConvergedError
 from leadtrail.operators.delivery import campaign_of_key
 from leadtrail.operators.filters import filter_filled, filter_present
-from leadtrail.operators.joins import lookup_join, union_all
+from leadtrail.operators.joins import broadcast_if_small, lookup_join, union_all
 from leadtrail.operators.timeline import Timeline
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.scratch import materialize
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
 
-# A chain of up to this many campaigns is solved as a matrix of 8 MB, a larger one by joins.
-MAX_MATRIX_CAMPAIGNS = 1000
 NEGLIGIBLE_EFFECT = 1e-9
-NEGLIGIBLE_PROBABILITY = 1e-13
+# No removal effect is short by more than this.
+TOLERANCE = 1e-12
+STEPS_PER_PASS = 4
+MAX_PASSES = 1000
 
 
 def markov_attribution(
@@ -54,86 +54,58 @@ def journey_moves(plan: ReportPlan) -> DataFrame:
     )
 
 
-def removal_effects(moves: DataFrame, max_matrix: int = MAX_MATRIX_CAMPAIGNS) -> DataFrame:
+def removal_effects(moves: DataFrame) -> DataFrame:
     """Each campaign's ``removal_effect`` and the sales ``credited`` to it, from ``journey_moves``.
 
-    The sales lost without a campaign are those of the journeys that ever reach it, times its
-    chance of leading to a sale. The chain reproduces the observed number of visits, so those
-    journeys are its visits divided by how many visits each journey that comes there pays it.
+    The sales lost without a campaign are those of the journeys that ever reach it. Each of these
+    leaves it for the last time once, so they are the sales that follow a stay with no return.
     """
-    moves = materialize(moves)
-    campaigns = materialize(_visits_and_sales(moves))
-    size, sales = campaigns.agg(F.count("*"), F.sum("sales")).first()
-    chain = moves.join(campaigns, "source").selectExpr(
-        "source", "target", "moves / visits AS weight"
-    )
-    solve = _visits_by_matrix if size <= max_matrix else _visits_by_joins
-    outlook = _outlook(solve(chain, campaigns.select("source")), campaigns)
-
-    lost_sales = F.col("visits") / F.col("visits_per_journey") * F.col("sale_chance")
-    effect = F.try_divide(lost_sales, F.lit(sales))
+    moves = materialize(moves.where("source IS DISTINCT FROM target"))
+    campaigns = materialize(_stays_and_sales(moves))
+    (sales,) = campaigns.agg(F.sum("sales")).first()
+    effect = F.try_divide(F.sum("sales"), F.lit(sales))
     effects = materialize(
-        campaigns.join(outlook, "source").select(
-            F.col("source").alias("campaign_name"),
-            F.when(effect < NEGLIGIBLE_EFFECT, 0.0).otherwise(effect).alias("removal_effect"),
-        )
+        _sales_after_last_stay(moves, campaigns, sales or 0)
+        .groupBy(F.col("origin").alias("campaign_name"))
+        .agg(F.when(effect < NEGLIGIBLE_EFFECT, 0.0).otherwise(effect).alias("removal_effect"))
     )
     share = F.try_divide("removal_effect", effects.agg(F.sum("removal_effect")).scalar())
     return effects.withColumn("credited", share * F.lit(sales))
 
 
-def _visits_and_sales(moves: DataFrame) -> DataFrame:
-    """Per campaign (``source``), its visits and the buyers who came and did not move on."""
-    arrivals = moves.selectExpr("target AS source", "moves AS visits", "buyer_moves AS sales")
+def _stays_and_sales(moves: DataFrame) -> DataFrame:
+    """Per campaign (``source``), its arrivals and the buyers who came and did not move on."""
+    arrivals = moves.selectExpr("target AS source", "moves AS stays", "buyer_moves AS sales")
     departures = filter_present(moves, "source").selectExpr("source", "-buyer_moves AS sales")
     return (
         union_all([arrivals, departures])
         .groupBy("source")
-        .agg(F.sum("visits").alias("visits"), F.sum("sales").alias("sales"))
-    )
-
-
-def _outlook(expected_visits: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """For a journey at each campaign, its chance of a sale and its visits there in all."""
-    sale_rates = campaigns.selectExpr("source AS target", "sales / visits AS sale_rate")
-    return (
-        expected_visits.join(sale_rates, "target")
-        .groupBy("source")
-        .agg(
-            F.sum(F.expr("weight * sale_rate")).alias("sale_chance"),
-            F.sum(F.expr("IF(source = target, weight, 0)")).alias("visits_per_journey"),
-        )
+        .agg(F.sum("stays").alias("stays"), F.sum("sales").alias("sales"))
     )
 
 
-def _visits_by_matrix(chain: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The expected visits (``weight``) to each target of a journey that is at each source."""
-    names = sorted(row.source for row in campaigns.collect())
-    position = {name: index for index, name in enumerate(names)}
-    staying = np.identity(len(names))
-    for source, target, weight in chain.collect():
-        staying[position[source], position[target]] -= weight
-    visits = np.linalg.inv(staying)
-    sources, targets = np.nonzero(visits)
-    labels = pa.array(names, pa.string())
-    columns = [labels.take(sources), labels.take(targets), visits[sources, targets]]
-    return chain.sparkSession.createDataFrame(pa.table(columns, chain.columns))
+def _sales_after_last_stay(moves: DataFrame, campaigns: DataFrame, all_sales: int) -> DataFrame:
+    """Rows of ``origin`` and ``sales`` that add up to those sales, within ``TOLERANCE``.
 
-
-def _visits_by_joins(chain: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The same as I + T + T^2 + ..., with each pass doubling the length of the paths summed."""
-    visits = campaigns.selectExpr("source", "source AS target", "1D AS weight")
-    while not chain.isEmpty():
-        visits = materialize(_summed(visits.union(_extended(visits, chain))))
-        longer = _summed(_extended(chain, chain))
-        chain = materialize(longer.where(F.col("weight") > NEGLIGIBLE_PROBABILITY))
-    return visits
-
-
-def _extended(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    first, second = paths.toDF("source", "via", "a"), steps.toDF("via", "target", "b")
-    return lookup_join(first, second, ["via"]).selectExpr("source", "target", "a * b AS weight")
-
-
-def _summed(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    The journeys that stay at each origin are moved along the chain's edges, step by step, until
+    they buy, give up or come back. A null ``source`` holds those that have bought.
+    """
+    edges = union_all([moves, campaigns.selectExpr("source", "sales AS moves")])
+    chain = lookup_join(edges, campaigns, ["source"]).selectExpr(
+        "source", "target", "moves / stays AS share"
+    )
+    chain = broadcast_if_small(materialize(chain))
+    journeys = campaigns.selectExpr("source AS origin", "source", "DOUBLE(stays) AS weight")
+    for _ in range(MAX_PASSES):
+        for _ in range(STEPS_PER_PASS):
+            journeys = (
+                lookup_join(journeys, chain, ["source"], "left")
+                .where("target IS DISTINCT FROM origin")
+                .groupBy("origin", F.col("target").alias("source"))
+                .agg(F.sum(F.expr("weight * IFNULL(share, 1)")).alias("weight"))
+            )
+        journeys = materialize(journeys)
+        undecided = filter_present(journeys, "source").groupBy("origin").sum("weight")
+        if not all_sales or undecided.where(F.col("sum(weight)") > TOLERANCE * all_sales).isEmpty():
+            return journeys.where("source IS NULL").selectExpr("origin", "weight AS sales")
+    raise NotConvergedError(f"journeys are still open after {MAX_PASSES * STEPS_PER_PASS} steps")

@@ -2,7 +2,7 @@
 
 Spend acts with a delay and with diminishing returns (Jin et al., "Bayesian methods for media mix
 modeling with carryover and shape effects", 2017). A campaign's *pressure* on a day is a
-geometrically fading average of its recent spend, and it brings
+geometrically fading average of all its spend so far, and it brings
 
     ceiling * pressure / (pressure + half_saturation)
 
@@ -30,11 +30,10 @@ from leadtrail.sources.feeds import Source
 
 BUDGET_DAYS = 30
 HOLDOUT_DAYS = 14
-CARRYOVER_DAYS = 42
-# The shapes that are tried: the share of pressure left after a day, and the half-saturation
-# point as a multiple of the campaign's mean daily spend.
+# The shapes that are tried: the share of pressure left after a day, and half-saturation points
+# around the campaign's mean daily spend. Each pass tries a finer grid around the best so far.
 CARRYOVERS = (0.0, 0.3, 0.5, 0.7, 0.8, 0.9, 0.95)
-SATURATION_MULTIPLES = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
+SATURATION_GRIDS = [np.logspace(-doublings, doublings, 17, base=2) for doublings in (4, 0.5, 0.06)]
 MAX_CHANGE_FACTOR = 2
 
 
@@ -83,10 +82,10 @@ def fit_response_curves(days: DataFrame) -> DataFrame:
     For a given shape the best ceiling is a ratio of sums, so all shapes of all campaigns are
     tried in one aggregate. The shape is chosen without the last two weeks. ``holdout_error`` is
     the squared error on those, relative to that of the earlier days' mean: above 1, the curve is
-    not to be trusted. The ceiling is then fitted again on all days.
+    not to be trusted. The ceiling is then fitted again on all days. A campaign that has not spent
+    on two weeks' worth of earlier days is fitted on all its days, and has no ``holdout_error``.
     """
-    level, constant = F.col("level"), F.lit(1.0)
-    is_late = F.col("days_ago") < HOLDOUT_DAYS
+    level, constant, is_late = F.col("level"), F.lit(1.0), F.col("is_held_out")
 
     def scale(shape: Column, fitted_on: Column) -> Column:
         shape = F.when(fitted_on, shape)
@@ -98,18 +97,28 @@ def fit_response_curves(days: DataFrame) -> DataFrame:
         factor = scale(shape, ~is_late)
         return F.sum(y**2) - 2 * factor * F.sum(x * y) + factor**2 * F.sum(x**2)
 
-    fits = (
-        _under_each_shape(days)
-        .groupBy("campaign_name", "carryover", "half_saturation")
-        .agg(
-            scale(level, F.lit(True)).alias("ceiling"),
-            error(level, ~is_late).alias("error"),
-            F.try_divide(error(level, is_late), error(constant, is_late)).alias("holdout_error"),
-            F.sum(F.when(F.col("days_ago") < BUDGET_DAYS, F.col("spend"))).alias("recent_spend"),
+    pressures = materialize(_under_each_carryover(days))
+    key = ["campaign_name", "carryover"]
+    described = ["half_saturation", "ceiling", "holdout_error", "recent_spend"]
+    best = pressures.where(~is_late).groupBy(*key).agg(F.avg("spend").alias("half_saturation"))
+    recent_spend = F.sum(F.when(F.col("days_ago") < BUDGET_DAYS, F.col("spend")))
+    holdout_error = F.try_divide(error(level, is_late), error(constant, is_late))
+    for grid in SATURATION_GRIDS:
+        fits = (
+            pressures.join(best.where("half_saturation > 0").select(*key, "half_saturation"), key)
+            .withColumn("multiple", F.explode(F.lit(grid)))
+            .withColumn("half_saturation", F.col("multiple") * F.col("half_saturation"))
+            .withColumn("level", _saturation(F.col("pressure")))
+            .groupBy(*key, "half_saturation")
+            .agg(
+                scale(level, F.lit(True)).alias("ceiling"),
+                error(level, ~is_late).alias("error"),
+                holdout_error.alias("holdout_error"),
+                recent_spend.alias("recent_spend"),
+            )
         )
-    )
-    described = ["carryover", "half_saturation", "ceiling", "holdout_error", "recent_spend"]
-    return first_per_key(fits, ["campaign_name"], F.col("error"), *described)
+        best = first_per_key(fits, key, "error", *described)
+    return first_per_key(best, ["campaign_name"], F.col("error"), "carryover", *described)
 
 
 def divide_budget(curves: DataFrame) -> DataFrame:
@@ -141,28 +150,23 @@ def divide_budget(curves: DataFrame) -> DataFrame:
     )
 
 
-def _under_each_shape(days: DataFrame) -> DataFrame:
-    """Each day once per shape, with the ``level`` from 0 to 1 at which the campaign then works."""
+def _under_each_carryover(days: DataFrame) -> DataFrame:
+    """Each day once per carryover, with the ``pressure`` of the campaign's whole history."""
     campaign = Window.partitionBy("campaign_name")
-    lately = campaign.orderBy("day").rowsBetween(1 - CARRYOVER_DAYS, 0)
+    so_far = campaign.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     carryover = F.col("carryover")
     pressure = F.aggregate(
         "spends", F.lit(0.0), lambda before, spend: carryover * before + (1 - carryover) * spend
     )
+    is_late = F.col("days_ago") < HOLDOUT_DAYS
+    can_spare = F.count_if(~is_late & (F.col("spend") > 0)).over(campaign) >= HOLDOUT_DAYS
     return (
-        days.withColumns(
-            {
-                "spends": F.collect_list("spend").over(lately),
-                "mean_spend": F.avg("spend").over(campaign),
-                "days_ago": F.datediff(F.max("day").over(campaign), "day"),
-            }
-        )
-        .where("mean_spend > 0")
+        days.withColumn("days_ago", F.datediff(F.max("day").over(campaign), "day"))
+        .withColumn("is_held_out", is_late & can_spare)
+        .withColumn("spends", F.collect_list("spend").over(so_far))
         .withColumn("carryover", F.explode(F.lit(list(CARRYOVERS))))
         .withColumn("pressure", pressure)
-        .withColumn("multiple", F.explode(F.lit(list(SATURATION_MULTIPLES))))
-        .withColumn("half_saturation", F.col("multiple") * F.col("mean_spend"))
-        .withColumn("level", _saturation(F.col("pressure")))
+        .drop("spends")
     )
 
 

@@ -5,18 +5,19 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtrail.errors import NotConvergedError
 from leadtrail.functions.numbers import flag
 from leadtrail.functions.text import letters_only, normalize_name
 from leadtrail.functions.times import date_literal
-from leadtrail.identity.clusters import MAX_NEIGHBOURS, email_identifier, phone_identifier
+from leadtrail.identity.clusters import email_identifier, phone_identifier
 from leadtrail.operators.enrollments import prospect_dates
 from leadtrail.operators.filters import filter_present
-from leadtrail.operators.joins import broadcast_if_small, lookup_join, union_all
+from leadtrail.operators.joins import lookup_join, union_all
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.scratch import materialize, scratch_folder
 from leadtrail.settings import DEFAULTS, Settings
@@ -29,6 +30,7 @@ SCORING_DELAY = timedelta(hours=24)
 FEATURES = 4096
 # The ridge penalty on the summed loss, which therefore fades as the training data grows.
 PRIOR_STRENGTH = 10.0
+MAX_ITERATIONS = 1000
 
 
 def enrollment_propensity(
@@ -68,17 +70,20 @@ def fit_propensity(training: DataFrame) -> LogisticRegressionModel:
         weightCol="count",
         regParam=PRIOR_STRENGTH / prospects,
         standardization=False,
-        maxIter=40,
+        maxIter=MAX_ITERATIONS,
         tol=1e-5,
     )
-    return regression.fit(_with_features(examples))
+    model = regression.fit(_with_features(examples))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConvergedError(f"the regression still moves after {MAX_ITERATIONS} steps")
+    return model
 
 
 def known_answers(plan: ReportPlan) -> DataFrame:
     """Each prospect with ``created_at``, ``enrolled`` and the hashed ``answers`` given in time.
 
-    A touch speaks for a prospect if they share a contact, unless so many prospects have that
-    contact that it must be a placeholder.
+    A touch speaks for a prospect if they share a contact. Touches are first reduced to the time
+    at which each contact first gave each answer, so a placeholder meets a prospect only once.
     """
     contact_columns = ["prospect_email", "mx_alternate_email_id", "phone"]
     crm = materialize(
@@ -87,17 +92,10 @@ def known_answers(plan: ReportPlan) -> DataFrame:
         .agg(*(F.min(name).alias(name) for name in ("lead_created_on", "mx_enrolled_on_date")))
     )
     prospects = filter_present(prospect_dates(crm), "created_at")
-    personal = _personal_contacts(lookup_join(crm, prospects, ["prospect_id"]), plan.settings)
-    used = F.array(email_identifier("raw_email"), phone_identifier("raw_phone", plan.settings))
-    touches = plan.touch_log.withColumn("answers", _answers()).select(
-        "touched_at", "answers", F.explode(used).alias("contact")
-    )
-    given = (
-        lookup_join(touches, personal, ["contact"])
-        .where(F.col("touched_at") <= F.col("created_at") + SCORING_DELAY)
-        .select(*prospects.columns, "answers")
-        .distinct()
-        .select(*prospects.columns, F.explode_outer("answers").alias("answer"))
+    contacts = _contacts(lookup_join(crm, prospects, ["prospect_id"]), plan.settings)
+    in_time = F.filter("answers", lambda given: given.since <= F.col("created_at") + SCORING_DELAY)
+    given = lookup_join(contacts, _first_answers(plan), ["contact"]).select(
+        *prospects.columns, F.explode(in_time["answer"]).alias("answer")
     )
     return (
         union_all([prospects, given])
@@ -106,22 +104,32 @@ def known_answers(plan: ReportPlan) -> DataFrame:
     )
 
 
-def _personal_contacts(records: DataFrame, settings: Settings) -> DataFrame:
-    """Each prospect and its dates with every ``contact`` of its own that is no placeholder."""
+def _contacts(records: DataFrame, settings: Settings) -> DataFrame:
+    """Each prospect and its dates with every ``contact`` of its own."""
     known_as = F.array(
         email_identifier("prospect_email"),
         email_identifier("mx_alternate_email_id"),
         phone_identifier("phone", settings),
     )
-    contacts = materialize(
-        records.withColumn("contact", F.explode(known_as))
-        .where(F.isnotnull("contact"))
-        .select("prospect_id", "created_at", "enrolled_at", "contact")
-        .distinct()
+    contacts = filter_present(records.withColumn("contact", F.explode(known_as)), "contact")
+    return contacts.select("prospect_id", "created_at", "enrolled_at", "contact").distinct()
+
+
+def _first_answers(plan: ReportPlan) -> DataFrame:
+    """Each ``contact`` with its ``answers``, at most ``FEATURES``, and since when each is known."""
+    used = F.array(email_identifier("raw_email"), phone_identifier("raw_phone", plan.settings))
+    given = (
+        plan.touch_log.withColumn("answers", _answers())
+        .select("touched_at", "answers", F.explode(used).alias("contact"))
+        .withColumn("answer", F.explode("answers"))
+    )
+    return (
+        filter_present(given, "contact", "answer")
+        .groupBy("contact", "answer")
+        .agg(F.min("touched_at").alias("since"))
+        .groupBy("contact")
+        .agg(F.collect_list(F.struct("answer", "since")).alias("answers"))
     )
-    holders = contacts.groupBy("contact").count()
-    placeholders = materialize(holders.where(F.col("count") > MAX_NEIGHBOURS))
-    return lookup_join(contacts, broadcast_if_small(placeholders), ["contact"], "left_anti")
 
 
 def _answers() -> Column:
@@ -143,5 +151,6 @@ def _answers() -> Column:
 
 
 def _with_features(prospects: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="answers", outputCol="features")
-    return hashing.transform(prospects)
+    slots = list(map(str, range(FEATURES)))
+    encoder = CountVectorizerModel.from_vocabulary(slots, inputCol="slots", outputCol="features")
+    return encoder.transform(prospects.withColumn("slots", F.col("answers").cast("array<string>")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtrail.errors import NotConvergedError
 from leadtrail.functions.numbers import flag
 from leadtrail.operators.filters import filter_present
 from leadtrail.scratch import materialize
@@ -57,7 +58,7 @@ def four_means(points: DataFrame) -> Column:
             .collect()
         )
         if not groups:
-            break
+            return segment
         moved_share = sum(group.moved for group in groups) / sum(group.size for group in groups)
         if moved_share <= SETTLED_SHARE:
             return previous
@@ -66,7 +67,7 @@ def four_means(points: DataFrame) -> Column:
         centres = ([group.centre for group in groups] + restarts)[:SEGMENTS]
         previous = segment if len(centres) == len(groups) else None
         segment = _nearest(centres)
-    return segment
+    raise NotConvergedError(f"the segments still move after {MAX_PASSES} passes")
 
 
 def _nearest(centres: list[tuple[float, float]]) -> Column:

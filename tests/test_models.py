@@ -10,10 +10,13 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from leadtrail import DEFAULTS
+from leadtrail.errors import NotConvergedError
+from leadtrail.identity import linkage
 from leadtrail.identity.linkage import probabilistic_contact_match
-from leadtrail.models import markov, media_mix, segments, smoothing
+from leadtrail.models import markov, media_mix, propensity, segments, smoothing
 from leadtrail.models.forecast import lead_forecast
 from leadtrail.models.propensity import enrollment_propensity
 from leadtrail.models.regressions import spend_response
@@ -49,8 +52,7 @@ def chance_of_winning(journeys, removed=None):
     return chances["START"]
 
 
-@pytest.mark.parametrize("max_matrix", [100, 0])
-def test_markov_removal_effects(spark, awkward_dir, max_matrix):
+def test_markov_removal_effects(spark, awkward_dir):
     journeys = journeys_by_brute_force(awkward_dir)
     whole = chance_of_winning(journeys)
     names = {name for journey in journeys for name in journey[1:-1]}
@@ -58,7 +60,7 @@ def test_markov_removal_effects(spark, awkward_dir, max_matrix):
     per_effect = sum(journey[-1] == "WON" for journey in journeys) / sum(effects.values())
     moves = markov.journey_moves(ReportPlan.open(spark, awkward_dir, DEFAULTS))
     assert_same_rows(
-        rows_of(markov.removal_effects(moves, max_matrix)),
+        rows_of(markov.removal_effects(moves)),
         [(name, effect, effect * per_effect) for name, effect in effects.items()],
     )
 
@@ -68,6 +70,44 @@ def test_markov_effects_are_unknown_without_a_sale(spark, tables):
     assert rows_of(markov.markov_attribution(spark, data)) == [("camp_0", None, None)]
 
 
+def test_markov_effects_of_thousands_of_campaigns(spark):
+    """Four journeys begin at each campaign, two go on to the next, and one of those buys."""
+    starts = spark.range(3000).selectExpr("NULL AS source", "id AS target", "4 AS moves")
+    onward = spark.range(3000).selectExpr("id", "(id + 1) % 3000", "2")
+    moves = starts.union(onward).withColumn("buyer_moves", F.lit(1))
+    found = rows_of(markov.removal_effects(moves))
+    assert_same_rows(found, [(campaign, 1.5 / 3000, 1.0) for campaign in range(3000)])
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "job"),
+    [
+        (markov, "MAX_PASSES", markov.markov_attribution),
+        (segments, "MAX_PASSES", segments.ad_segments),
+        (propensity, "MAX_ITERATIONS", enrollment_propensity),
+        (linkage, "MAX_EM_STEPS", lambda *_: linkage.fit_match_model(np.eye(2), np.ones(2) / 2)),
+    ],
+)
+def test_a_fit_that_has_not_settled_is_refused(spark, awkward_dir, monkeypatch, module, limit, job):
+    monkeypatch.setattr(module, limit, 1)
+    with pytest.raises(NotConvergedError):
+        job(spark, awkward_dir)
+
+
+def test_a_contact_speaks_for_all_its_holders_however_many(spark, tables):
+    holders = {"few@x": 20, "more@x": 21, "placeholder@x": 3000}
+    crm = [
+        {"prospect_id": f"{email}{number}", "prospect_email": email}
+        for email, count in holders.items()
+        for number in range(count)
+    ]
+    data = tables(crm=crm, inbound=[{"email": row["prospect_email"]} for row in crm])
+    answers = propensity.known_answers(ReportPlan.open(spark, data, DEFAULTS))
+    ((slots, count),) = rows_of(answers.groupBy("answers").count())
+    assert (len(slots), count) == (6, len(crm))
+    assert propensity._with_features(answers).first().features.indices.tolist() == slots
+
+
 def test_propensity_ranks_held_out_prospects_and_repeats(spark, sample_dir):
     scored = rows_of(enrollment_propensity(spark, sample_dir))
     assert min(row[1] for row in scored) >= datetime(2024, 1, 10)
@@ -221,19 +261,43 @@ def test_media_mix_recovers_planted_curves_and_finds_the_best_budget(spark):
     slow, swift, useless = plan.orderBy("campaign_name").collect()
 
     for curve in (slow, swift):
-        fitted = (curve.carryover, curve.ceiling, curve.half_saturation)
-        assert fitted == pytest.approx((*planted[curve.campaign_name], 100), rel=0.02)
+        carryover, ceiling = planted[curve.campaign_name]
+        assert (curve.carryover, curve.ceiling) == pytest.approx((carryover, ceiling), rel=0.02)
+        pressures = np.geomspace(1, 10_000)
+        response = curve.ceiling * pressures / (pressures + curve.half_saturation)
+        assert response == pytest.approx(ceiling * pressures / (pressures + 100), rel=0.02)
         assert curve.holdout_error < 0.1
     assert useless.proposed_spend == useless.recent_spend / 2
     budget = float(slow.recent_spend + swift.recent_spend + useless.proposed_spend)
     assert float(slow.proposed_spend + swift.proposed_spend) == pytest.approx(budget, abs=0.02)
-    best = max(
-        30 * sum(c.ceiling * s / (s + 3000) for c, s in [(slow, part), (swift, budget - part)])
-        for part in np.linspace(0, budget, 2001)
-    )
+
+    def expected(curve, spend):
+        return 30 * curve.ceiling * spend / (spend + 30 * curve.half_saturation)
+
+    parts = np.linspace(0, budget, 2001)
+    best = max(expected(slow, parts) + expected(swift, budget - parts))
     assert slow.expected_at_proposed + swift.expected_at_proposed == pytest.approx(best, 1e-4)
 
 
+def test_media_mix_recovers_a_long_carryover_and_a_young_campaign(spark):
+    draw, rows = random.Random(7), []
+    planted = {"lasting": (200, 0.95, 100.0), "young": (10, 0.3, 1120.0)}
+    for name, (length, carryover, half_saturation) in planted.items():
+        pressure = 0.0
+        for number in range(length):
+            spend = draw.uniform(10, 270)
+            pressure = carryover * pressure + (1 - carryover) * spend
+            sales = 30 * pressure / (pressure + half_saturation)
+            rows.append((name, date(2024, 1, 1) + timedelta(number), spend, sales))
+    days = frame(spark, "campaign_name string, day date, spend double, enrollments double", rows)
+    lasting, young = sorted(media_mix.fit_response_curves(days).collect())
+    for curve in (lasting, young):
+        fitted = (curve.carryover, curve.half_saturation, curve.ceiling)
+        assert fitted == pytest.approx((*planted[curve.campaign_name][1:], 30), rel=0.005)
+    assert lasting.holdout_error < 0.01
+    assert young.holdout_error is None
+
+
 def test_the_proposed_budget_keeps_its_total_and_loses_nothing(spark, awkward_dir):
     plan = media_mix.media_mix_budget(spark, awkward_dir)
     columns = ["recent_spend", "proposed_spend", "expected_at_recent", "expected_at_proposed"]
@@ -259,15 +323,34 @@ def test_contact_match_tells_people_from_relatives_who_share_their_phone(spark,
             signups.append({"email": f"kin{number}@x", "phone": phone, "date_joined": some_time()})
     pairs = probabilistic_contact_match(spark, tables(crm=crm, signups=signups)).collect()
     own = [pair.match_probability for pair in pairs if pair.prospect_id in pair.email]
-    kin = [pair.match_probability for pair in pairs if pair.prospect_id not in pair.email]
+    kin = [pair.match_probability for pair in pairs if pair.email.startswith("kin")]
     assert (len(own), len(kin)) == (400, 100)
     assert min(own) > 0.9
     assert np.mean(np.array(kin) < 0.1) > 0.95
 
 
-def test_contact_match_lists_a_pair_once_and_none_through_a_placeholder(spark, awkward_dir):
+def test_contact_match_lists_a_pair_once(spark, awkward_dir):
     pairs = probabilistic_contact_match(spark, awkward_dir).collect()
     assert len({pair[:5] for pair in pairs}) == len(pairs) > 0
     assert all(0 < pair.match_probability < 1 for pair in pairs)
-    on_placeholder = {pair.email_agreement for pair in pairs if pair.email == "user0@example.com"}
-    assert on_placeholder <= {"missing"}
+
+
+def test_a_shared_contact_gives_its_likeliest_holder_and_counts_for_less(spark, tables):
+    crm, signups, groups = [], [], {"1": 1, "2": 20, "3": 21, "4": 3000}
+    for digit, holders in groups.items():
+        email, phone = f"{digit * 3}@x", digit * 10
+        for number in range(holders):
+            at = datetime(2024, 1, 1) + timedelta(minutes=10 * number)
+            record = {"prospect_email": email, "phone": phone, "lead_created_on": at}
+            crm.append(record | {"prospect_id": f"{email} {at:%F %R}"[:-1]})
+            joined_at = at + timedelta(minutes=4)
+            signups.append({"email": email, "phone": phone, "date_joined": joined_at})
+    signups.append({"phone": "1111111112", "date_joined": "2023-12-31"})
+    pairs = probabilistic_contact_match(spark, tables(crm=crm, signups=signups)).collect()
+
+    mistyped, *exact = sorted(pairs, key=lambda pair: pair.touched_at)
+    assert (mistyped.prospect_id, mistyped.phone_agreement) == (crm[0]["prospect_id"], "near")
+    assert len(exact) == len(crm)
+    assert all(f"{p.email} {p.touched_at}".startswith(p.prospect_id) for p in exact)
+    chance = {pair.holders: pair.match_probability for pair in exact}
+    assert chance[1] > chance[20] > chance[21] > 0.95 * chance[20] > 0.1 > chance[3000]
