@@ -48,10 +48,16 @@ def contact_quality(
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
+    values = _raw_contacts(Feeds.open(spark, source)).groupBy("source_table", "kind", "raw").count()
+    # An empty feed still gets its rows of zeros.
+    zeros = (
+        spark.range(1, numPartitions=1)
+        .select(F.lit(0).alias("count"))
+        .withColumn("source_table", F.explode(F.lit(list(CONTACT_COLUMNS))))
+        .withColumn("kind", F.explode(F.lit(["email", "phone"])))
+    )
     return (
-        _raw_contacts(Feeds.open(spark, source))
-        .groupBy("source_table", "kind", "raw")
-        .count()
+        union_all([values, zeros])
         .withColumn("light", _lightly_cleaned(settings))
         .withColumn("strict", F.when(is_email, scrub_email("raw")).otherwise(digits))
         .groupBy("source_table", "kind")

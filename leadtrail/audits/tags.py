@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtrail.functions.payloads import json_field
+from leadtrail.functions.payloads import json_entries
 from leadtrail.operators.delivery import ads_per_key, is_tracked_ad, keyed_by_own_name
 from leadtrail.operators.filters import filter_filled, filter_present, in_date_range
 from leadtrail.operators.ranking import first_per_key
@@ -77,10 +77,11 @@ def platform_lead_gap(
     claimed = F.aggregate(
         "actions", F.lit(0).cast("long"), lambda total, action: total + _claimed_leads(action)
     )
+    actions = json_entries("raw_payload", "actions", "action_type string, value string")
     per_name = (
         plan.feeds["ads"]
         .where(F.col("platform") == settings.platform)
-        .select("ad_name", json_field("raw_payload", "actions", "array<variant>").alias("actions"))
+        .select("ad_name", actions.alias("actions"))
         .groupBy("ad_name")
         .agg(
             F.count_if(F.isnull("actions")).alias("unreadable_rows"),
@@ -103,8 +104,5 @@ def _touches_per_key(touches: DataFrame) -> DataFrame:
 
 def _claimed_leads(action: Column) -> Column:
     """The leads that one entry of a payload claims: 0 unless its value is plain digits."""
-    value = F.try_variant_get(action, "$.value", "variant")
-    text = value.try_cast("string")
-    is_lead = F.try_variant_get(action, "$.action_type", "string") == LEAD_ACTION
-    is_digits = F.schema_of_variant(value).isin("STRING", "BIGINT") & text.rlike(r"\A[0-9]{1,9}\z")
-    return F.when(is_lead & is_digits, text.try_cast("long")).otherwise(0)
+    counts = (action["action_type"] == LEAD_ACTION) & action["value"].rlike(r"\A[0-9]{1,9}\z")
+    return F.when(counts, action["value"].try_cast("long")).otherwise(0)

@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:["\\]|u0022)'
 
 
 def json_field(payload: Column | str, name: str, data_type: str = "string") -> Column:
     """A top-level field of a JSON object; null if it is absent or the payload is not valid.
 
     Spark's parser ignores whatever follows the first value and keeps what it has read of a
-    payload that was cut off. Here the payload is parsed inside an envelope, whose last field
-    is reached only if the payload is exactly one complete value.
+    payload that was cut off. Here the payload is parsed inside an object and inside an array.
+    Only one complete value fits both. A number is quoted first, so that it keeps its spelling.
     """
+    quoted = F.regexp_replace(payload, rf'("{re.escape(name)}"\s*:\s*)({JSON_NUMBER})', '$1"$2"')
     envelope = F.from_json(
-        F.concat(F.lit('{"payload":'), payload, F.lit(',"complete":true}')),
+        F.concat(F.lit('{"payload":'), quoted, F.lit(',"complete":true}')),
         f"payload struct<`{name}`: {data_type}>, complete boolean",
         STRICT_JSON,
     )
-    return F.when(envelope["complete"], envelope["payload"][name])
+    is_one_value = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.when(envelope["complete"] & is_one_value, envelope["payload"][name])
+
+
+def json_entries(payload: Column | str, name: str, fields: str) -> Column:
+    """A top-level array as structs of ``fields``; null unless the payload has such an array.
+
+    Each entry is parsed apart, so an odd one spoils no other. One that is no object has null
+    fields. Quotes and backslashes inside texts become ``_``, so that no text passes for an object.
+    """
+    plain = F.regexp_replace(payload, ESCAPED_QUOTE_OR_BACKSLASH, "_")
+    entries = json_field(plain, name, "array<string>")
+    return F.transform(entries, lambda entry: F.from_json(entry, fields, STRICT_JSON))

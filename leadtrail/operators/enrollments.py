@@ -12,7 +12,7 @@ from leadtrail.functions.text import null_to_blank, phone_digits, scrub_email
 from leadtrail.functions.times import month_start
 from leadtrail.operators.filters import filter_date_range, filter_present
 from leadtrail.operators.ranking import first_per_key
-from leadtrail.settings import DateRange, Settings
+from leadtrail.settings import Dates, Settings
 
 # In the order in which they break ties between rows modified at the same time.
 ENROLLMENT_DETAILS = ("alt_email", "phone", "product", "sale_date", "lead_created_on")
@@ -20,7 +20,7 @@ ENROLLMENT_DETAILS = ("alt_email", "phone", "product", "sale_date", "lead_create
 
 def enrollment_rows(crm: DataFrame, settings: Settings) -> DataFrame:
     """The CRM rows that mention a sale, with strictly cleaned contacts."""
-    return filter_present(crm, "prospect_id", "prospect_email", "mx_enrolled_on_date").select(
+    return filter_present(crm, "prospect_id", "mx_enrolled_on_date").select(
         month_start("mx_enrolled_on_date").alias("sale_month"),
         scrub_email("prospect_email").alias("email"),
         scrub_email("mx_alternate_email_id").alias("alt_email"),
@@ -35,8 +35,8 @@ def enrollment_rows(crm: DataFrame, settings: Settings) -> DataFrame:
 
 def newest_per_email(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The last word on each email's sale in each month, whatever the product."""
-    key = [*by, "email", "sale_month"]
-    return first_per_key(rows, key, newest_first("modified_on"), *ENROLLMENT_DETAILS)
+    key, addressed = [*by, "email", "sale_month"], filter_present(rows, "email")
+    return first_per_key(addressed, key, newest_first("modified_on"), *ENROLLMENT_DETAILS)
 
 
 def is_reported_product(settings: Settings) -> Column:
@@ -52,7 +52,7 @@ def latest_enrollments(rows: DataFrame, settings: Settings, by: Sequence[str] =
 
 
 def window_sales(
-    rows: DataFrame, dates: DateRange, settings: Settings, by: Sequence[str] = ()
+    rows: DataFrame, dates: Dates, settings: Settings, by: Sequence[str] = ()
 ) -> DataFrame:
     """The standing enrollments that were sold on ``dates``."""
     return filter_date_range(latest_enrollments(rows, settings, by), "sale_date", dates)

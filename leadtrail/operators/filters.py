@@ -8,37 +8,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtrail.functions.times import date_literal, day_start_in_utc
-from leadtrail.settings import DateRange
+from leadtrail.settings import DateRange, DateRanges, Dates
 
 
-def in_date_range(column: str, dates: DateRange) -> Column:
+def in_date_range(column: str, dates: Dates) -> Column:
     """Whether a date or timestamp falls on one of ``dates``."""
-    return F.to_date(column).between(date_literal(dates.from_date), date_literal(dates.to_date))
+    bounds = ((date_literal(span.from_date), date_literal(span.to_date)) for span in dates.ranges)
+    return _any_of([F.to_date(column).between(first, last) for first, last in bounds])
 
 
-def filter_date_range(rows: DataFrame, column: str, dates: DateRange) -> DataFrame:
+def filter_date_range(rows: DataFrame, column: str, dates: Dates) -> DataFrame:
     return rows.where(in_date_range(column, dates))
 
 
-def filter_calendar_month(rows: DataFrame, column: str, dates: DateRange) -> DataFrame:
+def filter_calendar_month(rows: DataFrame, column: str, dates: Dates) -> DataFrame:
     """Keep rows dated anywhere in the months that ``dates`` lie in."""
-    return filter_date_range(rows, column, dates.whole_months)
+    months = dict.fromkeys(span.whole_months for span in dates.ranges)
+    return filter_date_range(rows, column, DateRanges(tuple(months)))
 
 
 def filter_local_date_range(
-    rows: DataFrame, columns: Sequence[str], dates: DateRange, zone: str
+    rows: DataFrame, columns: Sequence[str], dates: Dates, zone: str
 ) -> DataFrame:
     """Keep rows whose first non-null UTC time among ``columns`` falls on ``dates`` in ``zone``.
 
     The bounds are shifted instead of the rows, and the fallback is spelt out instead of using
     ``coalesce``, because a scan only takes comparisons of bare columns.
     """
-    start = day_start_in_utc(date_literal(dates.from_date), zone)
-    end = day_start_in_utc(F.date_add(date_literal(dates.to_date), 1), zone)
-    inside = F.lit(False)
-    for column in map(F.col, reversed(columns)):
-        inside = ((column >= start) & (column < end)) | (column.isNull() & inside)
-    return rows.where(inside)
+
+    def falls_in(span: DateRange) -> Column:
+        start = day_start_in_utc(date_literal(span.from_date), zone)
+        end = day_start_in_utc(F.date_add(date_literal(span.to_date), 1), zone)
+        inside = F.lit(False)
+        for column in map(F.col, reversed(columns)):
+            inside = ((column >= start) & (column < end)) | (column.isNull() & inside)
+        return inside
+
+    return rows.where(_any_of([falls_in(span) for span in dates.ranges]))
 
 
 def filter_allowed(rows: DataFrame, **allowed: Collection[str]) -> DataFrame:
@@ -56,3 +62,11 @@ def filter_present(rows: DataFrame, *columns: str) -> DataFrame:
 def filter_filled(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep rows in which the text ``columns`` are neither null nor empty."""
     return rows.where(" AND ".join(f"`{column}` != ''" for column in columns))
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """Their disjunction as a balanced tree, since a long chain would overflow Spark's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])

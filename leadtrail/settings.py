@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import hashlib
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from pathlib import Path
@@ -27,6 +27,15 @@ class DateRange:
     def __str__(self) -> str:
         return f"{self.from_date} to {self.to_date}"
 
+    @property
+    def ranges(self) -> tuple[DateRange, ...]:
+        return (self,)
+
+    def widened(self, days: int) -> DateRange:
+        first = max(self.from_date.toordinal() - days, date.min.toordinal())
+        last = min(self.to_date.toordinal() + days, date.max.toordinal())
+        return DateRange(date.fromordinal(first), date.fromordinal(last))
+
     @property
     def whole_months(self) -> DateRange:
         """This range, widened to the first and last day of its months."""
@@ -34,6 +43,25 @@ class DateRange:
         return DateRange(self.from_date.replace(day=1), self.to_date.replace(day=last_day))
 
 
+@dataclass(frozen=True)
+class DateRanges:
+    """Dates with gaps between them."""
+
+    ranges: tuple[DateRange, ...]
+
+    @classmethod
+    def of_days(cls, days: Iterable[date]) -> DateRanges:
+        """The fewest ranges that hold exactly ``days``."""
+        ranges: list[DateRange] = []
+        for day in sorted(days):
+            follows = ranges and (day - ranges[-1].to_date).days <= 1
+            ranges.append(DateRange(ranges.pop().from_date if follows else day, day))
+        return cls(tuple(ranges))
+
+
+Dates = DateRange | DateRanges
+
+
 @dataclass(frozen=True)
 class ReportWindow(DateRange):
     """The dates of one report. Enrollments are settled by month, so it stays inside one."""
@@ -149,5 +177,5 @@ def _parse_like(default: object, value: object) -> object:
     return parsed
 
 
-# Used by queries that are called without settings. The clock is pinned so that runs repeat.
-DEFAULTS = Settings(synced_at=datetime(2024, 3, 16, 3))
+# Used by queries that are called without settings.
+DEFAULTS = Settings()

@@ -39,6 +39,10 @@ def evaluate(spark, schema, expression, inputs):
                 '{"id": "1"} and more': None,
                 "{'id': '1'}": None,
                 '[{"id": "1"}]': None,
+                '{"id": "1"},"x":1': None,
+                '{"id": 01}': None,
+                '{"id": 12345678.0}': "12345678.0",
+                '{"id" : -1.50e3, "note": "\\"id\\": 2"}': "-1.50e3",
             },
         ),
     ],
