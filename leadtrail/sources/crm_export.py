@@ -35,6 +35,7 @@ def read_crm_export(spark: SparkSession, export_dir: str) -> DataFrame:
 
     An unquoted empty field is null, and a quoted one is empty text. A record that is refused
     keeps its fields as they came in ``raw_record``. Files with other headings stop the load.
+    A quoted field may hold line breaks, so each file is read by one task: export in many files.
     """
     as_text = StructType([StructField(name, TEXT) for name in [*CRM.names, "_broken"]])
     fields = spark.read.options(**CSV_DIALECT).csv(
@@ -46,12 +47,12 @@ def read_crm_export(spark: SparkSession, export_dir: str) -> DataFrame:
         # Spark turns text equal to this into null; by default that would hit empty text.
         nullValue=uuid.uuid4().hex,
     )
-    unreadable_times = [F.isnotnull(name) & _parse_time(name).isNull() for name in CRM_TIMES]
+    is_unreadable = {name: F.isnotnull(name) & _parse_time(name).isNull() for name in CRM_TIMES}
     outcome = (
         F.when(F.isnotnull("_broken"), "malformed")
-        .when(_parse_time("modified_on").isNull(), "bad_time")
+        .when(is_unreadable["modified_on"], "bad_time")
         .when(F.isnull("prospect_id"), "no_prospect")
-        .when(F.greatest(*unreadable_times), "malformed")
+        .when(F.greatest(*is_unreadable.values()), "malformed")
         .otherwise(LOADED)
     )
     raw_record = F.coalesce("_broken", F.to_json(F.struct(*CRM.names)))
