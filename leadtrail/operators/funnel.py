@@ -99,15 +99,26 @@ def stage_flags(settings: Settings) -> list[Column]:
 def prospect_contacts(
     activity: DataFrame, periods: DataFrame, settings: Settings, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The assigned prospects, with the contacts of their earliest activity and their stages."""
+    """The assigned prospects, with the contacts of their earliest activity and their stages.
+
+    The activity is read once, and reduced to a row per prospect and owner before it is shuffled.
+    """
     key = ["prospect_id", *by]
-    matched = match_roster_period(first_assignments(activity, settings, by), periods)
-    earliest = F.min(sort_key("modified_on", "email", "alt_email", "phone")).alias("earliest")
+    per_owner = activity.groupBy(*key, "owner").agg(
+        F.min(F.when(is_assignment(settings), F.col("modified_on"))).alias("assigned_at"),
+        F.min(sort_key("modified_on", "email", "alt_email", "phone")).alias("earliest"),
+        *stage_flags(settings),
+    )
+    rostered = (F.col("owner") == F.col("seller")) & in_roster_period()
     return (
-        activity.groupBy(*key)
-        .agg(earliest, *stage_flags(settings))
-        # A semi-join could be moved below the grouping, where one prospect may hold most rows.
-        .join(matched.select(*key).distinct(), key)
+        per_owner.join(periods.withColumnRenamed("owner", "seller"), rostered, "left")
+        .groupBy(*key)
+        .agg(
+            F.count("seller").alias("roster_matches"),
+            F.min("earliest").alias("earliest"),
+            *(F.max(name).alias(name) for name in STAGE_FLAGS),
+        )
+        .where("roster_matches > 0")
         .select(*key, "earliest.email", "earliest.alt_email", "earliest.phone", *STAGE_FLAGS)
     )
 

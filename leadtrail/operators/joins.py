@@ -56,7 +56,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a materialized ``table``, and mark it for broadcast only if it is small.
+    """Measure a ``table`` that is cheap to read, and mark it for broadcast only if it is small.
 
     This is for short lists drawn from large tables. Spark would find out that they are short
     only after it has shuffled the other side of the join.

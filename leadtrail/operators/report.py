@@ -130,7 +130,7 @@ def grand_total(
 def lay_out_report(
     counts: DataFrame, settings: Settings, reports: DataFrame | None = None
 ) -> DataFrame:
-    """Turn per-ad counts into the report: numbered, totalled, with ratios, and in order.
+    """Turn per-ad counts into the report: numbered, totalled and with ratios.
 
     If ``counts`` holds several reports, ``reports`` lists their keys, one row each.
     """
@@ -144,7 +144,6 @@ def lay_out_report(
         .transform(media_rates)
         .transform(cost_per_outcome)
         .select(*by, "row_no", *report_columns(settings))
-        .orderBy(*by, "row_no")
     )
 
 

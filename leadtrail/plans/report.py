@@ -15,7 +15,7 @@ def ad_performance_report(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per ad: spend, leads, funnel stages, enrollments and what each cost, then a TOTAL row."""
-    return ReportPlan.open(spark, source, settings).report()
+    return ReportPlan.open(spark, source, settings).report().orderBy("row_no")
 
 
 def ad_outcome_counts(

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.operators import conversions, delivery, enrollments, funnel, leads
 from leadtrail.operators.filters import filter_calendar_month
+from leadtrail.operators.joins import broadcast_if_small
 from leadtrail.operators.report import assemble_ad_counts, lay_out_report
 from leadtrail.operators.tags import alias_table, resolve_ad_alias
 from leadtrail.operators.touches import TOUCH_FEEDS, all_touches, filter_paid
 from leadtrail.scratch import materialize
-from leadtrail.settings import DateRange, Settings
+from leadtrail.settings import Dates, Settings
 from leadtrail.sources.feeds import Feeds, Source
 
 # All that leads, conversions and the funnel need to know of a touch.
@@ -36,7 +37,7 @@ class ReportPlan:
     They cover ``dates``, which default to the window of the settings.
     """
 
-    def __init__(self, feeds: Feeds, settings: Settings, dates: DateRange | None = None) -> None:
+    def __init__(self, feeds: Feeds, settings: Settings, dates: Dates | None = None) -> None:
         self.feeds = feeds
         self.settings = settings
         self.dates = dates or settings.window
@@ -51,7 +52,7 @@ class ReportPlan:
 
     @cached_property
     def periods(self) -> DataFrame:
-        return funnel.sales_roster(self.feeds["roster"], self.settings)
+        return broadcast_if_small(funnel.sales_roster(self.feeds["roster"], self.settings))
 
     @cached_property
     def touch_log(self) -> DataFrame:
@@ -126,7 +127,7 @@ class ReportPlan:
         return assemble_ad_counts(
             delivery.ad_totals(rows.delivery, by),
             leads.lead_metrics(touches, by),
-            funnel.sales_funnel(contacts, funnel.touch_index(touches, by), by),
+            funnel.sales_funnel(contacts, materialize(funnel.touch_index(touches, by)), by),
             conversions.cohort_conversions(winners, self.settings, by),
             by=by,
         )

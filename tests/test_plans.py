@@ -23,10 +23,32 @@ NO_BROADCASTS = {
 }
 
 
-def test_the_report_uses_only_equi_joins_and_no_python(spark, awkward_dir):
+def report_plans(spark, data_dir, monkeypatch) -> str:
+    """The plans of all steps that the report's counts store on their way, and of the last."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", record)
     with session_options(spark, NO_BROADCASTS):
-        plan = plan_of(ad_outcome_counts(spark, awkward_dir))
-    assert not re.search("Cartesian|Broadcast|Python|SinglePartition|Window", plan)
+        last = plan_of(ad_outcome_counts(spark, data_dir))
+    return "\n".join([*plans, last])
+
+
+def test_the_report_needs_only_equi_joins_and_no_python(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(F, "broadcast", lambda too_large: too_large)
+    plans = report_plans(spark, awkward_dir, monkeypatch)
+    assert not re.search("Cartesian|Broadcast|Python|SinglePartition|Window", plans)
+
+
+def test_the_report_does_no_work_twice(spark, awkward_dir, monkeypatch):
+    plans = report_plans(spark, awkward_dir, monkeypatch)
+    assert len(re.findall("ReadSchema: .*prospect_id", plans)) == 2
+    assert len(re.findall(r"Arguments: hashpartitioning\(contact#\d+, ad_key#", plans)) == 1
+    assert re.search(r"\) BroadcastHashJoin.*\n.*\nRight keys.*: \[seller#", plans)
 
 
 @pytest.mark.parametrize(
@@ -97,3 +119,13 @@ def test_a_placeholder_contact_is_counted_without_listing_its_ten_billion_pairs(
     members = spark.range(size).selectExpr("id AS member", "'placeholder' AS hub", "1 AS people")
     totals = Reach(links, "hub", ["target"]).totals(members, "member", ["people"])
     assert tuple(totals.agg(F.count("*"), F.sum("people")).first()) == (size, size * size)
+
+
+def test_placeholders_are_counted_as_crowds_in_every_one_of_many_windows(spark):
+    cells = spark.range(365 * 6 * 1000, numPartitions=8).selectExpr(
+        "id % 365 AS window", "id DIV 365 % 6 AS hub", "id DIV (365 * 6) AS target", "id AS member"
+    )
+    graph = Reach(cells.drop("member"), "hub", ["target"], by=["window"])
+    assert graph.wide_hubs.count() == 365 * 6
+    totals = graph.totals(cells.withColumn("people", F.lit(1)), "member", ["people"])
+    assert tuple(totals.agg(F.count("*"), F.sum("people")).first()) == (365_000, 365 * 6 * 10**6)
