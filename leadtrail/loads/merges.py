@@ -6,14 +6,18 @@ however the loads are divided, ordered or repeated.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtrail.functions.times import time_literal
+from leadtrail.functions.times import hour_start, time_literal
 from leadtrail.operators.delivery import DELIVERY_KEY, current_delivery, delivery_versions
 from leadtrail.operators.filters import filter_present
+from leadtrail.operators.joins import broadcast_if_small, union_all
+from leadtrail.operators.touches import TOUCH_FEEDS
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.scratch import materialize, scratch_folder
 from leadtrail.settings import DEFAULTS, Settings
@@ -23,6 +27,7 @@ from leadtrail.storage.keyed import KeyedTable
 
 # A backlog is worked off in this many loads, each of which is stored before the next begins.
 BACKLOG_LOADS = 3
+HOUR = timedelta(hours=1)
 PROSPECT_DETAILS = ("prospect_email", "phone", "lead_owner", "current_stage", "mx_course_enrolled")
 
 
@@ -34,8 +39,7 @@ def ad_delivery_upsert(
 ) -> DataFrame:
     """Bring the table of current figures per ad and day up to date, and return it."""
     table = CurrentDelivery(spark, output_dir or scratch_folder(spark, "delivery"))
-    for load in split_loads(Feeds.open(spark, source)["ads"]):
-        table.apply(load)
+    table.catch_up(Feeds.open(spark, source)["ads"])
     return table.read()
 
 
@@ -47,8 +51,7 @@ def prospect_snapshot_merge(
 ) -> DataFrame:
     """Bring the table of each prospect's latest known details up to date, and return it."""
     table = ProspectSnapshot(spark, output_dir or scratch_folder(spark, "prospects"))
-    for load in split_loads(Feeds.open(spark, source)["crm"]):
-        table.apply(load)
+    table.catch_up(Feeds.open(spark, source)["crm"])
     return table.read()
 
 
@@ -60,8 +63,8 @@ def lead_ledger_merge(
 ) -> DataFrame:
     """Bring the all-time ledger of leads per ad key up to date, and return it."""
     table = LeadLedger(spark, output_dir or scratch_folder(spark, "ledger"))
-    for load in split_loads(ReportPlan.open(spark, source, settings).touch_history):
-        table.apply(load)
+    plan = ReportPlan.open(spark, source, settings)
+    table.catch_up(plan.touch_history, union_all(plan.feeds[feed] for feed in TOUCH_FEEDS))
     return table.read()
 
 
@@ -77,11 +80,46 @@ def split_loads(rows: DataFrame, count: int = BACKLOG_LOADS) -> Iterator[DataFra
         rows = rows.where(~in_load)
 
 
-class CurrentDelivery:
-    """One row per ad and day: the version that the platform sent last."""
+class MergedTable(ABC):
+    """A stored table in ``folder``, with a record of the hourly loads that it has absorbed."""
+
+    table: KeyedTable
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.quarantine = f"{folder}/quarantine"
+        schema = "loaded_at timestamp_ntz, count bigint"
+        self.absorbed = KeyedTable(spark, f"{folder}/loads", schema, ["loaded_at"], "loaded_at")
+
+    @abstractmethod
+    def apply(self, load: DataFrame) -> None:
+        """Merge one load into the table. Doing so again stores no row."""
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def catch_up(self, rows: DataFrame, feed: DataFrame | None = None) -> None:
+        """Apply the ``rows`` of those hours, however old, that are new or have grown.
+
+        The hours are counted in the ``feed`` that the rows are drawn from. If there is none to
+        apply, nothing but its ``loaded_at`` is read.
+        """
+        hour = hour_start("loaded_at")
+        arrived = (rows if feed is None else feed).groupBy(hour.alias("loaded_at")).count()
+        for hours in split_loads(materialize(arrived.subtract(self.absorbed.read()))):
+            first, last = hours.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+            if first is None:
+                continue
+            in_span = F.col("loaded_at").between(time_literal(first), time_literal(last) + HOUR)
+            due = broadcast_if_small(hours.select(F.col("loaded_at").alias("due")))
+            self.apply(rows.where(in_span).join(due, hour == F.col("due"), "left_semi"))
+            self.absorbed.upsert(hours)
+
+
+class CurrentDelivery(MergedTable):
+    """One row per ad and day: the version that the platform sent last."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         self.table = KeyedTable(
             spark,
             f"{folder}/table",
@@ -97,14 +135,11 @@ class CurrentDelivery:
     def apply(self, ads: DataFrame) -> None:
         fault = F.when(F.isnull("ad_id"), "no_ad_id").otherwise("no_date")
         unusable = ads.where("ad_id IS NULL OR date IS NULL").withColumn("reason", fault)
-        append_missing(unusable, self.quarantine)
+        append_missing(materialize(unusable), self.quarantine)
         self.table.merge(delivery_versions(ads), current_delivery)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
-class ProspectSnapshot:
+class ProspectSnapshot(MergedTable):
     """One row per prospect, with the most recent non-null value of each of its details.
 
     Each value is stored with the times of the row it came from, so that a late row can be
@@ -112,9 +147,9 @@ class ProspectSnapshot:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         dated_value = "struct<modified_on: timestamp_ntz, loaded_at: timestamp_ntz, value: string>"
         details = ", ".join(f"{name} {dated_value}" for name in PROSPECT_DETAILS)
-        self.quarantine = f"{folder}/quarantine"
         self.table = KeyedTable(
             spark,
             f"{folder}/table",
@@ -127,7 +162,7 @@ class ProspectSnapshot:
 
     def apply(self, crm: DataFrame) -> None:
         unusable = crm.where(F.isnull("prospect_id")).withColumn("reason", F.lit("no_prospect"))
-        append_missing(unusable, self.quarantine)
+        append_missing(materialize(unusable), self.quarantine)
         details = [
             F.when(
                 F.isnotnull(name), F.struct("modified_on", "loaded_at", F.col(name).alias("value"))
@@ -155,10 +190,11 @@ class ProspectSnapshot:
         )
 
 
-class LeadLedger:
+class LeadLedger(MergedTable):
     """One row per ad key and email: its first and last paid touch, and whether it qualified."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         self.table = KeyedTable(
             spark,
             f"{folder}/table",
@@ -178,10 +214,7 @@ class LeadLedger:
             F.col("channel").alias("first_channel"),
             "is_qualified",
         )
-        self.table.merge(materialize(entries), self._combine)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        self.table.merge(entries, self._combine)
 
     @staticmethod
     def _combine(entries: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from leadtrail.errors import MissingTableError
 from leadtrail.functions.event_times import LOCALLY_DATED_FEEDS, TIME_COLUMNS
 from leadtrail.operators.filters import filter_date_range, filter_local_date_range
-from leadtrail.settings import DateRange
-from leadtrail.sources.schemas import SCHEMAS, conform
+from leadtrail.settings import DateRanges, Dates
+from leadtrail.sources.schemas import SCHEMAS, conform, require_columns
 from leadtrail.storage import files
 
 FEEDS = tuple(TIME_COLUMNS)
 # The partition column of a landed feed.
 EVENT_DATE = "event_date"
+# A feed may have been landed in another zone, where a row's date differs by up to so many days.
+MAX_ZONE_DAYS = 2
 
 
 def table_path(folder: str, table: str) -> str:
@@ -48,30 +50,20 @@ class Feeds:
         """Tables without rows."""
         return cls(spark, lambda table: spark.range(0).to(SCHEMAS[table]))
 
-    def arriving_in(self, inbox: str, max_bytes_per_batch: int | None = None) -> Feeds:
+    def arriving_in(self, inbox: str, max_bytes_per_batch: int | None = None) -> ArrivingFeeds:
         """The same lookup lists, with each feed a stream of the files in ``<inbox>/<feed>``."""
-
-        def open_table(table: str) -> DataFrame:
-            if table not in FEEDS:
-                return self[table]
-            files.create_folder(self.spark, f"{inbox}/{table}")
-            reader = self.spark.readStream.schema(SCHEMAS[table])
-            if max_bytes_per_batch:
-                reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-            # By default Spark skips a file that is a week older than the newest it has seen.
-            reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-            return reader.parquet(f"{inbox}/{table}")
-
-        return Feeds(self.spark, open_table)
+        return ArrivingFeeds(self, inbox, max_bytes_per_batch)
 
     def __getitem__(self, table: str) -> DataFrame:
         return conform(self._as_stored(table), table)
 
-    def dated(self, feed: str, dates: DateRange, zone: str) -> DataFrame:
-        """The rows of ``feed`` reported on ``dates``; of a landed feed, only those folders."""
+    def dated(self, feed: str, dates: Dates, zone: str) -> DataFrame:
+        """The rows of ``feed`` reported on ``dates``; of a landed feed, only nearby folders."""
         rows = self._as_stored(feed)
         if EVENT_DATE in rows.columns:
-            rows = filter_date_range(rows, EVENT_DATE, dates)
+            margin = MAX_ZONE_DAYS if feed in LOCALLY_DATED_FEEDS else 0
+            folders = DateRanges(tuple(span.widened(margin) for span in dates.ranges))
+            rows = filter_date_range(rows, EVENT_DATE, folders)
         rows = conform(rows, feed)
         if feed in LOCALLY_DATED_FEEDS:
             return filter_local_date_range(rows, TIME_COLUMNS[feed], dates, zone)
@@ -86,5 +78,32 @@ class Feeds:
         return self._opened[table]
 
 
+class ArrivingFeeds(Feeds):
+    """Feeds as streams of files, beside the lookup lists of ``lookups``."""
+
+    def __init__(self, lookups: Feeds, inbox: str, max_bytes_per_batch: int | None) -> None:
+        super().__init__(lookups.spark, self._open_stream)
+        self._lookups, self._inbox, self._max_bytes = lookups, inbox, max_bytes_per_batch
+
+    def check_files(self, paths: Iterable[str]) -> None:
+        """Refuse a delivered file that lacks columns, which the stream would fill with nulls."""
+        folders = {feed: files.find(self.spark, self._inbox, feed) for feed in FEEDS}
+        for path in paths:
+            for feed, found in folders.items():
+                if found and path.startswith(f"{found[0]}/"):
+                    require_columns(files.parquet_columns(self.spark, path), feed, path)
+
+    def _open_stream(self, table: str) -> DataFrame:
+        if table not in FEEDS:
+            return self._lookups[table]
+        files.create_folder(self.spark, f"{self._inbox}/{table}")
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        if self._max_bytes:
+            reader = reader.option("maxBytesPerTrigger", self._max_bytes)
+        # By default Spark skips a file that is a week older than the newest it has seen.
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
+        return reader.parquet(f"{self._inbox}/{table}")
+
+
 # What a job reads: the folder that holds the input tables, or tables opened in any other way.
 Source = str | Feeds

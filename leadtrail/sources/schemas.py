@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -108,14 +110,20 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     """
     declared = SCHEMAS[table]
     found = {column.name.lower(): column.dataType for column in rows.schema}
-    missing = [name for name in declared.names if name not in found]
-    if missing:
-        raise MissingColumnsError(f"{table} lacks the columns {', '.join(missing)}")
+    require_columns(found, table, origin=table)
     if list(rows.schema) == list(declared):
         return rows
     return rows.select(*(_as_declared(column, found[column.name]) for column in declared))
 
 
+def require_columns(names: Iterable[str], table: str, origin: str) -> None:
+    """Stop unless the ``names`` found in ``origin`` include every column of ``table``."""
+    found = {name.lower() for name in names}
+    missing = [name for name in SCHEMAS[table].names if name not in found]
+    if missing:
+        raise MissingColumnsError(f"{origin} lacks the columns {', '.join(missing)}")
+
+
 def _as_declared(column: StructField, found: DataType) -> Column:
     value = F.col(column.name)
     if isinstance(found, TimestampType):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +22,58 @@ def create_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, failing if it exists."""
+def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
-    file_system.create(path, False).close()
+    return file_system.exists(path)
+
+
+def create_file(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small file, failing if it exists."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, False)
+    stream.write(text.encode())
+    stream.close()
+
+
+def update_file(spark: SparkSession, location: str, text: str) -> None:
+    """Give a small file new content, which readers see whole or not at all."""
+    folder, name = posixpath.split(location)
+    draft_location = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    create_file(spark, draft_location, text)
+    (file_system, draft), (_, path) = _locate(spark, draft_location), _locate(spark, location)
+    if not file_system.rename(draft, path):
+        # Only a local disk renames onto an existing file without being told to.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, path, options)
+
+
+def read_file(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def parquet_columns(spark: SparkSession, location: str) -> list[str]:
+    """The names in one Parquet file's footer, read without a job."""
+    parquet, (file_system, path) = spark._jvm.org.apache.parquet.hadoop, _locate(spark, location)
+    file = parquet.util.HadoopInputFile.fromPath(path, file_system.getConf())
+    reader = parquet.ParquetFileReader.open(file)
+    try:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+    finally:
+        reader.close()
 
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    # On a local disk Hadoop keeps checksums in files of their own, which no rename moves at once.
+    is_local = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system, path

@@ -1,8 +1,8 @@
 """A stored table whose rows are inserted, updated and withdrawn by key.
 
 Plain Parquet has no MERGE, and rewriting a table for every hourly load would cost far more than
-the load. So each change stores only the rows it changed, a reader takes every key's newest row,
-and from time to time the table is written out whole.
+the load. So each change reads only the parts of the table that it touches and stores only the
+rows that it changed, and a reader takes every key's newest row.
 """
 
 from __future__ import annotations
@@ -13,96 +13,84 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtrail.functions.times import month_start
 from leadtrail.operators.joins import broadcast_if_small, union_all
 from leadtrail.scratch import materialize
-from leadtrail.storage.versions import Version, VersionedFolder
-
-SNAPSHOT_LABEL = "snapshot"
+from leadtrail.storage.changes import ChangeLog
 
 
 @dataclass(frozen=True)
-class KeyedTable(VersionedFolder):
-    """One row per ``key``, in the DDL ``schema``.
+class KeyedTable(ChangeLog):
+    """One row per ``key``.
 
-    A change may carry a label, such as the number of its batch, and is then skipped if one of
-    that label was stored before. ``dated_by`` names a key column that is a date or time;
-    files are sorted by it, and lookups are limited to the dates they ask for.
+    ``dated_by`` names a key column that is a date or time. The table is then divided by month,
+    with files sorted by date. Otherwise it is divided into ``buckets`` by the first key column.
+    Neither may change once rows are stored.
     """
 
-    schema: str
     key: Sequence[str]
     dated_by: str | None = None
-    changes_per_snapshot: int = 24
+    buckets: int = 16
 
     def read(self) -> DataFrame:
-        versions = self._current_versions()
-        return self._newest_rows(self._stored_rows(versions), versions)
+        manifest = self.manifest()
+        return self._newest_rows(self._stored_rows(manifest, manifest.parts))
 
     def matching(self, scope: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``scope``, whose columns are part of the key."""
-        versions = self._current_versions()
-        stored = self._stored_rows(versions)
-        if not versions:
-            return self._newest_rows(stored, versions)
+        """The rows that agree with some row of ``scope``.
+
+        Its columns are part of the key, and include the one that the table is divided by.
+        """
+        manifest = self.manifest()
+        if not manifest.parts:
+            return self.read()
         scope = materialize(scope.distinct())
-        if self.dated_by in scope.columns:
-            day = F.to_date(self.dated_by)
-            first, last = scope.agg(F.min(day), F.max(day)).first()
+        day = F.to_date(self.dated_by or F.lit(None))
+        parts, first, last = scope.agg(F.collect_set(self._part()), F.min(day), F.max(day)).first()
+        stored = self._stored_rows(manifest, parts)
+        if self.dated_by:
             stored = stored.where(day.between(first, last) | F.isnull(self.dated_by))
         wanted = broadcast_if_small(scope).toDF(*(f"_wanted_{column}" for column in scope.columns))
         same = [F.col(column).eqNullSafe(F.col(f"_wanted_{column}")) for column in scope.columns]
-        return self._newest_rows(stored.join(wanted, same, "left_semi"), versions)
+        return self._newest_rows(stored.join(wanted, same, "left_semi"))
 
     def upsert(self, rows: DataFrame, label: str | None = None, keep: Column | None = None) -> None:
         """Store ``rows``, one per key. The keys of those that fail ``keep`` are withdrawn."""
         is_live = F.lit(True) if keep is None else keep.eqNullSafe(True)
-        self._commit(rows.withColumn("_is_live", is_live), label)
+        self.append(rows.withColumn("_is_live", is_live), label)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> None:
-        """Insert new keys and update known ones. ``combine`` reduces a key's rows to one."""
-        known = self.matching(rows.select(*self.key))
-        self.upsert(combine(union_all([known, rows])), label)
+        """Insert new keys and update those that change. ``combine`` reduces a key's rows to one."""
+        reduced = materialize(combine(rows))
+        known = materialize(self.matching(reduced.select(*self.key)))
+        merged = combine(union_all([known, reduced])).select(*known.columns)
+        self.upsert(merged.subtract(known), label)
 
     def replace(self, scope: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the only ones in ``scope`` (see ``matching``), withdrawing the rest."""
         withdrawn = self.matching(scope).select(*self.key, F.lit(False).alias("_is_live"))
-        self._commit(union_all([rows.withColumn("_is_live", F.lit(True)), withdrawn]), label)
-
-    def _commit(self, changes: DataFrame, label: str | None) -> None:
-        if label and self.holds(label):
-            return
-        if len(self._current_versions()) >= self.changes_per_snapshot:
-            whole = self.read().withColumn("_is_live", F.lit(True))
-            self._write(whole.repartitionByRange(*self._file_order()), SNAPSHOT_LABEL)
-        self._write(changes, label or "changes")
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        with self.new_version(label) as target:
-            stamped = rows.withColumn("_version", F.lit(Version(target).number))
-            stamped.sortWithinPartitions(*self._file_order()).write.parquet(target)
-
-    def _file_order(self) -> list[str]:
-        return sorted(self.key, key=lambda column: column != self.dated_by)
-
-    def _current_versions(self) -> list[Version]:
-        """The last snapshot and the changes since."""
-        current: list[Version] = []
-        for version in self.versions():
-            current = [version] if version.label == SNAPSHOT_LABEL else [*current, version]
-        return current
-
-    def _stored_rows(self, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _is_live boolean, _version int")
-        stored = reader.parquet(*(version.path for version in versions))
-        # The limit tells the optimizer that there is nothing to look up in a new table.
-        return stored if versions else stored.limit(0)
-
-    def _newest_rows(self, stored: DataFrame, versions: list[Version]) -> DataFrame:
+        self.append(union_all([rows.withColumn("_is_live", F.lit(True)), withdrawn]), label)
+
+    def _part(self) -> Column:
+        if self.dated_by:
+            return F.coalesce(month_start(self.dated_by).cast("string"), F.lit("undated"))
+        return F.pmod(F.xxhash64(self.key[0]), self.buckets).cast("string")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        order = sorted(self.key, key=lambda column: column != self.dated_by)
+        return rows.hint("rebalance", "_part").sortWithinPartitions("_part", *order)
+
+    def _compacted(self, stored: DataFrame) -> DataFrame:
+        return self._newest_rows(stored).withColumn("_is_live", F.lit(True))
+
+    def _stored_schema(self) -> str:
+        return f"{super()._stored_schema()}, _is_live boolean"
+
+    def _newest_rows(self, stored: DataFrame) -> DataFrame:
         columns = [column for column in stored.columns if not column.startswith("_")]
-        if len(versions) > 1:
-            values = F.struct(*(column for column in columns if column not in self.key), "_is_live")
-            newest = F.max_by(values, F.struct("_version", "_is_live")).alias("_newest")
-            stored = stored.groupBy(*self.key).agg(newest).select(*self.key, "_newest.*")
-        return stored.where("_is_live").select(*columns)
+        values = F.struct(*(column for column in columns if column not in self.key), "_is_live")
+        newest = F.max_by(values, F.struct("_version", "_is_live")).alias("_newest")
+        current = stored.groupBy(*self.key).agg(newest).select(*self.key, "_newest.*")
+        return current.where("_is_live").select(*columns)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.text import null_to_blank
 from leadtrail.operators.ranking import number_rows
-from leadtrail.storage.versions import VersionedFolder
+from leadtrail.storage import files
+from leadtrail.storage.versions import Version, VersionedFolder
 
 # About as many lines as a spreadsheet program opens. A longer sheet goes on in further files.
 LINES_PER_PAGE = 1_000_000
+STAMP_FILE = "stamp.txt"
 
 # RFC 4180 quoting, under which any text comes back as it was written.
 CSV_DIALECT = {
@@ -26,8 +28,13 @@ CSV_DIALECT = {
 class PublishedSheet(VersionedFolder):
     """A sheet that is replaced as a whole. Each page is one file, written by its own task."""
 
-    def replace(self, rows: DataFrame, lines_per_page: int = LINES_PER_PAGE) -> None:
-        """Write ``rows`` by their ``row_no``, which counts from 1 and is not itself written."""
+    def replace(
+        self, rows: DataFrame, stamp: str = "", lines_per_page: int = LINES_PER_PAGE
+    ) -> None:
+        """Write ``rows`` by their ``row_no``, which counts from 1 and is not itself written.
+
+        ``stamp`` goes into a file beside the pages, and becomes visible together with them.
+        """
         headings = [name for name in rows.columns if name != "row_no"]
         heading_line = self.spark.range(1).select(
             F.col("id").alias("row_no"), *(F.lit(name).alias(name) for name in headings)
@@ -44,13 +51,22 @@ class PublishedSheet(VersionedFolder):
         with self.new_version("sheet") as target:
             # Unquoted, a U+FEFF at the start of a page would be taken for a byte order mark.
             pages.write.options(**CSV_DIALECT).partitionBy("page").csv(target, quoteAll=True)
+            files.create_file(self.spark, f"{target}/{STAMP_FILE}", stamp)
+
+    def read(self) -> tuple[DataFrame, str]:
+        """The cells and the stamp of one and the same sync: the newest."""
+        version = self.latest()
+        return self._cells(version), files.read_file(self.spark, f"{version.path}/{STAMP_FILE}")
 
     def read_cells(self) -> DataFrame:
         """One row per data cell: its ``row_no``, ``column_no``, heading and text."""
+        return self._cells(self.latest())
+
+    def _cells(self, version: Version) -> DataFrame:
         # Files with quoted line breaks are never split, so the id follows a file's lines.
         lines = (
             self.spark.read.options(**CSV_DIALECT)
-            .csv(self.latest().path, recursiveFileLookup=True)
+            .csv(version.path, recursiveFileLookup=True, pathGlobFilter="*.csv")
             .select(
                 F.transform(F.array("*"), null_to_blank).alias("cells"),
                 "_metadata.file_path",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import posixpath
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadtrail.storage import files
 
 COMMIT_MARKER = "_COMMITTED"
+POINTER = "LATEST"
 VERSION_FOLDERS = "v[0-9]*-*"
 
 
@@ -25,16 +27,13 @@ class Version:
     def number(self) -> int:
         return int(posixpath.basename(self.path).partition("-")[0].removeprefix("v"))
 
-    @property
-    def label(self) -> str:
-        return posixpath.basename(self.path).partition("-")[2]
-
 
 @dataclass(frozen=True)
 class VersionedFolder:
     """Numbered sub-folders, each written once and visible only when it is complete.
 
-    One job at a time may write; any number may read.
+    The file ``LATEST`` holds the name of the newest complete one. One job at a time may write;
+    any number may read.
     """
 
     spark: SparkSession
@@ -45,23 +44,29 @@ class VersionedFolder:
         markers = files.find(self.spark, self.path, f"{VERSION_FOLDERS}/{COMMIT_MARKER}")
         return [Version(posixpath.dirname(marker)) for marker in markers]
 
+    def current(self) -> Version | None:
+        """The version that readers are to use, found without listing the earlier ones."""
+        pointer = f"{self.path}/{POINTER}"
+        if files.exists(self.spark, pointer):
+            return Version(f"{self.path}/{files.read_file(self.spark, pointer)}")
+        return next(reversed(self.versions()), None)
+
     def latest(self) -> Version:
-        versions = self.versions()
-        if not versions:
+        version = self.current()
+        if version is None:
             raise FileNotFoundError(f"nothing has been published under {self.path}")
-        return versions[-1]
-
-    def holds(self, label: str) -> bool:
-        return any(version.label == label for version in self.versions())
+        return version
 
     @contextmanager
     def new_version(self, label: str) -> Iterator[str]:
         """Give a path to write to, and commit it if the block ends without an error."""
-        attempts = files.find(self.spark, self.path, VERSION_FOLDERS)
-        number = Version(attempts[-1]).number + 1 if attempts else 1
-        target = f"{self.path}/v{number:08d}-{label}"
+        current = self.current()
+        numbers = itertools.count(current.number + 1 if current else 1)
+        targets = (f"{self.path}/v{number:08d}-{label}" for number in numbers)
+        target = next(target for target in targets if not files.exists(self.spark, target))
         yield target
-        files.create_marker(self.spark, f"{target}/{COMMIT_MARKER}")
+        files.create_file(self.spark, f"{target}/{COMMIT_MARKER}")
+        files.update_file(self.spark, f"{self.path}/{POINTER}", posixpath.basename(target))
 
 
 class PublishedTable(VersionedFolder):

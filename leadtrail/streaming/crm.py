@@ -92,7 +92,8 @@ class LiveFollowUps(LiveTable):
         schema = """
             email string, form_created_at timestamp_ntz, assigned_at timestamp_ntz, status string
         """
-        return self.keyed_table("enquiries", schema, ["email", "form_created_at"])
+        key = ["email", "form_created_at"]
+        return self.keyed_table("enquiries", schema, key, "form_created_at")
 
     @cached_property
     def events(self) -> KeyedTable:

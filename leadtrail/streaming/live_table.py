@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.scratch import materialize
 from leadtrail.session import default_options
 from leadtrail.settings import DEFAULTS, Settings
-from leadtrail.sources.feeds import Feeds
+from leadtrail.sources.feeds import ArrivingFeeds
 from leadtrail.storage import files
 from leadtrail.storage.keyed import KeyedTable
 from leadtrail.storage.versions import PublishedTable
@@ -36,7 +39,7 @@ class LiveTable(ABC):
     last one stopped, and a batch that is replayed then is recognised by its label.
     """
 
-    def __init__(self, feeds: Feeds, folder: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, feeds: ArrivingFeeds, folder: str, settings: Settings = DEFAULTS) -> None:
         self.spark = feeds.spark
         self.feeds = feeds
         self.folder = folder
@@ -88,14 +91,26 @@ class LiveTable(ABC):
         marker = f"_settings-{self.settings.fingerprint}"
         claims = files.find(self.spark, self.folder, "_settings-*")
         if not claims:
-            files.create_marker(self.spark, f"{self.folder}/{marker}")
+            files.create_file(self.spark, f"{self.folder}/{marker}")
         elif not claims[0].endswith(marker):
             raise InvalidSettingsError(f"{self.folder} was begun with other settings")
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.feeds.check_files(self._delivered_files())
         # Stored first, a batch updates the stream's state once, however often it is then read.
         self.apply(materialize(batch), f"batch-{batch_id}")
 
+    def _delivered_files(self) -> Iterator[str]:
+        """The files that each feed took last. Spark names them only in its checkpoint."""
+        for source in files.find(self.spark, f"{self.folder}/checkpoint/sources", "*"):
+            found = files.find(self.spark, source, "[0-9]*")
+            logs = {int(PurePosixPath(log).stem): log for log in found}
+            newest = max(logs, default=None)
+            lines = files.read_file(self.spark, logs[newest]).splitlines() if logs else []
+            for entry in map(json.loads, lines[1:]):
+                if entry["batchId"] == newest:
+                    yield from files.find(self.spark, unquote(entry["path"]), "")
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch in which it first appears.

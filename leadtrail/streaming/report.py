@@ -11,7 +11,8 @@ from leadtrail.operators.enrollments import window_sales
 from leadtrail.operators.joins import union_all
 from leadtrail.operators.report import lay_out_report
 from leadtrail.plans.report_plan import TOUCH_COLUMNS, ReportRows
-from leadtrail.storage.versions import PublishedTable, VersionedFolder
+from leadtrail.storage.changes import ChangeLog
+from leadtrail.storage.versions import PublishedTable
 from leadtrail.streaming.live_table import LiveTable
 
 
@@ -20,12 +21,12 @@ class LiveReport(LiveTable):
 
     A late row can withdraw a sale, move it to another ad or renumber every line, so the report
     cannot be patched. Instead each file is read and cleaned once, the rows that bear on the
-    window are kept, and the report is rebuilt from those alone.
+    window are kept, and the report is rebuilt from those alone, whenever there are new ones.
     """
 
     @cached_property
-    def kept_rows(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.folder}/rows")
+    def kept_rows(self) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.folder}/rows", self.changes().schema.toDDL())
 
     @cached_property
     def table(self) -> PublishedTable:
@@ -41,11 +42,10 @@ class LiveReport(LiveTable):
         return union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in parts.items())
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if not self.kept_rows.holds(label):
-            with self.kept_rows.new_version(label) as target:
-                batch.write.parquet(target)
-        folders = [version.path for version in self.kept_rows.versions()]
-        kept = self.spark.read.schema(batch.schema).parquet(*folders)
+        if batch.isEmpty() and self.table.current():
+            return
+        self.kept_rows.append(batch, label)
+        kept = self.kept_rows.read()
         kind = F.col("kind")
         rows = ReportRows(
             delivery=kept.where(kind == "delivery"),

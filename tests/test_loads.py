@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from leadtrail import DEFAULTS
 from leadtrail.definitions import definition
+from leadtrail.loads import merges
 from leadtrail.loads.merges import CurrentDelivery, LeadLedger, ProspectSnapshot, split_loads
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.sources.feeds import Feeds
@@ -40,6 +42,30 @@ def test_lead_ledger(spark, awkward_dir, tmp_path):
     assert_matches_sql(ledger.read(), awkward_dir, definition("lead_ledger_merge"))
 
 
+def stored_rows(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(
+    "job", [merges.ad_delivery_upsert, merges.prospect_snapshot_merge, merges.lead_ledger_merge]
+)
+def test_a_rerun_on_unchanged_input_writes_nothing(spark, tables, tmp_path, job):
+    data = tables(ads=[{}, {"ad_id": None}], crm=[{}], signups=[{"email": "a"}])
+    first = rows_of(job(spark, data, output_dir=str(tmp_path)))
+    written = set(tmp_path.rglob("*"))
+    assert rows_of(job(spark, data, output_dir=str(tmp_path))) == first != []
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_an_older_or_grown_load_is_still_applied_and_stores_only_changes(spark, tables, tmp_path):
+    table = CurrentDelivery(spark, str(tmp_path))
+    table.catch_up(Feeds.open(spark, tables(ads=[{}]))["ads"])
+    ads = [{}, {"ad_id": "grown"}, {"ad_id": "older", "loaded_at": "2023-12-01 10:59:59"}]
+    table.catch_up(Feeds.open(spark, tables(ads=ads))["ads"])
+    assert rows_of(table.read(), "ad_id") == [("a1",), ("grown",), ("older",)]
+    assert stored_rows(tmp_path / "table") == 3
+
+
 @pytest.mark.parametrize("size", [0, 2])
 def test_rows_loaded_at_one_time_make_at_most_one_load(spark, tables, size):
     ads = Feeds.open(spark, tables(ads=[{}] * size))["ads"]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from leadtrail import DEFAULTS, DateRange
+from leadtrail import DEFAULTS, DateRange, Settings
 from leadtrail.sources.crm_export import CRM, load_crm_export, load_summary, read_crm_export
 from leadtrail.sources.feeds import Feeds
 from leadtrail.sources.landing import land_feeds
@@ -55,6 +55,17 @@ def test_landing_keeps_repeats_adds_late_rows_and_ignores_replays(spark, tables,
     assert "PartitionFilters: [isnotnull(event_date" in plan_of(window)
 
 
+def test_landed_and_raw_feeds_agree_in_another_zone(spark, tables, tmp_path):
+    times = [datetime(2024, 1, 15) + timedelta(hours=3 * step) for step in range(40)]
+    raw = Feeds.open(spark, tables(inbound=[{"form_created_at": time} for time in times]))
+    land_feeds(raw, str(tmp_path), Settings(local_zone="Pacific/Kiritimati"))
+    landed, day = Feeds.open(spark, str(tmp_path)), DateRange(date(2024, 1, 17), date(2024, 1, 17))
+    for zone in ("UTC", "Pacific/Pago_Pago"):
+        expected = rows_of(raw.dated("inbound", day, zone))
+        assert rows_of(landed.dated("inbound", day, zone)) == expected
+        assert len(expected) == 8
+
+
 def test_landing_ignores_what_a_killed_run_left_pending(spark, tables, tmp_path):
     pending = tmp_path / "crm.parquet/_temporary/0/task_202401060000_0001_m_000000"
     write_table(pending / "event_date=2024-01-06/part-0.parquet", "crm", [{}])
@@ -72,7 +83,7 @@ def test_a_crm_export_is_typed_and_its_unusable_records_quarantined(spark, tmp_p
         ",".join(CRM.names),
         csv_line(event="1", prospect_email='" a,""b""\r\n\\ "'),
         csv_line(event="2", prospect_email='""'),
-        csv_line(event="3"),
+        csv_line(event="3", modified_on=""),
         csv_line(event="4", modified_on="unknown", prospect_id=""),
         csv_line(event="5", prospect_id=""),
         csv_line(event="6", lead_created_on="2024-02-30"),

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from leadtrail import scratch
+from leadtrail.storage.changes import ChangeLog
 from leadtrail.storage.keyed import KeyedTable
 from leadtrail.storage.sheets import PublishedSheet
 from leadtrail.storage.versions import PublishedTable
@@ -55,6 +57,31 @@ def test_a_keyed_table_inserts_updates_and_withdraws_across_snapshots(spark, tmp
     ]
 
 
+def test_a_small_change_reads_and_compacts_only_its_own_part(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n int", ["id"], changes_per_snapshot=3)
+    table.upsert(spark.range(1000).withColumn("n", F.lit(0)))
+    monkeypatch.setattr(KeyedTable, "versions", None)
+    one_key = spark.range(7, 8)
+    for number in range(1, 6):
+        table.upsert(one_key.withColumn("n", F.lit(number)))
+
+    found = table.matching(one_key)
+    assert rows_of(found) == [(7, 5)]
+    (part,) = {Path(file).parent.name for file in found.inputFiles()}
+    assert len(found.inputFiles()) <= 3
+    assert {folder.name for folder in tmp_path.glob("*-snapshot/_part=*")} == {part}
+    assert len(list(tmp_path.glob("v00000001-*/_part=*"))) == table.buckets
+    assert table.read().count() == 1000
+
+
+def test_a_log_of_a_hundred_batches_is_read_from_few_folders(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "id bigint")
+    for number in [*range(100), 99]:
+        log.append(spark.range(number % 2, 2, numPartitions=1), f"batch-{number}")
+    assert rows_of(log.read().groupBy("id").count()) == [(0, 50), (1, 100)]
+    assert len({Path(file).parent for file in log.read().inputFiles()}) <= log.changes_per_snapshot
+
+
 def test_any_text_survives_a_sheet_of_several_pages(spark, tmp_path):
     # Made-up texts that CSV writers and readers are known to mangle.
     texts = ["", None, " ", "a,b", '"', '""x', "\\", '\\"', "\n", "a\r", "\r\nb", "#x", "\t"]

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -138,6 +139,26 @@ def test_a_stop_between_the_two_tables_of_a_batch_loses_nothing(spark, tables, t
     assert rows_of(deliveries.process(), "ads", "spend") == [(1, Decimal(100))]
 
 
+def test_a_delivery_without_a_column_stops_the_stream_until_it_is_mended(spark, tables, tmp_path):
+    deliveries = Deliveries(spark, "campaign_spend", tables(), tmp_path / "with space")
+    deliveries.process(ads=[{}])
+    (path,) = deliveries.drop(ads=[{"ad_id": "a2"}])
+    whole = pq.read_table(path)
+    pq.write_table(whole.drop_columns("cost"), path)
+    with pytest.raises(StreamingQueryException, match=f"{path.name} lacks the columns cost"):
+        deliveries.process()
+    assert rows_of(deliveries.job().read(), "ads", "spend") == [(1, Decimal(100))]
+    pq.write_table(whole, path)
+    assert rows_of(deliveries.process(), "ads", "spend") == [(2, Decimal(200))]
+
+
+def test_rows_outside_the_window_do_not_rebuild_the_report(spark, tables, tmp_path):
+    deliveries = Deliveries(spark, "report", tables(), tmp_path)
+    for _ in range(2):
+        assert rows_of(deliveries.process(ads=[{"date": "2023-06-01"}]), "ad_id") == [("TOTAL",)]
+    assert len(deliveries.job().table.versions()) == 1
+
+
 def test_a_job_is_not_resumed_under_other_settings(spark, tables, tmp_path):
     job = Deliveries(spark, "enrollments", tables(), tmp_path).job()
     job.catch_up()
