@@ -11,13 +11,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtrail.errors import InvalidRequestError
 from leadtrail.functions.times import date_literal, time_literal
 from leadtrail.operators.joins import WINDOW_KEY, bind_windows
 from leadtrail.operators.report import label_report, lay_out_report, report_columns
 from leadtrail.plans import requests
 from leadtrail.plans.report_plan import ReportPlan, ReportRows
 from leadtrail.scratch import materialize, scratch_folder
-from leadtrail.settings import DEFAULTS, DateRange, Settings
+from leadtrail.settings import DEFAULTS, DateRanges, ReportWindow, Settings
 from leadtrail.sources.feeds import Feeds, Source
 from leadtrail.storage.sheets import PublishedSheet
 from leadtrail.storage.versions import PublishedPartitions, PublishedTable
@@ -36,11 +37,7 @@ def report_sync(
     there is none. A run on demand names its ``request_id``, and fails if that one is invalid.
     """
     feeds = Feeds.open(spark, source)
-    checked = requests.validate_requests(feeds["report_control"])
-    if request_id is None:
-        window = requests.newest_window(checked)
-    else:
-        window = requests.window_of_request(checked, request_id)
+    window = _requested_window(feeds, request_id)
     if window is None:
         return stamp_refresh(_no_report(spark, settings), settings)
 
@@ -83,21 +80,40 @@ def report_sheet_export(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Replace the report's CSV sheet, which has the business headings, and list its cells."""
-    report = ReportPlan.open(spark, source, settings).report()
+    report = stamp_refresh(ReportPlan.open(spark, source, settings).report(), settings)
     return export_sheet(report, output_dir or scratch_folder(spark, "sheet"), settings).read_cells()
 
 
+def publish_requested_sheet(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings,
+    output_dir: str,
+    request_id: int | None = None,
+) -> PublishedSheet:
+    """Like ``report_sync``, for readers who need only the sheet and the stamp beside it."""
+    feeds = Feeds.open(spark, source)
+    window = _requested_window(feeds, request_id)
+    if window is None:
+        raise InvalidRequestError("no request is valid")
+    settings = replace(settings, window=window)
+    report = stamp_refresh(ReportPlan(feeds, settings).report(), settings)
+    return export_sheet(report, output_dir, settings)
+
+
 def export_sheet(report: DataFrame, output_dir: str, settings: Settings) -> PublishedSheet:
-    """Write a report, fresh or stored, as a sheet of its published columns."""
+    """Write a stamped report, fresh or stored, as a sheet with its stamp in a file beside it."""
+    first, last, synced_at = report.select(*WINDOW_KEY, "synced_at").first()
+    stamp = f"Last synced: {synced_at.isoformat()} UTC (range used: {first} to {last})"
     sheet = PublishedSheet(report.sparkSession, output_dir)
-    sheet.replace(label_report(report.select("row_no", *report_columns(settings))))
+    sheet.replace(label_report(report.select("row_no", *report_columns(settings))), stamp)
     return sheet
 
 
 def build_reports(feeds: Feeds, windows: DataFrame, settings: Settings) -> DataFrame:
-    """The reports of one or more distinct ``windows``, from a single pass over the feeds."""
-    first, last = windows.agg(F.min("from_date"), F.max("to_date")).first()
-    plan = ReportPlan(feeds, settings, DateRange(first, last))
+    """The reports of one or more distinct ``windows``, from a single pass over their days."""
+    days = windows.select(F.explode(F.sequence(*WINDOW_KEY))).distinct().collect()
+    plan = ReportPlan(feeds, settings, DateRanges.of_days(day for (day,) in days))
     rows = ReportRows(
         delivery=bind_windows(plan.delivery, "date", windows),
         touches=bind_windows(plan.touches, "touch_date", windows),
@@ -121,6 +137,13 @@ def stamp_refresh(report: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _requested_window(feeds: Feeds, request_id: int | None) -> ReportWindow | None:
+    checked = requests.validate_requests(feeds["report_control"])
+    if request_id is None:
+        return requests.newest_window(checked)
+    return requests.window_of_request(checked, request_id)
+
+
 def _no_report(spark: SparkSession, settings: Settings) -> DataFrame:
     """The report's columns, without rows."""
     return ReportPlan(Feeds.empty(spark), settings).report().limit(0)

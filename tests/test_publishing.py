@@ -1,18 +1,21 @@
 from __future__ import annotations
 
 import csv
-from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from leadtrail import DEFAULTS
+from leadtrail import DEFAULTS, Settings
 from leadtrail.definitions import definition
 from leadtrail.errors import InvalidRequestError, MissingColumnsError
 from leadtrail.operators.report import HEADINGS
 from leadtrail.plans import publishing
+from leadtrail.sources.feeds import FEEDS, Feeds
+from leadtrail.sources.landing import land_feeds
+from leadtrail.storage import files
 from leadtrail.storage.versions import PublishedTable
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -28,8 +31,9 @@ def test_sync_replaces_the_report_and_survives_failed_runs(spark, tables, tmp_pa
     data, output = tables(ads=THREE_ADS, report_control=REQUESTS), str(tmp_path)
     assert publishing.report_sync(spark, data, output_dir=output, request_id=1).count() == 4
 
-    newest = publishing.report_sync(spark, data, output_dir=output)
-    stamp = (date(2024, 1, 2), date(2024, 1, 2), DEFAULTS.synced_at)
+    clock = datetime(2024, 3, 16, 3)
+    newest = publishing.report_sync(spark, data, Settings(synced_at=clock), output)
+    stamp = (date(2024, 1, 2), date(2024, 1, 2), clock)
     assert rows_of(newest, "row_no", "ad_id", "from_date", "to_date", "synced_at") == [
         (1, "a2", *stamp),
         (2, "TOTAL", *stamp),
@@ -55,7 +59,7 @@ def test_sync_replaces_the_report_and_survives_failed_runs(spark, tables, tmp_pa
 
 def test_the_stamp_defaults_to_the_utc_clock_in_whole_seconds(spark):
     before = datetime.now(UTC).replace(microsecond=0, tzinfo=None)
-    row = publishing.stamp_refresh(spark.range(1), replace(DEFAULTS, synced_at=None)).first()
+    row = publishing.stamp_refresh(spark.range(1), DEFAULTS).first()
     assert before <= row.synced_at <= datetime.now(UTC).replace(tzinfo=None)
     assert row.synced_at.microsecond == 0
 
@@ -92,6 +96,41 @@ def test_a_backfill_replaces_only_the_windows_requested_again(spark, tables, tmp
     assert (nothing.dtypes, nothing.count()) == (stored.dtypes, 0)
 
 
+def test_a_backfill_reads_no_day_between_its_windows(spark, tables, tmp_path):
+    ads = [{"ad_id": day, "date": day} for day in ("2023-01-05", "2023-07-05", "2024-01-05")]
+    requests = [{"request_id": 1}, {"request_id": 2, "year": "2023"}]
+    raw = Feeds.open(spark, tables(ads=ads, report_control=requests))
+    landed = land_feeds(raw, str(tmp_path), DEFAULTS)
+    (between,) = tmp_path.glob("ads.parquet/event_date=2023-07-05/*.parquet")
+    between.write_bytes(b"made unreadable for this test")
+    feeds = Feeds(spark, lambda table: landed[table] if table in FEEDS else raw[table])
+    reports = publishing.windowed_reports(spark, feeds).where("row_no = 1")
+    assert rows_of(reports, "ad_id") == [("2023-01-05",), ("2024-01-05",)]
+
+
+def test_one_name_leads_to_the_newest_complete_sheet_and_its_stamp(spark, tables, tmp_path):
+    data = tables(ads=THREE_ADS, report_control=REQUESTS)
+
+    def sync(request_id, day):
+        settings = Settings(synced_at=datetime(2024, 3, day, 3))
+        publishing.publish_requested_sheet(spark, data, settings, str(tmp_path), request_id)
+
+    sync(1, day=16)
+    sync(2, day=17)
+    with pytest.raises(InvalidRequestError, match="reversed"):
+        sync(3, day=18)
+    with mock.patch.object(files, "create_file", side_effect=OSError), pytest.raises(OSError):
+        sync(1, day=19)
+
+    newest = tmp_path / (tmp_path / "LATEST").read_text()
+    (sheet,) = newest.rglob("*.csv")
+    lines = csv.reader(sheet.read_text().splitlines())
+    assert [line[0] for line in lines] == ["Ad ID", "a2", "TOTAL"]
+    assert (newest / "stamp.txt").read_text() == (
+        "Last synced: 2024-03-17T03:00:00 UTC (range used: 2024-01-02 to 2024-01-02)"
+    )
+
+
 def test_the_sheet_opens_in_an_ordinary_csv_reader(spark, tables, tmp_path):
     name = ' Two\r\nlines, "quoted" \\ \N{ROCKET} '
     data = tables(ads=[{"ad_name": name}])
