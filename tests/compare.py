@@ -7,6 +7,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadtrail.definitions import definition
-from leadtrail.sources.schemas import SCHEMAS
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -47,8 +47,8 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection.sql(statement)
 
 
