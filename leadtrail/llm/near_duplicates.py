@@ -20,9 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtrail.llm.components import components
 from leadtrail.llm.frames import map_batches, pack, stored, unpack
 from leadtrail.llm.words import Words, offsets_of, scramble, text_or_empty
-from leadtrail.operators.components import connected_components
 from leadtrail.operators.joins import broadcast_if_small, lookup_join, salted_join
 from leadtrail.scratch import materialize
 
@@ -118,13 +118,11 @@ def _classify(docs: DataFrame, banding: Banding, doc_id: str, text: str) -> Data
     members = stored(_bucket_members(nodes, banding), "buckets")
     sets = stored(_candidate_sets(texts, nodes, members, banding), "shingles")
     spokes = members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    stars = materialize(connected_components(_confirm(spokes, sets, banding)))
+    stars = components(_confirm(spokes, sets, banding))
 
     unsettled = sets.join(_unsettled_nodes(members, stars), "node")
     bridges = _confirm(_prefix_candidates(unsettled, banding), sets, banding)
-    merged = connected_components(
-        bridges.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")).distinct()
-    )
+    merged = components(bridges.select("a_component", "b_component").toDF("a", "b"))
 
     classes = _with_component(nodes.select("digest", "first_id", "node"), stars)
     classes = classes.drop("node").withColumnRenamed("component", "node")
@@ -240,8 +238,8 @@ def _confirm(pairs: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
     return compared.where(similar).select(*pairs.columns)
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, components, ["node"], "left")
+def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    joined = lookup_join(rows, labels, ["node"], "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -249,9 +247,9 @@ def _spans_components() -> Column:
     return (F.min("component") != F.max("component")).alias("mixed")
 
 
-def _unsettled_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
+def _unsettled_nodes(members: DataFrame, labels: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the members of buckets that hold several components."""
-    placed = _with_component(members.drop("hub"), components)
+    placed = _with_component(members.drop("hub"), labels)
     mixed = placed.groupBy("bucket").agg(_spans_components()).where("mixed")
     return lookup_join(placed, mixed, ["bucket"]).select("node", "component").distinct()
 
@@ -300,13 +298,13 @@ def _prefix_candidates(sets: DataFrame, banding: Banding) -> DataFrame:
         return prefixes.withColumnsRenamed({"node": end, **names})
 
     larger, smaller = as_end("a"), as_end("b").where("b_reach >= b_size")
-    components = smaller.groupBy(*key, "b_component").agg(
+    extremes = smaller.groupBy(*key, "b_component").agg(
         F.min("b_size").alias("b_size"), F.max("b_reach").alias("b_reach")
     )
     sizes_fit = F.expr("b_size <= least(a_size, a_reach) AND a_size <= b_reach")
     slices = F.least(F.ceil(F.col("holders") / HOLDERS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
     near = (
-        salted_join(components, larger, key, slices)
+        salted_join(extremes, larger, key, slices)
         .where(sizes_fit & (F.col("a_component") != F.col("b_component")))
         .drop("b_size", "b_reach")
     )
