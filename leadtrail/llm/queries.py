@@ -92,14 +92,17 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets, with counts and a digest of those that the generic rules find."""
+    """Each document's secrets, with counts and a digest of those that the generic rules find.
+
+    The span of an assignment is its value; in ``match_spans`` it begins at the keyword.
+    """
     generic = [rule.kind for rule in GENERIC_RULES]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+    def listed(secrets: Column, start: str = "start") -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s[start], s.end))
         return F.array_join(spans, ",")
 
     return find_secrets(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
@@ -107,6 +110,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        listed(F.col("secrets"), "match_start").alias("match_spans"),
     )
 
 

@@ -59,9 +59,9 @@ def find_secrets(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``secret_start`` of every match.
+    """Add ``secrets``: each one's ``start``, ``kind`` and ``end``, and its ``match_start``.
 
-    Positions count code points from 0, and ends are exclusive. Matches are listed by start, then
+    Positions count code points from 0, and ends are exclusive. Secrets are listed by start, then
     in the order of ``rules``. A rule is tried only on the documents that its trigram query finds
     in ``postings``, by default those of ``docs``. A rule with no such query is tried on all.
 
@@ -121,11 +121,11 @@ def _matches(text: Column, rule: Rule, order: int) -> Column:
 
     def match(end: Column, length: Column) -> Column:
         span = F.struct(
-            (end - length.match).alias("start"),
+            (end - length.secret).alias("start"),
             F.lit(order).alias("order"),
             F.lit(rule.kind).alias("kind"),
-            (end - length.secret).alias("secret_start"),
             end.alias("end"),
+            (end - length.match).alias("match_start"),
         )
         return F.when(length.secret >= rule.min_length, span)
 
@@ -133,9 +133,8 @@ def _matches(text: Column, rule: Rule, order: int) -> Column:
 
 
 def _masked(text: Column, secrets: Column, mark: str) -> Column:
-    spans = F.sort_array(F.transform(secrets, lambda s: F.array(s.secret_start, s.end)))
-    covered_to = _scan(F.array_prepend(F.transform(spans, lambda span: span[1]), 0), F.greatest)
-    next_start = F.array_append(F.transform(spans, lambda span: span[0]), F.length(text))
+    covered_to = _scan(F.array_prepend(secrets["end"], 0), F.greatest)
+    next_start = F.array_append(secrets["start"], F.length(text))
     gaps = F.zip_with(covered_to, next_start, lambda start, end: F.array(start, end))
     gaps = F.filter(gaps, lambda gap, i: (gap[0] < gap[1]) | (i == 0) | (i == F.size(secrets)))
 

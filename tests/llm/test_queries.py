@@ -45,9 +45,10 @@ def test_secret_spans(spark, sample_dir, docs):
     assert any(row.spans for row in rows)
     for row, doc in zip(rows, docs, strict=True):
         spans = test_secret_scan.brute_force(doc["text"])
-        listed = ",".join(f"{kind}:{start}:{end}" for start, kind, _, end in spans)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, kind, end, _ in spans)
         counts = (listed.count(kind) for kind in ("assign", "access", "hex"))
-        assert row == (doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        assert row[:-1] == (doc["doc_id"], *counts, digest, listed)
 
 
 def test_document_licenses(spark, sample_dir, docs):

@@ -61,7 +61,7 @@ def brute_force(text: str | None) -> list[tuple]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (match.start(), kind, match.start(group), match.end())
+        (match.start(group), kind, match.end(), match.start())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
