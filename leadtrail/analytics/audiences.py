@@ -114,10 +114,15 @@ def approx_window_leads(
 ) -> DataFrame:
     """Estimated leads per ad key for every requested window, from stored daily sketches."""
     plan = ReportPlan.open(spark, source, settings)
-    sketches = PublishedTable(spark, output_dir or scratch_folder(spark, "sketches"))
-    sketches.replace(daily_lead_sketches(plan.touch_history))
-    windows = requested_windows(validate_requests(plan.feeds["report_control"]))
-    return estimate_window_leads(sketches.read(), windows)
+    output_dir = output_dir or scratch_folder(spark, "sketches")
+    PublishedTable(spark, output_dir).replace(daily_lead_sketches(plan.touch_history))
+    return leads_from_sketches(spark, plan.feeds, output_dir)
+
+
+def leads_from_sketches(spark: SparkSession, source: Source, sketch_dir: str) -> DataFrame:
+    """Answer the requests from what ``approx_window_leads`` stored, without reading a touch."""
+    windows = requested_windows(validate_requests(Feeds.open(spark, source)["report_control"]))
+    return estimate_window_leads(PublishedTable(spark, sketch_dir).read(), windows)
 
 
 def daily_lead_sketches(touches: DataFrame) -> DataFrame:

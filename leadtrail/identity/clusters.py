@@ -31,17 +31,22 @@ def identity_clusters(
 
 
 def duplicate_prospects(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    clusters: DataFrame | None = None,
 ) -> DataFrame:
     """The CRM prospects that are one person, each with the oldest record to merge it into.
 
-    ``enrolled_records`` above 1 warns of a sale that is counted twice.
+    ``enrolled_records`` above 1 warns of a sale that is counted twice. Pass a stored result of
+    ``identity_clusters`` as ``clusters`` to spare resolving the people again.
     """
     plan = ReportPlan.open(spark, source, settings)
+    clusters = resolve_people(plan) if clusters is None else clusters
     prospects = materialize(
         prospect_dates(plan.feeds["crm"])
         .withColumn("contact_id", prospect_identifier("prospect_id"))
-        .join(resolve_people(plan), "contact_id")
+        .join(clusters, "contact_id")
         .select("person_id", "prospect_id", "created_at", "enrolled_at")
     )
     groups = prospects.groupBy("person_id").agg(
@@ -55,13 +60,18 @@ def duplicate_prospects(
 
 
 def person_level_leads(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    clusters: DataFrame | None = None,
 ) -> DataFrame:
-    """Each ad key's leads recounted as people. New people had no paid touch before the window."""
+    """Each ad key's leads recounted as people. New people had no paid touch before the window.
+
+    ``clusters`` may be a stored result of ``identity_clusters``.
+    """
     plan = ReportPlan.open(spark, source, settings)
-    people = materialize(
-        resolve_people(plan).where("NOT is_placeholder").select("contact_id", "person_id")
-    )
+    clusters = resolve_people(plan) if clusters is None else clusters
+    people = materialize(clusters.where("NOT is_placeholder").select("contact_id", "person_id"))
     touches = plan.touch_history.where(F.col("touch_date") <= date_literal(plan.dates.to_date))
     identifiers = {
         "email": email_identifier("raw_email"),

@@ -12,6 +12,7 @@ from leadtrail.analytics import audiences
 from leadtrail.analytics.stages import approx_stage_delays
 from leadtrail.audits.contacts import frequent_contacts
 from leadtrail.identity.typos import email_typo_matches
+from leadtrail.sources.feeds import Feeds
 from tests.compare import defined_rows, edit_distance, rows_of
 
 
@@ -25,6 +26,9 @@ def test_window_leads_come_from_the_stored_sketches(spark, awkward_dir, tmp_path
     found = rows_of(audiences.approx_window_leads(spark, awkward_dir, output_dir=str(tmp_path)))
     # Sketches of a few hundred values are still exact.
     assert found == sorted((*key, len(seen), len(set(seen))) for key, seen in emails.items())
+    requests = {"report_control": Feeds.open(spark, awkward_dir)["report_control"]}
+    again = audiences.leads_from_sketches(spark, Feeds(spark, requests.get), str(tmp_path))
+    assert rows_of(again) == found
 
 
 def test_sketches_of_a_large_audience_stay_small_and_close(spark):

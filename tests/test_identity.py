@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from leadtrail.identity.clusters import MAX_NEIGHBOURS, duplicate_prospects
-from tests.compare import rows_of
+from tests.compare import frame, rows_of
 
 
 def test_chains_join_prospects_but_placeholders_do_not(spark, tables):
@@ -24,3 +24,10 @@ def test_chains_join_prospects_but_placeholders_do_not(spark, tables):
     found = rows_of(duplicate_prospects(spark, data), "prospect_id", "survivor_id", "group_size")
     household = [(f"1-{n:02d}", "1-00", MAX_NEIGHBOURS) for n in range(MAX_NEIGHBOURS)]
     assert found == [*household, ("new", "old", 2), ("old", "old", 2)]
+
+
+def test_stored_clusters_take_the_place_of_resolving_again(spark, tables):
+    data = tables(crm=[{"prospect_id": name} for name in "abc"])
+    stored = frame(spark, "contact_id string, person_id string", [("c:a", "one"), ("c:b", "one")])
+    found = duplicate_prospects(spark, data, clusters=stored)
+    assert rows_of(found, "prospect_id", "survivor_id") == [("a", "a"), ("b", "a")]
