@@ -88,12 +88,12 @@ def write_archives(
     and ``length``. It is stored last, under ``folder/index``, so it also marks the set as whole.
 
     ``folder`` must be unused, and in a store that Arrow reaches from every executor. A file gets
-    its name only once it is complete, and a task that is run again takes the same names.
+    its name only once it is complete, and a task that is run again writes the same files.
 
     Null html is an empty payload. A null id or url is read back as null; such an id ranks lowest.
     Rows that tie for the largest id are all responses, and repeated rows give repeated records.
     An empty table gives no archive; one too small to train on gives archives with no dictionary.
-    Other columns are ignored.
+    A page of any length is one record. Other columns are ignored.
     """
     spark = pages.sparkSession
     if find(spark, folder, "*"):
@@ -117,7 +117,8 @@ def write_archives(
 
     bound_batches(spark)
     write = partial(_write_files, index.removesuffix(f"/{INDEX_FOLDER}"), dictionary, options, date)
-    entries = records.mapInArrow(write, from_arrow_schema(INDEX_FIELDS))
+    in_order = records.sortWithinPartitions("page_id", "url", "sha1", "checksum")
+    entries = in_order.mapInArrow(write, from_arrow_schema(INDEX_FIELDS))
     entries.write.mode("append").parquet(index)
     return spark.read.schema(entries.schema).parquet(index)
 
