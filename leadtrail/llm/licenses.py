@@ -45,7 +45,7 @@ EQUIVALENT_SPELLINGS = {
 LICENSE_WORDING = "notices?|holders?|owners?|laws?|licen[cs]es?|and|or|in|on|of|to|is|interest"
 COPYRIGHT_LINE = (
     rf"(?:copyright[ :]++(?!(?:{LICENSE_WORDING})\b)|©|c\) *+(?=\d{{4}}|copyright))[^\n\r]*+"
-    r"(?:\W*+all rights reserved)?"
+    r"(?:[^\p{L}\p{N}]{0,20}+all rights reserved)?"
 )
 LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 # Either of the two, after any indentation and comment marks.
@@ -77,8 +77,8 @@ def scan_licenses(
 
     A text that is null, or of which nothing is left, has the digest of no text and matches
     nothing. Of entries with one digest the first by name counts. Ids may be null, and repeated
-    rows stay repeated. An empty table gives no rows, and other columns are ignored. No text is
-    shuffled.
+    rows stay repeated. An empty table gives no rows, and other columns are ignored. Texts of any
+    length are read in full, and none is shuffled.
     """
     known = _known_digests(builtin_licenses(docs.sparkSession) if catalog is None else catalog)
     whole = text_or_empty(text)

@@ -67,7 +67,10 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in 16 equal shards, clustered by source, language and size."""
+    """Each document's place in 16 equal shards, clustered by source, language and size.
+
+    A null text has no bytes, and so a size of 1 and a checksum of 0.
+    """
     content = text_or_empty("text").cast("binary")
     metadata = read_table(spark, sf_dir, "documents").select(
         "doc_id",

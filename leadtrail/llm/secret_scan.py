@@ -65,9 +65,9 @@ def find_secrets(
     in the order of ``rules``. A rule is tried only on the documents that its trigram query finds
     in ``postings``, by default those of ``docs``. A rule with no such query is tried on all.
 
-    There is one row for each input row, and a null or empty text has no secrets. Rows that share
-    an id, or have none, share their postings but are each verified alone. Other columns pass
-    through, but for one named ``secrets``.
+    There is one row for each input row, so none for an empty table. A null or empty text has no
+    secrets, and a long one is scanned to its end. Rows that share an id, or have none, share their
+    postings but are each verified alone. Other columns pass through, but for one named ``secrets``.
     """
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     if not rules or len(queries) < len(rules):
