@@ -1,7 +1,7 @@
 """From raw documents to token ids for training: filter, deduplicate, redact, mix and encode.
 
-Each stage works on all that the one before it kept. All but the last return the columns that they
-were given. The operators' docstrings say what becomes of null, empty and repeated rows; an empty
+Each stage works on all that the one before it kept, and on whole texts however long. All but the
+last return the columns that they were given, extra ones included, whatever their names. An empty
 table passes through every stage.
 """
 
@@ -17,32 +17,46 @@ from leadtrail.llm.quality import drop_low_quality
 from leadtrail.llm.queries import TRAINING_MIX
 from leadtrail.llm.secret_scan import redact_secrets
 from leadtrail.llm.tokenization import encode, load_vocabulary
-from leadtrail.llm.words import word_count
+from leadtrail.llm.words import text_or_empty, word_count
 from leadtrail.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and so those with a null or blank text."""
+    """Drop short and repetitive documents, and so those with a null or blank text.
+
+    Repeated rows stay or go together, and other nulls do not matter.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact or near copies: that with the smallest id."""
+    """Keep one document of each group of exact or near copies: that with the smallest id.
+
+    A null id ranks last, and of repeated rows one stays. Null and blank texts are no copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and count ``n_chars`` anew. No document is dropped."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials, and move ``n_chars`` by what that changes. No document is dropped.
+
+    Rows without secrets, null texts among them, are unchanged. A null ``n_chars`` stays null.
+    """
+    length = F.length(text_or_empty("text"))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources' words come near their targets."""
+    """Take each document up to twice, so that the sources' words come near their targets.
+
+    A null source is one more source. Repeated rows count apart, and rows without words go.
+    """
     return mix_sources(docs, TRAINING_MIX, word_count("text"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of SentencePiece ids for each row of the mix."""
+    """One row of SentencePiece ids for each row of the mix: null for a null text."""
     n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens")
     return encode(docs, load_vocabulary()).select("doc_id", "lang", "source", n_tokens, "token_ids")
 
