@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from leadtrail.llm.tokenization import decode, load_vocabulary
 from tests.compare import frame, rows_of
@@ -37,12 +39,29 @@ def test_every_stage_takes_effect(spark, tmp_path):
         [None, 1, 3, 7],
         [None, None, 1, 1, 3, 3, 7],
     ]
-    assert stages[2].where("n_chars IS DISTINCT FROM length(text)").isEmpty()
+    assert rows_of(stages[2], "doc_id", "n_chars") == [(None, None), (1, 1), (3, 3), (7, 1)]
     texts = rows_of(decode(tokens, load_vocabulary()), "doc_id", "decoded")
     assert texts == rows_of(stages[3], "doc_id", "text")
     assert (3, f"{leaky} password=[REDACTED]") in texts
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [1, 1]),
+        ("near_dedup", [None, 1, 2, 2]),
+        ("secret_redaction", [None, 1, 1, 2, 2]),
+        ("source_mixing", [1, 1, 1]),
+        ("tokenization", [None, 1, 1, 2, 2]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, name, ids):
+    repeated = [(1, " ".join(prose(random.Random(2), 40)), None, None, None), (2, "", "", "", 0)]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, [*repeated, *repeated, (None,) * 5]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert [row[0] for row in rows_of(result)] == ids
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
