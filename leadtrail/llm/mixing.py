@@ -2,7 +2,9 @@
 
 Documents are added up by their *pattern*, the set of sources they belong to. A min-cost flow
 routes the patterns' tokens to the sources' quotas. Each pattern's documents are then laid end to
-end in a seeded order, on a tape that repeats, and its sources take consecutive stretches of it.
+end in the order of seeded *lots*, on a tape that repeats, and its sources take consecutive
+stretches of it. Only lots and sizes are shuffled: once the lots at the ends of each stretch are
+known, a document can tell from its own whether it is taken.
 """
 
 from __future__ import annotations
@@ -19,12 +21,12 @@ from pyspark.sql.types import ArrayType
 
 from leadtrail.llm.flow import Pattern, Source, capped_targets, min_cost_flow
 from leadtrail.llm.frames import arrow_schema, pack, unpack
-from leadtrail.operators.joins import broadcast_if_small
+from leadtrail.operators.joins import broadcast_if_small, lookup_join
 from leadtrail.scratch import materialize
 
-PLAN_SCHEMA = (
-    "pattern array<string>, tokens long, "
-    "shares array<struct<source: string, size: long, target: double, start: long, end: long>>"
+STRETCH_SCHEMA = (
+    "pattern array<string>, tokens long, start long, end long, "
+    "quota struct<source: string, size: long, target: double>"
 )
 BUCKETS_PER_PARTITION = 8
 
@@ -60,42 +62,32 @@ def plan_mix(
 
     A null source, or a null array, is a source of its own. A document with an empty array, or with
     a null or no size, is not taken; nor is a source without a weight. The choice depends only on
-    the seed, ids and sizes: repeated rows and null ids each have their own place on the tape, and
-    rows that tie in all three may swap results. An empty table gives no rows. Other columns pass
-    through, unless a result replaces them by name.
+    the seed, ids and sizes. Rows that tie in id and size, such as repeated ones, all count and are
+    taken together, like one document. An empty table gives no rows. Other columns pass through,
+    unless a result replaces them by name.
     """
     is_list = isinstance(docs.select(sources).schema[0].dataType, ArrayType)
     listed = (F.col(sources) if is_list else F.array(sources)).cast("array<string>")
     pattern = F.array_sort(F.array_distinct(F.coalesce(listed, F.array(F.lit(None)))))
     size = F.greatest(size.cast("long"), F.lit(0))
     rows = pack(docs, id=F.col(doc_id), pattern=pattern, size=size)
+    rows = rows.withColumn("lot", F.xxhash64(F.lit(mixture.seed), "id", "size"))
 
-    # The tape is cut into buckets, so that no task orders more than a small part of a source.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.withColumn("lot", F.xxhash64(F.lit(mixture.seed), "id", "size")).withColumn(
-        "bucket", F.shiftright("lot", 64 - (BUCKETS_PER_PARTITION * partitions).bit_length())
-    )
-    totals = materialize(rows.groupBy("pattern", "bucket").agg(F.sum("size").alias("size")))
-    bucket_start = _size_before(["pattern"], "bucket").alias("bucket_start")
-    bucket_starts = materialize(totals.select("pattern", "bucket", bucket_start))
-    plan = docs.sparkSession.createDataFrame(_route(_capacities(totals, mixture), mixture))
-
-    placed = (
-        rows.withColumn("offset", _size_before(["pattern", "bucket"], "lot"))
-        .join(broadcast_if_small(bucket_starts), ["pattern", "bucket"])
-        .join(broadcast_if_small(plan), "pattern")
-    )
-    middle = F.col("bucket_start") + F.col("offset") + F.shiftright("size", 1)
+    lots = materialize(rows.groupBy("pattern", "lot").agg(F.sum("size").alias("size")))
+    stretches = docs.sparkSession.createDataFrame(_route(_capacities(lots, mixture), mixture))
+    plan = materialize(_cut_tapes(_tapes(lots), stretches))
 
     def takers(epoch: int) -> Column:
-        at = middle + epoch * F.col("tokens")
-        holds = F.filter("shares", lambda s: (s.start <= at) & (at < s.end) & (F.col("size") > 0))
-        return holds["source"]
+        at = _tape_position(F.lit(epoch), F.col("lot"))
+        holds = F.filter("stretches", lambda s: (s.after < at) & (at <= s.through))
+        return F.when(F.col("size") > 0, holds["quota"]["source"]).otherwise(F.array())
 
     taken_for = F.concat(*map(takers, range(math.ceil(mixture.max_epochs))))
-    quotas = F.transform("shares", lambda share: share.dropFields("start", "end"))
-    chosen = placed.withColumns({"quotas": quotas, "taken_for": taken_for})
-    chosen = chosen.withColumn("copies", F.size("taken_for"))
+    chosen = (
+        lookup_join(rows, broadcast_if_small(plan), ["pattern"])
+        .withColumns({"quotas": F.col("stretches.quota"), "taken_for": taken_for})
+        .withColumn("copies", F.size("taken_for"))
+    )
     return unpack(chosen, "size", "quotas", "copies", "taken_for")
 
 
@@ -107,6 +99,38 @@ def mix_sources(
     return unpack(plan_mix(rows, mixture, F.col("size")).select("row", F.explode("taken_for")))
 
 
+def _tapes(lots: DataFrame) -> DataFrame:
+    """The place of each lot's ``middle`` on its tape. No task orders more than a bucket of it."""
+    partitions = int(lots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket_bits = (BUCKETS_PER_PARTITION * partitions).bit_length()
+    key = ["pattern", "bucket"]
+    bucketed = lots.withColumn("bucket", F.shiftright("lot", 64 - bucket_bits))
+    totals = bucketed.groupBy(*key).agg(F.sum("size").alias("size"))
+    starts = totals.select(*key, _size_before(["pattern"], "bucket").alias("bucket_start"))
+    middle = F.col("bucket_start") + _size_before(key, "lot") + F.shiftright("size", 1)
+    return bucketed.join(starts, key).select("pattern", "lot", middle.alias("middle"))
+
+
+def _cut_tapes(tapes: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Each pattern's ``stretches``, as running from ``after`` one lot ``through`` another."""
+
+    def last_before(bound: str) -> Column:
+        is_before = F.col("middle") < F.col(bound) % F.col("tokens")
+        return _tape_position(F.expr(f"{bound} DIV tokens"), F.max(F.when(is_before, F.col("lot"))))
+
+    return (
+        tapes.join(broadcast_if_small(stretches), "pattern")
+        .groupBy(*stretches.columns)
+        .agg(last_before("start").alias("after"), last_before("end").alias("through"))
+        .groupBy("pattern")
+        .agg(F.sort_array(F.collect_list(F.struct("quota", "after", "through"))).alias("stretches"))
+    )
+
+
+def _tape_position(epoch: Column, lot: Column) -> Column:
+    return F.struct(epoch.cast("long").alias("epoch"), lot.alias("lot"))
+
+
 def _size_before(group: Sequence[str], order: str) -> Column:
     earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(earlier) - F.col("size")
@@ -116,8 +140,8 @@ def _source_order(source: Source) -> tuple:
     return source is None, source
 
 
-def _capacities(totals: DataFrame, mixture: Mixture) -> dict[Pattern, int]:
-    patterns = materialize(totals.groupBy("pattern").agg(F.sum("size")))
+def _capacities(lots: DataFrame, mixture: Mixture) -> dict[Pattern, int]:
+    patterns = materialize(lots.groupBy("pattern").agg(F.sum("size")))
     if (count := patterns.count()) > mixture.max_patterns:
         raise ValueError(f"{count} patterns of sources are more than max_patterns allows")
     capacity = {tuple(pattern): tokens for pattern, tokens in patterns.collect()}
@@ -137,11 +161,11 @@ def _route(capacity: Mapping[Pattern, int], mixture: Mixture) -> pa.Table:
     quotas = {source: round(target) for source, target in targets.items()}
     drawn = min_cost_flow(capacity, quotas, mixture.max_epochs)
 
-    plan = []
+    stretches = []
     for pattern, tokens in capacity.items():
-        shares, end = [], 0
+        tape, end = {"pattern": pattern, "tokens": max(tokens, 1)}, 0
         for source in pattern:
             start, end = end, end + drawn[source].get(pattern, 0)
-            shares.append((source, sizes[source], targets[source], start, end))
-        plan.append({"pattern": pattern, "tokens": tokens, "shares": shares})
-    return pa.Table.from_pylist(plan, arrow_schema(PLAN_SCHEMA))
+            quota = source, sizes[source], targets[source]
+            stretches.append({**tape, "start": start, "end": end, "quota": quota})
+    return pa.Table.from_pylist(stretches, arrow_schema(STRETCH_SCHEMA))

@@ -14,7 +14,7 @@ from leadtrail.llm.flow import STEPS_PER_EPOCH, capped_targets, min_cost_flow
 from leadtrail.llm.mixing import Mixture, mix_sources, plan_mix
 from leadtrail.llm.queries import TRAINING_MIX
 from leadtrail.llm.words import word_count
-from tests.compare import frame, rows_of, session_options
+from tests.compare import frame, plan_of, rows_of, session_options
 from tests.llm.corpus import assert_passed_through, with_clashing_columns
 
 PATTERNS = [("a",), ("a", "b"), ("b", "c")]
@@ -90,6 +90,7 @@ def test_the_mix_repeats_odd_rows_unchanged(spark):
     docs = with_clashing_columns(frame(spark, schema, rows), "size", "copies", "pattern")
     mixed = mix_sources(docs, replace(TRAINING_MIX, budget_ratio=2), word_count("text"))
     assert mixed.dtypes == docs.dtypes
+    assert ") Exchange" not in plan_of(mixed)
     assert rows_of(mixed, "doc_id", "text", "source") == [rows[2]] * 2 + [rows[0]] * 4
     assert_passed_through(mixed.collect())
     assert mix_sources(frame(spark, schema, []), TRAINING_MIX, word_count("text")).collect() == []

@@ -51,7 +51,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         ("quality_rules", [1, 1]),
         ("near_dedup", [None, 1, 2, 2]),
         ("secret_redaction", [None, 1, 1, 2, 2]),
-        ("source_mixing", [1, 1, 1]),
+        ("source_mixing", [1, 1]),
         ("tokenization", [None, 1, 1, 2, 2]),
     ],
 )
