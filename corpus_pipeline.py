@@ -50,7 +50,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to twice, so that the sources' words come near their targets.
 
-    A null source is one more source. Repeated rows count apart, and rows without words go.
+    A null source is one more source. Repeated rows are taken alike, and rows without words go.
     """
     return mix_sources(docs, TRAINING_MIX, word_count("text"))
 
