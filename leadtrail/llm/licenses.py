@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtrail.llm.frames import literal_table
-from leadtrail.llm.license_texts import known_texts
+from leadtrail.llm.license_texts import LONG_TEXT_DIGESTS, known_texts
 from leadtrail.llm.words import text_or_empty
 from leadtrail.operators.joins import broadcast_if_small
 from leadtrail.scratch import materialize
@@ -53,16 +53,23 @@ IGNORED_LINE_START = rf"(?m)^[^\p{{L}}\p{{N}}©\n\r]*+(?:{COPYRIGHT_LINE}|{LIST_
 SPACE_AND_PUNCTUATION = r"[^a-z\p{L}\p{N}&\n]+"
 
 
+def license_digests(texts: DataFrame) -> DataFrame:
+    """A catalog of ``license`` and ``digest``, from a table of ``license`` and ``text``."""
+    canonical = F.replace(_canonical_lines(F.col("text")), F.lit("\n"))
+    return texts.where(canonical != "").select("license", _digest(canonical))
+
+
 def builtin_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of the common short licences, headers and notices."""
-    return literal_table(spark, known_texts(), "license string, text string")
+    """The catalog of the most common licences, with their headers and notices."""
+    short = license_digests(literal_table(spark, known_texts(), "license string, text string"))
+    return short.union(literal_table(spark, LONG_TEXT_DIGESTS.items(), short.schema.toDDL()))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """A catalog from files named ``<license>.txt``, as the SPDX licence list ships them."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return files.select(name.alias("license"), F.col("value").alias("text"))
+    return license_digests(files.select(name.alias("license"), F.col("value").alias("text")))
 
 
 def scan_licenses(
@@ -71,16 +78,17 @@ def scan_licenses(
     """One row per input row: ``doc_id``, ``canonical_sha256``, ``license`` and ``notices``.
 
     A text's canonical form is its letters and digits in lower case and one spelling, without
-    copyright lines and list markers. ``license`` names the entry of ``catalog`` (``license``,
-    ``text``) that has the digest of the entire text, so one changed word is no match. ``notices``
-    lists, in order, the licences whose entries have the digest of one entire line.
+    copyright lines and list markers. ``license`` names the entry of ``catalog`` that has the
+    digest of the entire text, so one changed word is no match. ``notices`` lists, in order, the
+    licences whose entries have the digest of one entire line.
 
     A text that is null, or of which nothing is left, has the digest of no text and matches
     nothing. Of entries with one digest the first by name counts. Ids may be null, and repeated
     rows stay repeated. An empty table gives no rows, and other columns are ignored. Texts of any
     length are read in full, and none is shuffled.
     """
-    known = _known_digests(builtin_licenses(docs.sparkSession) if catalog is None else catalog)
+    catalog = builtin_licenses(docs.sparkSession) if catalog is None else catalog
+    known = materialize(catalog.groupBy("digest").agg(F.min("license").alias("license")))
     whole = text_or_empty(text)
     lined = docs.select(
         F.col(doc_id).alias("doc_id"),
@@ -107,12 +115,6 @@ def scan_licenses(
     )
 
 
-def _known_digests(catalog: DataFrame) -> DataFrame:
-    canonical = F.replace(_canonical_lines(F.col("text")), F.lit("\n"))
-    entries = catalog.where(canonical != "").select("license", _digest(canonical))
-    return materialize(entries.groupBy("digest").agg(F.min("license").alias("license")))
-
-
 def _canonical_lines(text: Column) -> Column:
     stripped = F.regexp_replace(F.lower(text), IGNORED_LINE_START, "")
     return F.regexp_replace(stripped, SPACE_AND_PUNCTUATION, "")
