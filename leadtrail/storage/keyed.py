@@ -24,8 +24,8 @@ class KeyedTable(ChangeLog):
     """One row per ``key``.
 
     ``dated_by`` names a key column that is a date or time. The table is then divided by month,
-    with files sorted by date. Otherwise it is divided into ``buckets`` by the first key column.
-    Neither may change once rows are stored.
+    and otherwise into ``buckets`` by the first key column. Files are sorted by that column, so a
+    lookup also skips what lies outside its range. Neither setting may change once rows are stored.
     """
 
     key: Sequence[str]
@@ -45,11 +45,10 @@ class KeyedTable(ChangeLog):
         if not manifest.parts:
             return self.read()
         scope = materialize(scope.distinct())
-        day = F.to_date(self.dated_by or F.lit(None))
-        parts, first, last = scope.agg(F.collect_set(self._part()), F.min(day), F.max(day)).first()
-        stored = self._stored_rows(manifest, parts)
-        if self.dated_by:
-            stored = stored.where(day.between(first, last) | F.isnull(self.dated_by))
+        by = F.to_date(self.dated_by) if self.dated_by else F.col(self.key[0])
+        parts, first, last = scope.agg(F.collect_set(self._part()), F.min(by), F.max(by)).first()
+        in_range = by.between(first, last) | F.isnull(self.dated_by or self.key[0])
+        stored = self._stored_rows(manifest, parts).where(in_range)
         wanted = broadcast_if_small(scope).toDF(*(f"_wanted_{column}" for column in scope.columns))
         same = [F.col(column).eqNullSafe(F.col(f"_wanted_{column}")) for column in scope.columns]
         return self._newest_rows(stored.join(wanted, same, "left_semi"))
