@@ -7,6 +7,8 @@ table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from leadtrail.llm.secret_scan import redact_secrets
 from leadtrail.llm.tokenization import encode, load_vocabulary
 from leadtrail.llm.words import text_or_empty, word_count
 from leadtrail.scratch import scratch_folder
+from leadtrail.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,3 +86,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
