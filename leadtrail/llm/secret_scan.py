@@ -14,6 +14,8 @@ from leadtrail.llm.trigrams import EVERY_TEXT, search_postings, trigram_postings
 from leadtrail.operators.joins import broadcast_if_small
 from leadtrail.scratch import materialize
 
+BLOCK_CHARS = 512
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -138,12 +140,14 @@ def _masked(text: Column, secrets: Column, mark: str) -> Column:
     gaps = F.zip_with(covered_to, next_start, lambda start, end: F.array(start, end))
     gaps = F.filter(gaps, lambda gap, i: (gap[0] < gap[1]) | (i == 0) | (i == F.size(secrets)))
 
-    # Indexing an array of characters takes constant time, where a substring walks the text.
-    def spell(characters: Column, gap: Column) -> Column:
-        in_gap = F.transform(F.sequence(gap[0], gap[1] - 1), lambda i: characters[i])
-        return F.when(gap[0] < gap[1], F.array_join(in_gap, "")).otherwise("")
+    # A substring walks its text from the start, so each gap is cut from its own blocks only.
+    def spell(blocks: Column, gap: Column) -> Column:
+        numbers = F.sequence(F.floor(gap[0] / BLOCK_CHARS), F.floor(gap[1] / BLOCK_CHARS))
+        around = F.array_join(F.transform(numbers, lambda n: F.get(blocks, n.cast("int"))), "")
+        return F.substring(around, gap[0] % BLOCK_CHARS + 1, gap[1] - gap[0])
 
-    kept = _let(F.split(text, ""), lambda chars: F.transform(gaps, lambda gap: spell(chars, gap)))
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}+"), 0)
+    kept = _let(in_blocks, lambda blocks: F.transform(gaps, lambda gap: spell(blocks, gap)))
     return F.array_join(kept, mark)
 
 

@@ -9,7 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadtrail.llm.secret_scan import GENERIC_RULES, RULES, Rule, find_secrets, redact_secrets
+from leadtrail.llm.secret_scan import (
+    BLOCK_CHARS,
+    GENERIC_RULES,
+    RULES,
+    Rule,
+    find_secrets,
+    redact_secrets,
+)
 from leadtrail.llm.trigrams import (
     BLOCK_BYTES,
     EVERY_TEXT,
@@ -120,6 +127,8 @@ def test_redaction_masks_only_the_secrets(spark):
         f"see ghp_{'X' * 36} or xoxb-{'7' * 12}": "see # or #",
         "db://user:hunter2@example.com": "db://user:#@example.com",
         key_block.format("QUJD" * 10 + "\n"): key_block.format("#"),
+        f"{'😀é' * 300} {HEX_KEY}\r\n" * 600: f"{'😀é' * 300} #\r\n" * 600,
+        "." * (BLOCK_CHARS - len(HEX_KEY)) + HEX_KEY: "." * (BLOCK_CHARS - len(HEX_KEY)) + "#",
         "token=short": "token=short",
         "": "",
         None: None,
