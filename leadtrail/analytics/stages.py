@@ -30,7 +30,7 @@ def prospect_stage_history(
 ) -> DataFrame:
     """Each prospect's stages as gapless periods, for looking up its stage at any moment."""
     spells = stage_spells(Feeds.open(spark, source)["crm"], settings)
-    numbered = spells.with_number("spell_no").with_next("valid_to", "valid_from")
+    numbered = spells.with_number_and_next("spell_no", "valid_to", "valid_from")
     return numbered.rows.select("prospect_id", "spell_no", "stage", "valid_from", "valid_to")
 
 

@@ -58,6 +58,25 @@ class Timeline:
         """Add each row's place within its key, counting from 1."""
         return self._with_running(name, F.lit(1), F.sum, lambda own, before: own + or_zero(before))
 
+    def with_number_and_next(self, number: str, name: str, column: Column | str) -> Timeline:
+        """``with_number`` and ``with_next``, in the passes that the first needs by itself."""
+        is_last, place = F.col("_is_last"), F.col(number)
+        inside = {
+            number: F.row_number().over(self._in_block()),
+            name: F.lead(column).over(self._in_block()),
+            "_is_last": self._is_edge(1),
+        }
+        edges = self._across_blocks(is_last | (place == 1))
+        earlier = edges.rowsBetween(Window.unboundedPreceding, -1)
+        across = {
+            name: F.when(is_last, F.lead(column).over(edges)).otherwise(F.col(name)),
+            "_before": F.when(is_last, F.sum(F.when(is_last, place)).over(earlier)),
+        }
+        before = F.max("_before").over(Window.partitionBy(*self.key, "_block"))
+        completed = self.blocked.withColumns(inside).withColumns(across)
+        completed = completed.withColumn(number, place + or_zero(before))
+        return replace(self, blocked=completed.drop("_is_last", "_before"))
+
     def with_last_known(self, name: str, column: str) -> Timeline:
         """Add the last non-null value of ``column`` up to and including each row."""
         return self._with_running(

@@ -54,6 +54,8 @@ def test_a_timeline_gives_what_a_plain_window_would(spark):
             known = tie if tie % 17 == 0 else known
             expected.append((tie, number, ties[number - 1], ties[number + 1], known))
     assert rows_of(line.rows, "tie", "number", "previous", "next", "known") == sorted(expected)
+    fused = Timeline.forwards(marked, ["key"], "at", "tie").with_number_and_next("n", "next", "tie")
+    assert rows_of(fused.rows, "tie", "n", "next") == rows_of(line.rows, "tie", "number", "next")
 
 
 def test_as_of_join_finds_the_last_event_and_breaks_ties(spark):
