@@ -4,8 +4,9 @@ import os
 from collections.abc import Callable
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from leadtrail.catalog import QUERIES
 from leadtrail.session import build_session
 from tests.tables import AWKWARD_SEED, awkward_rows, write_tables
 
@@ -46,3 +47,9 @@ def each_dir(request: pytest.FixtureRequest) -> str:
 def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes the given rows as input tables into a new folder, and returns that."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def run(spark: SparkSession, tables: Callable[..., str]) -> Callable[..., DataFrame]:
+    """Runs a job by its name on the given rows."""
+    return lambda name, **rows: QUERIES[name](spark, tables(**rows))

@@ -68,6 +68,18 @@ ROW_DEFAULTS = {
 }
 
 
+def sale(email: str | None, **more: str | None) -> dict:
+    """A CRM row on a sale inside the default window."""
+    sold = {"mx_course_enrolled": "SDE", "mx_enrolled_on_date": "2024-01-10"}
+    return {"prospect_id": f"p-{email}", "prospect_email": email, **sold, **more}
+
+
+def stage(prospect_id: str, name: str, at: str | None) -> dict:
+    """A CRM row on a change of stage."""
+    change = {"event": "StageChange", "current_stage": name}
+    return {"prospect_id": prospect_id, "modified_on": at, **change}
+
+
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write every input table into ``folder``; those without rows are empty."""
     for table in SCHEMAS:

@@ -7,23 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from leadtrail.catalog import QUERIES
 from tests.compare import assert_same_rows, rows_of
-
-
-@pytest.fixture
-def run(spark, tables):
-    return lambda name, **rows: QUERIES[name](spark, tables(**rows))
-
-
-def sale(email: str | None, **more: str | None) -> dict:
-    sold = {"mx_course_enrolled": "SDE", "mx_enrolled_on_date": "2024-01-10"}
-    return {"prospect_id": f"p-{email}", "prospect_email": email, **sold, **more}
-
-
-def stage(prospect_id: str, name: str, at: str | None) -> dict:
-    change = {"event": "StageChange", "current_stage": name}
-    return {"prospect_id": prospect_id, "modified_on": at, **change}
+from tests.tables import sale, stage
 
 
 def test_the_owner_whose_period_began_last_gets_the_prospect(run):
