@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from leadtrail.functions.times import month_start
 from leadtrail.operators.joins import broadcast_if_small, union_all
 from leadtrail.scratch import materialize
-from leadtrail.storage.changes import ChangeLog
+from leadtrail.storage.changes import ChangeLog, Manifest
 
 
 @dataclass(frozen=True)
@@ -36,19 +37,17 @@ class KeyedTable(ChangeLog):
         manifest = self.manifest()
         return self._newest_rows(self._stored_rows(manifest, manifest.parts))
 
-    def matching(self, scope: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``scope``.
+    def matching(self, scope: DataFrame, since: date | None = None) -> DataFrame:
+        """The rows that agree with some row of ``scope``, whose columns are part of the key.
 
-        Its columns are part of the key, and include the one that the table is divided by.
+        These include the one that the table is divided by, unless the rows wanted are all that
+        are dated ``since`` a day.
         """
         manifest = self.manifest()
         if not manifest.parts:
             return self.read()
         scope = materialize(scope.distinct())
-        by = F.to_date(self.dated_by) if self.dated_by else F.col(self.key[0])
-        parts, first, last = scope.agg(F.collect_set(self._part()), F.min(by), F.max(by)).first()
-        in_range = by.between(first, last) | F.isnull(self.dated_by or self.key[0])
-        stored = self._stored_rows(manifest, parts).where(in_range)
+        stored = self._since(manifest, since) if since else self._around(manifest, scope)
         wanted = broadcast_if_small(scope).toDF(*(f"_wanted_{column}" for column in scope.columns))
         same = [F.col(column).eqNullSafe(F.col(f"_wanted_{column}")) for column in scope.columns]
         return self._newest_rows(stored.join(wanted, same, "left_semi"))
@@ -67,11 +66,23 @@ class KeyedTable(ChangeLog):
         merged = combine(union_all([known, reduced])).select(*known.columns)
         self.upsert(merged.subtract(known), label)
 
-    def replace(self, scope: DataFrame, rows: DataFrame, label: str | None = None) -> None:
+    def replace(
+        self, scope: DataFrame, rows: DataFrame, label: str | None = None, since: date | None = None
+    ) -> None:
         """Make ``rows`` the only ones in ``scope`` (see ``matching``), withdrawing the rest."""
-        withdrawn = self.matching(scope).select(*self.key, F.lit(False).alias("_is_live"))
+        withdrawn = self.matching(scope, since).select(*self.key, F.lit(False).alias("_is_live"))
         self.append(union_all([rows.withColumn("_is_live", F.lit(True)), withdrawn]), label)
 
+    def _around(self, manifest: Manifest, scope: DataFrame) -> DataFrame:
+        by = F.to_date(self.dated_by) if self.dated_by else F.col(self.key[0])
+        parts, first, last = scope.agg(F.collect_set(self._part()), F.min(by), F.max(by)).first()
+        in_range = by.between(first, last) | F.isnull(self.dated_by or self.key[0])
+        return self._stored_rows(manifest, parts).where(in_range)
+
+    def _since(self, manifest: Manifest, day: date) -> DataFrame:
+        parts = [month for month in manifest.parts if month >= day.replace(day=1).isoformat()]
+        return self._stored_rows(manifest, parts).where(F.to_date(self.dated_by) >= day)
+
     def _part(self) -> Column:
         if self.dated_by:
             return F.coalesce(month_start(self.dated_by).cast("string"), F.lit("undated"))

@@ -88,6 +88,7 @@ class LiveVisits(LiveTable):
 
     A new touch is a visit of its own, which is then joined with the stored visits it comes close
     to. So a late touch can make one visit of two, without any earlier touch being read again.
+    Visits are stored by their ends, and those that ended before a batch's touches are not read.
     """
 
     @cached_property
@@ -96,13 +97,16 @@ class LiveVisits(LiveTable):
             email string, started_at timestamp_ntz, ended_at timestamp_ntz, touches bigint,
             opening_ad_key string, applied boolean
         """
-        return self.keyed_table("visits", schema, ["email", "started_at"])
+        return self.keyed_table("visits", schema, ["email", "ended_at"], "ended_at")
 
     def changes(self) -> DataFrame:
         touches = filter_filled(self.plan.touch_history, "email")
         return first_arrivals(touches.select("email", "touched_at", "channel", "ad_key"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        (since,) = batch.agg(F.to_date(F.min("touched_at") - VISIT_GAP)).first()
+        if since is None:
+            return
         single_touches = batch.select(
             "email",
             F.col("touched_at").alias("started_at"),
@@ -112,8 +116,8 @@ class LiveVisits(LiveTable):
             (F.col("channel") == "application").alias("applied"),
         )
         people = batch.select("email")
-        visits = join_visits(self.table.matching(people).unionByName(single_touches))
-        self.table.replace(people, visits, label)
+        visits = join_visits(self.table.matching(people, since).unionByName(single_touches))
+        self.table.replace(people, visits, label, since)
 
 
 def join_visits(visits: DataFrame) -> DataFrame:

@@ -131,6 +131,20 @@ def test_a_late_touch_joins_two_visits_even_from_an_old_file(spark, tables, tmp_
     assert rows_of(deliveries.process(), "touches") == [(3,)]
 
 
+def test_a_touch_reads_no_month_of_visits_that_ended_before_it(spark, tables, tmp_path):
+    def signups(*times):
+        return [{"email": "a", "date_joined": time} for time in times]
+
+    deliveries = Deliveries(spark, "visits", tables(), tmp_path)
+    deliveries.process(signups=signups("2023-11-05", "2023-12-31 23:50"))
+    (november,) = tmp_path.glob("job/visits/*/_part=2023-11-01/*.parquet")
+    content = november.read_bytes()
+    november.write_bytes(b"made unreadable for this test")
+    deliveries.process(signups=signups("2024-01-01 00:10"))
+    november.write_bytes(content)
+    assert rows_of(deliveries.job().read(), "touches") == [(1,), (2,)]
+
+
 def test_a_stop_between_the_two_tables_of_a_batch_loses_nothing(spark, tables, tmp_path):
     deliveries = Deliveries(spark, "campaign_spend", tables(), tmp_path)
     stop = mock.patch.object(KeyedTable, "replace", side_effect=RuntimeError("stopped halfway"))
