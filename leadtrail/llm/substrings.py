@@ -282,11 +282,12 @@ def _maximal_matches(
     found = {"digest": [], "start": [], "end": []}
     columns = (passages[name].to_pylist() for name in ("shard", "digest", "start", "passage"))
     for shard, digest, start, passage in zip(*columns):
-        lengths = np.array([*automata[shard].matching_statistics(passage.split()), 0])
-        last_words = np.flatnonzero((lengths[:-1] >= window) & (lengths[1:] <= lengths[:-1]))
+        lengths = np.array(automata[shard].matching_statistics(passage.split()))
+        last_words = np.flatnonzero(lengths >= window)
         ends = start + last_words + 1
+        starts, ends = unite_spans(ends - lengths[last_words], ends)
         found["digest"] += [digest] * len(ends)
-        found["start"] += (ends - lengths[last_words]).tolist()
+        found["start"] += starts.tolist()
         found["end"] += ends.tolist()
     return found
 
