@@ -1,9 +1,9 @@
-"""Splitting one word into a SentencePiece vocabulary's pieces: Aho-Corasick drives Viterbi."""
+"""Splitting words into a SentencePiece vocabulary's pieces: Aho-Corasick drives Viterbi."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
 
@@ -40,32 +40,43 @@ class PieceAutomaton:
             self.edges[parent][text[-1]] = state
             self.output[state] = state if text in scores else self.output[self.failure[state]]
 
-    def segment(self, word: str) -> list[str]:
-        """The pieces of ``word``. A character that is in none stands for itself."""
+    def segment(self, words: Iterable[str]) -> Iterator[list[str]]:
+        """The pieces of each word. A character that is in none stands for itself.
+
+        A word takes over the pass of the one before as far as they agree, so sort them.
+        """
+        # After each character: the automaton's state, the best score, and the piece that gave it.
+        trellis, previous = [(ROOT, 0.0, "")], ""
+        for word in words:
+            shared = 0
+            for ours, theirs in zip(word, previous):
+                if ours != theirs:
+                    break
+                shared += 1
+            del trellis[shared + 1 :]
+            self._extend(trellis, word[shared:])
+            pieces, end, previous = [], len(word), word
+            while end:
+                pieces.append(trellis[end][2])
+                end -= len(pieces[-1])
+            yield pieces[::-1]
+
+    def _extend(self, trellis: list[tuple[int, float, str]], characters: str) -> None:
         scores, text, output, failure = self.scores, self.text, self.output, self.failure
         may_follow = self.may_follow if self.merges else None
-        best, last, state = [0.0], [""], ROOT
-        for character in word:
+        state = trellis[-1][0]
+        for character in characters:
             state = self._advance(state, character)
-            top, choice = -math.inf, character
-            match = output[state]
+            best = -math.inf if character in scores else trellis[-1][1] + self.unknown_score
+            choice, match = character, output[state]
             while match != ROOT:
                 piece = text[match]
-                start = -len(piece)
-                score = best[start] + scores[piece]
-                if score > top and (not may_follow or may_follow(last[start], piece)):
-                    top, choice = score, piece
+                _, score, before = trellis[-len(piece)]
+                score += scores[piece]
+                if score > best and (not may_follow or may_follow(before, piece)):
+                    best, choice = score, piece
                 match = output[failure[match]]
-            if character not in scores and best[-1] + self.unknown_score > top:
-                top, choice = best[-1] + self.unknown_score, character
-            best.append(top)
-            last.append(choice)
-
-        pieces, end = [], len(word)
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
-        return pieces[::-1]
+            trellis.append((state, best, choice))
 
     def _advance(self, state: int, character: str) -> int:
         edges = self.edges

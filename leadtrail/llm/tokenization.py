@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of a corpus.
 
-No piece reaches from one word into the next. So a task segments each distinct word of a batch
-once, and Arrow puts the texts' ids together from those of their words.
+A text falls into *chunks*, mostly words, wherever two bytes meet that no piece has side by side.
+So a task segments each distinct chunk once, and Arrow puts the texts' ids together from those.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +22,12 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from leadtrail.llm.frames import bound_batches
 from leadtrail.llm.pieces import PieceAutomaton
-from leadtrail.llm.words import string_array, text_bytes
+from leadtrail.llm.words import offsets_of, string_array, text_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
-CACHED_WORDS = 2**18
+CACHED_CHUNKS = 400_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     ids, scores, surfaces, byte_ids = {}, {}, [], {}
     for number, entry in enumerate(model.pieces):
         piece = entry.piece.replace(SPACE_MARK, " ")
-        if entry.type == entry.NORMAL and " " not in piece.lstrip(" "):
+        if entry.type == entry.NORMAL:
             ids[piece], scores[piece] = number, entry.score
             surfaces.append(piece.encode())
         elif entry.type == entry.BYTE:
@@ -61,7 +61,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         elif entry.type in (entry.CONTROL, entry.UNKNOWN):
             surfaces.append(UNKNOWN_TEXT.encode() if entry.type == entry.UNKNOWN else b"")
         else:
-            raise ValueError(f"{entry.piece!r} is user-defined, unused or spans words")
+            raise ValueError(f"cannot use {entry.piece!r}, a user-defined or unused piece")
     kind, rules = model.trainer_spec.model_type, model.normalizer_spec
     if kind not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("only unigram and BPE models have pieces to choose from")
@@ -92,7 +92,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(_BatchEncoder(vocabulary), batches)
 
-    return docs.withColumn("token_ids", token_ids(F.col(text).cast("string")))
+    return docs.withColumn("token_ids", token_ids(F.make_valid_utf8(F.col(text).cast("string"))))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -119,29 +119,35 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
 
 
 class _BatchEncoder:
-    """Encodes one task's batches, remembering the words that it met last."""
+    """Encodes one task's batches, remembering the ids of a bounded number of chunks."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.automaton = PieceAutomaton(vocabulary.scores, vocabulary.merges)
-        self.word_ids = lru_cache(CACHED_WORDS)(self._word_ids)
+        self.known: dict[str, tuple[int, ...]] = {}
         rules = vocabulary.normalizer
         self.normalizer = SentencePieceProcessor(model_proto=rules) if rules else None
+        self.separable = np.ones((256, 256), bool)
+        # These bytes continue a character.
+        self.separable[:, 0x80:0xC0] = False
+        for pair in {pair for piece in vocabulary.ids for pair in pairwise(piece.encode())}:
+            self.separable[pair] = False
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = text_bytes(self._normalize(texts))
-        # A word here includes the spaces before it.
-        is_space = data == 0x20
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = is_space[1:] & ~is_space[:-1]
+        cuts[1:-1] = self.separable[data[:-1], data[1:]]
         cuts[text_offsets] = True
-        word_offsets = np.flatnonzero(cuts)
-        words = string_array(data, word_offsets).dictionary_encode()
+        chunk_offsets = np.flatnonzero(cuts)
+        chunks = string_array(data, chunk_offsets).dictionary_encode()
 
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(map(self.word_ids, distinct), pa.list_(pa.int32())).take(words.indices)
-        offsets = ids.offsets.take(np.searchsorted(word_offsets, text_offsets))
-        return pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
+        lists = self._chunk_ids(chunks.dictionary.to_numpy(zero_copy_only=False))
+        lists = lists.take(chunks.indices)
+        ids = lists.values.to_numpy()
+        offsets = lists.offsets.to_numpy()[np.searchsorted(chunk_offsets, text_offsets)]
+        if not self.vocabulary.byte_ids:
+            ids, offsets = self._merge_unknown(ids, offsets)
+        return pa.ListArray.from_arrays(offsets, ids, mask=texts.is_null())
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
         if self.normalizer is not None:
@@ -152,13 +158,27 @@ class _BatchEncoder:
             texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
-    def _word_ids(self, word: str) -> tuple[int, ...]:
-        vocabulary, ids = self.vocabulary, []
-        for piece in self.automaton.segment(word):
-            if piece in vocabulary.ids:
-                ids.append(vocabulary.ids[piece])
-            elif vocabulary.byte_ids:
-                ids += (vocabulary.byte_ids[byte] for byte in piece.encode())
-            elif ids[-1:] != [vocabulary.unknown_id]:
-                ids.append(vocabulary.unknown_id)
-        return tuple(ids)
+    def _chunk_ids(self, chunks: np.ndarray) -> pa.ListArray:
+        known, piece_ids = self.known, self.vocabulary.ids
+        if len(known) > CACHED_CHUNKS:
+            known.clear()
+        new = sorted(chunk for chunk in chunks if chunk not in known)
+        for chunk, pieces in zip(new, self.automaton.segment(new)):
+            ids = tuple(map(piece_ids.get, pieces))
+            known[chunk] = tuple(self._with_fallback(pieces)) if None in ids else ids
+        return pa.array([known[chunk] for chunk in chunks], pa.list_(pa.int32()))
+
+    def _with_fallback(self, pieces: list[str]) -> Iterator[int]:
+        vocabulary = self.vocabulary
+        for piece in pieces:
+            if piece in vocabulary.ids or not vocabulary.byte_ids:
+                yield vocabulary.ids.get(piece, vocabulary.unknown_id)
+            else:
+                yield from (vocabulary.byte_ids[byte] for byte in piece.encode())
+
+    def _merge_unknown(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leave one id of each run of unknown ones within a text."""
+        stays = np.ones(len(ids) + 1, bool)
+        stays[1:-1] = (ids[1:] != self.vocabulary.unknown_id) | (ids[1:] != ids[:-1])
+        stays[offsets] = True
+        return ids[stays[:-1]], offsets_of(stays)[offsets]
