@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import pickle
+from collections import defaultdict
 from functools import partial
 
 import numpy as np
@@ -279,13 +280,19 @@ def _automaton(passages: pa.Table) -> SuffixAutomaton:
 def _maximal_matches(
     automata: dict[int, SuffixAutomaton], passages: pa.Table | pa.RecordBatch, window: int
 ) -> dict:
-    found = {"digest": [], "start": [], "end": []}
+    """The spans of each text that its passages' matches of at least a window cover."""
+    matches = defaultdict(list)
     columns = (passages[name].to_pylist() for name in ("shard", "digest", "start", "passage"))
     for shard, digest, start, passage in zip(*columns):
         lengths = np.array(automata[shard].matching_statistics(passage.split()))
         last_words = np.flatnonzero(lengths >= window)
         ends = start + last_words + 1
-        starts, ends = unite_spans(ends - lengths[last_words], ends)
+        matches[digest].append(np.stack([ends - lengths[last_words], ends]))
+
+    found = {"digest": [], "start": [], "end": []}
+    for digest, spans in matches.items():
+        spans = np.hstack(spans)
+        starts, ends = unite_spans(*spans[:, spans[0].argsort()])
         found["digest"] += [digest] * len(ends)
         found["start"] += starts.tolist()
         found["end"] += ends.tolist()
