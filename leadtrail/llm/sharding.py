@@ -6,7 +6,7 @@ each. No Python runs per row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,10 +104,18 @@ def _quantize(docs: DataFrame, name: str, tie_break: Sequence[str], bits: int) -
     quantiles = F.array(*(F.lit(found.get(rank)) for rank in ranks))
     quantiles = quantiles.cast(f"array<{values.schema['value'].dataType.simpleString()}>")
 
+    def count_leading(holds: Callable[[Column], Column]) -> Column:
+        """A binary search for the end of the quantiles of which something ``holds``."""
+        return F.aggregate(
+            F.lit([2**bit for bit in reversed(range(bits))]),
+            F.lit(0),
+            lambda n, step: F.when(holds(quantiles[n + step - 1]), n + step).otherwise(n),
+        )
+
     value = F.col(name)
-    below = F.filter(quantiles, lambda q: (q < value) | (q.isNull() & value.isNotNull()))
-    not_above = F.filter(quantiles, lambda q: (q <= value) | q.isNull())
-    return F.shiftright(F.size(below) + F.size(not_above), 1)
+    below = count_leading(lambda q: (q < value) | (q.isNull() & value.isNotNull()))
+    not_above = count_leading(lambda q: (q <= value) | q.isNull())
+    return F.shiftright(below + not_above, 1)
 
 
 def _floor_divide(dividend: Column, divisor: Column) -> Column:
