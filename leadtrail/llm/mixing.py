@@ -84,7 +84,8 @@ def plan_mix(
 
     taken_for = F.concat(*map(takers, range(math.ceil(mixture.max_epochs))))
     chosen = (
-        lookup_join(rows, broadcast_if_small(plan), ["pattern"])
+        lookup_join(rows, broadcast_if_small(plan), ["pattern"], "left")
+        .withColumn("stretches", F.coalesce("stretches", F.array()))
         .withColumns({"quotas": F.col("stretches.quota"), "taken_for": taken_for})
         .withColumn("copies", F.size("taken_for"))
     )
