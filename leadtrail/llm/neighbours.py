@@ -29,14 +29,14 @@ DISTANCE_SLACK = 1e-9
 class Search:
     """Each true neighbour is found with a probability of at least ``confidence``.
 
-    A task indexes about ``shard_rows`` vectors and searches them for about ``block_rows`` queries.
+    A task indexes about ``shard_rows`` vectors and searches them for up to ``block_rows`` queries.
     """
 
     k: int = 20
     projections: int = 8
     confidence: float = 0.97
     shard_rows: int = 32_768
-    block_rows: int = 512
+    block_rows: int = 16_384
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -65,7 +65,9 @@ def nearest_neighbours(
     queries = stored(_usable(queries, vec_id, embedding), "queries")
     vectors = stored(_usable(vectors, vec_id, embedding), "vectors")
     shards = max(math.ceil(vectors.count() / search.shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / search.block_rows), 1)
+    # Each block needs its own copy of the vectors, so there are as few as keep the cores busy.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(queries.count() / search.block_rows, 2 * cores / shards))
 
     def dealt(rows: DataFrame, one_of: tuple[str, int], each_of: tuple[str, int]) -> DataFrame:
         return rows.select(
