@@ -23,12 +23,10 @@ from pyspark.sql import functions as F
 from leadtrail.llm.components import components
 from leadtrail.llm.frames import map_batches, pack, stored, unpack
 from leadtrail.llm.words import Words, offsets_of, scramble, text_or_empty
-from leadtrail.operators.joins import broadcast_if_small, lookup_join, salted_join
+from leadtrail.operators.joins import broadcast_if_small, lookup_join
 from leadtrail.scratch import materialize
 
 SKETCH_SCHEMA = "doc_id long, row_key long, n_shingles long, digest binary, halves array<long>"
-HOLDERS_PER_SLICE = 2000
-MAX_SLICES = 64
 
 
 @dataclass(frozen=True)
@@ -120,7 +118,7 @@ def _classify(docs: DataFrame, banding: Banding, doc_id: str, text: str) -> Data
     spokes = members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     stars = components(_confirm(spokes, sets, banding))
 
-    unsettled = sets.join(_unsettled_nodes(members, stars), "node")
+    unsettled = sets.join(broadcast_if_small(materialize(_unsettled_nodes(members, stars))), "node")
     bridges = _confirm(_prefix_candidates(unsettled, banding), sets, banding)
     merged = components(bridges.select("a_component", "b_component").toDF("a", "b"))
 
@@ -280,7 +278,7 @@ def _prefixes(sets: DataFrame, banding: Banding) -> DataFrame:
     return (
         ranked.select("*", F.posexplode("by_rarity").alias("position", "entry"))
         .where(100 * overlap >= percent * F.col("size"))
-        .select("entry.*", "node", "component", "size", reach.alias("reach"))
+        .select("entry.shingle", "node", "component", "size", reach.alias("reach"))
     )
 
 
@@ -288,25 +286,23 @@ def _prefix_candidates(sets: DataFrame, banding: Banding) -> DataFrame:
     """Every pair of nodes from different components that the prefix filter cannot rule out.
 
     The larger node ``a`` first meets components and only then their members ``b``, so pairs
-    within a component are never formed.
+    within a component are never formed. Either side of a join may be the large one, and is split.
     """
     prefixes = materialize(_prefixes(sets, banding))
-    key = ["shingle", "holders"]
 
     def as_end(end: str) -> DataFrame:
         names = {name: f"{end}_{name}" for name in ("component", "size", "reach")}
         return prefixes.withColumnsRenamed({"node": end, **names})
 
     larger, smaller = as_end("a"), as_end("b").where("b_reach >= b_size")
-    extremes = smaller.groupBy(*key, "b_component").agg(
+    extremes = smaller.groupBy("shingle", "b_component").agg(
         F.min("b_size").alias("b_size"), F.max("b_reach").alias("b_reach")
     )
     sizes_fit = F.expr("b_size <= least(a_size, a_reach) AND a_size <= b_reach")
-    slices = F.least(F.ceil(F.col("holders") / HOLDERS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
     near = (
-        salted_join(extremes, larger, key, slices)
+        lookup_join(larger, extremes, ["shingle"])
         .where(sizes_fit & (F.col("a_component") != F.col("b_component")))
         .drop("b_size", "b_reach")
     )
-    pairs = salted_join(near, smaller, [*key, "b_component"], slices).where(sizes_fit)
+    pairs = lookup_join(near, smaller, ["shingle", "b_component"]).where(sizes_fit)
     return pairs.select("a", "b", "a_component", "b_component").distinct()
