@@ -19,7 +19,7 @@ from leadtrail.llm.mixing import Mixture, plan_mix
 from leadtrail.llm.near_duplicates import near_duplicate_classes
 from leadtrail.llm.neighbours import Search, nearest_neighbours
 from leadtrail.llm.quality import judge_quality
-from leadtrail.llm.secret_scan import GENERIC_RULES, find_secrets
+from leadtrail.llm.secret_scan import GENERIC_RULES, RULES, find_secrets
 from leadtrail.llm.sharding import hilbert_shards
 from leadtrail.llm.substrings import remove_repeated_passages
 from leadtrail.llm.tokenization import decode, encode, load_vocabulary
@@ -97,23 +97,32 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets, with counts and a digest of those that the generic rules find.
 
-    The span of an assignment is its value; in ``match_spans`` it begins at the keyword.
+    A span is a rule's whole match, so that of an assignment begins at the keyword. Spans are
+    listed by their own start; ``match_spans`` lists them by the start of the secret within.
     """
     generic = [rule.kind for rule in GENERIC_RULES]
+    rule_order = F.lit([rule.kind for rule in RULES])
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
-    def listed(secrets: Column, start: str = "start") -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s[start], s.end))
+    def by_match(secrets: Column) -> Column:
+        def placed(secret: Column) -> Column:
+            order = F.array_position(rule_order, secret.kind)
+            return F.struct(secret.match_start, order, secret.alias("secret"))
+
+        return F.sort_array(F.transform(secrets, placed))["secret"]
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.match_start, s.end))
         return F.array_join(spans, ",")
 
     return find_secrets(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
-        F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-        listed(F.col("secrets"), "match_start").alias("match_spans"),
+        F.sha2(listed(by_match(of_kinds(*generic))), 256).alias("base_sha256"),
+        listed(by_match(F.col("secrets"))).alias("spans"),
+        listed(F.col("secrets")).alias("match_spans"),
     )
 
 

@@ -15,9 +15,9 @@ from sentencepiece import SentencePieceProcessor
 from leadtrail.definitions import definition
 from leadtrail.llm import queries
 from leadtrail.llm.tokenization import DEFAULT_MODEL
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 from tests.llm import test_quality, test_secret_scan
-from tests.llm.corpus import words_of
+from tests.llm.corpus import documents, words_of
 from tests.llm.test_sharding import assert_even_runs
 
 
@@ -44,13 +44,31 @@ def test_secret_spans(spark, sample_dir, docs):
     rows = sorted(queries.secret_spans(spark, sample_dir).collect())
     assert any(row.spans for row in rows)
     for row, doc in zip(rows, docs, strict=True):
-        spans = test_secret_scan.brute_force(doc["text"])
-        listed = ",".join(f"{kind}:{start}:{end}" for start, kind, end, _ in spans)
+        spans = sorted(test_secret_scan.brute_force(doc["text"]), key=lambda span: span[3])
+        listed = ",".join(f"{kind}:{start}:{end}" for _, kind, end, start in spans)
         counts = (listed.count(kind) for kind in ("assign", "access", "hex"))
         digest = hashlib.sha256(listed.encode()).hexdigest()
         assert row[:-1] == (doc["doc_id"], *counts, digest, listed)
 
 
+def test_a_secret_span_is_the_whole_match_and_is_listed_by_its_start(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f"😀 Token = '{test_secret_scan.HEX_KEY}'", f"db://{'a' * 24}:hunter2@host"]
+    texts += ["token=short", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def digest(spans: str) -> str:
+        return hashlib.sha256(spans.encode()).hexdigest()
+
+    assigned, in_url = "assign:2:35,hex:11:35", "url_password:2:37,hex:5:29"
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
+        (0, 1, 0, 1, digest(assigned), assigned, assigned),
+        (1, 0, 0, 1, digest("hex:5:29"), in_url, "hex:5:29,url_password:2:37"),
+        (2, 0, 0, 0, digest(""), "", ""),
+        (3, 0, 0, 0, digest(""), "", ""),
+    ]
+
+
 def test_document_licenses(spark, sample_dir, docs):
     rows = sorted(queries.document_licenses(spark, sample_dir).collect())
     has_notice = ["Released under the MIT License." in doc["text"].split("\n") for doc in docs]
