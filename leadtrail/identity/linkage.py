@@ -17,18 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtrail.errors import NotConvergedError
-from leadtrail.functions.text import email_contact, phone_contact, valid_email, valid_phone
+from leadtrail.functions.text import valid_email, valid_phone
 from leadtrail.functions.times import hours_between, time_literal
 from leadtrail.operators.filters import filter_present
-from leadtrail.operators.joins import lookup_join, union_all
+from leadtrail.operators.joins import broadcast_if_small, lookup_join, union_all
 from leadtrail.operators.similarity import near_matches
 from leadtrail.operators.timeline import nearest_join
 from leadtrail.plans.report_plan import ReportPlan
-from leadtrail.scratch import materialize
+from leadtrail.scratch import stored_step
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Source
 
-CONTACT_KINDS = {"email": email_contact, "phone": phone_contact}
+CONTACT_KINDS = ["email", "phone"]
 CONTACT_LEVELS = ["same", "near", "different", "missing"]
 # The most hours between a touch and the lead's creation at each level of agreement.
 TIME_LIMITS = {"hour": 1, "day": 24, "week": 7 * 24, "month": 30 * 24}
@@ -50,16 +50,15 @@ def probabilistic_contact_match(
     prospect: the one created nearest in time. ``holders`` is how many it had to choose from.
     """
     plan = ReportPlan.open(spark, source, settings)
-    touches = materialize(
-        plan.touch_log.select(
-            "channel",
-            "touched_at",
-            valid_email("raw_email").alias("email"),
-            valid_phone("raw_phone", settings.phone_length).alias("phone"),
-        ).distinct()
+    touches = plan.touch_log.select(
+        "channel",
+        "touched_at",
+        valid_email("raw_email").alias("email"),
+        valid_phone("raw_phone", settings.phone_length).alias("phone"),
     )
-    prospects = materialize(_prospect_records(plan))
-    compared = materialize(_compare_with_likeliest(touches, prospects))
+    touches = stored_step(touches.distinct(), "touches")
+    prospects = stored_step(_prospect_records(plan), "prospects")
+    compared = stored_step(_compare_with_likeliest(touches, prospects), "pairs")
 
     pattern = F.col("email_level") * len(CONTACT_LEVELS) + F.col("phone_level")
     pairs = np.zeros((len(CONTACT_LEVELS) ** 2, len(TIME_LEVELS)))
@@ -118,45 +117,59 @@ def _prospect_records(plan: ReportPlan) -> DataFrame:
     )
 
 
-def _by_contact(records: DataFrame, email: str, phone: str) -> DataFrame:
-    """Each record with each ``contact`` to find it by: its email, its phone, and the two joined."""
-    single = email_contact(email), phone_contact(phone)
-    contacts = F.explode(F.array(*single, F.concat(*reversed(single))))
-    return filter_present(records.withColumn("contact", contacts), "contact")
+def _by_contact(touches: DataFrame, kinds: list[str]) -> DataFrame:
+    """Each touch that has all these ``kinds`` of contact, with them as the CRM values to find."""
+    sought = {f"crm_{kind}": F.col(kind) for kind in kinds}
+    return touches.dropna(subset=kinds).withColumns({**sought, "spellings": F.lit(1)})
 
 
 def _by_near_contact(touches: DataFrame, prospects: DataFrame, kind: str) -> DataFrame:
-    """Each touch whose value is unknown with each ``contact`` near it, of so many ``spellings``."""
-    known = materialize(prospects.select(f"crm_{kind}").dropna().distinct())
+    """Each touch whose value is unknown with each CRM value near it, of so many ``spellings``."""
+    known = prospects.select(f"crm_{kind}").dropna().distinct()
     unknown = touches.select(kind).dropna().subtract(known)
-    near = near_matches(unknown, known, max_edits=1).select("probe", CONTACT_KINDS[kind]("known"))
-    near = materialize(near.toDF(kind, "contact"))
-    spellings = near.groupBy(kind).agg(F.count("*").alias("spellings"))
-    return lookup_join(touches, near.join(spellings, kind), [kind])
+    near = near_matches(unknown, known, max_edits=1).groupBy(F.col("probe").alias(kind))
+    near = stored_step(near.agg(F.collect_list("known").alias("near")), "spellings")
+    return lookup_join(touches, broadcast_if_small(near), [kind]).select(
+        *touches.columns, F.size("near").alias("spellings"), F.explode("near").alias(f"crm_{kind}")
+    )
 
 
 def _compare_with_likeliest(touches: DataFrame, prospects: DataFrame) -> DataFrame:
     """Each touch with the prospects that its lookups give, compared on their closest record."""
-    exact = _by_contact(touches, "email", "phone").withColumn("spellings", F.lit(1))
-    near = (_by_near_contact(touches, prospects, kind) for kind in CONTACT_KINDS)
-    asked_at = F.coalesce("touched_at", time_literal(UNDATED))
-    lookups = materialize(union_all([exact, *near]).withColumn("asked_at", asked_at))
+    found = [_look_up(_by_contact(touches, CONTACT_KINDS), prospects, CONTACT_KINDS)]
+    for kind in CONTACT_KINDS:
+        lookups = [_by_contact(touches, [kind]), _by_near_contact(touches, prospects, kind)]
+        found.append(_look_up(union_all(lookups), prospects, [kind]))
+    return (
+        union_all(found)
+        .groupBy(*touches.columns, "prospect_id")
+        .agg(F.min("levels").alias("levels"), F.min("holders").alias("holders"))
+        .select(*touches.columns, "prospect_id", "holders", "levels.*")
+    )
 
-    held = _by_contact(prospects, "crm_email", "crm_phone")
-    holders = held.groupBy("contact").agg(F.count_distinct("prospect_id").alias("holders"))
-    dated = held.withColumn("held_at", F.coalesce("created_at", time_literal(UNDATED)))
-    found = nearest_join(lookups, dated, ["contact"], "asked_at", ["held_at", *prospects.columns])
 
+def _look_up(lookups: DataFrame, prospects: DataFrame, kinds: list[str]) -> DataFrame:
+    """Each lookup's touch with its likeliest prospect, their ``levels`` and the ``holders``."""
+    key = [f"crm_{kind}" for kind in kinds]
+    undated = time_literal(UNDATED)
+    asked = lookups.withColumn("asked_at", F.coalesce("touched_at", undated))
+    held = prospects.dropna(subset=key).withColumn("held_at", F.coalesce("created_at", undated))
+    record = ["held_at", *prospects.drop(*key).columns]
+    found = filter_present(nearest_join(asked, held, key, "asked_at", record), "prospect_id")
+
+    shared = held.groupBy(*key).agg(F.count_distinct("prospect_id").alias("holders"))
+    shared = broadcast_if_small(stored_step(shared.where("holders > 1"), "shared-contacts"))
     levels = F.struct(
         *(_contact_level(kind, f"crm_{kind}").alias(f"{kind}_level") for kind in CONTACT_KINDS),
         _time_level().alias("time_level"),
     )
-    return (
-        lookup_join(found, holders, ["contact"])
-        .groupBy(*touches.columns, "prospect_id")
-        .agg(F.min(levels).alias("levels"), F.min(F.expr("holders * spellings")).alias("holders"))
-        .select(*touches.columns, "prospect_id", "holders", "levels.*")
+    compared = lookup_join(found, shared, key, "left").select(
+        *lookups.drop(*key, "spellings").columns,
+        "prospect_id",
+        levels.alias("levels"),
+        (F.coalesce("holders", F.lit(1)) * F.col("spellings")).alias("holders"),
     )
+    return stored_step(compared, "lookups")
 
 
 def _chance_of_time_levels(touches: DataFrame, prospects: DataFrame) -> np.ndarray:

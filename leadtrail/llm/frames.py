@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from leadtrail.scratch import scratch_folder
-
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 * 2**20
 
@@ -28,16 +26,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(records, ArrayType(fields))))
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder, and read that.
-
-    Unlike a checkpoint it is compressed, and each reader fetches only its own columns.
-    """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.option("parquet.block.size", 16 * 2**20).parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def pack(rows: DataFrame, **columns: Column) -> DataFrame:
     """Put each input row into the struct ``row``, where its names clash with no working column."""
     named = (column.alias(name) for name, column in columns.items())

@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtrail.llm.components import components
-from leadtrail.llm.frames import map_batches, pack, stored, unpack
+from leadtrail.llm.frames import map_batches, pack, unpack
 from leadtrail.llm.words import Words, offsets_of, scramble, text_or_empty
 from leadtrail.operators.joins import broadcast_if_small, lookup_join
-from leadtrail.scratch import materialize
+from leadtrail.scratch import materialize, stored
 
 SKETCH_SCHEMA = "doc_id long, row_key long, n_shingles long, digest binary, halves array<long>"
 

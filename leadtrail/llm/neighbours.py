@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadtrail.llm.frames import stored
 from leadtrail.llm.kd_tree import KdTree
 from leadtrail.operators.joins import spread
+from leadtrail.scratch import stored
 
 # Rounding must not cut off a vector that ties with the k-th best. Distances are at most 2.
 DISTANCE_SLACK = 1e-9

@@ -27,10 +27,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtrail.llm.frames import arrow_schema, map_batches, pack, stored, unpack
+from leadtrail.llm.frames import arrow_schema, map_batches, pack, unpack
 from leadtrail.llm.suffix_automaton import SuffixAutomaton
 from leadtrail.llm.words import Words, offsets_of, text_or_empty, unite_spans
 from leadtrail.operators.joins import broadcast_if_small, lookup_join, spread
+from leadtrail.scratch import stored
 
 CROWDED_ANCHOR = 16
 HOME_BITS = 12

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtrail.operators.joins import lookup_join, salted_join, spread, union_all
-from leadtrail.scratch import materialize
+from leadtrail.scratch import stored_step
 
 # A group is paired up once one of its sides has no more texts than this.
 FEW_TEXTS = 16
@@ -28,7 +28,7 @@ def near_matches(probes: DataFrame, known: DataFrame, max_edits: int) -> DataFra
         side.toDF("text").withColumn("is_known", F.lit(is_known))
         for side, is_known in [(probes, False), (known, True)]
     )
-    texts = materialize(union_all(sides).withColumn("id", F.monotonically_increasing_id()))
+    texts = stored_step(union_all(sides).withColumn("id", F.monotonically_increasing_id()), "texts")
     pairs = candidate_pairs(texts, max_edits)
     for side in ("probe", "known"):
         named = texts.select(F.col("id").alias(f"{side}_id"), F.col("text").alias(side))
@@ -38,15 +38,19 @@ def near_matches(probes: DataFrame, known: DataFrame, max_edits: int) -> DataFra
 
 
 def candidate_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
-    """``probe_id`` and ``known_id`` of the ``texts`` that end up in one group."""
+    """``probe_id`` and ``known_id`` of the ``texts`` that are still near in a final group.
+
+    Most pairs of a group are not, and are dropped in the task that makes them.
+    """
     members = _final_groups(texts, max_edits)
     key = ["group", "probes", "knowns"]
     in_larger_side = F.col("is_known") == (F.col("knowns") > F.col("probes"))
-    larger = members.where(in_larger_side).select(*key, "id", "is_known")
-    smaller = members.where(~in_larger_side).select(*key, F.col("id").alias("other"))
+    larger = members.where(in_larger_side).select(*key, "id", "is_known", "rest")
+    smaller = members.where(~in_larger_side).selectExpr(*key, "id AS other", "rest AS other_rest")
     slices = F.ceil(F.col("probes") * F.col("knowns") / PAIRS_PER_SLICE).cast("int")
     return (
         salted_join(smaller, larger, key, slices)
+        .where(F.levenshtein("rest", "other_rest", max_edits) >= 0)
         .selectExpr("IF(is_known, other, id) AS probe_id", "IF(is_known, id, other) AS known_id")
         .distinct()
     )
@@ -65,11 +69,12 @@ def _final_groups(texts: DataFrame, max_edits: int) -> DataFrame:
     is_crowded = (F.least("probes", "knowns") > FEW_TEXTS) & (F.col("length") > max_edits)
     final = []
     while not final or not crowded.isEmpty():
-        divided = materialize(_divide(spread(crowded, "id"), max_edits))
+        divided = _divide(spread(crowded, "id"), max_edits)
         sizes = divided.groupBy("group").agg(
             F.count_if(~F.col("is_known")).alias("probes"), F.count_if("is_known").alias("knowns")
         )
-        sized = materialize(lookup_join(divided, sizes.where("probes * knowns > 0"), ["group"]))
+        two_sided = sizes.where("probes * knowns > 0")
+        sized = stored_step(lookup_join(divided, two_sided, ["group"]), "groups")
         final.append(sized.where(~is_crowded))
         crowded = sized.where(is_crowded)
     return union_all(final)

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from leadtrail.functions.numbers import or_zero
 from leadtrail.functions.ordering import sort_key
 from leadtrail.functions.times import time_slot
-from leadtrail.operators.joins import lookup_join, union_all
+from leadtrail.operators.joins import broadcast_if_small, lookup_join, union_all
+from leadtrail.scratch import stored_step
 
 # A year has 52,560 such blocks, so no task sees more rows than that on behalf of a whole key.
 BLOCK_LENGTH = timedelta(minutes=10)
+# A row can look through this many events of its key faster than they are put on a timeline.
+FEW_EVENTS = 32
 
 
 @dataclass(frozen=True)
@@ -153,7 +156,49 @@ def nearest_join(
     row_time: str,
     event_columns: Sequence[str],
 ) -> DataFrame:
-    """Like ``as_of_join``, but takes the next event after ``row_time`` if that is nearer."""
+    """Like ``as_of_join``, but takes the next event after ``row_time`` if that is nearer.
+
+    Most keys have few events, which reach their rows as one list in one join. Only the busy keys
+    take the six shuffles of a timeline in both directions. Both tables are read several times.
+    """
+    busy = events.groupBy(*key).agg(F.count("*").alias("_events"))
+    busy = stored_step(busy.where(F.col("_events") > FEW_EVENTS).select(*key), "busy-keys")
+    busy = broadcast_if_small(busy)
+
+    def sides(how: str) -> list[DataFrame]:
+        return [side.join(busy, list(key), how).select(*side.columns) for side in (rows, events)]
+
+    listed = _nearest_in_list(*sides("anti"), key, row_time, event_columns)
+    return listed.unionByName(_nearest_on_timeline(*sides("semi"), key, row_time, event_columns))
+
+
+def _nearest_in_list(
+    rows: DataFrame,
+    events: DataFrame,
+    key: Sequence[str],
+    row_time: str,
+    event_columns: Sequence[str],
+) -> DataFrame:
+    def by_distance(event: Column) -> Column:
+        distance = F.abs(event[event_columns[0]] - F.col(row_time))
+        return F.struct(distance.alias("distance"), event.alias("event"))
+
+    lists = events.groupBy(*key).agg(F.collect_list(sort_key(*event_columns)).alias("_events"))
+    nearest = F.array_min(F.transform("_events", by_distance))["event"]
+    return (
+        lookup_join(rows, lists, key, "left")
+        .withColumn("_event", F.when(F.isnotnull(row_time), nearest))
+        .select(*rows.columns, *(f"_event.{name}" for name in event_columns))
+    )
+
+
+def _nearest_on_timeline(
+    rows: DataFrame,
+    events: DataFrame,
+    key: Sequence[str],
+    row_time: str,
+    event_columns: Sequence[str],
+) -> DataFrame:
     moments = _moments(rows, events, key, row_time, event_columns)
     moments = Timeline.forwards(moments, key, "_at").with_last_known("_earlier", "_event").rows
     moments = Timeline.backwards(moments, key, "_at").with_last_known("_later", "_event").rows

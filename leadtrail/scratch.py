@@ -9,7 +9,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadtrail.session import default_options
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +38,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read that.
+
+    Unlike a checkpoint it is compressed, and each reader fetches only its own columns.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.option("parquet.block.size", 16 * 2**20).parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stored_step(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``stored``, and Spark then drops the shuffle files that led to the table.
+
+    They otherwise stay until a garbage collection, so that a job needs disk for all steps at once.
+    """
+    with default_options(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        return stored(rows, purpose)
+
+
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")

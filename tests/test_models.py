@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from leadtrail.models.forecast import lead_forecast
 from leadtrail.models.propensity import enrollment_propensity
 from leadtrail.models.regressions import spend_response
 from leadtrail.plans.report_plan import ReportPlan
+from leadtrail.scratch import shared_folder
 from tests.compare import assert_same_rows, defined_rows, frame, rows_of
 
 
@@ -329,6 +331,29 @@ def test_contact_match_tells_people_from_relatives_who_share_their_phone(spark,
     assert np.mean(np.array(kin) < 0.1) > 0.95
 
 
+def test_contact_match_stores_no_more_than_a_few_times_its_input(spark, tables):
+    draw, crm, signups = random.Random(8), [], []
+    for _ in range(10_000):
+        email, phone = f"{draw.getrandbits(64):016x}@x", f"{draw.randrange(10**10):010d}"
+        at = datetime(2024, 1, 1) + timedelta(seconds=draw.randrange(10**7))
+        record = {"prospect_email": email, "phone": phone, "lead_created_on": at}
+        crm.append(record | {"prospect_id": f"{draw.getrandbits(64):016x}"})
+        signups.append({"email": email, "phone": phone, "date_joined": at})
+    data = tables(crm=crm, signups=signups)
+
+    def entries(folder):
+        return set(Path(folder.removeprefix("file:")).iterdir())
+
+    def size(paths):
+        found = (file for path in paths for file in [path, *path.rglob("*")])
+        return sum(file.stat().st_size for file in found if file.is_file())
+
+    earlier = entries(shared_folder(spark))
+    pairs = probabilistic_contact_match(spark, data)
+    assert size(entries(shared_folder(spark)) - earlier) < 4 * size(entries(data))
+    assert pairs.count() == len(signups)
+
+
 def test_contact_match_lists_a_pair_once(spark, awkward_dir):
     pairs = probabilistic_contact_match(spark, awkward_dir).collect()
     assert len({pair[:5] for pair in pairs}) == len(pairs) > 0

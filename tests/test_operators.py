@@ -19,7 +19,7 @@ from leadtrail.operators.components import connected_components
 from leadtrail.operators.medians import exact_median
 from leadtrail.operators.ranking import number_rows
 from leadtrail.operators.similarity import FEW_TEXTS, candidate_pairs, near_matches
-from leadtrail.operators.timeline import Timeline, as_of_join, nearest_join
+from leadtrail.operators.timeline import FEW_EVENTS, Timeline, as_of_join, nearest_join
 from tests.compare import edit_distance, frame, in_order, rows_of, session_options
 
 few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
@@ -95,6 +95,31 @@ def test_nearest_join_looks_both_ways_and_prefers_the_earlier(spark):
     assert rows_of(joined) == in_order((*row, nearest(*row)) for row in rows)
 
 
+def test_nearest_join_answers_quiet_and_busy_keys_alike(spark):
+    draw = random.Random(7)
+
+    def some_time():
+        return datetime(2024, 1, 1, draw.randrange(24), draw.choice([0, 30]))
+
+    sizes = {"none": 0, "one": 1, "quiet": FEW_EVENTS, "busy": FEW_EVENTS + 1, None: 2 * FEW_EVENTS}
+    keys = [key for key, size in sizes.items() for _ in range(size)]
+    events = [(key, some_time(), draw.choice([1, 2, None])) for key in keys]
+    rows = [(at, key) for key in sizes for at in [None, *(some_time() for _ in range(40))]]
+    joined = nearest_join(
+        frame(spark, "at timestamp_ntz, key string", rows),
+        frame(spark, "key string, seen timestamp_ntz, tie int", events),
+        ["key"],
+        "at",
+        ["seen", "tie"],
+    )
+
+    def nearest(at, key):
+        own = [event[1:] for event in events if key and at and event[0] == key]
+        return min(own, key=lambda e: (abs(e[0] - at), e[0], e[1] or 9), default=(None, None))
+
+    assert rows_of(joined) == in_order((*row, *nearest(*row)) for row in rows)
+
+
 def test_rows_are_numbered_across_partitions(spark):
     rows = spark.range(1000).selectExpr("IF(id < 900, 0, id % 3) AS report", "id")
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -160,6 +185,13 @@ def test_long_names_with_one_beginning_are_not_all_compared(spark):
     assert 2000 <= candidate_pairs(texts, max_edits=2).count() < 2000 * FEW_TEXTS
 
 
+def test_texts_that_only_share_a_piece_are_not_passed_on_as_pairs(spark):
+    rows = [(digit, True, f"55500{str(digit) * 5}") for digit in range(10)]
+    rows.append((10, False, "5550033338"))
+    texts = frame(spark, "id long, is_known boolean, text string", rows)
+    assert rows_of(candidate_pairs(texts, max_edits=1)) == [(10, 3)]
+
+
 def test_reach_counts_each_member_once_per_target(spark):
     draw = random.Random(3)
     targets = {f"h{n}": draw.sample([None, *range(60)], 45 if n < 3 else 3) for n in range(12)}
