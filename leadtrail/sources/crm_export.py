@@ -16,6 +16,19 @@ from leadtrail.storage.versions import VersionedFolder
 CRM = SCHEMAS["crm"]
 CRM_TIMES = [column.name for column in CRM if column.dataType == TIME]
 LOADED = "loaded"
+# About 20 MB of text, well below what Spark gives to one task.
+RECORDS_PER_FILE = 100_000
+
+
+def write_crm_export(
+    records: DataFrame, export_dir: str, records_per_file: int = RECORDS_PER_FILE
+) -> None:
+    """Write ``records`` as CSV files of bounded length, each with the heading line.
+
+    A file cannot be split when it is read, so its length is the least that one task must load.
+    """
+    writer = records.write.options(**CSV_DIALECT, maxRecordsPerFile=records_per_file)
+    writer.csv(export_dir, header=True)
 
 
 def load_crm_export(spark: SparkSession, export_dir: str, output_dir: str) -> DataFrame:
@@ -35,7 +48,8 @@ def read_crm_export(spark: SparkSession, export_dir: str) -> DataFrame:
 
     An unquoted empty field is null, and a quoted one is empty text. A record that is refused
     keeps its fields as they came in ``raw_record``. Files with other headings stop the load.
-    A quoted field may hold line breaks, so each file is read by one task: export in many files.
+    A quoted field may hold line breaks, so each file is read by one task: export in many files,
+    as ``write_crm_export`` does.
     """
     as_text = StructType([StructField(name, TEXT) for name in [*CRM.names, "_broken"]])
     fields = spark.read.options(**CSV_DIALECT).csv(

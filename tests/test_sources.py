@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from leadtrail import DEFAULTS, DateRange, Settings
-from leadtrail.sources.crm_export import CRM, load_crm_export, load_summary, read_crm_export
+from leadtrail.sources.crm_export import (
+    CRM,
+    load_crm_export,
+    load_summary,
+    read_crm_export,
+    write_crm_export,
+)
 from leadtrail.sources.feeds import Feeds
 from leadtrail.sources.landing import land_feeds
-from tests.compare import plan_of, rows_of
+from tests.compare import in_order, plan_of, rows_of
 from tests.tables import write_table
 
 
@@ -106,6 +113,16 @@ def test_a_crm_export_is_typed_and_its_unusable_records_quarantined(spark, tmp_p
     assert rows_of(totals) == [("loaded", "all", 3, 1, 1, 1, 10)]
 
 
+def test_one_large_partition_is_exported_in_files_of_bounded_length(spark, tables, tmp_path):
+    rows = [{"prospect_id": f"p{number}", "prospect_email": ' a,"b"\n'} for number in range(25)]
+    crm = Feeds.open(spark, tables(crm=rows))["crm"]
+    write_crm_export(crm.coalesce(1), f"{tmp_path}/export", records_per_file=10)
+    records = read_crm_export(spark, f"{tmp_path}/export")
+    read = records.select(*CRM.names, F.input_file_name()).collect()
+    assert sorted(Counter(row[-1] for row in read).values()) == [5, 10, 10]
+    assert in_order(row[:-1] for row in read) == rows_of(crm)
+
+
 def test_a_crm_export_with_other_headings_is_refused(spark, tmp_path):
     (tmp_path / "export.csv").write_text(",".join(reversed(CRM.names)) + "\n" + csv_line())
     with pytest.raises(Exception, match="header does not conform"):
