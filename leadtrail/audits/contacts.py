@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtrail.functions.text import (
-    blank_to_null,
-    normalize_email,
-    phone_digits,
-    phone_suffix,
-    scrub_email,
-)
+from leadtrail.functions.numbers import or_zero
+from leadtrail.functions.text import normalize_email, phone_digits, phone_suffix, scrub_email
 from leadtrail.operators.joins import union_all
+from leadtrail.scratch import materialize
+from leadtrail.session import default_options
 from leadtrail.settings import DEFAULTS, Settings
 from leadtrail.sources.feeds import Feeds, Source
 
@@ -28,6 +27,9 @@ FREQUENT_SHARE = 0.002
 FREQUENT_ROWS = 10
 # A sketch that tracks this many contacts errs by less than an eighth of that share.
 TRACKED_CONTACTS = 10_000
+# Contacts take some seven times their shuffled size in a hash table, so tasks get small shares.
+CONTACTS_PER_PARTITION = 1_000_000
+SHUFFLE_BYTES_PER_TASK = "16m"
 
 
 def contact_quality(
@@ -44,33 +46,27 @@ def contact_quality(
     well_formed = F.when(is_email, strict.rlike(r"\A[^@]+@[^@]+\z")).otherwise(
         F.length(strict) == settings.phone_length
     )
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    values = _raw_contacts(Feeds.open(spark, source)).groupBy("source_table", "kind", "raw").count()
+    cleaned = (
+        _raw_contacts(Feeds.open(spark, source))
+        .withColumn("light", _lightly_cleaned(settings))
+        .withColumn("strict", F.when(is_email, scrub_email("raw")).otherwise(digits))
+    )
+    row_counts = cleaned.groupBy("source_table", "kind").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("raw")).alias("nulls"),
+        F.count_if(light == "").alias("empties"),
+        F.count_if(light != strict).alias("disagreements"),
+        F.count_if((light != "") & ~well_formed).alias("malformed"),
+    )
     # An empty feed still gets its rows of zeros.
-    zeros = (
+    profiles = (
         spark.range(1, numPartitions=1)
-        .select(F.lit(0).alias("count"))
-        .withColumn("source_table", F.explode(F.lit(list(CONTACT_COLUMNS))))
+        .select(F.explode(F.lit(list(CONTACT_COLUMNS))).alias("source_table"))
         .withColumn("kind", F.explode(F.lit(["email", "phone"])))
     )
-    return (
-        union_all([values, zeros])
-        .withColumn("light", _lightly_cleaned(settings))
-        .withColumn("strict", F.when(is_email, scrub_email("raw")).otherwise(digits))
-        .groupBy("source_table", "kind")
-        .agg(
-            F.sum("count").alias("row_count"),
-            rows_where(F.isnull("raw")).alias("nulls"),
-            rows_where(light == "").alias("empties"),
-            rows_where(light != strict).alias("disagreements"),
-            rows_where((light != "") & ~well_formed).alias("malformed"),
-            F.count_distinct(blank_to_null(light)).alias("distinct_light"),
-            F.count_distinct(blank_to_null(strict)).alias("distinct_strict"),
-        )
-    )
+    counts = union_all([profiles, row_counts, _distinct_counts(cleaned)])
+    totals = (or_zero(F.sum(name)).alias(name) for name in counts.drop(*profiles.columns).columns)
+    return counts.groupBy(*profiles.columns).agg(*totals)
 
 
 def frequent_contacts(
@@ -106,6 +102,32 @@ def _raw_contacts(feeds: Feeds) -> DataFrame:
     return contacts.unpivot("source_table", ["email", "phone"], "kind", "raw")
 
 
+def _distinct_counts(cleaned: DataFrame) -> DataFrame:
+    """How many different non-empty ``light`` and ``strict`` values each feed has of each kind.
+
+    The two cleanings mostly agree, so a value is held and shuffled once, with a flag for each.
+    The partitions grow in number with the rows, which keeps each task's share of values bounded.
+    """
+    cleanings = ["light", "strict"]
+    counts = (
+        cleaned.unpivot(["source_table", "kind"], cleanings, "cleaning", "value")
+        .where(F.col("value") != "")
+        .groupBy("source_table", "kind", "value")
+        .agg(*(F.bool_or(F.col("cleaning") == name).alias(name) for name in cleanings))
+        .groupBy("source_table", "kind")
+        .agg(*(F.count_if(name).alias(f"distinct_{name}") for name in cleanings))
+    )
+    spark = cleaned.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual, math.ceil(cleaned.count() / CONTACTS_PER_PARTITION))
+    small_tasks = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES_PER_TASK,
+    }
+    with default_options(spark, small_tasks):
+        return materialize(counts)
+
+
 def _lightly_cleaned(settings: Settings) -> Column:
     suffix = phone_suffix("raw", settings.phone_length)
     return F.when(F.col("kind") == "email", normalize_email("raw")).otherwise(suffix)

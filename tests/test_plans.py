@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadtrail import DEFAULTS
 from leadtrail.analytics.campaigns import top_ads_per_campaign
+from leadtrail.audits import contacts
 from leadtrail.operators.delivery import campaign_of_key
 from leadtrail.operators.joins import broadcast_if_small, lookup_join
 from leadtrail.operators.reach import Reach
@@ -129,3 +130,22 @@ def test_placeholders_are_counted_as_crowds_in_every_one_of_many_windows(spark):
     assert graph.wide_hubs.count() == 365 * 6
     totals = graph.totals(cells.withColumn("people", F.lit(1)), "member", ["people"])
     assert tuple(totals.agg(F.count("*"), F.sum("people")).first()) == (365_000, 365 * 6 * 10**6)
+
+
+def test_the_contact_profile_shuffles_values_once_in_bounded_shares(spark, tables, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", record)
+    monkeypatch.setattr(contacts, "CONTACTS_PER_PARTITION", 10)
+    # The emails are made up for the test.
+    data = tables(signups=[{"email": f"{n}{gap}@x"} for n in range(50) for gap in ("", " ")])
+    profile = contacts.contact_quality(spark, data)
+    by_value = r"Arguments: hashpartitioning\(source_table#\d+, kind#\d+, .+, (\d+)\)"
+    assert re.findall(by_value, "\n".join([*plans, plan_of(profile)])) == ["20"]
+    emails = profile.where("source_table = 'signups' AND kind = 'email'").first()
+    assert (emails.distinct_light, emails.distinct_strict) == (100, 50)
