windowed_reports: sum up rows before repeating them per window

Symptom: A backfill over overlapping windows spills to disk, because each task that reads a file holds its rows once for every window they fall in.
Evidence: On 0.13 GB the CRM scan sorted 235 MB in one task and shuffled 148 MB; the run had shuffled 809 MB when it ran out of its disk allowance.
Fix: Delivery and CRM activity are summed up over the days that share their windows, and only the sums are repeated; touches are dealt out evenly before they are repeated.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1094 -> 1083 s, shuffle 8.91 -> 7.96 GB, spill 0.73 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 906 -> 570 MB; at 6 GB of input CPU 4564 -> 4360 s, shuffle 55.19 -> 49.29 GB, spill 4.82 -> 0.00 GB, read 11.00 -> 11.00 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 1376 -> 872 MB; with hot keys, at 1 GB of input CPU 1124 -> 985 s, shuffle 8.47 -> 7.69 GB, spill 0.86 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 906 -> 570 MB.

@@ -96,28 +96,36 @@ def stage_flags(settings: Settings) -> list[Column]:
     ]
 
 
+def owner_summaries(activity: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
+    """Per prospect and owner: the first assignment, the earliest contacts and the stages reached.
+
+    ``activity`` may also be the summaries of several parts of the activity, which are merged.
+    """
+    owners = activity.groupBy("prospect_id", *by, "owner")
+    if "earliest" in activity.columns:
+        return owners.agg(F.min("assigned_at").alias("assigned_at"), *_merged_details())
+    return owners.agg(
+        F.min(F.when(is_assignment(settings), F.col("modified_on"))).alias("assigned_at"),
+        F.min(sort_key("modified_on", "email", "alt_email", "phone")).alias("earliest"),
+        *stage_flags(settings),
+    )
+
+
 def prospect_contacts(
     activity: DataFrame, periods: DataFrame, settings: Settings, by: Sequence[str] = ()
 ) -> DataFrame:
     """The assigned prospects, with the contacts of their earliest activity and their stages.
 
     The activity is read once, and reduced to a row per prospect and owner before it is shuffled.
+    Its ``owner_summaries`` may be given in its place.
     """
     key = ["prospect_id", *by]
-    per_owner = activity.groupBy(*key, "owner").agg(
-        F.min(F.when(is_assignment(settings), F.col("modified_on"))).alias("assigned_at"),
-        F.min(sort_key("modified_on", "email", "alt_email", "phone")).alias("earliest"),
-        *stage_flags(settings),
-    )
+    per_owner = owner_summaries(activity, settings, by)
     rostered = (F.col("owner") == F.col("seller")) & in_roster_period()
     return (
         per_owner.join(periods.withColumnRenamed("owner", "seller"), rostered, "left")
         .groupBy(*key)
-        .agg(
-            F.count("seller").alias("roster_matches"),
-            F.min("earliest").alias("earliest"),
-            *(F.max(name).alias(name) for name in STAGE_FLAGS),
-        )
+        .agg(F.count("seller").alias("roster_matches"), *_merged_details())
         .where("roster_matches > 0")
         .select(*key, "earliest.email", "earliest.alt_email", "earliest.phone", *STAGE_FLAGS)
     )
@@ -158,3 +166,8 @@ def prospects_by_contact(contacts: DataFrame) -> DataFrame:
         phone_contact(blank_to_null("phone")),
     )
     return filter_present(contacts.withColumn("contact", F.explode(known)), "contact")
+
+
+def _merged_details() -> list[Column]:
+    """Aggregates that give the earliest contacts and all stages of several summaries."""
+    return [F.min("earliest").alias("earliest"), *(F.max(name).alias(name) for name in STAGE_FLAGS)]

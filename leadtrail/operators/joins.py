@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_KEY = ("from_date", "to_date")
+SLICE_DAY = "slice_day"
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
@@ -70,5 +71,28 @@ def bind_windows(rows: DataFrame, column: str, windows: DataFrame) -> DataFrame:
 
     A window has at most 31 days, so listing them turns the range join into an equi-join.
     """
-    days = windows.select(*WINDOW_KEY, F.explode(F.sequence(*WINDOW_KEY)).alias("_day"))
+    return _join_by_day(rows, column, _window_days(windows))
+
+
+def bind_slices(rows: DataFrame, column: str, windows: DataFrame) -> DataFrame:
+    """Each row whose date lies in any window, once, with the first day of its slice.
+
+    A *slice* is the days that lie in the very same windows. So rows can be summed up per
+    ``SLICE_DAY``, and ``bind_windows`` on that column then repeats only the sums.
+    """
+    # Two days lie in the same windows exactly if the windows of each have the same overlap.
+    overlaps = (
+        _window_days(windows)
+        .groupBy("_day")
+        .agg(F.max("from_date").alias("from_date"), F.min("to_date").alias("to_date"))
+    )
+    first_day = F.min("_day").over(Window.partitionBy(*WINDOW_KEY))
+    return _join_by_day(rows, column, overlaps.select("_day", first_day.alias(SLICE_DAY)))
+
+
+def _window_days(windows: DataFrame) -> DataFrame:
+    return windows.select(*WINDOW_KEY, F.explode(F.sequence(*WINDOW_KEY)).alias("_day"))
+
+
+def _join_by_day(rows: DataFrame, column: str, days: DataFrame) -> DataFrame:
     return rows.withColumn("_day", F.to_date(column)).join(days, "_day").drop("_day")

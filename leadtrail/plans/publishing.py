@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 
 from leadtrail.errors import InvalidRequestError
 from leadtrail.functions.times import date_literal, time_literal
-from leadtrail.operators.joins import WINDOW_KEY, bind_windows
+from leadtrail.operators.delivery import ad_totals
+from leadtrail.operators.funnel import owner_summaries
+from leadtrail.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    SLICE_DAY,
+    WINDOW_KEY,
+    bind_slices,
+    bind_windows,
+    broadcast_if_small,
+    spread,
+)
 from leadtrail.operators.report import label_report, lay_out_report, report_columns
 from leadtrail.plans import requests
 from leadtrail.plans.report_plan import ReportPlan, ReportRows
@@ -111,14 +121,26 @@ def export_sheet(report: DataFrame, output_dir: str, settings: Settings) -> Publ
 
 
 def build_reports(feeds: Feeds, windows: DataFrame, settings: Settings) -> DataFrame:
-    """The reports of one or more distinct ``windows``, from a single pass over their days."""
+    """The reports of one or more distinct ``windows``, from a single pass over their days.
+
+    A task that reads a file must not hold its rows once per window. So delivery and activity are
+    summed up per slice of days before they are repeated. Touches hardly shrink that way, and are
+    dealt out in even shares instead, by email so that a person's repeats still merge early.
+    """
     days = windows.select(F.explode(F.sequence(*WINDOW_KEY))).distinct().collect()
     plan = ReportPlan(feeds, settings, DateRanges.of_days(day for (day,) in days))
+    # Each window is joined as a list of up to 31 days.
+    spans = broadcast_if_small(windows, MAX_BROADCAST_BYTES // 31)
+    delivery = bind_slices(plan.delivery, "date", spans)
+    activity = bind_slices(plan.activity, "modified_on", spans)
+    # However busy, an ad has one row per slice by now, and a prospect one per slice and owner.
+    totals = spread(ad_totals(delivery, [SLICE_DAY]), "ad_id")
+    summaries = spread(owner_summaries(activity, settings, [SLICE_DAY]), "prospect_id")
     rows = ReportRows(
-        delivery=bind_windows(plan.delivery, "date", windows),
-        touches=bind_windows(plan.touches, "touch_date", windows),
-        sales=bind_windows(plan.sales, "sale_date", windows),
-        activity=bind_windows(plan.activity, "modified_on", windows),
+        delivery=bind_windows(totals, SLICE_DAY, spans),
+        touches=bind_windows(plan.touches.hint("rebalance", "email"), "touch_date", spans),
+        sales=bind_windows(plan.sales, "sale_date", spans),
+        activity=bind_windows(summaries, SLICE_DAY, spans),
     )
     return lay_out_report(plan.outcome_counts(rows, WINDOW_KEY), settings, windows)
 

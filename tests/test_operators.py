@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import combinations, groupby
 
 import pytest
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leadtrail.analytics import audiences
 from leadtrail.operators import reach
 from leadtrail.operators.components import connected_components
+from leadtrail.operators.joins import SLICE_DAY, bind_slices
 from leadtrail.operators.medians import exact_median
 from leadtrail.operators.ranking import number_rows
 from leadtrail.operators.similarity import FEW_TEXTS, candidate_pairs, near_matches
@@ -120,6 +121,18 @@ def test_nearest_join_answers_quiet_and_busy_keys_alike(spark):
     assert rows_of(joined) == in_order((*row, *nearest(*row)) for row in rows)
 
 
+def test_a_slice_is_the_days_that_lie_in_the_same_windows(spark):
+    spans = [(1, 8), (1, 3), (3, 5), (7, 7), (11, 12)]
+    bounds = [(date(2024, 1, first), date(2024, 1, last)) for first, last in spans]
+    windows = frame(spark, "from_date date, to_date date", bounds)
+    days = [(date(2024, 1, day),) for day in (2, *range(1, 14))]
+    sliced = bind_slices(frame(spark, "day date", [*days, (None,)]), "day", windows)
+    slices = defaultdict(list)
+    for first, day in rows_of(sliced, SLICE_DAY, "day"):
+        slices[first.day].append(day.day)
+    assert slices == {1: [1, 2, 2], 3: [3], 4: [4, 5], 6: [6, 8], 7: [7], 11: [11, 12]}
+
+
 def test_rows_are_numbered_across_partitions(spark):
     rows = spark.range(1000).selectExpr("IF(id < 900, 0, id % 3) AS report", "id")
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -13,6 +13,7 @@ from leadtrail.audits import contacts
 from leadtrail.operators.delivery import campaign_of_key
 from leadtrail.operators.joins import broadcast_if_small, lookup_join
 from leadtrail.operators.reach import Reach
+from leadtrail.plans.publishing import windowed_reports
 from leadtrail.plans.report import ad_outcome_counts
 from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.sources.feeds import Feeds
@@ -24,8 +25,8 @@ NO_BROADCASTS = {
 }
 
 
-def report_plans(spark, data_dir, monkeypatch) -> str:
-    """The plans of all steps that the report's counts store on their way, and of the last."""
+def report_plans(spark, data_dir, monkeypatch, job=ad_outcome_counts) -> str:
+    """The plans of all steps that a job stores on its way, and of the last."""
     plans, frame_type = [], type(spark.range(0))
     checkpoint = frame_type.checkpoint
 
@@ -35,7 +36,7 @@ def report_plans(spark, data_dir, monkeypatch) -> str:
 
     monkeypatch.setattr(frame_type, "checkpoint", record)
     with session_options(spark, NO_BROADCASTS):
-        last = plan_of(ad_outcome_counts(spark, data_dir))
+        last = plan_of(job(spark, data_dir))
     return "\n".join([*plans, last])
 
 
@@ -52,6 +53,17 @@ def test_the_report_does_no_work_twice(spark, awkward_dir, monkeypatch):
     assert re.search(r"\) BroadcastHashJoin.*\n.*\nRight keys.*: \[seller#", plans)
 
 
+def test_a_backfill_sums_up_or_deals_out_rows_before_it_repeats_them(
+    spark, awkward_dir, monkeypatch
+):
+    plans = re.sub(r"#\d+", "", report_plans(spark, awkward_dir, monkeypatch, windowed_reports))
+    sorted_rows = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", plans)
+    (activity,) = (columns for columns in sorted_rows if "current_stage" in columns)
+    assert "from_date" not in activity
+    assert "hashpartitioning(slice_day, ad_id, " in plans
+    assert re.search(r"hashpartitioning\(email, \d+\), REBALANCE", plans)
+
+
 @pytest.mark.parametrize(
     ("step", "pushed"),
     [

@@ -18,6 +18,7 @@ from leadtrail.sources.landing import land_feeds
 from leadtrail.storage import files
 from leadtrail.storage.versions import PublishedTable
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.tables import stage
 
 THREE_ADS = [{"ad_id": f"a{day}", "date": f"2024-01-0{day}"} for day in (1, 2, 3)]
 REQUESTS = [
@@ -76,6 +77,47 @@ def test_a_backfill_equals_one_report_per_window(spark, awkward_dir):
     assert_same_rows(rows_of(publishing.windowed_reports(spark, awkward_dir)), expected)
 
 
+def test_overlapping_windows_each_judge_null_and_repeated_rows_for_themselves(run):
+    # The emails are made up for the test.
+    crm = [
+        {"modified_on": "2024-01-02", "prospect_email": "early"},
+        *[{"modified_on": "2024-01-06", "prospect_email": "late"}] * 2,
+        stage("p1", "Prospect", "2024-01-20") | {"lead_owner": None},
+        {"prospect_id": None, "prospect_email": "late"},
+        {"prospect_id": "p2", "prospect_email": "late", "modified_on": None},
+    ]
+    ads = [
+        {"date": "2024-01-02", "cost": None, "outbound_clicks": None},
+        *[{"date": "2024-01-06"}] * 2,
+        {"date": "2024-01-20", "ad_name": None},
+        {"date": "2024-01-20", "ad_name": None, "ad_id": None},
+        {"date": None},
+    ]
+    spans = [(1, 4), (1, 31), (5, 17), (5, 31)]
+    reports = run(
+        "windowed_reports",
+        ads=ads,
+        crm=crm,
+        signups=[{"email": email} for email in ("early", "late", "late", None)],
+        roster=[{"effective_from": "2024-01-05"}],
+        report_control=[
+            {"request_id": number, "start_day": str(first), "end_day": str(last)}
+            for number, (first, last) in enumerate(spans)
+        ],
+    )
+    shown = reports.where("ad_id IS DISTINCT FROM 'TOTAL'").selectExpr(
+        "day(from_date)", "day(to_date)", "ad_id", "spend", "link_clicks", "assigned", "prospects"
+    )
+    assert rows_of(shown) == [
+        (1, 4, "a1", None, 0, 0, 0),
+        (1, 31, None, 100, 10, 0, 0),
+        (1, 31, "a1", 300, 30, 0, 0),
+        (5, 17, "a1", 200, 20, 1, 0),
+        (5, 31, None, 100, 10, 0, 0),
+        (5, 31, "a1", 300, 30, 1, 1),
+    ]
+
+
 def test_a_backfill_replaces_only_the_windows_requested_again(spark, tables, tmp_path):
     output = str(tmp_path)
     publishing.windowed_reports(
