report_refresh_stream: store kept rows once, by kind

Symptom: Every refresh of the live report reads the rows it has kept several times over.
Evidence: On 0.13 GB the run read 26.4 million rows: delivery, touches, enrollments and activity each scanned the same mixed files, and each batch was checkpointed only to be read back and stored again.
Fix: A batch is written straight into a folder per kind of row, and each step reads only its own; rows that a job kept in the earlier layout are still read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1901 -> 1228 s, shuffle 5.06 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 8.09 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 172 -> 338 MB; at 6 GB of input CPU 6199 -> 4492 s, shuffle 29.48 -> 29.68 GB, spill 0.00 -> 0.00 GB, read 49.49 -> 48.97 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 1924 -> 1950 s, shuffle 4.79 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 7.79 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 172 -> 676 MB.

@@ -15,6 +15,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtrail.session import default_options
 from leadtrail.storage import files
 from leadtrail.storage.versions import Version, VersionedFolder
 
@@ -22,6 +23,9 @@ MANIFEST = "_manifest.json"
 SNAPSHOT_LABEL = "snapshot"
 # A stream replays only its last batch, so far fewer would do.
 REMEMBERED_LABELS = 100
+UNDIVIDED_PART = "all"
+# With a file open for each part, a task need not sort its rows before it writes them.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,10 @@ class ChangeLog(VersionedFolder):
     def holds(self, label: str) -> bool:
         return label in self.manifest().labels
 
+    def last_change_has_rows(self) -> bool:
+        newest = posixpath.basename(self.latest().path)
+        return any(newest in versions for versions in self.manifest().parts.values())
+
     def manifest(self) -> Manifest:
         version = self.current()
         if version is None:
@@ -68,7 +76,7 @@ class ChangeLog(VersionedFolder):
         return Manifest(**json.loads(files.read_file(self.spark, f"{version.path}/{MANIFEST}")))
 
     def _part(self) -> Column:
-        return F.lit("all")
+        return F.lit(UNDIVIDED_PART)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance")
@@ -100,3 +108,19 @@ class ChangeLog(VersionedFolder):
 
     def _stored_schema(self) -> str:
         return f"{self.schema}, _version int"
+
+
+class MixedLog(ChangeLog):
+    """Rows of a few kinds, stored by their ``kind`` so that a reader of one scans no other."""
+
+    def read_kind(self, kind: str) -> DataFrame:
+        # A log that was begun as a plain ChangeLog has rows of every kind in its one part.
+        stored = self._stored_rows(self.manifest(), [kind, UNDIVIDED_PART])
+        return stored.where(F.col("kind") == kind).drop("_version")
+
+    def _part(self) -> Column:
+        return F.col("kind")
+
+    def _write(self, rows: DataFrame, label: str, before: Manifest) -> Manifest:
+        with default_options(rows.sparkSession, UNSORTED_WRITES):
+            return super()._write(rows, label, before)

@@ -11,7 +11,7 @@ from leadtrail.operators.enrollments import window_sales
 from leadtrail.operators.joins import union_all
 from leadtrail.operators.report import lay_out_report
 from leadtrail.plans.report_plan import TOUCH_COLUMNS, ReportRows
-from leadtrail.storage.changes import ChangeLog
+from leadtrail.storage.changes import MixedLog
 from leadtrail.storage.versions import PublishedTable
 from leadtrail.streaming.live_table import LiveTable
 
@@ -25,8 +25,8 @@ class LiveReport(LiveTable):
     """
 
     @cached_property
-    def kept_rows(self) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.folder}/rows", self.changes().schema.toDDL())
+    def kept_rows(self) -> MixedLog:
+        return MixedLog(self.spark, f"{self.folder}/rows", self.changes().schema.toDDL())
 
     @cached_property
     def table(self) -> PublishedTable:
@@ -42,18 +42,22 @@ class LiveReport(LiveTable):
         return union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in parts.items())
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if batch.isEmpty() and self.table.current():
+        kept = self.kept_rows
+        kept.append(batch, label)
+        if not kept.last_change_has_rows() and self.table.current():
             return
-        self.kept_rows.append(batch, label)
-        kept = self.kept_rows.read()
-        kind = F.col("kind")
         rows = ReportRows(
-            delivery=kept.where(kind == "delivery"),
-            touches=kept.where(kind == "touch"),
-            sales=window_sales(kept.where(kind == "enrollment"), self.plan.dates, self.settings),
-            activity=kept.where(kind == "activity"),
+            delivery=kept.read_kind("delivery"),
+            touches=kept.read_kind("touch"),
+            sales=window_sales(kept.read_kind("enrollment"), self.plan.dates, self.settings),
+            activity=kept.read_kind("activity"),
         )
         self.table.replace(lay_out_report(self.plan.outcome_counts(rows), self.settings))
 
     def read(self) -> DataFrame:
         return self.table.read().orderBy("row_no")
+
+    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.feeds.check_files(self._delivered_files())
+        # The stream has no state, and a batch is read only to be kept, so it needs no copy.
+        self.apply(batch, f"batch-{batch_id}")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadtrail import scratch
-from leadtrail.storage.changes import ChangeLog
+from leadtrail.storage.changes import ChangeLog, MixedLog
 from leadtrail.storage.keyed import KeyedTable
 from leadtrail.storage.sheets import PublishedSheet
 from leadtrail.storage.versions import PublishedTable
@@ -82,6 +82,21 @@ def test_a_log_of_a_hundred_batches_is_read_from_few_folders(spark, tmp_path):
     assert len({Path(file).parent for file in log.read().inputFiles()}) <= log.changes_per_snapshot
 
 
+def test_a_mixed_log_goes_on_from_an_undivided_one_across_snapshots(spark, tmp_path):
+    schema = "kind string, name string"
+    change = frame(spark, schema, [("a", "x"), ("a", "x"), ("b", None)])
+    ChangeLog(spark, str(tmp_path), schema).append(change, "batch-0")
+    log = MixedLog(spark, str(tmp_path), schema, changes_per_snapshot=2)
+    for number in range(4):
+        log.append(change, f"batch-{number}")
+        assert log.last_change_has_rows()
+    log.append(change.limit(0), "batch-4")
+    assert log.holds("snapshot") and not log.last_change_has_rows()
+    assert rows_of(log.read_kind("a")) == [("a", "x")] * 8
+    assert rows_of(log.read_kind("b")) == [("b", None)] * 4
+    assert rows_of(log.read_kind("c")) == []
+
+
 def test_any_text_survives_a_sheet_of_several_pages(spark, tmp_path):
     # Made-up texts that CSV writers and readers are known to mangle.
     texts = ["", None, " ", "a,b", '"', '""x', "\\", '\\"', "\n", "a\r", "\r\nb", "#x", "\t"]

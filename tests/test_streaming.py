@@ -17,10 +17,12 @@ from leadtrail import Settings
 from leadtrail.catalog import LIVE_TABLES
 from leadtrail.definitions import definition
 from leadtrail.errors import InvalidSettingsError
+from leadtrail.plans.report_plan import ReportPlan
 from leadtrail.sources.feeds import FEEDS, Feeds
 from leadtrail.storage.keyed import KeyedTable
+from leadtrail.streaming import live_table
 from tests.compare import assert_matches_sql, rows_of, session_options
-from tests.tables import AWKWARD_SEED, awkward_rows, write_table
+from tests.tables import AWKWARD_SEED, awkward_rows, sale, write_table
 
 DEFINITIONS = {
     "report": "ad_performance_report",
@@ -173,6 +175,27 @@ def test_rows_outside_the_window_do_not_rebuild_the_report(spark, tables, tmp_pa
     assert len(deliveries.job().table.versions()) == 1
 
 
+def test_the_report_keeps_a_batch_once_and_reads_each_kind_alone(spark, tables, tmp_path):
+    deliveries = Deliveries(spark, "report", tables(roster=[{}]), tmp_path)
+    deliveries.drop(ads=[{}, {}, {"ad_id": None}], signups=[{"email": "a"}, {}], crm=[sale("a")])
+    with (
+        mock.patch.object(live_table, "materialize", side_effect=RuntimeError("copied")),
+        mock.patch.object(ReportPlan, "outcome_counts", side_effect=OSError("halfway")) as rebuild,
+        pytest.raises(StreamingQueryException, match="halfway"),
+    ):
+        deliveries.process()
+    (rows,) = rebuild.call_args.args
+    scanned = [file for kind in rows for file in kind.inputFiles()]
+    assert len(scanned) == len(set(scanned)) >= len(rows)
+
+    resumed = deliveries.process()
+    assert rows_of(resumed, "ad_id", "spend", "leads_captured", "assigned", "conversions") == [
+        (None, 100, 1, 1, 1),
+        ("TOTAL", 300, 2, 2, 2),
+        ("a1", 200, 1, 1, 1),
+    ]
+
+
 def test_a_job_is_not_resumed_under_other_settings(spark, tables, tmp_path):
     job = Deliveries(spark, "enrollments", tables(), tmp_path).job()
     job.catch_up()
